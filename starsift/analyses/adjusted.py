@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.graph.links import Links
+from starsift.graph.links import RatingGraph
 from starsift.graph.solver import TOLERANCE, solve
 from starsift.operators.aggregates import pooled_ratings, rating_totals
 from starsift.operators.rows import attributed_ratings
@@ -38,19 +38,19 @@ def movie_offsets(
     overall = cells.agg(F.coalesce(F.sum("rating_sum") / F.sum(n), F.lit(0.0))).first()[0]
     surplus = F.col("rating_sum") - n * overall
 
-    with Links(cells, ["movie_id"]) as by_movie, Links(cells, ["user_id"]) as by_user:
+    with RatingGraph(cells) as graph:
 
         def with_user_offsets(amounts: DataFrame) -> DataFrame:
             absorbed = (F.sum("amount") / (F.sum(n) + penalty)).alias("user_offset")
-            return by_user.follow(amounts.groupBy("user_id").agg(absorbed))
+            return graph.from_users(amounts.groupBy("user_id").agg(absorbed))
 
         def through_users(offsets: DataFrame) -> DataFrame:
-            amounts = by_movie.follow(offsets).withColumn("amount", n * F.col("value"))
+            amounts = graph.from_movies(offsets).withColumn("amount", n * F.col("value"))
             returned = (n * F.col("user_offset")).alias("value")
             return with_user_offsets(amounts).select("movie_id", returned)
 
         system = (
-            with_user_offsets(by_user.rows.withColumn("amount", surplus))
+            with_user_offsets(graph.rows.withColumn("amount", surplus))
             .groupBy("movie_id")
             .agg(
                 (F.sum(n) + penalty).alias("diagonal"),
@@ -83,8 +83,8 @@ def reputation_weighted_ratings(
     totals = votes.withColumn("rating_sum", n * rating)
     plain = checkpoint(totals.groupBy("movie_id").agg(*pooled_ratings()))
     scores = plain.select("movie_id", F.col("avg_rating").alias("trusted_rating"))
-    with Links(votes, ["movie_id"]) as by_movie, Links(votes, ["user_id"]) as by_user:
+    with RatingGraph(votes) as graph:
         for _ in range(passes):
-            weighted = by_user.follow(by_movie.follow(scores).groupBy("user_id").agg(weight))
+            weighted = graph.from_users(graph.from_movies(scores).groupBy("user_id").agg(weight))
             scores = checkpoint(weighted.groupBy("movie_id").agg(score.alias("trusted_rating")))
     return plain.join(scores, "movie_id")

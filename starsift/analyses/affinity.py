@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.graph.components import connected_components
-from starsift.graph.links import Links
+from starsift.graph.links import RatingGraph
 from starsift.graph.overlap import from_both_sides, shared_audiences
 from starsift.graph.solver import solve
 from starsift.operators.joins import lookup
@@ -91,12 +91,12 @@ def movie_walk_rank(ratings: DataFrame, damping: float = 0.85) -> DataFrame:
     """
     likes = shelves_of(liked_ratings(ratings))
     movies = checkpoint(likes.groupBy("movie_id").agg(F.count("*").alias("n_fans")))
-    with Links(likes, ["movie_id"]) as by_movie, Links(likes, ["user_id"]) as by_user:
+    with RatingGraph(likes) as graph:
 
         def walk(per_fan: DataFrame) -> DataFrame:
             onward = (damping * F.avg("value")).alias("value")
-            at_users = by_movie.follow(per_fan).groupBy("user_id").agg(onward)
-            return by_user.follow(at_users).select("movie_id", "value")
+            at_users = graph.from_movies(per_fan).groupBy("user_id").agg(onward)
+            return graph.from_users(at_users).select("movie_id", "value")
 
         system = movies.withColumns({"diagonal": F.col("n_fans"), "target": F.lit(1 - damping)})
         per_fan = solve(system, ["movie_id"], walk)
@@ -105,7 +105,7 @@ def movie_walk_rank(ratings: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def _extend(fans: DataFrame, steps: DataFrame, likes: DataFrame) -> DataFrame:
-    """From users and sets they like, ending in ``movie_id``, to the sets that are a movie longer."""
+    """From users and sets they like, ending in ``movie_id``, to the sets one movie longer."""
     longer = lookup(fans, steps, "movie_id", "inner").select(
         "user_id",
         F.col("next").alias("movie_id"),

@@ -58,7 +58,7 @@ def release_decade_ratings(ratings: DataFrame, users: DataFrame, movies: DataFra
 
 
 def rater_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each user's activity, own mean, the crowd's mean for the same movies, and most rated genre."""
+    """Each user's activity, own mean, the crowd's mean for the same movies, and top genre."""
     crowd = valid_ratings(ratings).groupBy("movie_id").agg(F.avg("rating").alias("crowd"))
     shelves = rating_totals(attributed_ratings(ratings), ["user_id", "movie_id"])
     n_ratings, avg_rating = pooled_ratings()

@@ -26,9 +26,10 @@ def clean_multilingual_reviews(reviews: DataFrame, stopwords: DataFrame) -> Data
 
 
 def clean_stop_phrases(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """``clean_reviews`` that also matches entries of several syllables, with ``n_removed`` added."""
+    """``clean_reviews`` that also matches entries of several syllables, adding ``n_removed``."""
     tokenized = reviews.withColumn("words", words("comment_text"))
-    cleaned = remove_stop_phrases(tokenized.withColumn("n_tokens", F.size("words")), "words", stopwords)
+    measured = tokenized.withColumn("n_tokens", F.size("words"))
+    cleaned = remove_stop_phrases(measured, "words", stopwords)
     counted = cleaned.withColumn("n_removed", F.col("n_tokens") - F.size("words"))
     return _rejoined(counted).drop("n_tokens")
 
@@ -37,9 +38,8 @@ def stopword_impact(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Per entry, the tokens it removes and the rows they are in; both 0 if it never matches."""
     tokenized = reviews.select(words("comment_text").alias("words"))
     # A row's distinct tokens follow all of its tokens, so one pass yields both counts.
-    occurrences = tokenized.select(
-        F.size("words").alias("n_tokens"), F.posexplode(F.concat("words", F.array_distinct("words")))
-    )
+    all_then_distinct = F.posexplode(F.concat("words", F.array_distinct("words")))
+    occurrences = tokenized.select(F.size("words").alias("n_tokens"), all_then_distinct)
     is_token = F.col("pos") < F.col("n_tokens")
     counts = occurrences.groupBy(F.col("col").alias("word")).agg(
         F.count_if(is_token).alias("n_removed"), F.count_if(~is_token).alias("n_rows")

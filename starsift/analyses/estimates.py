@@ -21,11 +21,9 @@ def monthly_genre_audiences(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     visits = dated.select(
         "movie_id", utc_month("rated_at").alias("month_start"), _hashed("user_id").alias("rater")
     )
-    return (
-        by_distinct_genre(visits, movies)
-        .groupBy("genre", "month_start")
-        .agg(F.count("*").alias("n_ratings"), F.hll_sketch_agg("rater", SKETCH_BITS).alias("raters"))
-    )
+    raters = F.hll_sketch_agg("rater", SKETCH_BITS).alias("raters")
+    months = by_distinct_genre(visits, movies).groupBy("genre", "month_start")
+    return months.agg(F.count("*").alias("n_ratings"), raters)
 
 
 def genre_audience(summaries: DataFrame) -> DataFrame:
@@ -52,8 +50,10 @@ def audience_overlap(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     likes = liked_ratings(ratings).select("movie_id", _hashed("user_id").alias("fan"))
     sketches = checkpoint(
         by_distinct_genre(likes, movies)
-        .groupBy("genre")
+        .groupBy("genre", _lane())
         .agg(F.theta_sketch_agg("fan", SKETCH_BITS).alias("fans"))
+        .groupBy("genre")
+        .agg(F.theta_union_agg("fans", SKETCH_BITS).alias("fans"))
         .select(F.lit("genres").alias("kind"), F.struct("genre", "fans").alias("audience"))
     )
     either = F.theta_sketch_estimate(F.theta_union("first.fans", "second.fans", SKETCH_BITS))
@@ -87,13 +87,18 @@ def dominant_words(reviews: DataFrame, stopwords: DataFrame, share: float = 0.00
     A frequent-items sketch tracks ``20 / share`` words however large the vocabulary is. Its
     counts are off by less than a quarter of ``share``, so cutting at three quarters is safe.
     """
-    sketch = F.call_function(
-        "approx_top_k", F.col("word"), F.lit(int(2 / share)), F.lit(int(20 / share))
+    n_tracked, n_reported = F.lit(int(20 / share)), F.lit(int(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", "word", n_tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", n_tracked)
+    leaders = F.call_function("approx_top_k_estimate", "sketch", n_reported)
+    candidates = (
+        clean_word_occurrences(reviews, [], stopwords)
+        .groupBy(_lane())
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        .groupBy(F.lit("corpus"))
+        .agg(merged.alias("sketch"), F.sum("n").alias("n_total"))
+        .select(F.inline(leaders).alias("word", "approx_n"), "n_total")
     )
-    summary = clean_word_occurrences(reviews, [], stopwords).agg(
-        sketch.alias("top"), F.count("*").alias("n_total")
-    )
-    candidates = summary.select(F.inline("top").alias("word", "approx_n"), "n_total")
     return candidates.where(F.col("approx_n") > 0.75 * share * F.col("n_total"))
 
 
@@ -112,6 +117,11 @@ def vocabulary_sizes(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     return sizes.select("category", "n_rows", "n_words", "approx_distinct_words", "approx_reviews")
 
 
+def _lane() -> Column:
+    """A key to merge large sketches by first, so that no one task merges those of all tasks."""
+    return (F.spark_partition_id() % 256).alias("lane")
+
+
 def _hashed(col: str) -> Column:
     # Sketches skip the empty text, which is an id like any other here.
     return F.when(F.col(col).isNotNull(), F.xxhash64(col))

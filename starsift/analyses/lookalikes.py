@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 
 from starsift.analyses.affinity import shelves_of
 from starsift.operators.joins import lookup
+from starsift.operators.ordering import running_total
 from starsift.operators.pairs import co_occurrences
+from starsift.operators.partitioning import partition_by
+from starsift.operators.rows import union_inputs
 from starsift.storage.scratch import materialize
 
+MAX_CROWD = 64
+
+_RUN_LENGTH = 10_000
+# As many bands as one aggregate can compute and still be compiled.
+_BANDS_PER_BATCH = 8
+
 
 def lookalike_raters(
     ratings: DataFrame,
@@ -30,11 +39,11 @@ def lookalike_raters(
     shelves = shelves_of(ratings)
     accounts = _accounts(shelves, min_movies)
     originals = accounts.where(F.col("user_id") == F.col("shelf"))
-    entries = lookup(shelves, originals, "user_id", "inner").select("shelf", "size", "movie_id")
-    entries = materialize(entries)
+    entries = _clustered(lookup(shelves, originals, "user_id", "inner").drop("user_id"))
 
-    n_bands = math.ceil(math.log(1 - recall) / math.log(1 - min_similarity**band_size))
-    candidates = _candidates(entries, n_bands, band_size, min_similarity)
+    n_bands = math.log(1 - recall) / math.log(1 - min_similarity**band_size)
+    buckets = _split_crowds(_shared_buckets(entries, n_bands, band_size), entries, min_similarity)
+    candidates = _candidates(buckets, min_similarity)
     matches = _measured(candidates, entries).where(F.col("similarity") >= min_similarity)
 
     owners = accounts.select("shelf", "user_id")
@@ -64,21 +73,74 @@ def _accounts(shelves: DataFrame, min_movies: int) -> DataFrame:
     return materialize(lookup(users, firsts, ["size", "fingerprint"]).drop("fingerprint"))
 
 
-def _candidates(
-    entries: DataFrame, n_bands: int, band_size: int, min_similarity: float
-) -> DataFrame:
-    """Shelves that agree on a whole band and are close enough in size to be similar."""
-    hashed = entries.withColumn("hash", F.xxhash64("movie_id"))
-    minima = [F.min(F.xxhash64("hash", "band", F.lit(row))) for row in range(band_size)]
-    buckets = (
-        hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .groupBy("shelf", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .select("bucket", F.struct("size", "shelf").alias("member"))
+def _clustered(entries: DataFrame) -> DataFrame:
+    """Store each shelf's movies together, in bounded runs, so that its hashes combine early."""
+    run = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("size") / _RUN_LENGTH))
+    return materialize(partition_by(entries, "shelf", run).sortWithinPartitions("shelf"))
+
+
+def _shared_buckets(entries: DataFrame, n_bands: float, band_size: int) -> DataFrame:
+    """``bucket, shelf, size`` wherever a ``crowd`` of two or more shelves agree on a whole band."""
+    batches = F.sequence(F.lit(1), F.lit(math.ceil(n_bands / _BANDS_PER_BATCH)))
+    bands = [
+        F.xxhash64(*[F.min(F.xxhash64("hash", F.lit(seed))) for seed in range(at, at + band_size)])
+        for at in range(0, _BANDS_PER_BATCH * band_size, band_size)
+    ]
+    buckets = materialize(
+        entries.withColumn("batch", F.explode(batches))
+        .withColumn("hash", F.xxhash64("movie_id", "batch"))
+        .groupBy("shelf", "size", "batch")
+        .agg(F.array(*bands).alias("buckets"))
+        .select(F.explode("buckets").alias("bucket"), "shelf", "size")
+    )
+    crowds = buckets.groupBy("bucket").agg(
+        F.count("*").alias("crowd"), F.min("size").alias("smallest")
+    )
+    return materialize(lookup(buckets, crowds.where(F.col("crowd") > 1), "bucket", "inner"))
+
+
+def _split_crowds(buckets: DataFrame, entries: DataFrame, min_similarity: float) -> DataFrame:
+    """Split the large buckets that blockbusters cause, without separating any similar shelves.
+
+    Two shelves meet again under the rarest movie they share. A shelf needs no place under a movie
+    so common that too few of its movies are left to reach ``min_similarity`` (Xiao et al., 2008).
+    A crowd of true lookalikes would only meet more often this way, and is left whole.
+    """
+    is_crowded = F.col("crowd") > MAX_CROWD
+    crowded = buckets.where(is_crowded)
+    if crowded.isEmpty():
+        return buckets
+    at_most = F.col("size") - F.col("rank") + 1
+    best_case = at_most / (F.col("size") + F.greatest("smallest", at_most) - at_most)
+    placed = lookup(_rarest_first(entries, crowded), crowded.drop("size"), "shelf", "inner")
+    parts = materialize(placed.where(best_case >= min_similarity))
+    futile = (
+        parts.groupBy("bucket", "crowd", "movie_id")
+        .agg(((F.count("*") / F.col("crowd")) ** 2).alias("work"))
+        .groupBy("bucket")
+        .agg(F.sum("work").alias("work"))
+        .where(F.col("work") >= 1)
     )
+    split = lookup(parts, futile, "bucket", "left_anti")
+    split = split.withColumn("bucket", F.xxhash64("bucket", "movie_id")).select(*buckets.columns)
+    whole = lookup(crowded, futile, "bucket", "left_semi")
+    return materialize(union_inputs(buckets.where(~is_crowded), whole, split))
+
+
+def _rarest_first(entries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The movies of the ``wanted`` shelves, with their ``rank`` there by rising popularity."""
+    audiences = entries.groupBy("movie_id").agg(F.struct(F.count("*"), "movie_id").alias("order"))
+    members = lookup(entries, wanted.select("shelf").distinct(), "shelf", "left_semi")
+    counted = lookup(members, audiences, "movie_id").withColumn("one", F.lit(1))
+    return running_total(counted, ["shelf"], "order", "one", "rank").drop("order", "one")
+
+
+def _candidates(buckets: DataFrame, min_similarity: float) -> DataFrame:
+    """Shelves that share a bucket and are close enough in size to be similar."""
+    members = buckets.withColumn("member", F.struct("size", "shelf"))
     smaller, larger = F.least("first", "second"), F.greatest("first", "second")
     return (
-        co_occurrences(buckets, ["bucket"], "member")
+        co_occurrences(members, ["bucket"], "member")
         .where(smaller["size"] / larger["size"] >= min_similarity)
         .select(
             smaller["shelf"].alias("smaller"),

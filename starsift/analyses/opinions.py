@@ -14,7 +14,7 @@ from starsift.storage.scratch import materialize
 
 
 def aspect_category_sentiment(reviews: DataFrame) -> DataFrame:
-    """Rows by sentiment and distinct reviews per aspect and category; subtotals have empty labels."""
+    """Rows by sentiment and distinct reviews per aspect and category, empty in subtotals."""
     topic = ["aspect", "category"]
     labelled = drop_blank(reviews, topic).withColumns({side: _is(side) for side in POLARITIES})
     n_positive, n_negative = F.count_if("positive"), F.count_if("negative")
@@ -50,7 +50,9 @@ def review_verdicts(reviews: DataFrame) -> DataFrame:
     topics = (
         reviews.where(F.col("review_id").isNotNull())
         .groupBy("review_id", *topic)
-        .agg(F.count("*").alias("n_rows"), *[F.bool_or(_is(side)).alias(side) for side in POLARITIES])
+        .agg(
+            F.count("*").alias("n_rows"), *[F.bool_or(_is(side)).alias(side) for side in POLARITIES]
+        )
     )
     praises, criticises = F.bool_or("positive"), F.bool_or("negative")
     verdict = (

@@ -24,7 +24,7 @@ BROKEN_VERDICTS = ("blank", "short", "bad_number")
 _ONE_LINE_PER_ID = ("movie_lines", "user_lines")
 
 
-def judge_lines(inputs: Mapping[str, DataFrame]) -> DataFrame:
+def inspect_lines(inputs: Mapping[str, DataFrame]) -> DataFrame:
     """Every line with its ``input_name`` and the first ``verdict`` that fits it by itself.
 
     ``inputs`` maps any of ``INPUT_NAMES`` to DataFrames with the same columns, ``line`` among them.
@@ -32,21 +32,21 @@ def judge_lines(inputs: Mapping[str, DataFrame]) -> DataFrame:
     ``ok``. Sound movie and user lines also get their ``record_id``, since a later line can still
     supersede them.
     """
-    return union_inputs(*[_judged(name, lines) for name, lines in inputs.items()])
+    return union_inputs(*[_inspected(name, lines) for name, lines in inputs.items()])
 
 
-def verdict_counts(judged: DataFrame) -> DataFrame:
+def verdict_counts(inspected: DataFrame) -> DataFrame:
     """Lines per input and verdict. All but one of an id's sound lines count as ``superseded``."""
-    groups = judged.groupBy("input_name", "verdict", "record_id").agg(F.count("*").alias("n"))
+    groups = inspected.groupBy("input_name", "verdict", "record_id").agg(F.count("*").alias("n"))
     n_superseded = F.when(F.col("record_id").isNotNull(), F.col("n") - 1).otherwise(0)
     shares = F.create_map("verdict", F.col("n") - n_superseded, F.lit("superseded"), n_superseded)
     counts = groups.select("input_name", F.explode(shares).alias("verdict", "n_lines"))
     return sum_by(counts.where(F.col("n_lines") > 0), ["input_name", "verdict"])
 
 
-def broken_lines(judged: DataFrame) -> DataFrame:
-    """The judged lines that are blank, short or hold a bad number, unchanged."""
-    return judged.where(F.col("verdict").isin(*BROKEN_VERDICTS)).drop("record_id")
+def broken_lines(inspected: DataFrame) -> DataFrame:
+    """The inspected lines that are blank, short or hold a bad number, unchanged."""
+    return inspected.where(F.col("verdict").isin(*BROKEN_VERDICTS)).drop("record_id")
 
 
 def rating_lookup_misses(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ _RULES: dict[str, tuple[str, int, Callable[[], Column]]] = {
 }
 
 
-def _judged(name: str, lines: DataFrame) -> DataFrame:
+def _inspected(name: str, lines: DataFrame) -> DataFrame:
     sep, n_fields, flaw = _RULES[name]
     verdict = (
         F.when(trimmed("line") == "", "blank")

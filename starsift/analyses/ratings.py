@@ -85,15 +85,15 @@ def movie_scorecard(
 
 def enriched_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Every valid rating with its month, title, genres, gender and age band."""
-    described = attach_titles(attach_audience(valid_ratings(ratings), users), movies, "genres")
-    genres = F.transform("genres", lambda genre: trimmed(or_empty(genre)))
+    tidied = movies.withColumn("genres", F.transform("genres", lambda tag: trimmed(or_empty(tag))))
+    described = attach_titles(attach_audience(valid_ratings(ratings), users), tidied, "genres")
     return described.select(
         "user_id",
         "movie_id",
         "rating",
         utc_month("rated_at").alias("month_start"),
         "title",
-        F.coalesce(genres, no_strings()).alias("genres"),
+        F.coalesce("genres", no_strings()).alias("genres"),
         "gender",
         "age_band",
     )

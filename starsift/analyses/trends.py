@@ -22,7 +22,8 @@ def genre_monthly_trend(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     month = utc_month("rated_at").alias("month_start")
     totals = per_genre(rating_totals(_dated(ratings), ["movie_id", month]), movies)
     monthly = with_mean(sum_by(totals.drop("movie_id"), ["genre", "month_start"]))
-    months = Window.partitionBy("genre").orderBy(12 * F.year("month_start") + F.month("month_start"))
+    month_number = 12 * F.year("month_start") + F.month("month_start")
+    months = Window.partitionBy("genre").orderBy(month_number)
     return monthly.select(
         "genre",
         "month_start",

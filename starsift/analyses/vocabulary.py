@@ -4,21 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import without_accents
-from starsift.graph.links import Links
-from starsift.graph.solver import solve
-from starsift.operators.aggregates import sum_by
 from starsift.operators.association import with_lift
-from starsift.operators.joins import lookup
-from starsift.operators.pairs import both_ways
 from starsift.operators.ranking import TOP_K, ranked_list, top_k_per_group
 from starsift.operators.rows import POLARITIES, drop_blank, keep_labels, polar_rows
-from starsift.operators.text import (
-    clean_word_counts,
-    phrase_counts,
-    with_clean_words,
-    word_pair_counts,
-)
-from starsift.storage.scratch import checkpoint, materialize
+from starsift.operators.text import clean_word_counts, phrase_counts
+from starsift.storage.scratch import checkpoint
 
 MIN_OCCURRENCES = 5
 
@@ -76,7 +66,8 @@ def top_phrases_by_aspect(reviews: DataFrame, stopwords: DataFrame, k: int = TOP
 
 def hotel_complaint_words(reviews: DataFrame, stopwords: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each hotel's number of negative rows and their ``k`` most frequent words, as one list."""
-    complaints = keep_labels(reviews.where(F.col("hotel_id").isNotNull()), "sentiment", ["negative"])
+    of_hotels = reviews.where(F.col("hotel_id").isNotNull())
+    complaints = keep_labels(of_hotels, "sentiment", ["negative"])
     counts = clean_word_counts(complaints, ["hotel_id"], stopwords)
     lists = ranked_list(top_k_per_group(counts, ["hotel_id"], "n", "word", k), ["hotel_id"])
     hotels = complaints.groupBy("hotel_id").agg(F.count("*").alias("n_negative"))
@@ -98,37 +89,3 @@ def accent_variants(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
         )
     )
     return forms.where(F.col("n_spellings") >= 2)
-
-
-def category_keyword_rank(
-    reviews: DataFrame, stopwords: DataFrame, damping: float = 0.85
-) -> DataFrame:
-    """How central each word is among its neighbours in a category (TextRank, Mihalcea and Tarau).
-
-    With probability ``damping`` a walker steps to a neighbouring word, the likelier the more often
-    the two are neighbours; otherwise it jumps to any linked word of the category. ``score`` is the
-    share of time it spends on a word. All categories are solved together.
-    """
-    node = ["category", "word"]
-    links = _word_links(with_clean_words(drop_blank(reviews, ["category"]), stopwords))
-    nodes = checkpoint(
-        links.groupBy(*node).agg(F.count("*").alias("n_neighbours"), F.sum("n").alias("diagonal"))
-    )
-    with Links(links, node) as by_word:
-
-        def walk(per_link: DataFrame) -> DataFrame:
-            onward = (damping * F.col("n") * F.col("value")).alias("value")
-            return by_word.follow(per_link).select("category", F.col("other").alias("word"), onward)
-
-        per_link = solve(nodes.withColumn("target", F.lit(1 - damping)), node, walk)
-    sizes = nodes.groupBy("category").agg(F.count("*").alias("n_words"))
-    score = (F.col("solution") * F.col("diagonal") / F.col("n_words")).alias("score")
-    return lookup(nodes.join(per_link, node), sizes, "category").select(*node, "n_neighbours", score)
-
-
-def _word_links(cleaned: DataFrame) -> DataFrame:
-    """How often a ``word`` stands next to an ``other`` in a category, stored in both directions."""
-    ends = ("first_word", "second_word")
-    pairs = word_pair_counts(cleaned, ["category"]).where(F.col(ends[0]) != F.col(ends[1]))
-    links = both_ways(pairs, word=ends, other=ends[::-1]).drop(*ends)
-    return materialize(sum_by(links, ["category", "word", "other"]))

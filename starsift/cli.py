@@ -109,7 +109,9 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     else:
         convert = {int: int, datetime: _instant}.get(parameter.annotation, str)
         hint = "default: %(default)s" if parameter.default else None
-        command.add_argument(option, nargs=nargs, type=convert, default=parameter.default, help=hint)
+        command.add_argument(
+            option, nargs=nargs, type=convert, default=parameter.default, help=hint
+        )
 
 
 def _instant(text: str) -> datetime:

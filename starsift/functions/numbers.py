@@ -42,7 +42,9 @@ def exact_product(left: ColumnOrName, right: ColumnOrName) -> Column:
     return as_column(left).cast("decimal(18,0)") * as_column(right).cast("decimal(18,0)")
 
 
-def lift(both: ColumnOrName, total: ColumnOrName, left: ColumnOrName, right: ColumnOrName) -> Column:
+def lift(
+    both: ColumnOrName, total: ColumnOrName, left: ColumnOrName, right: ColumnOrName
+) -> Column:
     """How much more often two things occur together than their own counts would predict."""
     observed = as_column(both).cast("double") * as_column(total)
     return observed / (as_column(left).cast("double") * as_column(right))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 from starsift.storage.scratch import checkpoint
 
 LINKS_PER_TASK = 4_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+
+# What a broadcast row with one number takes up, apart from its id.
+_ROW_BYTES = 48
 
 
 class Links:
@@ -54,3 +59,38 @@ class Links:
 
     def _with_slices(self, df: DataFrame) -> DataFrame:
         return df.join(self._hubs, self._source, "left").fillna(1, ["_slices"])
+
+
+class RatingGraph:
+    """Links between ``user_id`` and ``movie_id``, for passes from movies to users and back.
+
+    The links are laid out by user. If a number for every movie is measured to fit in
+    ``MAX_BROADCAST_BYTES``, those numbers are broadcast, and each user's links are summed in
+    the task that holds them. For a larger catalogue the links are laid out by movie as well.
+    """
+
+    def __init__(self, links: DataFrame):
+        movies = links.select("movie_id").distinct()
+        n_bytes = movies.agg(F.sum(F.octet_length("movie_id") + _ROW_BYTES)).first()[0] or 0
+        self._by_user = Links(links, ["user_id"])
+        self._by_movie = None if n_bytes <= MAX_BROADCAST_BYTES else Links(links, ["movie_id"])
+        self._caches = ExitStack()
+        self.rows = self._by_user.rows
+
+    def __enter__(self) -> "RatingGraph":
+        for layout in filter(None, (self._by_user, self._by_movie)):
+            self._caches.enter_context(layout)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._caches.close()
+
+    def from_movies(self, movies: DataFrame) -> DataFrame:
+        """Every link with its movie's number, from one row per linked movie."""
+        if self._by_movie is None:
+            return self.rows.join(F.broadcast(movies), "movie_id")
+        return self._by_movie.follow(movies)
+
+    def from_users(self, users: DataFrame) -> DataFrame:
+        """Every link with the columns of its user's row."""
+        return self._by_user.follow(users)

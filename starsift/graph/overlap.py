@@ -49,13 +49,13 @@ def shared_audiences(shelves: DataFrame, min_shared: int) -> DataFrame:
         .where(F.col("n_shared") >= min_shared)
     )
     for side in "ab":
-        named = movies.select("code", "movie_id", "audience")
-        pairs = lookup(pairs, named.toDF(f"code_{side}", f"movie_{side}", f"n_{side}"), f"code_{side}")
+        names = f"code_{side}", f"movie_{side}", f"n_{side}"
+        pairs = lookup(pairs, movies.select("code", "movie_id", "audience").toDF(*names), names[0])
     return pairs.select("movie_a", "movie_b", "n_a", "n_b", "n_shared")
 
 
 def from_both_sides(pairs: DataFrame) -> DataFrame:
-    """Each ``shared_audiences`` row twice: ``movie_id, other_movie_id, n_own, n_other, n_shared``."""
+    """Each pair twice, as ``movie_id, other_movie_id, n_own, n_other`` and ``n_shared``."""
     return both_ways(
         pairs,
         movie_id=("movie_a", "movie_b"),

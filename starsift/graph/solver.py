@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.storage.scratch import checkpoint
 
-TOLERANCE = 1e-10
+TOLERANCE = 1e-9
 _STATE = ("diagonal", "solution", "residual", "direction")
 
 
@@ -40,21 +40,20 @@ def solve(
             (F.col("target") / diagonal).alias("direction"),
         )
     )
+    gathered = [F.sum(name).alias(name) for name in (*_STATE, "value")]
+    measures = [
+        F.max(F.abs(residual / diagonal)),
+        F.sum(residual * residual / diagonal),
+        F.sum(direction * image),
+        F.sum(residual * image / diagonal),
+        F.sum(image * image / diagonal),
+    ]
     allowed = None
     for _ in range(max_steps):
         shares = coupling(state.select(*keys, direction.alias("value")))
-        state = checkpoint(
-            state.unionByName(shares, allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(*[F.sum(name).alias(name) for name in (*_STATE, "value")])
-        )
-        worst, length, curvature, cross, image_length = state.agg(
-            F.coalesce(F.max(F.abs(residual / diagonal)), F.lit(0.0)),
-            F.sum(residual * residual / diagonal),
-            F.sum(direction * image),
-            F.sum(residual * image / diagonal),
-            F.sum(image * image / diagonal),
-        ).first()
+        both = state.unionByName(shares, allowMissingColumns=True)
+        state = checkpoint(both.groupBy(*keys).agg(*gathered))
+        worst, length, curvature, cross, image_length = state.agg(*measures).first()
         if not length:
             return state.select(*keys, "solution")
         allowed = tolerance * worst if allowed is None else allowed

@@ -4,16 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.analyses.quality import broken_lines, judge_lines, verdict_counts
+from starsift.analyses.quality import broken_lines, inspect_lines, verdict_counts
 from starsift.sources.files import read_numbered_lines
 from starsift.storage.folders import Folder, Paths, check_paths, write_table
 
 
 def audit_lines(inputs: Mapping[str, DataFrame], quarantine: str) -> DataFrame:
     """Write the broken lines of ``inputs`` to a new table, and count all lines by verdict."""
-    judged = judge_lines(inputs)
-    write_table(broken_lines(judged), quarantine)
-    return verdict_counts(judged)
+    inspected = inspect_lines(inputs)
+    write_table(broken_lines(inspected), quarantine)
+    return verdict_counts(inspected)
 
 
 def audit_delivery(

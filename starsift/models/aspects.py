@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starsift.functions.strings import no_strings
 from starsift.models.features import with_terms
 from starsift.operators.joins import lookup
-from starsift.operators.rows import drop_blank
+from starsift.operators.partitioning import partition_by
+from starsift.operators.rows import drop_blank, explode_words
 from starsift.operators.text import word_counts
 from starsift.storage.folders import write_table
 from starsift.storage.scratch import materialize
@@ -33,10 +34,12 @@ class AspectTagger:
         A cue's confidence is the share of the reviews holding its term that have its aspect, with
         ``smoothing`` reviews added against it. Cues under ``floor`` say nothing and aren't kept.
         """
-        aspects = drop_blank(labels, ["aspect"]).select("review_id", "aspect").distinct()
+        by_review = drop_blank(labels, ["aspect"]).groupBy("review_id")
+        aspects = by_review.agg(F.collect_set("aspect").alias("aspects"))
+        labelled = partition_by(comments, "review_id").join(aspects, "review_id")
         # Each labelled review also counts under a null aspect, which gives the terms' totals.
-        tagged = aspects.groupingSets([["review_id", "aspect"], ["review_id"]], "review_id", "aspect")
-        examples = with_terms(comments.join(tagged.count(), "review_id"))
+        aspect = F.explode(F.array_append("aspects", F.lit(None).cast("string")))
+        examples = with_terms(labelled).withColumn("aspect", aspect)
         counts = materialize(word_counts(examples, ["aspect"], "terms").toDF("aspect", "term", "n"))
         totals = counts.where(F.col("aspect").isNull()).select("term", F.col("n").alias("n_all"))
         confidence = (F.col("n") / (F.col("n_all") + smoothing)).alias("confidence")
@@ -57,7 +60,7 @@ class AspectTagger:
 
         Those are the aspects with a cue of ``threshold`` confidence, or failing that the likeliest.
         """
-        terms = with_terms(comments).select("review_id", F.explode("terms").alias("term"))
+        terms = explode_words(with_terms(comments), ["review_id"], "terms", "term")
         evidence = (
             lookup(terms, self.cues, "term", "inner")
             .groupBy("review_id", "aspect")

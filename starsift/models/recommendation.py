@@ -12,6 +12,8 @@ from starsift.operators.rows import union_inputs
 
 # Small enough that popularity only breaks ties and fills lists that votes leave short.
 _POPULARITY_VOTE = 1e-9
+# Chart places are listed a page at a time, so that no row grows with a user's shelf.
+_PAGE = 1024
 
 
 def recommend_movies(
@@ -51,6 +53,9 @@ def _popular_choices(shelves: DataFrame, active: DataFrame, k: int) -> DataFrame
     """A user with n movies finds ``k`` new ones among the n + ``k`` most rated."""
     audiences = shelves.groupBy("movie_id").agg(F.count("*").alias("audience"))
     chart = number_rows(audiences, [F.desc("audience"), "movie_id"], "place")
-    places = active.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + k)))
+    last = F.col("count") + k
+    pages = active.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE))))
+    page = F.sequence("first", F.least(F.col("first") + _PAGE - 1, last))
+    places = pages.withColumn("place", F.explode(page))
     vote = (_POPULARITY_VOTE / F.col("place")).alias("vote")
     return lookup(places, chart, "place", "inner").select("user_id", "movie_id", vote)

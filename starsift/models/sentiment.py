@@ -28,7 +28,7 @@ class SentimentModel:
     def fit(
         cls, reviews: DataFrame, n_features: int = 1 << 17, penalty: float = 0.002, passes: int = 25
     ) -> "SentimentModel":
-        """Train on the positive and negative rows, weighing both sides alike however rare one is."""
+        """Train on the positive and negative rows, giving both sides the same total weight."""
         label = (F.col("sentiment") == "positive").cast("double").alias("label")
         labelled = _with_features(polar_rows(reviews)).select(label, "terms")
         # A wordless example of each side acts as a prior, so a side without rows is no error.
@@ -55,10 +55,9 @@ class SentimentModel:
         """Add ``predicted_sentiment`` and the probability ``p_positive`` to every row."""
         points = _hashed(_with_features(reviews), self.regression.numFeatures)
         p_positive = vector_to_array("probability")[1]
+        side = F.when(p_positive >= 0.5, "positive").otherwise("negative")
         return self.regression.transform(points).select(
-            *reviews.columns,
-            F.when(p_positive >= 0.5, "positive").otherwise("negative").alias("predicted_sentiment"),
-            p_positive.alias("p_positive"),
+            *reviews.columns, side.alias("predicted_sentiment"), p_positive.alias("p_positive")
         )
 
 
@@ -68,7 +67,8 @@ def _with_features(reviews: DataFrame) -> DataFrame:
     aspect = F.concat(F.lit("aspect:"), trimmed(or_empty("aspect")))
     described = with_terms(reviews).withColumn("_category", category)
     in_category = F.transform("terms", lambda term: F.concat("_category", term))
-    return described.withColumn("terms", F.concat("terms", in_category, F.array("_category", aspect)))
+    labels = F.array("_category", aspect)
+    return described.withColumn("terms", F.concat("terms", in_category, labels))
 
 
 def _hashed(rows: DataFrame, n_features: int) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from starsift.models.features import whole_reviews
 from starsift.operators.joins import lookup
+from starsift.operators.partitioning import spread
 from starsift.operators.text import with_clean_words
-from starsift.session import shuffle_width
 from starsift.storage.folders import Folder
 from starsift.storage.scratch import materialize
 
@@ -31,8 +31,8 @@ class TopicModel:
         documents: DataFrame,
         n_topics: int = 10,
         vocabulary_size: int = 50_000,
-        n_batches: int = 30,
-        passes: float = 3,
+        n_batches: int = 20,
+        passes: float = 2,
         seed: int = 0,
     ) -> "TopicModel":
         """Train online (Hoffman et al., 2010) in ``n_batches`` that add up to ``passes`` passes.
@@ -81,10 +81,8 @@ def review_topics(reviews: DataFrame, stopwords: DataFrame, n_topics: int = 10)
 
     A review's shares sum to 1. Reviews that cleaning leaves without words have no themes.
     """
-    # Inference costs far more than reading, so even a small corpus is spread over all cores.
-    spread = whole_reviews(reviews).repartition(shuffle_width(reviews.sparkSession), "review_id")
-    cleaned = materialize(with_clean_words(spread, stopwords).select("review_id", "words"))
-    documents = cleaned.where(F.size("words") > 0)
+    cleaned = with_clean_words(whole_reviews(reviews), stopwords).select("review_id", "words")
+    documents = spread(materialize(cleaned)).where(F.size("words") > 0)
     if documents.isEmpty():
         return reviews.sparkSession.createDataFrame([], _RESULT)
     model = TopicModel.fit(documents, n_topics)

@@ -1,7 +1,10 @@
 """Word vectors and their nearest neighbours: synonyms, shorthand and misspellings."""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +13,14 @@ from starsift.operators.aggregates import sum_by
 from starsift.operators.association import with_lift
 from starsift.operators.joins import lookup
 from starsift.operators.ordering import number_rows
-from starsift.operators.pairs import both_ways, co_occurrences
+from starsift.operators.pairs import both_ways, tile_blocks
+from starsift.operators.partitioning import shuffle_width
 from starsift.operators.ranking import TOP_K, top_k_per_group
 from starsift.operators.text import with_clean_words, word_pair_counts
-from starsift.session import shuffle_width
 from starsift.storage.scratch import materialize
 
+_TILE_SIZE = 1024
+
 
 def word_vectors(
     reviews: DataFrame,
@@ -32,52 +37,34 @@ def word_vectors(
     by alternating least squares, so neither vocabulary nor model has to fit on one machine.
     """
     spark = reviews.sparkSession
-    pairs = word_pair_counts(with_clean_words(reviews, stopwords), [])
-    sides = pairs.withColumns({"follows": F.lit(0), "precedes": F.lit(1)})
-    counts = materialize(
-        both_ways(
-            sides,
-            word=("first_word", "second_word"),
-            neighbour=("second_word", "first_word"),
-            side=("follows", "precedes"),
-        ).select("word", "neighbour", "side", "n")
-    )
-    common = sum_by(counts.select("word", "n"), ["word"]).where(F.col("n") >= min_contexts)
-    ids = number_rows(common.select("word"), ["word"], "id")
-    numbered = lookup(lookup(counts, ids, "word", "inner"), ids.toDF("neighbour", "other"), "neighbour", "inner")
-    cells = materialize(numbered.select("id", (2 * F.col("other") + F.col("side")).alias("context"), "n"))
-    information = materialize(
-        with_lift(cells, "id", "context")
-        .where(F.col("lift") > 1)
-        .select("id", "context", F.log("lift").alias("rating"))
-    )
+    ids, information = _mutual_information(with_clean_words(reviews, stopwords), min_contexts)
     if information.isEmpty():
         return spark.createDataFrame([], "word string, vector array<double>")
     factorization = ALS(
         userCol="id",
         itemCol="context",
+        ratingCol="information",
         rank=n_dimensions,
         maxIter=passes,
         implicitPrefs=True,
         alpha=4.0,
         seed=seed,
-    ).setNumBlocks(shuffle_width(spark))
-    factors = factorization.fit(information).userFactors
+    )
+    factors = factorization.setNumBlocks(shuffle_width(spark)).fit(information).userFactors
     scaled = factors.withColumn("norm", F.sqrt(_total(F.transform("features", lambda x: x * x))))
     unit = F.transform("features", lambda x: x / F.col("norm")).alias("vector")
     return materialize(scaled.where(F.col("norm") > 0).join(ids, "id").select("word", unit))
 
 
 def nearest_words(
-    vectors: DataFrame, k: int = TOP_K, bucket_size: int = 64, n_tables: int = 16
+    vectors: DataFrame, k: int = TOP_K, bucket_size: int = 256, n_tables: int = 10
 ) -> DataFrame:
     """Each word's ``k`` most similar words by cosine, from a stored table of ``word_vectors``.
 
     The search is approximate. Random hyperplanes (Charikar, 2002) cut the vocabulary into buckets
     of about ``bucket_size``, ``n_tables`` times over, and only words in one bucket are compared.
     """
-    n_words, n_dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    n_planes = math.ceil(math.log2(max(1, n_words / bucket_size)))
+    n_planes = math.ceil(math.log2(max(1, vectors.count() / bucket_size)))
     tables = F.sequence(F.lit(1), F.lit(n_tables if n_planes else 1))
 
     def side_of(plane: int) -> Column:
@@ -85,24 +72,67 @@ def nearest_words(
         return _total(slopes) > 0
 
     buckets = materialize(
-        vectors.repartition(shuffle_width(vectors.sparkSession), "word")
-        .withColumn("table", F.explode(tables))
-        .select(
+        vectors.withColumn("table", F.explode(tables)).select(
             F.xxhash64("table", *[side_of(plane) for plane in range(n_planes)]).alias("bucket"),
             F.struct("word", "vector").alias("point"),
         )
     )
-    first, second = F.col("first.vector"), F.col("second.vector")
-    products = (F.get(first, axis) * F.get(second, axis) for axis in range(n_dimensions or 0))
-    pairs = co_occurrences(buckets, ["bucket"], "point").select(
-        F.least("first.word", "second.word").alias("low"),
-        F.greatest("first.word", "second.word").alias("high"),
-        sum(products, F.lit(0.0)).alias("similarity"),
-    )
-    related = both_ways(pairs.distinct(), word=("low", "high"), related_word=("high", "low"))
+    nearby = _nearest_in_blocks(tile_blocks(buckets, ["bucket"], "point", _TILE_SIZE), k)
+    related = nearby.groupBy("word", "related_word").agg(F.max("similarity").alias("similarity"))
     best = top_k_per_group(related, ["word"], "similarity", "related_word", k)
     return best.select("word", "place", "related_word", "similarity")
 
 
+def _mutual_information(cleaned: DataFrame, min_contexts: int) -> tuple[DataFrame, DataFrame]:
+    """The common words' ids, and what each says about a ``context``: a neighbour on one side."""
+    ends = ("first_word", "second_word")
+    pairs = word_pair_counts(cleaned, []).withColumns({"after": F.lit(0), "before": F.lit(1)})
+    sides = both_ways(pairs, word=ends, neighbour=ends[::-1], side=("after", "before"))
+    counts = materialize(sides.select("word", "neighbour", "side", "n"))
+    common = sum_by(counts.select("word", "n"), ["word"]).where(F.col("n") >= min_contexts)
+    ids = number_rows(common.select("word"), ["word"], "id")
+
+    numbered = lookup(counts, ids, "word", "inner")
+    numbered = lookup(numbered, ids.toDF("neighbour", "neighbour_id"), "neighbour", "inner")
+    context = (2 * F.col("neighbour_id") + F.col("side")).alias("context")
+    cells = with_lift(materialize(numbered.select("id", context, "n")), "id", "context")
+    positive = cells.where(F.col("lift") > 1).withColumn("information", F.log("lift"))
+    return ids, materialize(positive.select("id", "context", "information"))
+
+
+def _nearest_in_blocks(blocks: DataFrame, k: int) -> DataFrame:
+    """Each word's ``k`` best matches within a block, from one matrix product."""
+
+    # Nested, so that it is sent to the executors whole and they need not have this package.
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def unpacked(points):
+            words = np.array([point["word"] for point in points], dtype=object)
+            return words, np.stack([point["vector"] for point in points])
+
+        def best_matches(words, others, cosines):
+            chosen = np.argsort(-cosines, axis=1)[:, : k + 1]
+            return pd.DataFrame(
+                {
+                    "word": words.repeat(chosen.shape[1]),
+                    "related_word": others[chosen].ravel(),
+                    "similarity": np.take_along_axis(cosines, chosen, axis=1).ravel(),
+                }
+            )
+
+        for batch in batches:
+            for left, right, diagonal in batch.itertuples(index=False):
+                (words, vectors), (others, other_vectors) = unpacked(left), unpacked(right)
+                cosines = vectors @ other_vectors.T
+                yield best_matches(words, others, cosines)
+                if not diagonal:
+                    yield best_matches(others, words, cosines.T)
+
+    filled = blocks.where((F.size("left") > 0) & (F.size("right") > 0))
+    matches = filled.select("left", "right", "diagonal").mapInPandas(
+        search, "word string, related_word string, similarity double"
+    )
+    return matches.where(F.col("word") != F.col("related_word"))
+
+
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

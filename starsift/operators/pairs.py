@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup
-from starsift.session import shuffle_width
+from starsift.operators.partitioning import partition_by
+from starsift.storage.scratch import materialize
 
 TILE_SIZE = 256
 
@@ -19,8 +20,10 @@ def tile_blocks(
     Returns ``keys``, the item lists ``left`` and ``right``, and ``diagonal``, which is true where
     both are the same tile. Any two items of a group meet in exactly one block. The blocks of a
     large group are spread over the cluster. Keys must not be null, nor items repeat in a group.
+    ``df`` is read twice.
     """
-    large = (
+    # Stored, so that Spark sees how few groups are large before it decides to shuffle for them.
+    large = materialize(
         df.groupBy(*keys)
         .agg(F.ceil(F.count("*") / tile_size).alias("_tiles"))
         .where(F.col("_tiles") > 1)
@@ -34,9 +37,8 @@ def tile_blocks(
     )
     block = [*keys, "_low", "_high"]
     is_low = F.col("_own") == F.col("_low")
-    # An explicit width keeps Spark from merging partitions that are small but costly to expand.
     blocks = (
-        placed.repartition(shuffle_width(df.sparkSession), *block)
+        partition_by(placed, *block)
         .groupBy(*block)
         .agg(
             F.collect_list(F.when(is_low, F.col(item))).alias("left"),

@@ -44,7 +44,7 @@ def best_rated(stats: DataFrame, min_count: int = MIN_RATINGS) -> DataFrame:
 
 
 def leading_aspect(count: str) -> Column:
-    """Aggregate to the ``aspect`` with the highest ``count`` and that ``n``; ``("", 0)`` if none."""
+    """Aggregate to the ``aspect`` with the highest ``count`` and that ``n``, else ``("", 0)``."""
     contender = F.struct((-F.col(count)).alias("deficit"), "aspect")
     best = F.min(F.when(F.col(count) > 0, contender))
     return F.struct(

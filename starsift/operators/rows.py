@@ -45,6 +45,14 @@ def bucketize(
     return df.withColumn(out, band(col, bounds, labels))
 
 
+def explode_words(df: DataFrame, keys: Sequence[str], col: str, out: str = "word") -> DataFrame:
+    """``keys`` and one row for each non-null element of a list that was costly to compute.
+
+    A plain ``explode`` makes Spark filter out empty lists first, which computes each list thrice.
+    """
+    return df.select(*keys, F.explode_outer(col).alias(out)).where(F.col(out).isNotNull())
+
+
 def explode_tags(df: DataFrame, col: str, out: str) -> DataFrame:
     """One row per element of the list ``col``, trimmed. Repeated and empty elements count too."""
     exploded = df.withColumn(out, F.explode(col))

@@ -75,7 +75,8 @@ def _remove_runs(df: DataFrame, col: str, phrases: list[list[str]]) -> DataFrame
             F.when(F.array_join(F.slice(col, start + 1, length), " ").isin(texts), length)
             for length, texts in sorted(by_length.items(), reverse=True)
         ]
-        return F.when(token.isin(openers), F.sequence(start, start + F.coalesce(*longest_first) - 1))
+        end = start + F.coalesce(*longest_first) - 1
+        return F.when(token.isin(openers), F.sequence(start, end))
 
     covered = F.flatten(F.array_compact(F.transform(col, covered_from)))
     return df.withColumn(col, _without_positions(col, covered))

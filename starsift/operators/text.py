@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import VIETNAMESE, neighbours, normalized, tokens, words
+from starsift.operators.rows import explode_words
 from starsift.operators.stopwords import remove_stopwords, without_stopwords
 
 # A word is frequent when it occurs more often than this.
@@ -40,8 +41,7 @@ def clean_word_occurrences(
 
 def word_counts(df: DataFrame, keys: Sequence[str], tokens_col: str = "words") -> DataFrame:
     """The occurrences ``n`` of each ``word`` per group. Repeats within a comment all count."""
-    occurrences = df.select(*keys, F.explode(tokens_col).alias("word"))
-    return occurrences.groupBy(*keys, "word").agg(F.count("*").alias("n"))
+    return explode_words(df, keys, tokens_col).groupBy(*keys, "word").agg(F.count("*").alias("n"))
 
 
 def frequent_words(

@@ -35,7 +35,7 @@ def clean_multilingual_reviews(
 CLEAN_MULTILINGUAL_REVIEWS_SQL = f"""WITH {STOP_LIST}, kept AS (
     SELECT * FROM (
         SELECT row_no, unnest(tokens) AS word, generate_subscripts(tokens, 1) AS pos
-        FROM (SELECT row_no, {tokens(normalized("comment_text", ANY_LETTER))} AS tokens FROM reviews)
+        FROM (SELECT *, {tokens(normalized("comment_text", ANY_LETTER))} AS tokens FROM reviews)
     ) ANTI JOIN stop_list USING (word)
 )
 SELECT row_no, review_id, coalesce(string_agg(word, ' ' ORDER BY pos), '') AS comment_text,

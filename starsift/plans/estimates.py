@@ -8,7 +8,9 @@ from starsift.storage.folders import write_table
 from starsift.storage.scratch import scratch_path
 
 
-def approx_genre_audience(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def approx_genre_audience(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
     """Distinct raters per genre, by month and for all time, from stored monthly sketches."""
     tables = Warehouse(spark, data_dir)
     monthly = estimates.monthly_genre_audiences(tables.ratings, tables.movies)

@@ -48,7 +48,7 @@ def rater_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_sentiment(
     spark: SparkSession, data_dir: str, model: str | None = None, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Train and store a polarity model, and score the unlabelled rows and those since the cutoff."""
+    """Train and store a polarity model, and score unlabelled rows and those since the cutoff."""
     model = model or scratch_path(spark, "sentiment_model")
     reviews = Warehouse(spark, data_dir).corpus
     SentimentModel.fit(reviews.where(F.col("posted_at") < cutoff)).save(model)

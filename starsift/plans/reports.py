@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.analyses import ratings, reviews
 from starsift.analyses.cleaning import clean_reviews
+from starsift.operators.partitioning import spread
 from starsift.operators.rows import union_inputs
 from starsift.plans import sql
 from starsift.plans.building_blocks import LEADING_ASPECTS
@@ -25,7 +26,7 @@ def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = materialize(records.parse_ratings(tables.table("rating_lines")))
     users = records.parse_users(tables.table("user_lines"))
     movies = records.parse_movies(tables.table("movie_lines"))
-    raw = records.parse_reviews(tables.spread("review_lines"))
+    raw = records.parse_reviews(spread(tables.table("review_lines")))
     cleaned = materialize(clean_reviews(raw, tables.stopwords))
     results = {
         "movie": ratings.movie_ratings(rated, _short_titles(tables)),
@@ -115,7 +116,7 @@ LAYOUT_SQL = {
 }
 
 FORMAT_REPORT_SQL = "\nUNION ALL ".join(
-    f"SELECT '{layout}' AS layout, * FROM ({rows}) lines (section, sort_key, report_key, report_value)"
+    f"SELECT '{layout}' AS layout, * FROM ({rows}) {sql.REPORT_COLUMNS}"
     for layout, rows in LAYOUT_SQL.items()
 )
 

@@ -2,6 +2,8 @@
 
 from starsift.functions.text import VIETNAMESE
 
+REPORT_COLUMNS = "lines (section, sort_key, report_key, report_value)"
+
 
 def trimmed(text: str) -> str:
     """``text`` without characters up to the space at either end."""
@@ -54,7 +56,7 @@ def numbered_report(rows: str) -> str:
     """A layout's rows as the numbered lines of its report."""
     return f"""
     SELECT row_number() OVER (ORDER BY section, sort_key) AS line_no, report_key, report_value
-    FROM ({rows}) lines (section, sort_key, report_key, report_value)"""
+    FROM ({rows}) {REPORT_COLUMNS}"""
 
 
 SHOWN_TITLE = "coalesce(title, 'Unknown Movie (' || movie_id || ')')"
@@ -97,7 +99,7 @@ stop_list AS (
 
 
 def opinions_from(source: str) -> str:
-    """``opinions`` with tidy labels, their ``all_tokens``, and the ``words`` that cleaning keeps."""
+    """``opinions`` with tidy labels, ``all_tokens``, and the ``words`` that cleaning keeps."""
     return f"""{STOP_LIST}, opinions AS (
     SELECT * REPLACE ({trimmed("category")} AS category, {trimmed("aspect")} AS aspect,
                       lower({trimmed("sentiment")}) AS sentiment),

@@ -8,13 +8,16 @@ from starsift.jobs.audits import audit_lines
 from starsift.jobs.exports import write_review_export
 from starsift.jobs.merges import merge_into
 from starsift.jobs.refreshes import MovieTotals, WordTotals
+from starsift.operators.partitioning import spread
 from starsift.plans import sql
 from starsift.sources.records import parse_movies, parse_users
 from starsift.sources.warehouse import Warehouse
 from starsift.storage.scratch import scratch_path
 
 
-def input_line_audit(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def input_line_audit(
+    spark: SparkSession, data_dir: str, quarantine: str | None = None
+) -> DataFrame:
     """Count the delivered lines by verdict, and quarantine the broken ones."""
     tables = Warehouse(spark, data_dir)
     inputs = {name: tables.table(name).select("line_no", "line") for name in quality.INPUT_NAMES}
@@ -100,7 +103,9 @@ FROM current_users s FULL JOIN delivered_users d USING (user_id)
 """
 
 
-def refresh_movie_ratings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def refresh_movie_ratings(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
     """Fold the delivered rating shards into stored per-movie totals, each shard once."""
     tables = Warehouse(spark, data_dir)
     totals = MovieTotals(spark, table or scratch_path(spark, "movie_totals"))
@@ -127,7 +132,7 @@ def refresh_word_counts(
     tables = Warehouse(spark, data_dir)
     totals = WordTotals(spark, table or scratch_path(spark, "word_totals"), tables.stopwords)
     totals.start(tables.corpus)
-    totals.fold(tables.spread("review_lines").withColumn("shard", F.lit(delivery)))
+    totals.fold(spread(tables.table("review_lines")).withColumn("shard", F.lit(delivery)))
     return totals.current()
 
 

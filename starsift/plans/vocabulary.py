@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.analyses import vocabulary
+from starsift.analyses import keywords, vocabulary
 from starsift.plans.sql import IS_POLAR, STORED_REVIEWS, WORD_LIST, place
 from starsift.sources.warehouse import Warehouse
 
@@ -111,4 +111,4 @@ FROM spellings GROUP BY plain_form HAVING n_spellings >= 2
 def category_keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each word is among its neighbours, per category."""
     tables = Warehouse(spark, data_dir)
-    return vocabulary.category_keyword_rank(tables.corpus, tables.stopwords)
+    return keywords.category_keyword_rank(tables.corpus, tables.stopwords)

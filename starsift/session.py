@@ -18,18 +18,13 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "starsift", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "starsift", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session with the recommended settings, plus or overridden by ``settings``.
 
     Master, memory and shuffle width are left to ``spark-submit``. Results don't depend on any
     of these settings, so the library works just as well in a session of your own.
     """
-    return (
-        SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
-    )
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks a stage should have when its work far outweighs the bytes it reads."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    return builder.getOrCreate()

@@ -15,13 +15,14 @@ from starsift.operators.joins import lookup
 from starsift.operators.stopwords import stop_list
 from starsift.sources import records
 from starsift.storage.folders import Folder, Paths, path_list
+from starsift.storage.scratch import materialize
 
 # Spark's name for the partition folder of an empty value.
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Every ``line`` with its ``shard`` and a ``position`` that sorts by file path, then by line."""
+    """Every ``line`` with its ``shard`` and a ``position`` that sorts by file, then by line."""
     text = spark.read.text(path_list(paths), recursiveFileLookup=True)
     position = F.struct(
         F.col("_metadata.file_path").alias("file"),
@@ -75,7 +76,7 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """
     lines = read_lines(spark, paths).select("position.*", "line")
     through_block = F.sum("n_lines").over(Window.partitionBy("file").orderBy("block"))
-    shifts = (
+    shifts = materialize(
         lines.groupBy("file", "block")
         .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
         .select("file", "block", (through_block - F.col("last_serial")).alias("shift"))

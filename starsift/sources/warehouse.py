@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.aggregates import last_per_key
+from starsift.operators.partitioning import spread
 from starsift.operators.stopwords import stop_list
 
 SCHEMAS = {
@@ -36,16 +37,6 @@ class Warehouse:
         """A table exactly as stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def spread(self, name: str) -> DataFrame:
-        """A table divided over all cores.
-
-        Text compresses so well that a modest corpus fits one file split and would leave most cores
-        idle. Only such a table is shuffled; one with enough splits is read in place.
-        """
-        table = self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
-
     @property
     def ratings(self) -> DataFrame:
         """Every rating received."""
@@ -69,7 +60,7 @@ class Warehouse:
     @property
     def corpus(self) -> DataFrame:
         """``reviews`` for analyses that work through the comments."""
-        return self.spread("reviews")
+        return spread(self.reviews)
 
     @property
     def stopwords(self) -> DataFrame:

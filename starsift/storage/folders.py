@@ -20,6 +20,7 @@ class Folder:
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(self._path)
         self.path: str = self._path.toString()
+        self._published_here = False
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -78,6 +79,14 @@ class Folder:
         except BaseException:
             self._fs.delete(draft._path, True)
             raise
+        self._published_here = True
+
+    def withdraw(self) -> None:
+        """Remove the folder that this very object published. Nothing else can be removed."""
+        if not self._published_here:
+            raise PermissionError(f"{self.path} was not written by this run")
+        self._fs.delete(self._path, True)
+        self._published_here = False
 
 
 def path_list(paths: Paths) -> list[str]:

@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.storage.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
+_scratch_folders: dict[str, str] = {}
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -30,12 +30,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_application_folder(spark, _checkpoint_folder(spark))}/{name}-{uuid.uuid4().hex}"
-
-
-@cache
-def _application_folder(spark: SparkSession, root: str) -> str:
-    return Folder(spark, root).temporary_child("scratch").path
+    root = _checkpoint_folder(spark)
+    if root not in _scratch_folders:
+        _scratch_folders[root] = Folder(spark, root).temporary_child("scratch").path
+    return f"{_scratch_folders[root]}/{name}-{uuid.uuid4().hex}"
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:

@@ -2,13 +2,14 @@
 
 Every change is one new folder, published by a single rename, so a reader or a restarted job sees
 a table before the change or after it and never in between. A table has one writer at a time.
-Published folders are never altered or removed; expiring old ones is left to their owner.
+Published folders are never altered, and those from earlier runs are never removed.
 """
 
 import re
+from collections import deque
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.storage.folders import Folder
@@ -18,11 +19,15 @@ class SnapshotTable:
     """A table that is replaced whole: ``<path>/version=N/rows``, with the highest N current.
 
     A version can carry side tables, such as a ledger, that change in the same step as its rows.
+    Of the versions that this object publishes, the newest ``keep`` stay for readers still at work
+    on them, so a stream that runs for months doesn't fill the disk.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep: int = 10):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.keep = max(keep, 1)
+        self._published: deque[Folder] = deque()
 
     def version(self) -> int:
         """The number of the current version, or -1 before the first."""
@@ -52,6 +57,9 @@ class SnapshotTable:
             rows.write.parquet(f"{draft}/rows", partitionBy=list(partition_by) or None)
             for name, side_table in side_tables.items():
                 side_table.write.parquet(f"{draft}/{name}")
+        self._published.append(target)
+        if len(self._published) > self.keep:
+            self._published.popleft().withdraw()
         stored = self.spark.read.schema(rows.schema).parquet(f"{target.path}/rows")
         return stored.select(*rows.columns)
 
@@ -89,7 +97,7 @@ class UpsertTable:
 
     A batch stores only the rows it changes, with ``deleted`` set on those it removes. Reading
     takes each key's latest change. Every ``compact_every`` batches the changes are folded into a
-    snapshot, so that reads don't slow down as batches pile up.
+    snapshot sorted by key, so that reads don't slow down as batches pile up.
     """
 
     def __init__(
@@ -98,7 +106,7 @@ class UpsertTable:
         self.keys = list(keys)
         self.compact_every = compact_every
         self.changes = AppendTable(spark, f"{path}/changes")
-        self.compacted = SnapshotTable(spark, f"{path}/compacted")
+        self.compacted = SnapshotTable(spark, f"{path}/compacted", keep=2)
 
     def exists(self) -> bool:
         """Whether any batch has been stored."""
@@ -110,10 +118,14 @@ class UpsertTable:
             changes = changes.withColumn("deleted", F.lit(False))
         self.changes.append(changes, batch_id)
         if batch_id - self.compacted.version() >= self.compact_every:
-            self.compacted.publish(self.read(), batch_id)
+            self.compacted.publish(self.read().orderBy(*self.keys), batch_id)
+
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or only those that match a row of ``matching`` in its key columns.
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of ``matching`` in its key columns."""
+        ``where`` lets the scan skip files. It is tested on every change, so once it holds for one
+        change of a key it must hold for all later ones.
+        """
         compacted_at = self.compacted.version()
         recent = [batch for batch in self.changes.batches() if batch > compacted_at]
         rows = self.changes.read(recent) if recent else None
@@ -121,6 +133,8 @@ class UpsertTable:
             marks = {"deleted": F.lit(False), "batch": F.lit(compacted_at)}
             older = self.compacted.read().withColumns(marks)
             rows = older if rows is None else older.unionByName(rows)
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         values = [name for name in rows.columns if name not in (*self.keys, "batch")]

@@ -24,7 +24,7 @@ class SittingStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30):
         super().__init__(spark, root)
         self.gap_seconds = 60 * gap_minutes
-        self.table = UpsertTable(spark, f"{root}/table", ["user_id", "started_at"])
+        self.table = UpsertTable(spark, f"{root}/table", ["started_at", "user_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = attributed_ratings(stream).where(F.col("rated_at").isNotNull())
@@ -35,12 +35,18 @@ class SittingStream(StreamJob):
             return
         spans = self._spans(batch).withColumn("is_new", F.lit(True))
         if self.table.exists():
-            stored = self.table.read(matching=batch.select("user_id").distinct())
-            spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
+            spans = spans.unionByName(self._within_reach(batch).withColumn("is_new", F.lit(False)))
         self.table.upsert(self._changes(spans), batch_id)
 
     def current(self) -> DataFrame:
-        return with_mean(self.table.read()).drop("rating_sum")
+        sittings = with_mean(self.table.read())
+        return sittings.select("user_id", "started_at", "ended_at", "n_ratings", "avg_rating")
+
+    def _within_reach(self, batch: DataFrame) -> DataFrame:
+        """The stored sittings of the batch's users, less those that ended too early to matter."""
+        earliest = batch.agg(F.min(F.unix_seconds("rated_at"))).first()[0] or 0
+        is_recent = F.col("ended_at") >= F.timestamp_seconds(F.lit(earliest - self.gap_seconds))
+        return self.table.read(batch.select("user_id").distinct(), is_recent)
 
     def _spans(self, batch: DataFrame) -> DataFrame:
         slot = time_slot("rated_at", self.gap_seconds).alias("slot")

@@ -54,7 +54,7 @@ class LatestRatingStream(StreamJob):
 
     def _recount(self, votes: DataFrame, batch_id: int) -> None:
         cast = votes.select("movie_id", "rating", F.lit(1).alias("n"))
-        withdrawn = votes.select("movie_id", F.col("replaced").alias("rating"), F.lit(-1).alias("n"))
+        withdrawn = votes.select("movie_id", "replaced", F.lit(-1)).toDF(*cast.columns)
         earlier = [self.table.read("counts")] if self.table.exists() else []
         counts = sum_by(union_inputs(cast, withdrawn.dropna(), *earlier), ["movie_id", "rating"])
         counts = checkpoint(counts.where(F.col("n") > 0))

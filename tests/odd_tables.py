@@ -10,7 +10,7 @@ from datetime import timedelta
 
 from tests.support import utc
 
-MOVIES = ["7", "07", "", "10", "2", "x1", "é", "\N{GRINNING FACE}", "ｚ", "1999", "8", "9", "11", "12"]
+MOVIES = ["7", "07", "", "10", "2", "x1", "é", "\N{GRINNING FACE}", "ｚ", "1999", *"89", "11", "12"]
 USERS = ["", "01", " 1", "4294967296", *map(str, range(1, 37))]
 RATINGS = [0.5, 1.0, 2.5, 3.0, 3.25, *[4.0, 4.5, 5.0] * 4, -1.0, 0.0, 10.0]
 UNUSABLE_RATINGS = [None, math.nan, math.inf, -math.inf]
@@ -20,7 +20,7 @@ GENDERS = ["M", "F", "M", "F", "m", " f\t", "", "X", None]
 AGES = [-1, 0, 18, 19, 35, 36, 50, 51, 999, None]
 CATEGORIES = ["COST", "COST", " COST", "COST&FEES", "OVERALL", "OVERALL", "cost", "", "\t", None]
 ASPECTS = ["STAFF", "STAFF ", "BEDROOMS", "BEDROOMS", "A\tB", "staff", "", " ", None]
-SENTIMENTS = ["positive", "\tPositive ", "negative", "NEGATIVE", "neutral", "positive\xa0", "", None]
+SENTIMENTS = ["positive", "\tPositive ", "negative", "NEGATIVE", "mixed", "positive\xa0", "", None]
 PIECES = [
     *["Phòng", "phòng", "phong", "SẠCH", "sạch,đẹp", "dep", "đẹp", "khách sạn", "giá cao", "wifi"],
     *["rất", "và", "nói chung là", "nói chung", "là vậy", "2/10", "Niño!", "тихий", "房间", "!!!"],
@@ -45,7 +45,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         given = moment()
         delivered = (given or utc(MOMENTS[0])).date() + timedelta(pick([-1, 0, 0, 3, 7, 8, 90]))
         value = pick(RATINGS if generator.random() < 0.95 else UNUSABLE_RATINGS)
-        return pick([*USERS, "", "", None]), pick([*MOVIES, "7", "7", None]), value, given, delivered
+        user, movie = pick([*USERS, "", "", None]), pick([*MOVIES, "7", "7", None])
+        return user, movie, value, given, delivered
 
     def comment(breaks=()):
         return " ".join(generator.choices([*PIECES, *breaks], k=pick([0, 1, 2, 6, 12])))
@@ -79,7 +80,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return (line(";", pick("123"), comment(["a;b"]), *labels, pick(["", "H1"]), "2025-01-01"),)
 
     def numbered(make, n, *last):
-        records = [(3 * number, *row) for number, row in enumerate([*(make() for _ in range(n)), *last])]
+        in_order = [*(make() for _ in range(n)), *last]
+        records = [(3 * number, *row) for number, row in enumerate(in_order)]
         return generator.sample(records, len(records))
 
     ratings = [rating() for _ in range(1100)]

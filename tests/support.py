@@ -83,7 +83,8 @@ def final_plan(df: DataFrame) -> str:
 
 
 def _sort_key(row: tuple) -> tuple[list[str], list[str]]:
-    exact = [str(value.timestamp() if isinstance(value, datetime) else repr(value)) for value in row if not isinstance(value, float)]
+    instants = (value.timestamp() if isinstance(value, datetime) else value for value in row)
+    exact = [repr(shown) for shown, value in zip(instants, row) if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
 
 

@@ -1,11 +1,13 @@
 """Corrected movie means, against dense linear algebra."""
 
 import numpy as np
+import pytest
 
 from starsift.analyses.adjusted import debiased_movie_ratings
+from starsift.graph import links
 from starsift.plans import ratings as plans
 from tests.brute_force import Tables
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows
 
 
 def indexed(data_dir):
@@ -44,3 +46,10 @@ def test_reputation_weights_after_ten_passes(spark, data_dir):
         scores = np.bincount(movie, weights[user] * value) / np.bincount(movie, weights[user])
     expected = with_plain_means(movies, movie, value, scores)
     assert_rows(plans.reputation_weighted_ratings(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("plan", [plans.debiased_movie_ratings, plans.reputation_weighted_ratings])
+def test_a_catalogue_too_large_to_broadcast_gives_the_same_means(spark, odd_dir, monkeypatch, plan):
+    expected = rows(plan(spark, odd_dir))
+    monkeypatch.setattr(links, "MAX_BROADCAST_BYTES", 0)
+    assert_rows(plan(spark, odd_dir), expected)

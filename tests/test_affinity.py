@@ -1,10 +1,12 @@
 """Links between movies, raters and words, against brute force."""
 
+import math
 from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
 
+from starsift.analyses import lookalikes
 from starsift.analyses.affinity import frequent_movie_sets, movie_audience_groups
 from starsift.analyses.lookalikes import lookalike_raters
 from starsift.plans import affinity, vocabulary
@@ -107,3 +109,26 @@ def test_every_copy_of_a_shelf_is_paired_with_the_copies_and_their_lookalikes(sp
     copies = [(*pair, 10, 1.0) for pair in combinations(["", "a", "b"], 2)]
     similar = [(user, "d", 10, 10 / 12) for user in ("", "a", "b")]
     assert_rows(lookalike_raters(frame(spark, "ratings", ratings * 2)), copies + similar)
+
+
+def test_splitting_crowded_buckets_loses_no_lookalikes(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(lookalikes, "MAX_CROWD", 10**9)
+    expected = rows(affinity.approx_lookalike_raters(spark, data_dir))
+    monkeypatch.setattr(lookalikes, "MAX_CROWD", 1)
+    assert rows(affinity.approx_lookalike_raters(spark, data_dir)) == expected
+
+
+def test_users_who_share_only_blockbusters_are_not_compared(spark, monkeypatch):
+    shelves = {user: [*"abcdef", *(f"{user}-{n}" for n in range(4))] for user in range(2000)}
+    ratings = [(str(user), movie, 3.0) for user, movies in shelves.items() for movie in movies]
+    compared = []
+    co_occurrences = lookalikes.co_occurrences
+
+    def counting(*arguments):
+        pairs = co_occurrences(*arguments)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(lookalikes, "co_occurrences", counting)
+    assert lookalike_raters(frame(spark, "ratings", ratings)).isEmpty()
+    assert sum(compared) < 0.02 * math.comb(2000, 2)

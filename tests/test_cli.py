@@ -50,5 +50,6 @@ def test_a_query_is_written_or_previewed(spark, odd_dir, tmp_path, capsys):
 
 
 def test_a_cutoff_is_read_as_utc():
-    arguments = build_parser().parse_args(["query", "predict_ratings", "x", "--cutoff", "2024-03-01"])
+    command = ["query", "predict_ratings", "warehouse", "--cutoff", "2024-03-01"]
+    arguments = build_parser().parse_args(command)
     assert arguments.cutoff == utc("2024-03-01")

@@ -114,4 +114,5 @@ def test_vocabulary_sizes(spark, data_dir):
         words = [word for row in categories[category] for word in tables.words(row.comment_text)]
         assert (n_rows, n_words) == (len(categories[category]), len(words))
         assert close(distinct_words, len(set(words)))
-        assert close(distinct_reviews, len({row.review_id for row in categories[category]} - {None}))
+        ids = {row.review_id for row in categories[category]} - {None}
+        assert close(distinct_reviews, len(ids))

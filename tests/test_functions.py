@@ -5,7 +5,6 @@ import unicodedata
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from starsift.functions import dates, numbers, segments, strings, text
 from tests.support import frame, utc

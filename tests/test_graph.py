@@ -44,7 +44,8 @@ def small_system(spark):
         share = (F.col("weight") * F.col("value")).alias("value")
         return entries.join(values, "node").select(F.col("other").alias("node"), share)
 
-    system = frame(spark, "node int, diagonal double, target double", zip(range(3), diagonal, target))
+    equations = zip(range(3), diagonal, target)
+    system = frame(spark, "node int, diagonal double, target double", equations)
     return system, coupling, np.linalg.solve(np.diag(diagonal) - matrix, target)
 
 
@@ -63,7 +64,8 @@ def test_solver_refuses_to_return_an_unfinished_solution(spark):
 def test_shared_audiences_are_exact_with_heavy_and_light_users(spark, min_shared):
     generator = random.Random(2)
     sizes = [60] * 3 + [25] * 8 + [4] * 120
-    shelves = [(f"u{u}", f"m{m}") for u, n in enumerate(sizes) for m in generator.sample(range(60), n)]
+    chosen = [generator.sample(range(60), size) for size in sizes]
+    shelves = [(f"u{user}", f"m{movie}") for user, movies in enumerate(chosen) for movie in movies]
     audiences = grouped((movie, user) for user, movie in shelves)
     expected = {
         frozenset((a, b)): shared

@@ -88,7 +88,7 @@ def test_lists_are_filled_from_the_chart_when_no_audiences_overlap(spark):
 def test_taste_clusters_are_tight(spark, data_dir, learnable):
     tables = Tables(data_dir)
     shelves = grouped((row.user_id, row.movie_id) for row in tables.ratings)
-    tastes = {u: Counter(g for m in shelf for g in tables.genres[m]) for u, shelf in shelves.items()}
+    tastes = {u: Counter(g for m in shelves[u] for g in tables.genres[m]) for u in shelves}
     result = rows(learning.rater_taste_clusters(spark, data_dir))
     active = [(user, len(shelf)) for user, shelf in shelves.items() if len(shelf) >= 5]
     assert sorted(row[:2] for row in result) == sorted(row for row in active if tastes[row[0]])
@@ -117,8 +117,9 @@ def test_sentiment_is_recalled_on_both_sides(spark, data_dir, learnable):
     alike = grouped(((r.comment_text, r.aspect, r.category), predicted[r.row_no]) for r in unseen)
     assert all(len(answers) == 1 for answers in alike.values())
     if learnable:
-        answers = grouped(((trim(r.sentiment).lower(), predicted[r.row_no][0]) for r in unseen), list)
-        recalls = [answers[side].count(side) / len(answers[side]) for side in ("positive", "negative")]
+        given = ((trim(row.sentiment).lower(), predicted[row.row_no][0]) for row in unseen)
+        answers = grouped(given, Counter)
+        recalls = [answers[side][side] / answers[side].total() for side in ("positive", "negative")]
         assert fmean(recalls) >= 0.75
 
 
@@ -210,4 +211,5 @@ def test_bucketed_search_finds_nearly_all_true_neighbours(spark):
 def test_related_words_on_odd_rows(spark, odd_dir):
     result = rows(learning.related_words(spark, odd_dir))
     assert result and all(a != b and abs(cosine) <= 1.000001 for a, _, b, cosine in result)
-    assert set(grouped(((a, place) for a, place, *_ in result), tuple).values()) == {(1, 2, 3, 4, 5)}
+    places = grouped(((word, place) for word, place, *_ in result), tuple)
+    assert set(places.values()) == {(1, 2, 3, 4, 5)}

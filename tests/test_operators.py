@@ -23,7 +23,8 @@ def test_union_matches_columns_by_name_and_keeps_repeats(spark):
 def test_exploding_keeps_repeated_and_empty_tags(spark):
     movies = frame(spark, "id int, tags array<string>", [(1, ["a", " a", None]), (2, []), (3,)])
     for out in ("tag", "tags"):
-        assert rows(row_operators.explode_tags(movies, "tags", out)) == [(1, ""), (1, "a"), (1, "a")]
+        exploded = row_operators.explode_tags(movies, "tags", out)
+        assert rows(exploded) == [(1, ""), (1, "a"), (1, "a")]
 
 
 def test_a_later_null_erases_nothing(spark):
@@ -62,7 +63,8 @@ def test_a_side_without_rows_has_an_empty_leader(spark):
 
 def test_ties_never_extend_a_ranked_list(spark):
     counts = [(1, word, 2) for word in "ăzba"] + [(1, "top", 10), (2, "only", 1)]
-    best = ranking.top_k_per_group(frame(spark, "g int, word string, n bigint", counts), ["g"], "n", "word", 3)
+    table = frame(spark, "g int, word string, n bigint", counts)
+    best = ranking.top_k_per_group(table, ["g"], "n", "word", 3)
     assert rows(ranking.ranked_list(best, ["g"])) == [(1, "top(10), a(2), b(2)"), (2, "only(1)")]
 
 
@@ -91,7 +93,8 @@ def test_items_meet_exactly_once_in_blocks_of_bounded_size(spark):
     sizes = {"single": 1, "small": 4, "large": 150}
     table = frame(spark, "g string, x int", [(g, x) for g, n in sizes.items() for x in range(n)])
     found = [(g, *sorted(pair)) for g, *pair in rows(pairs.co_occurrences(table, ["g"], "x", 10))]
-    assert sorted(found) == sorted((g, *p) for g, n in sizes.items() for p in combinations(range(n), 2))
+    expected = [(g, *pair) for g, n in sizes.items() for pair in combinations(range(n), 2)]
+    assert sorted(found) == sorted(expected)
     assert pairs.tile_blocks(table, ["g"], "x", 10).agg(F.max(F.size("left"))).first()[0] < 25
 
 

@@ -75,7 +75,9 @@ def test_reviews_are_written_with_empty_fields_for_nulls(spark, tmp_path):
     assert text_lines(tmp_path / "out") == ['; "tốt" ;;STAFF;positive']
 
 
-@example_settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@example_settings(
+    max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 @given(strategies.lists(strategies.text(";;;  ,\t\x0bàÀvđñ1\xa0", max_size=30), min_size=60))
 def test_parsing_and_cleaning_follow_the_rules_for_any_line(spark, lines):
     split = [line.rstrip(";").split(";") for line in lines]
@@ -95,7 +97,8 @@ def test_parsing_and_cleaning_follow_the_rules_for_any_line(spark, lines):
 def test_a_long_report_keeps_its_order_over_part_files(spark, tmp_path, settings, single_file):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     stats = [(str(n), f'"T\t{n}"', 3.125, 5) for n in range(300)]
-    table = frame(spark, "movie_id string, title string, avg_rating double, n_ratings bigint", stats)
+    schema = "movie_id string, title string, avg_rating double, n_ratings bigint"
+    table = frame(spark, schema, stats)
     write_report(format_report(table, "movie"), tmp_path / "out", single_file)
 
     assert (len(list((tmp_path / "out").glob("part-*"))) == 1) == single_file

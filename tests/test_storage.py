@@ -56,6 +56,16 @@ def test_a_snapshot_changes_together_with_its_side_tables_or_not_at_all(spark, f
     assert (table.version(), rows(table.read())) == (11, [(6,)])
 
 
+def test_only_versions_from_the_same_run_expire(spark, tmp_path):
+    SnapshotTable(spark, tmp_path).publish(spark.range(1))
+    table = SnapshotTable(spark, tmp_path, keep=2)
+    for _ in range(3):
+        table.publish(table.read())
+    assert table.folder.names() == ["version=0", "version=2", "version=3"]
+    with pytest.raises(PermissionError):
+        (table.folder / "version=0").withdraw()
+
+
 def test_a_batch_is_appended_once_and_drafts_are_not_read(spark, tmp_path):
     table = AppendTable(spark, tmp_path)
     for batch_id, value in ((0, 1), (0, 2), (1, 3)):

@@ -29,7 +29,7 @@ from tests.support import assert_matches_sql, assert_rows, frame, rows, utc, wri
 def replay(spark, odd_dir, tmp_path, monkeypatch):
     """Feed a job a table in three deliveries, and stop it in the middle of the second.
 
-    The stop comes right after the job first publishes something, so Spark delivers that batch again.
+    The stop comes right after the job first publishes something, so that batch is delivered again.
     """
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -73,7 +73,8 @@ def test_daily_genre_means_and_the_ratings_set_aside(replay, odd_dir):
     genres = tables.latest("movies", "movie_id", "genres")
     named = [r for r in tables.read("ratings") if None not in (r.movie_id, r.rating)]
     valid = [row for row in named if math.isfinite(row.rating)]
-    timely = [r for r in valid if r.rated_at and 0 <= (r.delivered_on - r.rated_at.date()).days <= 7]
+    dated = [row for row in valid if row.rated_at]
+    timely = [row for row in dated if 0 <= (row.delivered_on - row.rated_at.date()).days <= 7]
     votes = (
         ((trim(genre), row.rated_at.date()), row.rating)
         for row in timely

@@ -142,7 +142,8 @@ def test_a_rerun_adds_nothing_to_the_stored_table(spark, odd_dir, tmp_path, plan
 
 
 def test_enriched_ratings_are_stored_by_month(spark, odd_dir, tmp_path):
-    months = ratings.enriched_ratings(spark, odd_dir, str(tmp_path)).select("month_start").distinct()
+    published = ratings.enriched_ratings(spark, odd_dir, str(tmp_path))
+    months = published.select("month_start").distinct()
     assert (None,) in rows(months)
     assert len(list(tmp_path.glob("version=0/rows/month_start=*"))) == months.count()
 
