@@ -29,9 +29,7 @@ def similar_movies(ratings: DataFrame, k: int = TOP_K, min_shared: int = MIN_SHA
     ``similarity`` is the number of users who rated both over the number who rated either.
     """
     pairs = from_both_sides(shared_audiences(shelves_of(ratings), min_shared))
-    n_either = F.col("n_own") + F.col("n_other") - F.col("n_shared")
-    scored = pairs.withColumn("similarity", F.col("n_shared") / n_either)
-    best = top_k_per_group(scored, ["movie_id"], "similarity", "other_movie_id", k)
+    best = top_k_per_group(pairs, ["movie_id"], "similarity", "other_movie_id", k)
     return best.select("movie_id", "place", "other_movie_id", "n_shared", "similarity")
 
 
@@ -40,8 +38,7 @@ def movie_audience_groups(
 ) -> DataFrame:
     """Group the movies chained by overlapping audiences, and name each group after its first id."""
     shelves = shelves_of(ratings)
-    similarity = F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))
-    links = shared_audiences(shelves, min_shared).where(similarity >= min_similarity)
+    links = shared_audiences(shelves, min_shared, min_similarity)
     roots = connected_components(links, "movie_a", "movie_b").toDF("movie_id", "group_id")
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = shelves.select("movie_id").distinct().join(roots, "movie_id", "left")

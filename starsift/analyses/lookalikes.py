@@ -24,7 +24,7 @@ def lookalike_raters(
     ratings: DataFrame,
     min_similarity: float = 0.5,
     min_movies: int = 10,
-    recall: float = 0.98,
+    recall: float = 0.99,
     band_size: int = 4,
 ) -> DataFrame:
     """Pairs of users who share at least ``min_similarity`` of the movies that either has rated.

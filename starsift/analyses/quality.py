@@ -1,6 +1,6 @@
 """Finding the input that the analyses silently skip, override or can't place."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,29 +24,37 @@ BROKEN_VERDICTS = ("blank", "short", "bad_number")
 _ONE_LINE_PER_ID = ("movie_lines", "user_lines")
 
 
-def inspect_lines(inputs: Mapping[str, DataFrame]) -> DataFrame:
-    """Every line with its ``input_name`` and the first ``verdict`` that fits it by itself.
+def tally_lines(inputs: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """All that an audit needs from one pass over the lines.
 
-    ``inputs`` maps any of ``INPUT_NAMES`` to DataFrames with the same columns, ``line`` among them.
-    A verdict is ``blank``, ``short``, ``bad_number``, ``blank_label``, ``other_sentiment`` or
-    ``ok``. Sound movie and user lines also get their ``record_id``, since a later line can still
-    supersede them.
+    ``inputs`` maps any of ``INPUT_NAMES`` to DataFrames with ``line_no, line`` and the columns
+    ``by``. A line's ``verdict`` is the first that fits of ``blank``, ``short``, ``bad_number``,
+    ``blank_label``, ``other_sentiment`` and ``ok``. The first three mark broken lines, which each
+    keep a row with their ``line``. The others are counted in ``n``, with their last ``line_no``.
     """
-    return union_inputs(*[_inspected(name, lines) for name, lines in inputs.items()])
+    inspected = union_inputs(*[_inspected(name, lines, by) for name, lines in inputs.items()])
+    broken = F.when(F.col("verdict").isin(*BROKEN_VERDICTS), F.struct("line_no", "line"))
+    groups = inspected.groupBy("input_name", *by, "verdict", "record_id", broken.alias("broken"))
+    tally = groups.agg(F.count("*").alias("n"), F.max("line_no").alias("line_no"))
+    return tally.withColumn("line", F.col("broken.line")).drop("broken")
 
 
-def verdict_counts(inspected: DataFrame) -> DataFrame:
-    """Lines per input and verdict. All but one of an id's sound lines count as ``superseded``."""
-    groups = inspected.groupBy("input_name", "verdict", "record_id").agg(F.count("*").alias("n"))
+def verdict_counts(tally: DataFrame) -> DataFrame:
+    """Lines per input and verdict.
+
+    Of the sound lines for one movie or user, all but the last count as ``superseded``.
+    """
+    keys = ["input_name", "verdict", "record_id"]
+    groups = sum_by(tally.select(*keys, "n"), keys)
     n_superseded = F.when(F.col("record_id").isNotNull(), F.col("n") - 1).otherwise(0)
     shares = F.create_map("verdict", F.col("n") - n_superseded, F.lit("superseded"), n_superseded)
     counts = groups.select("input_name", F.explode(shares).alias("verdict", "n_lines"))
     return sum_by(counts.where(F.col("n_lines") > 0), ["input_name", "verdict"])
 
 
-def broken_lines(inspected: DataFrame) -> DataFrame:
-    """The inspected lines that are blank, short or hold a bad number, unchanged."""
-    return inspected.where(F.col("verdict").isin(*BROKEN_VERDICTS)).drop("record_id")
+def broken_lines(tally: DataFrame) -> DataFrame:
+    """The lines that are blank, short or hold a bad number, unchanged."""
+    return tally.where(F.col("line").isNotNull()).drop("record_id", "n")
 
 
 def rating_lookup_misses(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
@@ -100,7 +108,7 @@ _RULES: dict[str, tuple[str, int, Callable[[], Column]]] = {
 }
 
 
-def _inspected(name: str, lines: DataFrame) -> DataFrame:
+def _inspected(name: str, lines: DataFrame, by: Sequence[str]) -> DataFrame:
     sep, n_fields, flaw = _RULES[name]
     verdict = (
         F.when(trimmed("line") == "", "blank")
@@ -112,5 +120,5 @@ def _inspected(name: str, lines: DataFrame) -> DataFrame:
         split_lines(lines, sep, 0)
         .withColumn("verdict", verdict)
         .withColumn("record_id", F.when(has_id, trimmed(field(0))))
-        .select(F.lit(name).alias("input_name"), *lines.columns, "verdict", "record_id")
+        .select(F.lit(name).alias("input_name"), *by, "line_no", "line", "verdict", "record_id")
     )

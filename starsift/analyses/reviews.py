@@ -8,7 +8,12 @@ from starsift.functions.text import tokens
 from starsift.operators.aggregates import segment_counts
 from starsift.operators.ranking import TOP_K, top_k_per_group
 from starsift.operators.rows import POLARITIES, drop_blank, polar_rows
-from starsift.operators.text import FREQUENT_WORD_THRESHOLD, tokenize, word_counts
+from starsift.operators.text import (
+    FREQUENT_WORD_THRESHOLD,
+    clean_word_counts,
+    tokenize,
+    word_counts,
+)
 
 
 def review_stats(cleaned: DataFrame, threshold: int = FREQUENT_WORD_THRESHOLD) -> DataFrame:
@@ -29,16 +34,26 @@ def aspect_sentiment(reviews: DataFrame) -> DataFrame:
     return segment_counts(polar_rows(reviews, "aspect"), ["aspect"], "sentiment", POLARITIES)
 
 
-def top_words_by_sentiment(cleaned: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` most frequent words in the positive and in the negative rows of each category."""
-    return _top_words(polar_rows(cleaned, "category"), ["category", "sentiment"], k)
+def top_words_by_sentiment(
+    reviews: DataFrame, k: int = TOP_K, stopwords: DataFrame | None = None
+) -> DataFrame:
+    """The ``k`` most frequent words in the positive and in the negative rows of each category.
 
+    Give cleaned reviews, or raw ones with ``stopwords``, which is quicker than cleaning them first.
+    """
+    return _top_words(polar_rows(reviews, "category"), ["category", "sentiment"], k, stopwords)
 
-def top_words_by_category(cleaned: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` most frequent words of each category, whatever the sentiment."""
-    return _top_words(drop_blank(cleaned, ["category"]), ["category"], k)
 
+def top_words_by_category(
+    reviews: DataFrame, k: int = TOP_K, stopwords: DataFrame | None = None
+) -> DataFrame:
+    """Like ``top_words_by_sentiment``, over all of a category's rows whatever their sentiment."""
+    return _top_words(drop_blank(reviews, ["category"]), ["category"], k, stopwords)
 
-def _top_words(cleaned: DataFrame, keys: list[str], k: int) -> DataFrame:
-    counts = word_counts(tokenize(cleaned, "comment_text"), keys)
+
+def _top_words(rows: DataFrame, keys: list[str], k: int, stopwords: DataFrame | None) -> DataFrame:
+    if stopwords is None:
+        counts = word_counts(tokenize(rows, "comment_text"), keys)
+    else:
+        counts = clean_word_counts(rows, keys, stopwords)
     return top_k_per_group(counts, keys, "n", "word", k).select(*keys, "place", "word", "n")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName, as_column
 
-# What trimming removes: the space and every control character below it.
-PADDING = "".join(map(chr, range(ord(" ") + 1)))
+# From the first character above the space to the last.
+_UNPADDED = r"(?s)[^\x00-\x20](?:.*[^\x00-\x20])?"
 
 
 def trimmed(text: ColumnOrName) -> Column:
     """``text`` without spaces or control characters at either end."""
-    return F.btrim(text, F.lit(PADDING))
+    return F.regexp_extract(text, _UNPADDED, 0)
 
 
 def or_empty(text: ColumnOrName) -> Column:

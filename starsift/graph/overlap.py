@@ -11,11 +11,12 @@ from starsift.storage.scratch import materialize
 _MASK_BITS = 63
 
 
-def shared_audiences(shelves: DataFrame, min_shared: int) -> DataFrame:
+def shared_audiences(shelves: DataFrame, min_shared: int, min_similarity: float = 0) -> DataFrame:
     """Every two movies with at least ``min_shared`` users in common, once, in either order.
 
     ``shelves`` is a stored table of distinct ``user_id, movie_id`` rows. The result has
-    ``movie_a, movie_b``, their audience sizes ``n_a, n_b``, and ``n_shared``.
+    ``movie_a, movie_b``, their audience sizes ``n_a, n_b``, ``n_shared``, and ``similarity``:
+    the shared users over the users of either, which must reach ``min_similarity``.
 
     Matching a user's movies with each other costs the square of their number, which is ruinous
     for an account that rates everything. Prefix filtering (Chaudhuri et al., 2006) avoids that
@@ -36,11 +37,13 @@ def shared_audiences(shelves: DataFrame, min_shared: int) -> DataFrame:
     prefixes = (
         lookup(marked, movies, "movie_id", "inner")
         .where(is_light | (n_heavier >= min_shared - 1))
-        .select("user_id", is_light.alias("is_light"), F.struct("code", "mask").alias("movie"))
+        .withColumns({"is_light": is_light, "movie": F.struct("code", "mask", "audience")})
     )
     n_heavy = F.bit_count(F.col("first.mask").bitwiseAND(F.col("second.mask")))
+    sizes = "first.audience", "second.audience"
     pairs = (
         co_occurrences(prefixes, ["user_id", "is_light"], "movie")
+        .where(F.least(*sizes) / F.greatest(*sizes) >= min_similarity)
         .groupBy(
             F.least("first.code", "second.code").alias("code_a"),
             F.greatest("first.code", "second.code").alias("code_b"),
@@ -51,11 +54,13 @@ def shared_audiences(shelves: DataFrame, min_shared: int) -> DataFrame:
     for side in "ab":
         names = f"code_{side}", f"movie_{side}", f"n_{side}"
         pairs = lookup(pairs, movies.select("code", "movie_id", "audience").toDF(*names), names[0])
-    return pairs.select("movie_a", "movie_b", "n_a", "n_b", "n_shared")
+    similarity = F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))
+    similar = pairs.withColumn("similarity", similarity).where(similarity >= min_similarity)
+    return similar.select("movie_a", "movie_b", "n_a", "n_b", "n_shared", "similarity")
 
 
 def from_both_sides(pairs: DataFrame) -> DataFrame:
-    """Each pair twice, as ``movie_id, other_movie_id, n_own, n_other`` and ``n_shared``."""
+    """Each pair twice, with its movies as ``movie_id, other_movie_id`` and ``n_own, n_other``."""
     return both_ways(
         pairs,
         movie_id=("movie_a", "movie_b"),

@@ -2,18 +2,23 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from starsift.analyses.quality import broken_lines, inspect_lines, verdict_counts
-from starsift.sources.files import read_numbered_lines
+from starsift.analyses.quality import INPUT_NAMES, broken_lines, tally_lines, verdict_counts
+from starsift.operators.joins import lookup
+from starsift.sources.files import read_lines
 from starsift.storage.folders import Folder, Paths, check_paths, write_table
+from starsift.storage.scratch import materialize
+
+_BLOCK = ("file", "block")
 
 
 def audit_lines(inputs: Mapping[str, DataFrame], quarantine: str) -> DataFrame:
-    """Write the broken lines of ``inputs`` to a new table, and count all lines by verdict."""
-    inspected = inspect_lines(inputs)
-    write_table(broken_lines(inspected), quarantine)
-    return verdict_counts(inspected)
+    """Write the broken ``line_no, line`` rows to a new table, and count all lines by verdict."""
+    tally = materialize(tally_lines(inputs))
+    write_table(broken_lines(tally), quarantine)
+    return verdict_counts(tally)
 
 
 def audit_delivery(
@@ -28,13 +33,26 @@ def audit_delivery(
 
     Writes the tables ``verdicts`` and ``quarantine``, which names each line's file and number.
     """
-    given = {
-        "rating_lines": ratings,
-        "movie_lines": movies,
-        "user_lines": users,
-        "review_lines": reviews,
+    check_paths(spark, ratings, movies, users, reviews, output=output)
+    inputs = {
+        name: read_lines(spark, paths).select("position.*", "line").toDF(*_BLOCK, "line_no", "line")
+        for name, paths in zip(INPUT_NAMES, (ratings, movies, users, reviews))
+        if paths
     }
-    check_paths(spark, *given.values(), output=output)
-    inputs = {name: read_numbered_lines(spark, paths) for name, paths in given.items() if paths}
+    tally = materialize(tally_lines(inputs, by=_BLOCK))
     with Folder(spark, output).publishing() as draft:
-        audit_lines(inputs, f"{draft}/quarantine").write.parquet(f"{draft}/verdicts")
+        verdict_counts(tally).write.parquet(f"{draft}/verdicts")
+        _numbered_by_file(broken_lines(tally), tally).write.parquet(f"{draft}/quarantine")
+
+
+def _numbered_by_file(lines: DataFrame, tally: DataFrame) -> DataFrame:
+    """Each block of a file is numbered by the task that reads it; shift it past those before."""
+    block = ["input_name", *_BLOCK]
+    through_block = F.sum("n").over(Window.partitionBy("input_name", "file").orderBy("block"))
+    shifts = (
+        tally.groupBy(*block)
+        .agg(F.sum("n").alias("n"), F.max("line_no").alias("last"))
+        .select(*block, (through_block - F.col("last")).alias("shift"))
+    )
+    shifted = lookup(lines, shifts, block).withColumn("line_no", F.col("line_no") + F.col("shift"))
+    return shifted.drop("block", "shift")

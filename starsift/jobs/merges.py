@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.sources import files
 from starsift.sources.warehouse import Warehouse
 from starsift.storage.folders import check_paths
-from starsift.storage.scratch import checkpoint
+from starsift.storage.scratch import materialize
 from starsift.storage.tables import SnapshotTable
 
 
@@ -38,7 +38,7 @@ def merge_into(path: str, history: DataFrame, delivered: DataFrame, key: str) ->
     """
     table = SnapshotTable(history.sparkSession, path)
     stored = table.read() if table.exists() else table.publish(history)
-    merged = checkpoint(merge_attributes(stored, delivered, key))
+    merged = materialize(merge_attributes(stored, delivered, key))
     table.publish(merged.drop("outcome"))
     return merged
 

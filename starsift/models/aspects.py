@@ -34,12 +34,10 @@ class AspectTagger:
         A cue's confidence is the share of the reviews holding its term that have its aspect, with
         ``smoothing`` reviews added against it. Cues under ``floor`` say nothing and aren't kept.
         """
-        by_review = drop_blank(labels, ["aspect"]).groupBy("review_id")
-        aspects = by_review.agg(F.collect_set("aspect").alias("aspects"))
-        labelled = partition_by(comments, "review_id").join(aspects, "review_id")
         # Each labelled review also counts under a null aspect, which gives the terms' totals.
-        aspect = F.explode(F.array_append("aspects", F.lit(None).cast("string")))
-        examples = with_terms(labelled).withColumn("aspect", aspect)
+        aspect = F.explode(F.array("aspect", F.lit(None))).alias("aspect")
+        aspects = drop_blank(labels, ["aspect"]).select("review_id", aspect).distinct()
+        examples = with_terms(partition_by(comments, "review_id")).join(aspects, "review_id")
         counts = materialize(word_counts(examples, ["aspect"], "terms").toDF("aspect", "term", "n"))
         totals = counts.where(F.col("aspect").isNull()).select("term", F.col("n").alias("n_all"))
         confidence = (F.col("n") / (F.col("n_all") + smoothing)).alias("confidence")

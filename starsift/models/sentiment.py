@@ -12,7 +12,7 @@ from starsift.functions.strings import or_empty, trimmed
 from starsift.models.features import with_terms
 from starsift.operators.rows import polar_rows
 from starsift.storage.folders import Folder
-from starsift.storage.scratch import checkpoint
+from starsift.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class SentimentModel:
         labelled = _with_features(polar_rows(reviews)).select(label, "terms")
         # A wordless example of each side acts as a prior, so a side without rows is no error.
         prior = reviews.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double"), F.array())
-        examples = checkpoint(_hashed(labelled.union(prior), n_features).drop("terms"))
+        examples = materialize(_hashed(labelled.union(prior), n_features).drop("terms"))
         positive_share = examples.agg(F.avg("label")).first()[0]
         weight = F.when(F.col("label") == 1, 1 - positive_share).otherwise(positive_share)
         regression = LogisticRegression(

@@ -14,7 +14,6 @@ from starsift.operators.association import with_lift
 from starsift.operators.joins import lookup
 from starsift.operators.ordering import number_rows
 from starsift.operators.pairs import both_ways, tile_blocks
-from starsift.operators.partitioning import shuffle_width
 from starsift.operators.ranking import TOP_K, top_k_per_group
 from starsift.operators.text import with_clean_words, word_pair_counts
 from starsift.storage.scratch import materialize
@@ -50,7 +49,8 @@ def word_vectors(
         alpha=4.0,
         seed=seed,
     )
-    factors = factorization.setNumBlocks(shuffle_width(spark)).fit(information).userFactors
+    n_blocks = spark.sparkContext.defaultParallelism
+    factors = factorization.setNumBlocks(n_blocks).fit(information).userFactors
     scaled = factors.withColumn("norm", F.sqrt(_total(F.transform("features", lambda x: x * x))))
     unit = F.transform("features", lambda x: x / F.col("norm")).alias("vector")
     return materialize(scaled.where(F.col("norm") > 0).join(ids, "id").select("word", unit))

@@ -36,7 +36,8 @@ ASPECT_SENTIMENT_SQL = f"WITH {STORED_REVIEWS} {POLARITY_COUNTS}"
 
 def top_words_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent words per category and polarity."""
-    return reviews.top_words_by_sentiment(cleaning.clean_reviews(spark, data_dir))
+    tables = Warehouse(spark, data_dir)
+    return reviews.top_words_by_sentiment(tables.corpus, stopwords=tables.stopwords)
 
 
 SENTIMENT_LEADERS = f"""
@@ -49,7 +50,8 @@ TOP_WORDS_BY_SENTIMENT_SQL = f"WITH {STORED_REVIEWS} {SENTIMENT_LEADERS}"
 
 def top_words_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent words per category."""
-    return reviews.top_words_by_category(cleaning.clean_reviews(spark, data_dir))
+    tables = Warehouse(spark, data_dir)
+    return reviews.top_words_by_category(tables.corpus, stopwords=tables.stopwords)
 
 
 CATEGORY_LEADERS = f"""

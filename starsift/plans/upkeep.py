@@ -20,7 +20,7 @@ def input_line_audit(
 ) -> DataFrame:
     """Count the delivered lines by verdict, and quarantine the broken ones."""
     tables = Warehouse(spark, data_dir)
-    inputs = {name: tables.table(name).select("line_no", "line") for name in quality.INPUT_NAMES}
+    inputs = {name: tables.table(name) for name in quality.INPUT_NAMES}
     return audit_lines(inputs, quarantine or scratch_path(spark, "quarantine"))
 
 

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName
 from starsift.functions.strings import no_strings
-from starsift.operators.joins import lookup
 from starsift.operators.stopwords import stop_list
 from starsift.sources import records
 from starsift.storage.folders import Folder, Paths, path_list
-from starsift.storage.scratch import materialize
 
 # Spark's name for the partition folder of an empty value.
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -38,12 +36,13 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def shard_name(file_uri: ColumnOrName) -> Column:
     """The shard of a file: NAME for the parts of a folder ``shard=NAME``, else the file's name."""
-    path = _percent_decoded(file_uri)
-    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    folder = F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1)
+    # Spark escapes a value to name its folder, and the URI escapes that name again.
+    named = _percent_decoded(F.replace(F.substr(folder, F.lit(7)), F.lit("%25"), F.lit("%")))
     return (
         F.when(folder == f"shard={_UNNAMED_PARTITION}", "")
-        .when(folder.startswith("shard="), _percent_decoded(F.substr(folder, F.lit(7))))
-        .otherwise(F.substring_index(path, "/", -1))
+        .when(folder.startswith("shard="), named)
+        .otherwise(_percent_decoded(F.substring_index(file_uri, "/", -1)))
     )
 
 
@@ -69,22 +68,6 @@ def read_new_shards(spark: SparkSession, paths: Paths, known: DataFrame) -> Data
     return wanted.select(shard_name(file).alias("shard"), F.col("value").alias("line"))
 
 
-def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Every ``line`` with its ``file`` and its ``line_no`` there, counted from 1.
-
-    Files are read in blocks, so one more pass is needed to count the lines before each block.
-    """
-    lines = read_lines(spark, paths).select("position.*", "line")
-    through_block = F.sum("n_lines").over(Window.partitionBy("file").orderBy("block"))
-    shifts = materialize(
-        lines.groupBy("file", "block")
-        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-        .select("file", "block", (through_block - F.col("last_serial")).alias("shift"))
-    )
-    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lookup(lines, shifts, ["file", "block"]).select("file", line_no, "line")
-
-
 def read_delimited(spark: SparkSession, paths: Paths, sep: str, min_fields: int) -> DataFrame:
     """The ``fields`` of every line that has at least ``min_fields``."""
     return records.split_lines(read_lines(spark, paths), sep, min_fields).select("fields")
@@ -131,9 +114,10 @@ def write_reviews(reviews: DataFrame, path: str) -> None:
     write_lines(reviews.select(records.review_line(extra)), path)
 
 
-def _percent_decoded(text: ColumnOrName) -> Column:
+def _percent_decoded(text: Column) -> Column:
     # A plus sign stands for a space in forms, but not in paths.
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)
 
 
 def _without_scheme(uri: ColumnOrName) -> Column:

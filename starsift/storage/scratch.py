@@ -14,7 +14,7 @@ _scratch_folders: dict[str, str] = {}
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage. Best for summaries that are read a few times."""
-    _checkpoint_folder(df.sparkSession)
+    _shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
@@ -30,17 +30,19 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path in the shared folder. What is written there lasts until the application ends."""
-    root = _checkpoint_folder(spark)
+    root = _shared_folder(spark)
     if root not in _scratch_folders:
         _scratch_folders[root] = Folder(spark, root).temporary_child("scratch").path
     return f"{_scratch_folders[root]}/{name}-{uuid.uuid4().hex}"
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names, made its checkpoint folder if it has none yet."""
     context = spark.sparkContext
+    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir() or _local_folder(context)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(_SETTING, None) or _local_folder(context))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def _local_folder(context: SparkContext) -> str:

@@ -18,6 +18,9 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that a result which depends on the session's zone shows up.
             "spark.sql.session.timeZone": "America/Los_Angeles",

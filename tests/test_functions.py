@@ -24,7 +24,7 @@ def check(spark):
 
 def test_trimming_removes_control_characters_but_not_wide_spaces(check):
     cases = {" a b\t": "a b", "\x00\x1a4\n": "4", "\xa0a\x7f": "\xa0a\x7f", "é ": "é", " \t": ""}
-    check(strings.trimmed, {**cases, "": "", None: None})
+    check(strings.trimmed, {**cases, " 𠀀\n𠀀 ": "𠀀\n𠀀", "": "", None: None})
 
 
 def test_splitting_drops_only_trailing_empty_fields(check):

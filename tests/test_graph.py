@@ -73,7 +73,7 @@ def test_shared_audiences_are_exact_with_heavy_and_light_users(spark, min_shared
         if (shared := len(audiences[a] & audiences[b])) >= min_shared
     }
     table = frame(spark, "user_id string, movie_id string", shelves)
-    found = rows(overlap.shared_audiences(table, min_shared))
+    found = rows(overlap.shared_audiences(table, min_shared).drop("similarity"))
     assert len(found) == len(expected)
     assert {frozenset((a, b)): shared for a, b, _, _, shared in found} == expected
     assert all((n_a, n_b) == (len(audiences[a]), len(audiences[b])) for a, b, n_a, n_b, _ in found)

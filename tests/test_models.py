@@ -8,6 +8,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from starsift.cli import main
 from starsift.models.aspects import AspectTagger
 from starsift.models.recommendation import recommend_movies
 from starsift.models.sentiment import SentimentModel
@@ -155,6 +156,22 @@ def test_tagger_falls_back_on_its_likeliest_cue(spark):
     assert dict(rows(tags)) == expected
 
 
+@pytest.mark.parametrize(
+    "plan, command, table",
+    [
+        (learning.predict_ratings, "score-ratings", "ratings"),
+        (learning.classify_sentiment, "score-sentiment", "reviews"),
+        (learning.tag_review_aspects, "score-aspects", "reviews"),
+    ],
+)
+def test_a_stored_model_scores_alike_later(spark, odd_dir, tmp_path, plan, command, table):
+    model, output = str(tmp_path / "model"), str(tmp_path / "scored")
+    at_training = plan(spark, odd_dir, model)
+    assert main([command, model, f"{odd_dir}/{table}.parquet", output]) == 0
+    later = spark.read.parquet(output).select(*at_training.columns)
+    assert not at_training.isEmpty() and at_training.subtract(later).isEmpty()
+
+
 def test_topics_separate_planted_themes_in_unseen_comments(spark, tmp_path):
     generator = random.Random(3)
     themes = [["phòng", "giường", "gối", "chăn"], ["phở", "cơm", "bún", "chè"]]

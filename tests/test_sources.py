@@ -42,15 +42,6 @@ def test_the_last_line_wins_across_splits_and_files(spark, tmp_path, settings):
     assert dict(rows(files.read_movies(spark, tmp_path).drop("genres"))) == expected
 
 
-def test_lines_are_numbered_within_their_files(spark, tmp_path, settings):
-    settings(SMALL_SPLITS)
-    for name in ("a", "b"):
-        write_text(tmp_path / name, "".join(f"{name}{n}\n" for n in range(1, 1201)))
-    numbered = rows(files.read_numbered_lines(spark, tmp_path))
-    assert len(numbered) == 2400
-    assert all(line == f"{file[-1]}{line_no}" for file, line_no, line in numbered)
-
-
 def test_known_shards_are_never_opened(spark, tmp_path):
     # Made up to fail if read: this is no gzip data.
     write_text(tmp_path / "in/old.gz", "broken")

@@ -90,8 +90,8 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path, compact_every
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
-    shared = spark.sparkContext.getCheckpointDir().removeprefix("file:")
-    assert all(shared in file for file in stored.inputFiles())
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert all(shared.removeprefix("file:") in file for file in stored.inputFiles())
     assert scratch_path(spark, "a") != scratch_path(spark, "a")
     assert rows(checkpoint(stored)) == [(0,), (1,), (2,)]
 

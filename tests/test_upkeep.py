@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.cli import main
-from starsift.jobs import loads, merges, refreshes
+from starsift.jobs import audits, loads, merges, refreshes
 from starsift.plans import ratings, upkeep
 from starsift.sources.files import read_reviews
 from starsift.storage.folders import Folder
 from starsift.storage.tables import SnapshotTable
 from tests.brute_force import Tables
-from tests.support import assert_rows, rows, utc, write_warehouse
+from tests.support import assert_rows, rows, utc, write_text, write_warehouse
 
 
 @pytest.fixture
@@ -79,6 +79,17 @@ def test_an_audit_points_to_each_broken_line(spark, delivery, tmp_path):
     ]
 
 
+def test_line_numbers_hold_across_the_splits_of_a_file(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
+    for name in ("a", "b"):
+        lines = [f"{name}{n}" if n % 7 == 0 else "u,m,4" for n in range(1, 1201)]
+        write_text(tmp_path / "in" / name, "\n".join(lines))
+    audits.audit_delivery(spark, tmp_path / "audit", ratings=tmp_path / "in")
+    quarantine = spark.read.parquet(str(tmp_path / "audit/quarantine")).collect()
+    assert len(quarantine) == 2 * (1200 // 7)
+    assert all(row.line == f"{row.file[-1]}{row.line_no}" for row in quarantine)
+
+
 def test_the_quarantine_holds_exactly_the_broken_lines(spark, odd_dir, tmp_path):
     path = str(tmp_path / "quarantine")
     counts = upkeep.input_line_audit(spark, odd_dir, path)
