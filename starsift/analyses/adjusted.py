@@ -57,7 +57,7 @@ def movie_offsets(
                 F.sum(surplus - n * F.col("user_offset")).alias("target"),
             )
         )
-        offsets = solve(system, ["movie_id"], through_users, tolerance)
+        offsets = solve(system, ["movie_id"], through_users, tolerance, scale=1)
     return overall, offsets.withColumnRenamed("solution", "offset")
 
 

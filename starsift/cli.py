@@ -60,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("starsift").setLevel(logging.INFO)
     try:
         command(SparkSession.getActiveSession() or build_session(), **arguments)
-    except (OSError, ValueError, PySparkException, Py4JError) as error:
+    except (OSError, ValueError, ArithmeticError, PySparkException, Py4JError) as error:
         print(f"starsift: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,5 +1,6 @@
 """Solving a large symmetric system of linear equations with one row per node."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -16,14 +17,15 @@ def solve(
     keys: Sequence[str],
     coupling: Callable[[DataFrame], DataFrame],
     tolerance: float = TOLERANCE,
+    scale: float = 0,
     max_steps: int = 2000,
 ) -> DataFrame:
     """Solve ``diagonal * x - coupling(x) = target`` for ``keys, solution``.
 
     ``system`` has ``keys, diagonal, target``. ``coupling`` maps ``keys, value`` rows to shares in
     the same columns, which are summed per key here. The system must be symmetric and positive
-    definite. It is solved when every node's residual, relative to its diagonal, has shrunk to
-    ``tolerance`` times the largest at the start.
+    definite. It is solved when every node's residual over its diagonal is within ``tolerance`` of
+    its own ``|x| + scale``. Give a ``scale`` where solutions can lie near 0.
 
     This is the conjugate gradient method with diagonal preconditioning, which takes a fraction of
     the passes that repeated substitution would. The next residual's length is predicted from
@@ -42,21 +44,21 @@ def solve(
     )
     gathered = [F.sum(name).alias(name) for name in (*_STATE, "value")]
     measures = [
-        F.max(F.abs(residual / diagonal)),
+        F.bool_and(F.abs(residual / diagonal) <= tolerance * (F.abs("solution") + scale)),
         F.sum(residual * residual / diagonal),
         F.sum(direction * image),
         F.sum(residual * image / diagonal),
         F.sum(image * image / diagonal),
     ]
-    allowed = None
     for _ in range(max_steps):
         shares = coupling(state.select(*keys, direction.alias("value")))
         both = state.unionByName(shares, allowMissingColumns=True)
         state = checkpoint(both.groupBy(*keys).agg(*gathered))
-        worst, length, curvature, cross, image_length = state.agg(*measures).first()
+        is_solved, length, curvature, cross, image_length = state.agg(*measures).first()
         if not length:
             return state.select(*keys, "solution")
-        allowed = tolerance * worst if allowed is None else allowed
+        if not math.isfinite(length):
+            raise OverflowError("the values are too large to solve for")
         stride = length / curvature
         momentum = max(0.0, 1 - stride * (2 * cross - stride * image_length) / length)
         remaining = residual - stride * image
@@ -67,6 +69,6 @@ def solve(
             remaining.alias("residual"),
             (remaining / diagonal + momentum * direction).alias("direction"),
         )
-        if worst <= allowed:
+        if is_solved:
             return state.select(*keys, "solution")
     raise ArithmeticError(f"no solution within {max_steps} steps")

@@ -110,7 +110,7 @@ def _nearest_in_blocks(blocks: DataFrame, k: int) -> DataFrame:
             return words, np.stack([point["vector"] for point in points])
 
         def best_matches(words, others, cosines):
-            chosen = np.argsort(-cosines, axis=1)[:, : k + 1]
+            chosen = np.argpartition(-cosines, min(k, len(others) - 1), axis=1)[:, : k + 1]
             return pd.DataFrame(
                 {
                     "word": words.repeat(chosen.shape[1]),

@@ -1,7 +1,8 @@
 """Reading and writing the delivered text files.
 
 Wherever ``paths`` is taken, it is one or several files, folders or glob patterns. Files are UTF-8
-and may be compressed; those whose names start with ``_`` or ``.`` are ignored.
+and may be compressed; those whose names start with ``_`` or ``.`` are ignored. A shard is a file,
+known by its name, or a folder ``shard=NAME`` of part files.
 """
 
 import json
@@ -15,35 +16,19 @@ from starsift.operators.stopwords import stop_list
 from starsift.sources import records
 from starsift.storage.folders import Folder, Paths, path_list
 
+_FILE = "_metadata.file_path"
 # Spark's name for the partition folder of an empty value.
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Every ``line`` with its ``shard`` and a ``position`` that sorts by file, then by line."""
-    text = spark.read.text(path_list(paths), recursiveFileLookup=True)
+    """Every ``line`` with a ``position`` that sorts by file, then by line."""
     position = F.struct(
-        F.col("_metadata.file_path").alias("file"),
+        F.col(_FILE).alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    return text.select(
-        position.alias("position"),
-        shard_name("_metadata.file_path").alias("shard"),
-        F.col("value").alias("line"),
-    )
-
-
-def shard_name(file_uri: ColumnOrName) -> Column:
-    """The shard of a file: NAME for the parts of a folder ``shard=NAME``, else the file's name."""
-    folder = F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1)
-    # Spark escapes a value to name its folder, and the URI escapes that name again.
-    named = _percent_decoded(F.replace(F.substr(folder, F.lit(7)), F.lit("%25"), F.lit("%")))
-    return (
-        F.when(folder == f"shard={_UNNAMED_PARTITION}", "")
-        .when(folder.startswith("shard="), named)
-        .otherwise(_percent_decoded(F.substring_index(file_uri, "/", -1)))
-    )
+    return _scan(spark, paths).select(position.alias("position"), F.col("value").alias("line"))
 
 
 def read_new_shards(spark: SparkSession, paths: Paths, known: DataFrame) -> DataFrame:
@@ -52,20 +37,18 @@ def read_new_shards(spark: SparkSession, paths: Paths, known: DataFrame) -> Data
     Known shards are ruled out from the file listing and never opened. A name that is found in
     several folders is taken for copies of one shard, of which the first is read.
     """
-    text = spark.read.text(path_list(paths), recursiveFileLookup=True)
+    text = _scan(spark, paths)
     listing = F.from_json(F.lit(json.dumps(text.inputFiles())), "array<string>")
     offered = spark.range(0, 1, 1, 1).select(F.explode(listing).alias("file"))
     folder = F.regexp_replace("file", "[^/]*$", "")
     new = (
-        offered.withColumn("shard", shard_name("file"))
+        offered.withColumn("shard", _shard_name("file"))
         .join(known, "shard", "left_anti")
         .withColumn("is_first", folder == F.min(folder).over(Window.partitionBy("shard")))
         .where("is_first")
     )
     chosen = [row[0] for row in new.select(_without_scheme("file")).collect()]
-    file = F.col("_metadata.file_path")
-    wanted = text.where(_without_scheme(file).isin(chosen))
-    return wanted.select(shard_name(file).alias("shard"), F.col("value").alias("line"))
+    return _with_shards(text.where(_without_scheme(_FILE).isin(chosen)))
 
 
 def read_delimited(spark: SparkSession, paths: Paths, sep: str, min_fields: int) -> DataFrame:
@@ -75,7 +58,7 @@ def read_delimited(spark: SparkSession, paths: Paths, sep: str, min_fields: int)
 
 def read_ratings(spark: SparkSession, paths: Paths) -> DataFrame:
     """Any number of rating shards as ``shard, user_id, movie_id, rating``."""
-    return records.parse_ratings(read_lines(spark, paths), "shard")
+    return records.parse_ratings(_with_shards(_scan(spark, paths)), "shard")
 
 
 def read_movies(spark: SparkSession, paths: Paths, title_mode: str = "full") -> DataFrame:
@@ -114,6 +97,25 @@ def write_reviews(reviews: DataFrame, path: str) -> None:
     write_lines(reviews.select(records.review_line(extra)), path)
 
 
+def _scan(spark: SparkSession, paths: Paths) -> DataFrame:
+    return spark.read.text(path_list(paths), recursiveFileLookup=True)
+
+
+def _with_shards(text: DataFrame) -> DataFrame:
+    return text.select(_shard_name(_FILE).alias("shard"), F.col("value").alias("line"))
+
+
+def _shard_name(file_uri: ColumnOrName) -> Column:
+    folder = F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1)
+    # Spark escapes a value to name its folder, and the URI escapes that name again.
+    named = _percent_decoded(F.replace(F.substr(folder, F.lit(7)), F.lit("%25"), F.lit("%")))
+    return (
+        F.when(folder == f"shard={_UNNAMED_PARTITION}", "")
+        .when(folder.startswith("shard="), named)
+        .otherwise(_percent_decoded(F.substring_index(file_uri, "/", -1)))
+    )
+
+
 def _percent_decoded(text: Column) -> Column:
     # A plus sign stands for a space in forms, but not in paths.
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
