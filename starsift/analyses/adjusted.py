@@ -1,61 +1,48 @@
-"""Movie means corrected for who gave the ratings."""
+"""Movie means corrected for who gave the ratings. The ratings are read a few times over."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.graph.links import RatingGraph
 from starsift.graph.solver import TOLERANCE, solve
-from starsift.operators.aggregates import pooled_ratings, rating_totals
+from starsift.operators.aggregates import mean_and_count
 from starsift.operators.rows import attributed_ratings
-from starsift.storage.scratch import checkpoint, materialize
+from starsift.storage.scratch import checkpoint
 
 OFFSET_PENALTY = 5.0
 
 
 def debiased_movie_ratings(ratings: DataFrame, penalty: float = OFFSET_PENALTY) -> DataFrame:
     """Each movie's plain mean beside the rating it would get from a user of average strictness."""
-    cells = rating_cells(ratings)
-    overall, offsets = movie_offsets(cells, penalty)
+    overall, offsets = movie_offsets(ratings, penalty)
     adjusted = offsets.select("movie_id", (overall + F.col("offset")).alias("adjusted_rating"))
-    return cells.groupBy("movie_id").agg(*pooled_ratings()).join(adjusted, "movie_id")
-
-
-def rating_cells(ratings: DataFrame) -> DataFrame:
-    """A stored table of the count and sum of each user's ratings of each movie."""
-    return materialize(rating_totals(attributed_ratings(ratings), ["user_id", "movie_id"]))
+    return _plain_means(ratings).join(adjusted, "movie_id")
 
 
 def movie_offsets(
-    cells: DataFrame, penalty: float = OFFSET_PENALTY, tolerance: float = TOLERANCE
+    ratings: DataFrame, penalty: float = OFFSET_PENALTY, tolerance: float = TOLERANCE
 ) -> tuple[float, DataFrame]:
-    """Fit ``rating = overall mean + user offset + movie offset`` to ``rating_cells``.
+    """Fit ``rating = overall mean + user offset + movie offset``.
 
     Returns the overall mean and ``movie_id, offset``. The fit minimizes the squared errors plus
     ``penalty`` times the squared offsets. A user's best offset follows from those of their
     movies, so users are substituted out and only the movies' equations need solving.
     """
-    n = F.col("n_ratings")
-    overall = cells.agg(F.coalesce(F.sum("rating_sum") / F.sum(n), F.lit(0.0))).first()[0]
-    surplus = F.col("rating_sum") - n * overall
-
-    with RatingGraph(cells) as graph:
+    with _graph_of(ratings) as graph:
+        overall = graph.rows.agg(F.avg("rating")).first()[0] or 0.0
+        surplus = F.col("rating") - overall
 
-        def with_user_offsets(amounts: DataFrame) -> DataFrame:
-            absorbed = (F.sum("amount") / (F.sum(n) + penalty)).alias("user_offset")
-            return graph.from_users(amounts.groupBy("user_id").agg(absorbed))
+        def with_user_offsets(links: DataFrame) -> DataFrame:
+            absorbed = (F.sum("value") / (F.count("*") + penalty)).alias("value")
+            return graph.from_users(links.groupBy("user_id").agg(absorbed))
 
         def through_users(offsets: DataFrame) -> DataFrame:
-            amounts = graph.from_movies(offsets).withColumn("amount", n * F.col("value"))
-            returned = (n * F.col("user_offset")).alias("value")
-            return with_user_offsets(amounts).select("movie_id", returned)
-
-        system = (
-            with_user_offsets(graph.rows.withColumn("amount", surplus))
-            .groupBy("movie_id")
-            .agg(
-                (F.sum(n) + penalty).alias("diagonal"),
-                F.sum(surplus - n * F.col("user_offset")).alias("target"),
-            )
+            return with_user_offsets(graph.from_movies(offsets)).select("movie_id", "value")
+
+        by_movie = with_user_offsets(graph.rows.withColumn("value", surplus)).groupBy("movie_id")
+        system = by_movie.agg(
+            (F.count("*") + penalty).alias("diagonal"),
+            F.sum(surplus - F.col("value")).alias("target"),
         )
         offsets = solve(system, ["movie_id"], through_users, tolerance, scale=1)
     return overall, offsets.withColumnRenamed("solution", "offset")
@@ -69,22 +56,23 @@ def reputation_weighted_ratings(
     Starting from the plain means, each pass weighs a user by one over ``leniency`` plus their mean
     squared distance from the current scores, and then recomputes the scores.
     """
-    # Counting equal rows once lets even a flood of copies be spread over tasks.
-    votes = materialize(
-        attributed_ratings(ratings)
-        .groupBy("user_id", "movie_id", "rating")
-        .agg(F.count("*").alias("n_ratings"))
-    )
-    n, rating = F.col("n_ratings"), F.col("rating")
-    distance = F.sum(n * (rating - F.col("trusted_rating")) ** 2) / F.sum(n)
-    weight = (1 / (leniency + distance)).alias("weight")
-    score = F.sum(n * F.col("weight") * rating) / F.sum(n * F.col("weight"))
-
-    totals = votes.withColumn("rating_sum", n * rating)
-    plain = checkpoint(totals.groupBy("movie_id").agg(*pooled_ratings()))
+    distance = F.col("rating") - F.col("trusted_rating")
+    weight = (1 / (leniency + F.avg(distance * distance))).alias("weight")
+    score = (F.sum(F.col("weight") * F.col("rating")) / F.sum("weight")).alias("trusted_rating")
+
+    plain = checkpoint(_plain_means(ratings))
     scores = plain.select("movie_id", F.col("avg_rating").alias("trusted_rating"))
-    with RatingGraph(votes) as graph:
+    with _graph_of(ratings) as graph:
         for _ in range(passes):
-            weighted = graph.from_users(graph.from_movies(scores).groupBy("user_id").agg(weight))
-            scores = checkpoint(weighted.groupBy("movie_id").agg(score.alias("trusted_rating")))
+            weights = graph.from_movies(scores).groupBy("user_id").agg(weight)
+            scores = checkpoint(graph.from_users(weights).groupBy("movie_id").agg(score))
     return plain.join(scores, "movie_id")
+
+
+def _graph_of(ratings: DataFrame) -> RatingGraph:
+    return RatingGraph(attributed_ratings(ratings).select("user_id", "movie_id", "rating"))
+
+
+def _plain_means(ratings: DataFrame) -> DataFrame:
+    means = mean_and_count(attributed_ratings(ratings), ["movie_id"])
+    return means.select("movie_id", "n_ratings", "avg_rating")

@@ -1,4 +1,7 @@
-"""Accounts that rated nearly the same movies, a sign of ballot stuffing."""
+"""Accounts that rated nearly the same movies, a sign of ballot stuffing.
+
+A user's shelf is the set of movies that they have rated.
+"""
 
 import math
 

@@ -37,7 +37,8 @@ class Links:
         self._hubs = None if hubs.isEmpty() else F.broadcast(hubs)
         self._place = self._source if self._hubs is None else [*source, "_slice"]
         if self._hubs is not None:
-            chosen = F.pmod(F.xxhash64(*links.columns), "_slices")
+            # The partition number tells apart the copies of a row that is repeated endlessly.
+            chosen = F.pmod(F.xxhash64(*links.columns, F.spark_partition_id()), "_slices")
             links = self._with_slices(links).withColumn("_slice", chosen).drop("_slices")
         self.rows = links.repartition(self._tasks, *self._place)
 

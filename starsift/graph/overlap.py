@@ -1,4 +1,7 @@
-"""Exact counts of the users that two movies share."""
+"""Exact counts of the users that two movies share.
+
+A user's shelf is the set of movies they have rated, and a movie's audience the set of its raters.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.analyses.adjusted import OFFSET_PENALTY, movie_offsets, rating_cells
+from starsift.analyses.adjusted import OFFSET_PENALTY, movie_offsets
 from starsift.operators.joins import lookup
-from starsift.operators.rows import union_inputs
+from starsift.operators.rows import attributed_ratings, union_inputs
 from starsift.storage.folders import write_table
 
 LOWEST_RATING = 0.5
@@ -29,14 +29,10 @@ class RatingModel:
         cls, ratings: DataFrame, penalty: float = OFFSET_PENALTY, tolerance: float = 0.01
     ) -> "RatingModel":
         """Fit the offsets by least squares; ``penalty`` pulls those with little evidence to 0."""
-        cells = rating_cells(ratings)
-        overall, movies = movie_offsets(cells, penalty, tolerance)
-        unexplained = F.col("rating_sum") - F.col("n_ratings") * (overall + F.col("offset"))
-        users = (
-            lookup(cells, movies, "movie_id")
-            .groupBy("user_id")
-            .agg(F.sum(unexplained) / (F.sum("n_ratings") + penalty))
-        )
+        overall, movies = movie_offsets(ratings, penalty, tolerance)
+        unexplained = F.col("rating") - overall - F.col("offset")
+        by_user = lookup(attributed_ratings(ratings), movies, "movie_id").groupBy("user_id")
+        users = by_user.agg(F.sum(unexplained) / (F.count("*") + penalty))
         constant = ratings.sparkSession.range(0, 1, 1, 1).select(F.lit(""), F.lit(overall))
         kinds = {"overall": constant, "user": users, "movie": movies}
         terms = [rows.select(F.lit(kind), "*") for kind, rows in kinds.items()]

@@ -35,8 +35,7 @@ def clean_word_occurrences(
     reviews: DataFrame, keys: Sequence[str], stopwords: DataFrame
 ) -> DataFrame:
     """``keys`` and one row for each ``word`` that cleaning leaves in the raw comments."""
-    occurrences = reviews.select(*keys, F.explode(words("comment_text")).alias("word"))
-    return without_stopwords(occurrences, stopwords, "word")
+    return explode_words(with_clean_words(reviews, stopwords), keys, "words")
 
 
 def word_counts(df: DataFrame, keys: Sequence[str], tokens_col: str = "words") -> DataFrame:

@@ -8,6 +8,7 @@ Published folders are never altered, and those from earlier runs are never remov
 import re
 from collections import deque
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ class SnapshotTable:
 
     def version(self) -> int:
         """The number of the current version, or -1 before the first."""
-        return max(_numbers(self.folder, "version"), default=-1)
+        matches = (re.fullmatch("version=([0-9]+)", name) for name in self.folder.names())
+        return max((int(match[1]) for match in matches if match), default=-1)
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -71,10 +73,6 @@ class AppendTable:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def batches(self) -> list[int]:
-        """The numbers of the stored batches, in order."""
-        return _numbers(self.folder, "batch")
-
     def holds(self, batch_id: int) -> bool:
         """Whether that batch is stored."""
         return (self.folder / f"batch={batch_id}").exists()
@@ -110,10 +108,12 @@ class UpsertTable:
 
     def exists(self) -> bool:
         """Whether any batch has been stored."""
-        return bool(self.changes.batches())
+        return self.changes.holds(0) or self.compacted.exists()
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Store one batch of changes, at most one for each key."""
+        """Store at most one change for each key. Batches are numbered from 0, without gaps."""
+        if batch_id - 1 > self.compacted.version() and not self.changes.holds(batch_id - 1):
+            raise ValueError(f"batch {batch_id} doesn't follow the last stored batch")
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
         self.changes.append(changes, batch_id)
@@ -127,7 +127,7 @@ class UpsertTable:
         change of a key it must hold for all later ones.
         """
         compacted_at = self.compacted.version()
-        recent = [batch for batch in self.changes.batches() if batch > compacted_at]
+        recent = list(takewhile(self.changes.holds, count(compacted_at + 1)))
         rows = self.changes.read(recent) if recent else None
         if rows is None or compacted_at >= 0:
             marks = {"deleted": F.lit(False), "batch": F.lit(compacted_at)}
@@ -140,8 +140,3 @@ class UpsertTable:
         values = [name for name in rows.columns if name not in (*self.keys, "batch")]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
         return latest.select(*self.keys, "latest.*").where(~F.col("deleted")).drop("deleted")
-
-
-def _numbers(folder: Folder, label: str) -> list[int]:
-    matches = (re.fullmatch(rf"{label}=([0-9]+)", name) for name in folder.names())
-    return sorted(int(match[1]) for match in matches if match)

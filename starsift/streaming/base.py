@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from starsift.operators.aggregates import add_totals, replace_rows, with_mean
+from starsift.storage.folders import Folder
 from starsift.storage.tables import SnapshotTable
 
 
@@ -52,11 +53,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep polling at an interval like ``"1 minute"``."""
+        progress, table = (Folder(self.spark, self.root) / name for name in ("checkpoint", "table"))
+        if table.exists() and not progress.exists():
+            # Batches would be numbered from 0 again and skipped as already applied.
+            raise FileNotFoundError(f"{table.path} can't be continued without {progress.path}")
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .option("checkpointLocation", progress.path)
             .trigger(**trigger)
             .foreachBatch(self.apply)
             .start()

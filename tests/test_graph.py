@@ -24,7 +24,8 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     assert_rows(connected_components(edges, "a", "b"), expected)
 
 
-def test_a_hub_is_spread_over_tasks_and_still_reaches_all_its_links(spark):
+def test_a_hub_is_spread_over_tasks_and_still_reaches_all_its_links(spark, monkeypatch):
+    monkeypatch.setattr("starsift.graph.links.LINKS_PER_TASK", 1000)
     source = F.when(F.col("id") < 6000, 0).otherwise(F.col("id"))
     links = spark.range(8000).select(source.alias("source"), F.col("id").alias("target"))
     nodes = links.select("source").distinct().withColumn("value", F.col("source") + 1)

@@ -86,6 +86,8 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path, compact_every
         assert dict(rows(table.read())) == expected
     assert rows(table.read(matching=frame(spark, "key int", [(2,)]))) == [(2, "B")]
     assert table.compacted.exists() == (compact_every == 2)
+    with pytest.raises(ValueError):
+        table.upsert(table.read(), 5)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

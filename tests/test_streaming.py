@@ -179,3 +179,10 @@ def test_a_running_job_picks_up_files_as_they_appear(spark, delivery, tmp_path):
         assert rows(job.current()) == [("1", "Harbor Lights (2001)", 2, 4.5)]
     finally:
         query.stop()
+
+
+def test_a_table_that_lost_its_checkpoint_is_not_continued(spark, tmp_path):
+    job = SittingStream(spark, tmp_path / "root")
+    job.apply(job.prepare(frame(spark, "ratings", [])), 0)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        streams.stream_rating_sittings(spark, tmp_path, job.root)
