@@ -44,7 +44,7 @@ def movie_offsets(
             (F.count("*") + penalty).alias("diagonal"),
             F.sum(surplus - F.col("value")).alias("target"),
         )
-        offsets = solve(system, ["movie_id"], through_users, tolerance, scale=1)
+        offsets = solve(system, "movie_id", through_users, tolerance, scale=1)
     return overall, offsets.withColumnRenamed("solution", "offset")
 
 

@@ -96,7 +96,7 @@ def movie_walk_rank(ratings: DataFrame, damping: float = 0.85) -> DataFrame:
             return graph.from_users(at_users).select("movie_id", "value")
 
         system = movies.withColumns({"diagonal": F.col("n_fans"), "target": F.lit(1 - damping)})
-        per_fan = solve(system, ["movie_id"], walk)
+        per_fan = solve(system, "movie_id", walk)
     score = F.col("solution") * F.col("n_fans") / movies.agg(F.count("*")).scalar()
     return movies.join(per_fan, "movie_id").select("movie_id", "n_fans", score.alias("score"))
 

@@ -12,8 +12,6 @@ from starsift.operators.rows import drop_blank
 from starsift.operators.text import with_clean_words, word_pair_counts
 from starsift.storage.scratch import materialize
 
-_NODE = ["category", "word"]
-
 
 def category_keyword_rank(
     reviews: DataFrame, stopwords: DataFrame, damping: float = 0.85
@@ -26,34 +24,42 @@ def category_keyword_rank(
     Divided by the words' ``strength``, the shares obey symmetric equations, which are solved for
     all categories together. Writing them over two steps of the walk halves the solver's steps.
     """
-    links = _word_links(with_clean_words(drop_blank(reviews, ["category"]), stopwords))
-    words = materialize(
-        links.groupBy(*_NODE).agg(F.count("*").alias("n_neighbours"), F.sum("n").alias("strength"))
-    )
+    words, links = _word_graph(with_clean_words(drop_blank(reviews, ["category"]), stopwords))
     value, strength, jump = F.col("value"), F.col("strength"), 1 - damping
 
     def step(from_links: DataFrame, per_strength: Column) -> DataFrame:
         onward = (damping * F.col("n") * per_strength).alias("value")
-        return from_links.select("category", F.col("other").alias("word"), onward)
+        return from_links.select(F.col("neighbour").alias("node"), onward)
 
-    with Links(materialize(lookup(links, words.drop("n_neighbours"), _NODE)), _NODE) as graph:
+    with Links(links, "node") as graph:
 
         def two_steps(per_strength: DataFrame) -> DataFrame:
-            halfway = sum_by(step(graph.follow(per_strength), value), _NODE)
+            halfway = sum_by(step(graph.follow(per_strength), value), ["node"])
             return step(graph.follow(halfway), value / strength)
 
-        after_jump = words.join(sum_by(step(graph.rows, jump / strength), _NODE), _NODE)
+        after_jump = words.join(sum_by(step(graph.rows, jump / strength), ["node"]), "node")
         system = after_jump.withColumns({"diagonal": strength, "target": jump + value})
-        solved = words.join(solve(system, _NODE, two_steps), _NODE)
+        solved = words.join(solve(system, "node", two_steps), "node")
 
     sizes = words.groupBy("category").agg(F.count("*").alias("n_words"))
     score = (F.col("solution") * strength / F.col("n_words")).alias("score")
-    return lookup(solved, sizes, "category").select(*_NODE, "n_neighbours", score)
+    return lookup(solved, sizes, "category").select("category", "word", "n_neighbours", score)
+
 
+def _word_graph(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each category's linked words as numbered nodes, and their links in both directions.
 
-def _word_links(cleaned: DataFrame) -> DataFrame:
-    """How often a ``word`` stands next to an ``other`` in a category, stored in both directions."""
-    ends = ("first_word", "second_word")
+    A link's ``n`` is how often its words are neighbours, and a word's ``strength`` is their sum.
+    """
+    ends, word = ("first_word", "second_word"), ["category", "word"]
     pairs = word_pair_counts(cleaned, ["category"]).where(F.col(ends[0]) != F.col(ends[1]))
-    links = both_ways(pairs, word=ends, other=ends[::-1]).drop(*ends)
-    return materialize(sum_by(links, [*_NODE, "other"]))
+    directed = both_ways(pairs, word=ends, other=ends[::-1]).drop(*ends)
+    links = materialize(sum_by(directed, [*word, "other"]))
+    words = materialize(
+        links.groupBy(*word)
+        .agg(F.count("*").alias("n_neighbours"), F.sum("n").alias("strength"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    others = words.select(*word, "node").toDF("category", "other", "neighbour")
+    numbered = lookup(lookup(links, words, word), others, ["category", "other"])
+    return words, materialize(numbered.select("node", "neighbour", "n", "strength"))

@@ -1,7 +1,6 @@
 """Link tables laid out once for algorithms that follow them many times."""
 
 import math
-from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
@@ -17,7 +16,7 @@ _ROW_BYTES = 48
 
 
 class Links:
-    """Link rows cached by their ``source`` columns, so that a pass shuffles only node values.
+    """Link rows cached by their ``source`` column, so that a pass shuffles only node values.
 
     A hub, meaning a source with more links than one task's share, is cut into slices on
     different tasks, and its value is sent to each. ``links`` should be a stored table: Spark
@@ -25,17 +24,17 @@ class Links:
     frees the cache.
     """
 
-    def __init__(self, links: DataFrame, source: Sequence[str]):
+    def __init__(self, links: DataFrame, source: str):
         n_links = links.count()
         cores = links.sparkSession.sparkContext.defaultParallelism
-        self._source = list(source)
+        self._source = source
         self._tasks = max(cores, math.ceil(n_links / LINKS_PER_TASK))
         share = max(1, math.ceil(n_links / self._tasks))
-        slices = links.groupBy(*source).agg(F.ceil(F.count("*") / share).alias("_slices"))
+        slices = links.groupBy(source).agg(F.ceil(F.count("*") / share).alias("_slices"))
         hubs = checkpoint(slices.where(F.col("_slices") > 1))
         # Each hub exceeds one task's share, so there are fewer hubs than tasks to broadcast.
         self._hubs = None if hubs.isEmpty() else F.broadcast(hubs)
-        self._place = self._source if self._hubs is None else [*source, "_slice"]
+        self._place = [source] if self._hubs is None else [source, "_slice"]
         if self._hubs is not None:
             # The partition number tells apart the copies of a row that is repeated endlessly.
             chosen = F.pmod(F.xxhash64(*links.columns, F.spark_partition_id()), "_slices")
@@ -73,8 +72,8 @@ class RatingGraph:
     def __init__(self, links: DataFrame):
         movies = links.select("movie_id").distinct()
         n_bytes = movies.agg(F.sum(F.octet_length("movie_id") + _ROW_BYTES)).first()[0] or 0
-        self._by_user = Links(links, ["user_id"])
-        self._by_movie = None if n_bytes <= MAX_BROADCAST_BYTES else Links(links, ["movie_id"])
+        self._by_user = Links(links, "user_id")
+        self._by_movie = None if n_bytes <= MAX_BROADCAST_BYTES else Links(links, "movie_id")
         self._caches = ExitStack()
         self.rows = self._by_user.rows
 

@@ -1,7 +1,7 @@
 """Solving a large symmetric system of linear equations with one row per node."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +14,15 @@ _STATE = ("diagonal", "solution", "residual", "direction")
 
 def solve(
     system: DataFrame,
-    keys: Sequence[str],
+    key: str,
     coupling: Callable[[DataFrame], DataFrame],
     tolerance: float = TOLERANCE,
     scale: float = 0,
     max_steps: int = 2000,
 ) -> DataFrame:
-    """Solve ``diagonal * x - coupling(x) = target`` for ``keys, solution``.
+    """Solve ``diagonal * x - coupling(x) = target`` for ``key, solution``.
 
-    ``system`` has ``keys, diagonal, target``. ``coupling`` maps ``keys, value`` rows to shares in
+    ``system`` has ``key, diagonal, target``. ``coupling`` maps ``key, value`` rows to shares in
     the same columns, which are summed per key here. The system must be symmetric and positive
     definite. It is solved when every node's residual over its diagonal is within ``tolerance`` of
     its own ``|x| + scale``. Give a ``scale`` where solutions can lie near 0.
@@ -35,7 +35,7 @@ def solve(
     image = diagonal * direction - F.coalesce("value", F.lit(0.0))
     state = checkpoint(
         system.select(
-            *keys,
+            key,
             diagonal.cast("double"),
             F.lit(0.0).alias("solution"),
             F.col("target").cast("double").alias("residual"),
@@ -51,24 +51,24 @@ def solve(
         F.sum(image * image / diagonal),
     ]
     for _ in range(max_steps):
-        shares = coupling(state.select(*keys, direction.alias("value")))
+        shares = coupling(state.select(key, direction.alias("value")))
         both = state.unionByName(shares, allowMissingColumns=True)
-        state = checkpoint(both.groupBy(*keys).agg(*gathered))
+        state = checkpoint(both.groupBy(key).agg(*gathered))
         is_solved, length, curvature, cross, image_length = state.agg(*measures).first()
         if not length:
-            return state.select(*keys, "solution")
+            return state.select(key, "solution")
         if not math.isfinite(length):
             raise OverflowError("the values are too large to solve for")
         stride = length / curvature
         momentum = max(0.0, 1 - stride * (2 * cross - stride * image_length) / length)
         remaining = residual - stride * image
         state = state.select(
-            *keys,
+            key,
             diagonal,
             (F.col("solution") + stride * direction).alias("solution"),
             remaining.alias("residual"),
             (remaining / diagonal + momentum * direction).alias("direction"),
         )
         if is_solved:
-            return state.select(*keys, "solution")
+            return state.select(key, "solution")
     raise ArithmeticError(f"no solution within {max_steps} steps")

@@ -29,7 +29,7 @@ def test_a_hub_is_spread_over_tasks_and_still_reaches_all_its_links(spark, monke
     source = F.when(F.col("id") < 6000, 0).otherwise(F.col("id"))
     links = spark.range(8000).select(source.alias("source"), F.col("id").alias("target"))
     nodes = links.select("source").distinct().withColumn("value", F.col("source") + 1)
-    with Links(links, ["source"]) as laid_out:
+    with Links(links, "source") as laid_out:
         hub = laid_out.rows.withColumn("task", F.spark_partition_id()).where("source = 0")
         assert hub.select("task").distinct().count() > 1
         assert rows(laid_out.follow(nodes)) == rows(links.join(nodes, "source"))
@@ -52,13 +52,13 @@ def small_system(spark):
 
 def test_solver_agrees_with_dense_elimination(spark):
     system, coupling, expected = small_system(spark)
-    assert_rows(solve(system, ["node"], coupling), enumerate(expected.tolist()))
+    assert_rows(solve(system, "node", coupling), enumerate(expected.tolist()))
 
 
 def test_solver_refuses_to_return_an_unfinished_solution(spark):
     system, coupling, _ = small_system(spark)
     with pytest.raises(ArithmeticError):
-        solve(system, ["node"], coupling, max_steps=1)
+        solve(system, "node", coupling, max_steps=1)
 
 
 @pytest.mark.parametrize("min_shared", [1, 5])
