@@ -8,20 +8,13 @@ from pyspark.sql import functions as F
 
 from starsift.graph.components import connected_components
 from starsift.graph.links import RatingGraph
-from starsift.graph.overlap import from_both_sides, shared_audiences
+from starsift.graph.overlap import MIN_SHARED, from_both_sides, shared_audiences, shelves_of
 from starsift.graph.solver import solve
 from starsift.operators.joins import lookup
 from starsift.operators.ranking import TOP_K, top_k_per_group
-from starsift.operators.rows import attributed_ratings, liked_ratings, union_inputs
+from starsift.operators.rows import liked_ratings, union_inputs
 from starsift.storage.scratch import checkpoint, materialize
 
-MIN_SHARED = 5
-
-
-def shelves_of(ratings: DataFrame) -> DataFrame:
-    """A stored table of each user's distinct rated movies."""
-    return materialize(attributed_ratings(ratings).select("user_id", "movie_id").distinct())
-
 
 def similar_movies(ratings: DataFrame, k: int = TOP_K, min_shared: int = MIN_SHARED) -> DataFrame:
     """Per movie, the ``k`` movies with the most similar audience, given ``min_shared`` users.

@@ -95,6 +95,7 @@ def dominant_words(reviews: DataFrame, stopwords: DataFrame, share: float = 0.00
         clean_word_occurrences(reviews, [], stopwords)
         .groupBy(_lane())
         .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        # Unlike a global aggregate, a constant key gives no row when there are no words.
         .groupBy(F.lit("corpus"))
         .agg(merged.alias("sketch"), F.sum("n").alias("n_total"))
         .select(F.inline(leaders).alias("word", "approx_n"), "n_total")

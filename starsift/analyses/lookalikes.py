@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.analyses.affinity import shelves_of
+from starsift.graph.overlap import shelves_of
 from starsift.operators.joins import lookup
 from starsift.operators.ordering import running_total
 from starsift.operators.pairs import co_occurrences

@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup
 from starsift.operators.pairs import both_ways, co_occurrences
+from starsift.operators.rows import attributed_ratings
 from starsift.storage.scratch import materialize
 
+# Fewer users in common than this say nothing about two movies.
+MIN_SHARED = 5
+
 # The heaviest users are tracked as the bits of one signed 64-bit mask per movie.
 _MASK_BITS = 63
 
 
+def shelves_of(ratings: DataFrame) -> DataFrame:
+    """A stored table of each user's distinct rated movies."""
+    return materialize(attributed_ratings(ratings).select("user_id", "movie_id").distinct())
+
+
 def shared_audiences(shelves: DataFrame, min_shared: int, min_similarity: float = 0) -> DataFrame:
     """Every two movies with at least ``min_shared`` users in common, once, in either order.
 

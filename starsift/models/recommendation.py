@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.analyses.affinity import MIN_SHARED, shelves_of
-from starsift.graph.overlap import from_both_sides, shared_audiences
+from starsift.graph.overlap import MIN_SHARED, from_both_sides, shared_audiences, shelves_of
 from starsift.operators.joins import lookup
 from starsift.operators.ordering import number_rows
 from starsift.operators.ranking import TOP_K, top_k_per_group
@@ -42,6 +41,7 @@ def recommend_movies(
     ballots = union_inputs(
         votes.select("user_id", F.col("other_movie_id").alias("movie_id"), "vote"),
         _popular_choices(shelves, active, k),
+        # Having rated a movie outweighs any votes for it.
         rated.withColumn("vote", F.lit(float("-inf"))),
     )
     scores = ballots.groupBy("user_id", "movie_id").agg(F.sum("vote").alias("score"))

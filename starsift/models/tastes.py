@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.analyses.affinity import shelves_of
 from starsift.functions.strings import distinct_tags
+from starsift.graph.overlap import shelves_of
 from starsift.operators.joins import lookup
 from starsift.operators.ordering import number_rows
 from starsift.storage.scratch import materialize

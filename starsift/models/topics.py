@@ -76,14 +76,19 @@ class TopicModel:
         return self.stages.transform(documents).select(*documents.columns, shares)
 
 
-def review_topics(reviews: DataFrame, stopwords: DataFrame, n_topics: int = 10) -> DataFrame:
+def review_topics(
+    reviews: DataFrame, stopwords: DataFrame, n_topics: int = 10, save_to: str | None = None
+) -> DataFrame:
     """Each review's ``share`` of every theme, beside the theme's leading words.
 
-    A review's shares sum to 1. Reviews that cleaning leaves without words have no themes.
+    A review's shares sum to 1. Reviews that cleaning leaves without words have no themes. The
+    ``TopicModel`` is stored at ``save_to`` if that is given.
     """
     cleaned = with_clean_words(whole_reviews(reviews), stopwords).select("review_id", "words")
     documents = spread(materialize(cleaned)).where(F.size("words") > 0)
     if documents.isEmpty():
         return reviews.sparkSession.createDataFrame([], _RESULT)
     model = TopicModel.fit(documents, n_topics)
+    if save_to is not None:
+        model.save(save_to)
     return lookup(model.mixes(documents).drop("words"), model.leading_words(), "topic_no")

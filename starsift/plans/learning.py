@@ -68,13 +68,19 @@ def tag_review_aspects(
     return AspectTagger.load(spark, model).predict(comments.where(F.col("posted_at") >= cutoff))
 
 
-def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten themes found in the comments, with their leading words and each review's mix."""
+def review_topics(
+    spark: SparkSession, data_dir: str, model: str | None = None, n_topics: int = 10
+) -> DataFrame:
+    """Themes found in the comments, with their leading words and each review's mix."""
     tables = Warehouse(spark, data_dir)
-    return topics.review_topics(tables.reviews, tables.stopwords)
+    return topics.review_topics(tables.reviews, tables.stopwords, n_topics, model)
+
 
+def related_words(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Each word's five nearest words by learned vectors: synonyms, shorthand and misspellings.
 
-def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's five nearest words by learned vectors: synonyms, shorthand and misspellings."""
+    The vectors are stored as a table at ``model`` if that is given.
+    """
     tables = Warehouse(spark, data_dir)
-    return word_vectors.nearest_words(word_vectors.word_vectors(tables.corpus, tables.stopwords))
+    vectors = word_vectors.word_vectors(tables.corpus, tables.stopwords)
+    return word_vectors.nearest_words(vectors if model is None else write_table(vectors, model))

@@ -63,7 +63,7 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     Titles and labels may hold tabs of their own. They stand in the key, except in footers, so a
     footer splits at its first tab and any other line at its last.
     """
-    lines = number_rows(read_lines(spark, path).drop("shard"), ["position"], "line_no")
+    lines = number_rows(read_lines(spark, path), ["position"], "line_no")
     opening = F.substring_index("line", "\t", 1)
     closing = F.substring_index("line", "\t", -1)
     is_footer = opening.isin(BEST_MOVIE_KEY, MOST_PRAISED_KEY, MOST_CRITICISED_KEY)

@@ -35,6 +35,14 @@ def test_a_hub_is_spread_over_tasks_and_still_reaches_all_its_links(spark, monke
         assert rows(laid_out.follow(nodes)) == rows(links.join(nodes, "source"))
 
 
+def test_links_are_laid_out_again_when_their_cache_is_lost(spark):
+    links = spark.range(3000).select(F.greatest("id", F.lit(2000)).alias("source"), "id")
+    nodes = links.select("source").distinct()
+    with Links(links, "source") as laid_out:
+        spark.catalog.clearCache()
+        assert rows(laid_out.follow(nodes)) == rows(links)
+
+
 def small_system(spark):
     matrix = np.array([[0.0, 1, 2], [1, 0, 0.5], [2, 0.5, 0]])
     diagonal, target = [4.0, 3.0, 5.0], [1.0, -2.0, 0.0]

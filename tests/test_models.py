@@ -188,11 +188,12 @@ def test_topics_separate_planted_themes_in_unseen_comments(spark, tmp_path):
     assert all(set(leading[topic]) == set(themes[theme]) for theme, topic in dominant)
 
 
-def test_every_review_with_words_gets_a_whole_mix_of_topics(spark, odd_dir):
+def test_every_review_with_words_gets_a_whole_mix_of_topics(spark, odd_dir, tmp_path):
     tables = Tables(odd_dir)
     comments = {row.review_id: row.comment_text for row in reversed(tables.reviews)}
     worded = {key for key, text in comments.items() if key is not None and tables.words(text)}
-    result = rows(learning.review_topics(spark, odd_dir))
+    result = rows(learning.review_topics(spark, odd_dir, str(tmp_path / "model")))
+    assert TopicModel.load(spark, str(tmp_path / "model")).leading_words().count() == 10
     totals = grouped(((key, share) for key, _, share, _ in result), sum)
     assert totals == pytest.approx(dict.fromkeys(worded, 1.0))
     assert len(result) == 10 * len(worded) and all(row[3] for row in result)
@@ -225,8 +226,14 @@ def test_bucketed_search_finds_nearly_all_true_neighbours(spark):
     assert len(true_pairs & {(int(a), int(b)) for a, _, b, _ in found}) >= 0.95 * len(true_pairs)
 
 
-def test_related_words_on_odd_rows(spark, odd_dir):
-    result = rows(learning.related_words(spark, odd_dir))
+def test_related_words_on_odd_rows(spark, odd_dir, tmp_path):
+    result = rows(learning.related_words(spark, odd_dir, str(tmp_path / "vectors")))
+    assert 5 * spark.read.parquet(str(tmp_path / "vectors")).count() == len(result)
     assert result and all(a != b and abs(cosine) <= 1.000001 for a, _, b, cosine in result)
     places = grouped(((word, place) for word, place, *_ in result), tuple)
     assert set(places.values()) == {(1, 2, 3, 4, 5)}
+
+
+def test_shorthand_is_found_in_the_sample_reviews(spark, sample_dir):
+    nearest = learning.related_words(spark, sample_dir).where("word = 'ko'")
+    assert "không" in [row.related_word for row in nearest.collect()]

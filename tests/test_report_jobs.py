@@ -4,7 +4,7 @@ import pytest
 
 from starsift.cli import main
 from starsift.jobs import runs
-from tests.deliveries import CLEANED, RATING_REPORTS, REVIEW_REPORTS
+from tests.deliveries import CLEANED, FILES, RATING_REPORTS, REVIEW_REPORTS
 from tests.support import text_lines, write_text
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -27,6 +27,13 @@ def test_rating_report(delivery, out, name):
     assert text_lines(out) == RATING_REPORTS[name]
 
 
+def test_sharding_and_line_order_do_not_matter(delivery, tmp_path, out):
+    lines = sorted((FILES["ratings_1"] + FILES["ratings_2"]).splitlines())
+    shards = [write_text(tmp_path / f"{n}.txt", "\n".join(lines[n::5])) for n in range(5)]
+    assert main(["genre-report", delivery.movies, *shards, out]) == 0
+    assert text_lines(out) == RATING_REPORTS["genre"]
+
+
 def test_the_footer_follows_the_minimum_count(delivery, out):
     assert main(["movie-report", delivery.movies, *delivery.ratings, out, "--min-count", "1"]) == 0
     assert text_lines(out)[-1].endswith(
@@ -60,6 +67,11 @@ def test_review_report(cleaned, out, name, command):
     assert text_lines(out) == REVIEW_REPORTS[name]
 
 
+def test_raw_reviews_give_the_same_aspect_report_as_cleaned_ones(delivery, out):
+    assert main(["aspect-report", delivery.reviews, out]) == 0
+    assert text_lines(out) == REVIEW_REPORTS["aspects"]
+
+
 def test_frequent_words_follow_the_labels(cleaned, out):
     assert main(["review-stats-report", cleaned, out, "--threshold", "2"]) == 0
     words = ["[Từ khóa > 2 lần] phòng\t4", "[Từ khóa > 2 lần] đẹp\t3"]
