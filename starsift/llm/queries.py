@@ -1,18 +1,31 @@
 """Each operator applied to its whole stored table, with large outputs reduced to digests."""
 
+import hashlib
 import zlib
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import computed_once
+from starsift.llm.chat_layouts import canonical_turns, convert_records
+from starsift.llm.chat_template import format_turns, parse_segments, turn_order
+from starsift.llm.decontamination import flag_contaminated
+from starsift.llm.html_text import extract_text
+from starsift.llm.language_id import fit_language_model, predict_language
+from starsift.llm.nearest_neighbours import build_index, search_index
+from starsift.llm.piece_encoding import decode_pieces, encode_pieces
 from starsift.llm.simhash import near_duplicate_groups
 from starsift.llm.substring_dedup import remove_repeated_spans
 from starsift.llm.tables import read_table
-from starsift.llm.tasks import batch_function, python_values, whole_text
+from starsift.llm.tasks import batch_function, map_rows, python_values, whole_text
+from starsift.llm.token_counts import count_tokens
 from starsift.llm.token_files import read_token_files, write_token_files
-from starsift.operators.partitioning import spread
+from starsift.operators.partitioning import partition_by, spread
 from starsift.storage.scratch import scratch_path
 
 
@@ -27,8 +40,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("kept", computed_once(single_spaced))
         .select(
             "doc_id",
-            (n_kept + F.col("n_removed")).alias("n_words"),
-            F.col("n_removed").cast("long"),
+            (n_kept + F.col("removed.n_words")).alias("n_words"),
+            F.col("removed.n_words").cast("long").alias("n_removed"),
             F.sha2(kept, 256).alias("kept_sha256"),
         )
     )
@@ -63,8 +76,8 @@ def token_files(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Store all token ids as ORC, and read back each document's place, length and checksum."""
     output = output or scratch_path(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), output, end_id=0)
-    stored = read_token_files(spark, output)
-    return stored.select("doc_id", "start", "n_tokens", _crc32_of_ids("ids").alias("ids_crc32"))
+    checksum = _digest_of_ids(zlib.crc32, "long").alias("ids_crc32")
+    return read_token_files(spark, output).select("doc_id", "start", "n_tokens", checksum)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +86,91 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds a benchmark item, verbatim or with other values filled in."""
+    flagged = flag_contaminated(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    n_items = F.size("item_ids").alias("n_items")
+    return flagged.select("doc_id", "contaminated", "verbatim", n_items, "n_windows")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page, with its layout."""
+    return extract_text(spread(read_table(spark, data_dir, "pages"))).select("page_id", "url", "text")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search_index(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of them are held out of the training."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 3
+    model = fit_language_model(read_table(spark, data_dir, "documents").where(fold != 1))
+    predicted = _documents(spark, data_dir).select(
+        "doc_id", fold.eqNullSafe(1).alias("held_out"), predict_language("text", model).alias("best")
+    )
+    return predicted.select("doc_id", "held_out", "best.*")
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Format chat records, and digest each conversation's turns and loss text as read back.
+
+    A digest takes its input in order, so a conversation streams past in constant memory.
+    """
+
+    def digest(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for conv_id, turns in groupby(rows, itemgetter(0)):
+            spoken, trained = hashlib.sha256(), hashlib.sha256()
+            n_turns = loss_chars = size = 0
+            for _, role, text, loss_text, segment_chars in turns:
+                spoken.update(f"{role}\n{text}\n".encode())
+                trained.update(loss_text.encode())
+                n_turns += 1
+                loss_chars += len(loss_text)
+                size += segment_chars
+            yield conv_id, n_turns, spoken.hexdigest(), loss_chars, trained.hexdigest(), size
+
+    segments = format_turns(canonical_turns(convert_records(records)))
+    ordered = partition_by(segments, "conv_id").sortWithinPartitions("conv_id", *turn_order())
+    return map_rows(
+        parse_segments(ordered).select("conv_id", "role", "text", "loss_text", F.length("segment")),
+        digest,
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+        "formatted_chars long",
+    )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number and a digest of its SentencePiece ids, and one of their text."""
+    encoded = encode_pieces(_documents(spark, data_dir))
+    return decode_pieces(encoded).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it has over ``limit`` tokens."""
+    return count_tokens(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > limit).alias("over_limit"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
 
-def _crc32_of_ids(ids: str) -> Column:
-    def checksums(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(row.astype("<u4")) for row in python_values(lists)], pa.int64())
+def _digest_of_ids(digest: Callable[[np.ndarray], int | str], returns: str) -> Column:
+    """A digest of ``ids`` as little-endian unsigned 32-bit integers."""
+
+    def digest_all(lists: pa.Array) -> pa.Array:
+        return pa.array([digest(ids.astype("<u4")) for ids in python_values(lists)])
 
-    return batch_function(checksums, "long")(ids)
+    return batch_function(digest_all, returns)("ids")

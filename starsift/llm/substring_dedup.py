@@ -71,15 +71,17 @@ class _Fragment(NamedTuple):
         return _Fragment(shard, self.doc_order, self.doc_hash, offset + start, offset + end, text)
 
 
-def remove_repeated_spans(docs: DataFrame, min_words: int = 20, **tuning: int) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, min_words: int = 20, out: str = "removed", **tuning: int
+) -> DataFrame:
     """Cut from ``text`` every run of ``min_words`` or more words that also starts earlier.
 
     Earlier means in a smaller ``doc_id``, or further up in the same document, in the input. Words
     are what lies between ASCII white space. A removed word takes the white space after it along,
     and nothing else in the text changes.
 
-    Every row and column is kept. ``removed_spans`` (word numbers from 0, end excluded) and
-    ``n_removed`` are added, replacing columns of those names. Null, empty and short texts stay as
+    Every row and other column is kept. The struct ``out`` is added or replaced, with ``n_words`` and
+    the removed ``spans`` (word numbers from 0, end excluded). Null, empty and short texts stay as
     they are. Rows with the same id and text are one document and get the same result; null ids
     come last, and other ties are ordered by a hash. ``tuning`` goes to ``repeated_spans``.
     """
@@ -87,15 +89,14 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 20, **tuning: int) -
     spans = F.col(found)["spans"]
     spaced_words = F.regexp_extract_all("text", F.lit(r"\s*\S+\s*"), 0)
     sizes = F.transform(spans, lambda span: span["end"] - span["start"])
-    results = {
-        "text": F.coalesce(_outside(spans, F.col(words)), "text"),
-        "removed_spans": F.coalesce(spans, F.array()),
-        "n_removed": F.coalesce(F.aggregate(sizes, F.lit(0), lambda a, b: a + b), F.lit(0)),
-    }
+    removed = F.struct(
+        F.coalesce(F.aggregate(sizes, F.lit(0), lambda a, b: a + b), F.lit(0)).alias("n_words"),
+        F.coalesce(spans, F.array()).alias("spans"),
+    )
     return (
         attach_findings(docs, repeated_spans(docs, min_words, **tuning), found)
         .withColumn(words, computed_once(F.when(spans.isNotNull(), spaced_words)))
-        .withColumns(results)
+        .withColumns({"text": F.coalesce(_outside(spans, F.col(words)), "text"), out: removed})
         .drop(found, words)
     )
 
