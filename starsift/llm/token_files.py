@@ -9,6 +9,7 @@ token stream each shard starts.
 """
 
 import json
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -19,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starsift.llm.pretokenizer import BYTE_LETTERS, Pretokenizer, is_plain_byte_level
 from starsift.llm.tables import BYTE_TOKENIZER, read_tokenizer
 from starsift.llm.tasks import map_batches, python_values, text_slices, whole_text
-from starsift.llm.words import IS_SPACE, WordMemo, bounds_of, cut_bytes, flat_bytes
+from starsift.llm.words import WordMemo, bounds_of, flat_bytes
 from starsift.operators.joins import lookup
 from starsift.operators.partitioning import shuffle_width
 from starsift.storage.folders import Folder
@@ -29,9 +31,6 @@ from starsift.storage.folders import Folder
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long"
 
-# ASCII white space, and the bytes with which any other white space begins in UTF-8.
-_MAY_START_SPACE = IS_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-
 
 def write_token_files(
     docs: DataFrame,
@@ -99,37 +98,23 @@ def _shard_starts(tokens: DataFrame) -> DataFrame:
     return tokens.sparkSession.createDataFrame(pa.table(starts), _SHARDS).coalesce(1)
 
 
-def is_plain_byte_level(definition: dict) -> bool:
-    """Whether a tokenizer splits unchanged text by the standard byte-level pattern alone."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-            for token in definition["added_tokens"]
-        )
-    )
-
-
 class _Encoder:
-    """The tokenizers library, asked about each distinct word once where that changes nothing."""
+    """The tokenizers library, asked about each distinct piece once where that changes nothing."""
 
     def __init__(self, definition: bytes):
+        parsed = json.loads(definition)
         self._definition = definition
-        self._by_word = is_plain_byte_level(json.loads(definition))
+        self._by_piece = is_plain_byte_level(parsed) and not parsed["model"].get("dropout")
+        self._specials = {token["content"]: token["id"] for token in parsed["added_tokens"]}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
-        if not self._by_word:
-            return self._encode_apart(python_values(texts))
-        # The byte-level pattern always splits before a space that precedes visible text.
-        data, bounds = flat_bytes(texts)
-        visible_next = np.append(~_MAY_START_SPACE[data], False)
-        visible_next[bounds] = False
-        return self._memo.expand(data, bounds, (data == ord(" ")) & visible_next[1:])
+        if self._by_piece:
+            data, bounds = flat_bytes(texts)
+            return self._memo.expand(data, bounds, self._pretokenizer.split(data, bounds)[0])
+        encodings = self._tokenizer.encode_batch(python_values(texts), add_special_tokens=False)
+        lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        return lists.values.to_numpy(), lists.offsets.to_numpy()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -139,15 +124,17 @@ class _Encoder:
         return tokenizer
 
     @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words, np.int32)
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        for first in range(0, len(words), 1024):
-            ids, bounds = self._encode_apart([word.decode() for word in words[first : first + 1024]])
-            yield from python_values(cut_bytes(ids.view(np.uint8), bounds * ids.itemsize))
+    def _pretokenizer(self) -> Pretokenizer:
+        return Pretokenizer(self._specials)
 
-    def _encode_apart(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
-        return np.array(encoding.ids, np.int32), bounds
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo(self._encode_pieces, np.int32)
+
+    def _encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
+        tokenize = self._tokenizer.model.tokenize
+        specials = {text.encode(): [token] for text, token in self._specials.items()}
+        for piece in pieces:
+            letters = piece.decode("latin-1").translate(BYTE_LETTERS)
+            ids = specials.get(piece) or [token.id for token in tokenize(letters)]
+            yield array("i", ids).tobytes()
