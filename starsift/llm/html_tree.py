@@ -24,6 +24,7 @@ _VOID = tags("area base br col embed frame hr img input keygen link meta param s
 _RAW_TEXT = tags("iframe noembed noframes noscript plaintext script style xmp")
 _ESCAPED_TEXT = tags("textarea title")
 _FOREIGN = tags("math svg")
+_FORMATTING = tags("a b big code em font i nobr s small strike strong tt u")
 _TABLE_FRAME = ROW_GROUPS | tags("table tr")
 _TABLE_PARTS = ROW_GROUPS | CELLS | tags("caption tr")
 _IGNORED = tags("body col colgroup frameset head html")
@@ -148,8 +149,9 @@ class _TreeBuilder:
         elif tag in _STRUCTURE:
             wanted = HEADINGS if tag in HEADINGS else (tag,)
             self._close(wanted, _LIST_SCOPES if tag == "li" else _SCOPES)
-        elif not self._close((tag,), _STRUCTURE) and (depth := self._depth_of((tag,), _SCOPES)):
-            self._untangle(depth)
+        elif not self._close((tag,), _STRUCTURE) and tag in _FORMATTING:
+            if depth := self._depth_of((tag,), _SCOPES):
+                self._untangle(depth)
 
     def _start_table_part(self, element: Element) -> None:
         """Open a caption, row group, row or cell, with the parents that it needs."""
@@ -168,10 +170,14 @@ class _TreeBuilder:
         self.open[depth:] = [element]
 
     def _untangle(self, depth: int) -> None:
-        """End an inline element in which a block is still open, and move that block out of it."""
+        """End formatting in which a block is still open: it now covers only the content so far."""
         inline, *inner = self.open[depth:]
         del self.open[depth:]
         self._attach(inline.children.pop())
+        for element in inner:
+            n_complete = len(element.children) - (element is not inner[-1])
+            covered = Element(inline.tag, inline.attributes, element.children[:n_complete])
+            element.children[:n_complete] = [covered]
         self.open += inner
 
     def _attach(self, node: Element | str) -> None:
