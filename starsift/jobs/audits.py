@@ -11,7 +11,7 @@ from starsift.sources.files import read_lines
 from starsift.storage.folders import Folder, Paths, check_paths, write_table
 from starsift.storage.scratch import materialize
 
-_BLOCK = ("file", "block")
+_BLOCK = ("file", "copy", "block")
 
 
 def audit_lines(inputs: Mapping[str, DataFrame], quarantine: str) -> DataFrame:
@@ -48,11 +48,11 @@ def audit_delivery(
 def _numbered_by_file(lines: DataFrame, tally: DataFrame) -> DataFrame:
     """Each block of a file is numbered by the task that reads it; shift it past those before."""
     block = ["input_name", *_BLOCK]
-    through_block = F.sum("n").over(Window.partitionBy("input_name", "file").orderBy("block"))
+    through_block = F.sum("n").over(Window.partitionBy(*block[:-1]).orderBy("block"))
     shifts = (
         tally.groupBy(*block)
         .agg(F.sum("n").alias("n"), F.max("line_no").alias("last"))
         .select(*block, (through_block - F.col("last")).alias("shift"))
     )
     shifted = lookup(lines, shifts, block).withColumn("line_no", F.col("line_no") + F.col("shift"))
-    return shifted.drop("block", "shift")
+    return shifted.drop("copy", "block", "shift")

@@ -4,25 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.analyses.quality import export_lines
-from starsift.storage.folders import Folder, check_paths, write_table
+from starsift.storage.folders import Folder, check_paths
 
 
-def write_review_export(reviews: DataFrame, output: str, quarantine: str) -> DataFrame:
+def write_review_export(reviews: DataFrame, output: str) -> DataFrame:
     """Write the rows that would read back unchanged as text, and the others to a table.
 
-    Returns every row with its ``line`` or its ``reject_reason``. The text folder appears last, so
-    its rejects are always on record.
+    They become ``<output>/reviews`` and ``<output>/quarantine`` in one step, so a stopped export
+    leaves neither and can be repeated. Returns every row with its ``line`` or ``reject_reason``.
     """
     checked = export_lines(reviews)
     accepted = F.col("reject_reason").isNull()
     with Folder(reviews.sparkSession, output).publishing() as draft:
-        Folder(reviews.sparkSession, quarantine).require_absent()
-        checked.where(accepted).select("line").write.text(draft)
-        write_table(checked.where(~accepted).drop("line"), quarantine)
+        checked.where(accepted).select("line").write.text(f"{draft}/reviews")
+        checked.where(~accepted).drop("line").write.parquet(f"{draft}/quarantine")
     return checked
 
 
-def export_reviews(spark: SparkSession, table: str, output: str, quarantine: str) -> None:
-    """Export a Parquet table of reviews as review files, quarantining rows that don't fit."""
+def export_reviews(spark: SparkSession, table: str, output: str) -> None:
+    """Export a Parquet table of reviews as review files, quarantining rows that don't fit.
+
+    Writes the text folder ``reviews`` and the table ``quarantine``.
+    """
     check_paths(spark, table, output=output)
-    write_review_export(spark.read.parquet(table), output, quarantine)
+    write_review_export(spark.read.parquet(table), output)

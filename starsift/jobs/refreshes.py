@@ -1,8 +1,9 @@
 """Stored totals that new deliveries are folded into, without rereading the history.
 
-A shard is known by its name, so names must not be reused from one delivery to the next. The names
-already applied are stored in the same snapshot as the totals. Offering a shard again, in any order
-and after any stop, therefore changes nothing.
+A shard is a file, known by its full path, or a folder ``shard=NAME``, known by that name wherever
+it is delivered. The shards already applied are stored in the same snapshot as the totals. Offering
+one again, in any order and after any stop, therefore changes nothing. Its size is stored too, and a
+name that comes with two sizes is refused, since it stands for different data.
 """
 
 from abc import ABC, abstractmethod
@@ -11,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.aggregates import rating_totals, sum_by, with_mean
-from starsift.operators.joins import lookup
 from starsift.operators.rows import drop_blank, valid_ratings
 from starsift.operators.text import clean_word_counts
-from starsift.sources.files import read_new_shards
+from starsift.sources.files import list_shards, literal_paths, read_lines
 from starsift.sources.records import parse_ratings, parse_reviews
 from starsift.sources.warehouse import Warehouse
 from starsift.storage.folders import Paths, check_paths
@@ -32,11 +32,11 @@ class ShardTotals(ABC):
 
     @abstractmethod
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Turn ``shard, line`` rows into rows like the history's, keeping ``shard``."""
+        """Turn lines into rows like the history's."""
 
     @abstractmethod
-    def summarize(self, rows: DataFrame, *by: str) -> DataFrame:
-        """The measures of ``rows`` per key and per ``by``."""
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        """The measures of ``rows`` per key."""
 
     @abstractmethod
     def current(self) -> DataFrame:
@@ -45,25 +45,44 @@ class ShardTotals(ABC):
     def start(self, history: DataFrame) -> None:
         """Store the history's totals, unless the table exists already."""
         if not self.table.exists():
-            no_shards = history.limit(0).select(F.lit("").alias("shard"))
+            no_shards = history.limit(0).selectExpr("'' AS shard", "0L AS n_bytes")
             totals = self.summarize(history)
             before = {f"{name}_before": F.col(name) for name in totals.drop(*self.keys).columns}
             self.table.publish(totals.withColumns(before), applied=no_shards)
 
     def applied(self) -> DataFrame:
-        """The ``shard`` names that the totals include."""
-        return self.table.read("applied")
-
-    def fold(self, lines: DataFrame) -> None:
-        """Add the ``shard, line`` rows of the shards that aren't applied yet, all in one step."""
-        applied = self.applied()
-        offered = self.summarize(self.parse(lines), "shard")
-        new = checkpoint(lookup(offered, applied, "shard", "left_anti"))
-        if new.isEmpty():
-            return
-        both = self.table.read().unionByName(new.drop("shard"), allowMissingColumns=True)
-        totals = sum_by(both, self.keys).fillna(0)
-        self.table.publish(totals, applied=applied.union(new.select("shard").distinct()))
+        """The ``shard`` and ``n_bytes`` of each shard that the totals include."""
+        return self.table.read("applied").select("shard", "n_bytes")
+
+    def fold(self, paths: Paths, shards_per_step: int = 10_000) -> None:
+        """Add the shards under ``paths`` that aren't applied yet. The others are never opened."""
+        spark = self.table.spark
+        offered = checkpoint(list_shards(spark, paths))
+        while True:
+            step = checkpoint(self._outstanding(offered).limit(shards_per_step))
+            shards = step.collect()
+            if not shards:
+                return
+            if reused := [shard.shard for shard in shards if shard.is_reused]:
+                raise ValueError(f"{reused[0]} names different data than elsewhere or before")
+            lines = read_lines(spark, literal_paths([shard.location for shard in shards]))
+            new = self.summarize(self.parse(lines))
+            totals = sum_by(self.table.read().unionByName(new, allowMissingColumns=True), self.keys)
+            applied = self.applied().union(step.select("shard", "n_bytes"))
+            self.table.publish(totals.fillna(0), applied=applied)
+            if len(shards) < shards_per_step:
+                return
+
+    def _outstanding(self, offered: DataFrame) -> DataFrame:
+        """Names with several sizes, and after them one location of each shard yet to be applied."""
+        sightings = offered.unionByName(self.applied(), allowMissingColumns=True).groupBy("shard")
+        shards = sightings.agg(
+            F.min("location").alias("location"),
+            F.min("n_bytes").alias("n_bytes"),
+            (F.min("n_bytes") < F.max("n_bytes")).alias("is_reused"),
+            F.bool_and(F.isnotnull("location")).alias("is_new"),
+        )
+        return shards.where("is_reused or is_new").orderBy(F.desc("is_reused"), "shard")
 
 
 class MovieTotals(ShardTotals):
@@ -72,10 +91,10 @@ class MovieTotals(ShardTotals):
     keys = ["movie_id"]
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        return parse_ratings(lines, "shard")
+        return parse_ratings(lines)
 
-    def summarize(self, rows: DataFrame, *by: str) -> DataFrame:
-        return rating_totals(valid_ratings(rows), [*by, "movie_id"])
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return rating_totals(valid_ratings(rows), self.keys)
 
     def current(self) -> DataFrame:
         return with_mean(self.table.read()).select(
@@ -97,10 +116,10 @@ class WordTotals(ShardTotals):
         self.stopwords = stopwords
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        return parse_reviews(lines, "shard")
+        return parse_reviews(lines)
 
-    def summarize(self, rows: DataFrame, *by: str) -> DataFrame:
-        return clean_word_counts(drop_blank(rows, ["category"]), [*by, "category"], self.stopwords)
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return clean_word_counts(drop_blank(rows, ["category"]), ["category"], self.stopwords)
 
     def current(self) -> DataFrame:
         return self.table.read().select("category", "word", "n_before", "n")
@@ -121,5 +140,5 @@ def refresh_words(spark: SparkSession, warehouse: str, reviews: Paths, table: st
 
 def _refresh(totals: ShardTotals, history: DataFrame, paths: Paths) -> DataFrame:
     totals.start(history)
-    totals.fold(read_new_shards(history.sparkSession, paths, totals.applied()))
+    totals.fold(paths)
     return totals.current()

@@ -1,14 +1,11 @@
 """Checking the delivery held in the warehouse, and folding it into the stored history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift.analyses import quality
 from starsift.jobs.audits import audit_lines
 from starsift.jobs.exports import write_review_export
 from starsift.jobs.merges import merge_into
-from starsift.jobs.refreshes import MovieTotals, WordTotals
-from starsift.operators.partitioning import spread
 from starsift.plans import sql
 from starsift.sources.records import parse_movies, parse_users
 from starsift.sources.warehouse import Warehouse
@@ -103,56 +100,10 @@ FROM current_users s FULL JOIN delivered_users d USING (user_id)
 """
 
 
-def refresh_movie_ratings(
-    spark: SparkSession, data_dir: str, table: str | None = None
-) -> DataFrame:
-    """Fold the delivered rating shards into stored per-movie totals, each shard once."""
-    tables = Warehouse(spark, data_dir)
-    totals = MovieTotals(spark, table or scratch_path(spark, "movie_totals"))
-    totals.start(tables.ratings)
-    totals.fold(tables.table("rating_lines"))
-    return totals.current()
-
-
-REFRESH_MOVIE_RATINGS_SQL = f"""WITH {sql.STORED_RATINGS}, {sql.DELIVERED_RATINGS}
-SELECT movie_id, count(*) FILTER (is_old) AS n_before, avg(rating) FILTER (is_old) AS avg_before,
-       count(*) AS n_ratings, avg(rating) AS avg_rating
-FROM (
-    SELECT movie_id, rating, true AS is_old FROM valid
-    UNION ALL SELECT movie_id, rating, false FROM delivered_ratings WHERE rating IS NOT NULL
-)
-GROUP BY movie_id
-"""
-
-
-def refresh_word_counts(
-    spark: SparkSession, data_dir: str, table: str | None = None, delivery: str = "review_lines"
-) -> DataFrame:
-    """Fold the delivered reviews into stored word counts, once per ``delivery`` name."""
-    tables = Warehouse(spark, data_dir)
-    totals = WordTotals(spark, table or scratch_path(spark, "word_totals"), tables.stopwords)
-    totals.start(tables.corpus)
-    totals.fold(spread(tables.table("review_lines")).withColumn("shard", F.lit(delivery)))
-    return totals.current()
-
-
-REFRESH_WORD_COUNTS_SQL = f"""WITH {sql.DELIVERED_REVIEWS}, both_sides AS (
-    SELECT *, true AS is_old FROM reviews UNION ALL BY NAME SELECT * FROM delivered_reviews
-), {sql.opinions_from("both_sides")}
-SELECT category, word, count(is_old) AS n_before, count(*) AS n
-FROM words WHERE category <> '' GROUP BY ALL
-"""
-
-
-def export_review_files(
-    spark: SparkSession, data_dir: str, files: str | None = None, quarantine: str | None = None
-) -> DataFrame:
+def export_review_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the stored reviews as review files, setting aside rows that wouldn't read back."""
-    checked = write_review_export(
-        Warehouse(spark, data_dir).reviews,
-        files or scratch_path(spark, "review_files"),
-        quarantine or scratch_path(spark, "quarantine"),
-    )
+    reviews = Warehouse(spark, data_dir).reviews
+    checked = write_review_export(reviews, folder or scratch_path(spark, "export"))
     return checked.select("row_no", "line", "reject_reason")
 
 

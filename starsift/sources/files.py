@@ -1,54 +1,56 @@
 """Reading and writing the delivered text files.
 
 Wherever ``paths`` is taken, it is one or several files, folders or glob patterns. Files are UTF-8
-and may be compressed; those whose names start with ``_`` or ``.`` are ignored. A shard is a file,
-known by its name, or a folder ``shard=NAME`` of part files.
+and may be compressed. A file is read once for every path that covers it. Within a folder, names
+that start with ``_`` or ``.`` mark bookkeeping and are passed over; Spark can't read such a file at
+all, so naming one is an error. A shard is a file, or a folder ``shard=NAME`` of part files.
 """
 
-import json
+import re
+from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName
 from starsift.functions.strings import no_strings
+from starsift.operators.rows import union_inputs
 from starsift.operators.stopwords import stop_list
 from starsift.sources import records
 from starsift.storage.folders import Folder, Paths, path_list
 
-_FILE = "_metadata.file_path"
 # Spark's name for the partition folder of an empty value.
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SKIPPED_NAME = re.compile(r"[_.].*|.*\._COPYING_")
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Every ``line`` with a ``position`` that sorts by file, then by line."""
-    position = F.struct(
-        F.col(_FILE).alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
-    return _scan(spark, paths).select(position.alias("position"), F.col("value").alias("line"))
+    position = F.struct("file", "copy", "block", "serial")
+    return _scan(spark, paths).select(position.alias("position"), "line")
 
 
-def read_new_shards(spark: SparkSession, paths: Paths, known: DataFrame) -> DataFrame:
-    """The ``shard, line`` rows of the shards whose names aren't in ``known``.
+def list_shards(spark: SparkSession, paths: Paths) -> DataFrame:
+    """``shard, location, n_bytes`` of every shard with any content. No file is opened.
 
-    Known shards are ruled out from the file listing and never opened. A name that is found in
-    several folders is taken for copies of one shard, of which the first is read.
+    A folder ``shard=NAME`` is known by that name wherever it lies, and a file by its full path.
     """
-    text = _scan(spark, paths)
-    listing = F.from_json(F.lit(json.dumps(text.inputFiles())), "array<string>")
-    offered = spark.range(0, 1, 1, 1).select(F.explode(listing).alias("file"))
-    folder = F.regexp_replace("file", "[^/]*$", "")
-    new = (
-        offered.withColumn("shard", _shard_name("file"))
-        .join(known, "shard", "left_anti")
-        .withColumn("is_first", folder == F.min(folder).over(Window.partitionBy("shard")))
-        .where("is_first")
-    )
-    chosen = [row[0] for row in new.select(_without_scheme("file")).collect()]
-    return _with_shards(text.where(_without_scheme(_FILE).isin(chosen)))
+    listings = [
+        spark.read.load(group, "binaryFile", recursiveFileLookup=True).select("path", "length")
+        for group in _disjoint_groups(spark, paths)
+    ]
+    folder = F.nullif(F.regexp_extract("path", "^(.*/shard=[^/]*)/[^/]*$", 1), F.lit(""))
+    shard = F.coalesce(F.substring_index(folder, "/", -1), "path").alias("shard")
+    by_shard = union_inputs(*listings).distinct()
+    location = F.coalesce(folder, "path").alias("location")
+    return by_shard.groupBy(shard, location).agg(F.sum("length").alias("n_bytes"))
+
+
+def literal_paths(paths: Sequence[str]) -> list[str]:
+    """Paths that stand for themselves even if they hold the signs of a glob pattern."""
+    return [_GLOB_SIGN.sub(r"\\\g<0>", path) for path in paths]
 
 
 def read_delimited(spark: SparkSession, paths: Paths, sep: str, min_fields: int) -> DataFrame:
@@ -58,7 +60,8 @@ def read_delimited(spark: SparkSession, paths: Paths, sep: str, min_fields: int)
 
 def read_ratings(spark: SparkSession, paths: Paths) -> DataFrame:
     """Any number of rating shards as ``shard, user_id, movie_id, rating``."""
-    return records.parse_ratings(_with_shards(_scan(spark, paths)), "shard")
+    lines = _scan(spark, paths).select(_shard_name("file").alias("shard"), "line")
+    return records.parse_ratings(lines, "shard")
 
 
 def read_movies(spark: SparkSession, paths: Paths, title_mode: str = "full") -> DataFrame:
@@ -98,11 +101,32 @@ def write_reviews(reviews: DataFrame, path: str) -> None:
 
 
 def _scan(spark: SparkSession, paths: Paths) -> DataFrame:
-    return spark.read.text(path_list(paths), recursiveFileLookup=True)
-
-
-def _with_shards(text: DataFrame) -> DataFrame:
-    return text.select(_shard_name(_FILE).alias("shard"), F.col("value").alias("line"))
+    scans = [
+        spark.read.text(group, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.lit(copy).alias("copy"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line"),
+        )
+        for copy, group in enumerate(_disjoint_groups(spark, paths))
+    ]
+    return union_inputs(*scans)
+
+
+def _disjoint_groups(spark: SparkSession, paths: Paths) -> list[list[str]]:
+    """The paths, in groups within which none covers a file of another: a scan would skip it."""
+    stems = []
+    for path in path_list(paths):
+        place = Folder(spark, path)
+        if _SKIPPED_NAME.fullmatch(place.path.rpartition("/")[2]) and place.matches_a_file():
+            raise ValueError(f"Spark can't read a file with a name like {path}; rename it")
+        stems.append((_GLOB_SIGN.split(f"{place.path}/")[0], path))
+    groups, covering = defaultdict(list), []
+    for stem, path in sorted(stems):
+        covering = [*filter(stem.startswith, covering), stem]
+        groups[len(covering)].append(path)
+    return list(groups.values())
 
 
 def _shard_name(file_uri: ColumnOrName) -> Column:
@@ -120,8 +144,3 @@ def _percent_decoded(text: Column) -> Column:
     # A plus sign stands for a space in forms, but not in paths.
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.coalesce(F.when(text.contains("%"), decoded), text)
-
-
-def _without_scheme(uri: ColumnOrName) -> Column:
-    # Spark spells the same local file as file:/a in one place and as file:///a in another.
-    return F.regexp_replace(uri, "^[^:/]+:/+", "")

@@ -33,6 +33,14 @@ class Folder:
         """Whether anything is at this path when it is read as a glob pattern."""
         return bool(self._fs.globStatus(self._path))
 
+    def matches_a_file(self) -> bool:
+        """Whether this path, read as a glob pattern, stands for any file and not only folders."""
+        return any(match.isFile() for match in self._fs.globStatus(self._path) or ())
+
+    def n_bytes(self) -> int:
+        """The size of everything in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def is_complete(self) -> bool:
         """Whether the job that wrote this folder ran to its end."""
         return (self / _SUCCESS).exists()

@@ -42,13 +42,36 @@ def test_the_last_line_wins_across_splits_and_files(spark, tmp_path, settings):
     assert dict(rows(files.read_movies(spark, tmp_path).drop("genres"))) == expected
 
 
-def test_known_shards_are_never_opened(spark, tmp_path):
+def test_a_file_counts_once_for_every_path_that_covers_it(spark, tmp_path):
+    first = write_text(tmp_path / "in/r1", "1,a\n")
+    other = write_text(tmp_path / "in/r10", "10,a\n")
+    paths = [first, other, first, tmp_path / "in", tmp_path / "i*/r?"]
+    found = rows(files.read_delimited(spark, paths, ",", 2))
+    assert sorted(fields[0] for (fields,) in found) == ["1"] * 4 + ["10"] * 2
+
+
+@pytest.mark.parametrize("name", ["_movies.txt", ".movies", "movies._COPYING_"])
+def test_a_named_file_that_spark_would_skip_is_refused(spark, tmp_path, name):
+    paths = [write_text(tmp_path / file, "1,Title,Drama\n") for file in ("plain", name)]
+    with pytest.raises(ValueError, match="rename"):
+        files.read_movies(spark, paths)
+
+
+def test_a_folder_may_have_any_name(spark, tmp_path):
+    write_text(tmp_path / "_in/movies", "1,Title,Drama\n")
+    assert files.read_movies(spark, tmp_path / "_in").count() == 1
+
+
+def test_shards_are_listed_by_path_or_by_folder_name_without_being_opened(spark, tmp_path):
     # Made up to fail if read: this is no gzip data.
-    write_text(tmp_path / "in/old.gz", "broken")
-    write_text(tmp_path / "in/new one", "first copy\n")
-    write_text(tmp_path / "in/resent/new one", "second copy\n")
-    known = frame(spark, "shard string", [("old.gz",)])
-    assert rows(files.read_new_shards(spark, tmp_path / "in", known)) == [("new one", "first copy")]
+    for name in ("eu/part.gz", "us/part.gz", "us/shard=7/a.gz", "us/shard=7/b.gz"):
+        write_text(tmp_path / name, "broken")
+    root = f"file:{tmp_path}"
+    assert rows(files.list_shards(spark, [tmp_path, tmp_path / "eu"])) == [
+        (f"{root}/eu/part.gz", f"{root}/eu/part.gz", 6),
+        (f"{root}/us/part.gz", f"{root}/us/part.gz", 6),
+        ("shard=7", f"{root}/us/shard=7", 12),
+    ]
 
 
 def test_title_modes(spark):

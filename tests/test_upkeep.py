@@ -1,12 +1,15 @@
 """Loading, auditing, merging, refreshing and exporting."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
 from starsift.cli import main
-from starsift.jobs import audits, loads, merges, refreshes
+from starsift.jobs import audits, exports, loads, merges, refreshes
 from starsift.plans import ratings, upkeep
 from starsift.sources.files import read_reviews
+from starsift.sources.warehouse import Warehouse
 from starsift.storage.folders import Folder
 from starsift.storage.tables import SnapshotTable
 from tests.brute_force import Tables
@@ -136,6 +139,30 @@ def test_each_shard_counts_once(spark, warehouse, delivery, tmp_path, stop_befor
     assert SnapshotTable(spark, table).version() == 2
 
 
+def test_files_that_share_a_name_all_count_once(spark, warehouse, tmp_path):
+    write_text(tmp_path / "in/eu/part-r-00000", "a,1,1\n")
+    write_text(tmp_path / "in/us [1] 100%/part-r-00000", "b,1,2\nc,1,3\n")
+    for copy in ("first", "resent"):
+        write_text(tmp_path / f"in/{copy}/shard=7/part-r-00000", "d,1,4\n")
+    totals = refreshes.MovieTotals(spark, tmp_path / "totals")
+    totals.start(Warehouse(spark, warehouse).ratings)
+    for _ in range(2):
+        totals.fold(tmp_path / "in", shards_per_step=2)
+        assert ("1", 0, None, 4, 2.5) in rows(totals.current()) and totals.table.version() == 2
+
+
+def test_an_applied_shard_is_not_opened_and_may_not_change_its_size(spark, warehouse, tmp_path):
+    shard, table = tmp_path / "ratings.gz", tmp_path / "totals"
+    size = shard.write_bytes(gzip.compress(b"a,1,1\n"))
+    before = rows(refreshes.refresh_ratings(spark, warehouse, shard, table))
+    # Made up to fail if read: this is no gzip data.
+    shard.write_text("x" * size)
+    assert rows(refreshes.refresh_ratings(spark, warehouse, shard, table)) == before
+    shard.write_text("x" * (size + 1))
+    with pytest.raises(ValueError, match="different data"):
+        refreshes.refresh_ratings(spark, warehouse, shard, table)
+
+
 def test_a_review_file_counts_once(spark, warehouse, delivery, tmp_path):
     for _ in range(2):
         counts = refreshes.refresh_words(spark, warehouse, delivery.reviews, tmp_path / "words")
@@ -143,12 +170,9 @@ def test_a_review_file_counts_once(spark, warehouse, delivery, tmp_path):
         assert prices == [("PRICES", "cao", 0, 1), ("PRICES", "giá", 2, 3)]
 
 
-@pytest.mark.parametrize(
-    "plan", [upkeep.refresh_movie_ratings, upkeep.refresh_word_counts, ratings.enriched_ratings]
-)
-def test_a_rerun_adds_nothing_to_the_stored_table(spark, odd_dir, tmp_path, plan):
-    first = rows(plan(spark, odd_dir, str(tmp_path)))
-    assert_rows(plan(spark, odd_dir, str(tmp_path)), first)
+def test_a_rerun_adds_nothing_to_the_stored_table(spark, odd_dir, tmp_path):
+    first = rows(ratings.enriched_ratings(spark, odd_dir, str(tmp_path)))
+    assert_rows(ratings.enriched_ratings(spark, odd_dir, str(tmp_path)), first)
     assert SnapshotTable(spark, tmp_path).read().count() == len(first)
 
 
@@ -159,9 +183,13 @@ def test_enriched_ratings_are_stored_by_month(spark, odd_dir, tmp_path):
     assert len(list(tmp_path.glob("version=0/rows/month_start=*"))) == months.count()
 
 
-def test_exported_reviews_read_back_unchanged(spark, odd_dir, tmp_path):
-    output, quarantine = str(tmp_path / "files"), str(tmp_path / "quarantine")
-    command = ["export-reviews", f"{odd_dir}/reviews.parquet", output, quarantine]
+def test_a_stopped_export_can_be_repeated_and_reads_back_unchanged(
+    spark, odd_dir, tmp_path, stop_before_publishing
+):
+    output, quarantine = f"{tmp_path}/export/reviews", f"{tmp_path}/export/quarantine"
+    command = ["export-reviews", f"{odd_dir}/reviews.parquet", f"{tmp_path}/export"]
+    stop_before_publishing(exports.export_reviews, spark, *command[1:])
+    assert not list(tmp_path.iterdir())
     assert main(command) == 0
     rejected = dict(rows(spark.read.parquet(quarantine).select("row_no", "reject_reason")))
     assert set(rejected.values()) == {"line_break", "delimiter", "short"}
