@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.analyses.ratings import per_genre
+from starsift.functions.strings import distinct_tags, no_strings
 from starsift.operators.aggregates import pooled_ratings, rating_totals
-from starsift.operators.joins import attach_audience, by_distinct_genre, lookup
+from starsift.operators.joins import attach_audience, lookup
 from starsift.operators.ranking import MIN_RATINGS
 from starsift.operators.rows import attributed_ratings, valid_ratings
 
@@ -60,22 +61,27 @@ def release_decade_ratings(ratings: DataFrame, users: DataFrame, movies: DataFra
 def rater_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each user's activity, own mean, the crowd's mean for the same movies, and top genre."""
     crowd = valid_ratings(ratings).groupBy("movie_id").agg(F.avg("rating").alias("crowd"))
+    genres = movies.select("movie_id", distinct_tags("genres").alias("genres"))
     shelves = rating_totals(attributed_ratings(ratings), ["user_id", "movie_id"])
-    n_ratings, avg_rating = pooled_ratings()
-    crowd_avg = F.sum(F.col("crowd") * F.col("n_ratings")) / F.sum("n_ratings")
-    activity = (
-        lookup(shelves, crowd, "movie_id")
-        .groupBy("user_id")
-        .agg(n_ratings, F.count("*").alias("n_movies"), avg_rating, crowd_avg.alias("crowd_avg"))
-    )
-    favourites = (
-        by_distinct_genre(attributed_ratings(ratings), movies)
+    # Every movie also counts under a null genre, which gives the user's own totals.
+    tags = F.array_append(F.coalesce("genres", no_strings()), F.lit(None).cast("string"))
+    by_genre = (
+        lookup(shelves, crowd.join(genres, "movie_id", "left"), "movie_id")
+        .withColumn("genre", F.explode(tags))
         .groupBy("user_id", "genre")
-        .agg((-F.count("*")).alias("deficit"))
-        .groupBy("user_id")
-        .agg(F.min(F.struct("deficit", "genre"))["genre"].alias("top_genre"))
+        .agg(
+            *pooled_ratings(),
+            F.count("*").alias("n_movies"),
+            (F.sum(F.col("crowd") * F.col("n_ratings")) / F.sum("n_ratings")).alias("crowd_avg"),
+        )
+    )
+    is_total = F.col("genre").isNull()
+    totals = ("n_ratings", "n_movies", "avg_rating", "crowd_avg")
+    favourite = F.min(F.when(~is_total, F.struct(-F.col("n_ratings"), "genre")))["genre"]
+    return by_genre.groupBy("user_id").agg(
+        *[F.max(F.when(is_total, F.col(name))).alias(name) for name in totals],
+        favourite.alias("top_genre"),
     )
-    return activity.join(favourites, "user_id", "left")
 
 
 def _variance_of_mean(value: Column) -> Column:

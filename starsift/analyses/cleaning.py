@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import ANY_LETTER, VIETNAMESE, words
-from starsift.operators.stopwords import remove_stop_phrases
+from starsift.operators.stopwords import possible_stopwords, remove_stop_phrases
 from starsift.operators.text import with_clean_words
 
 
@@ -36,7 +36,7 @@ def clean_stop_phrases(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 def stopword_impact(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Per entry, the tokens it removes and the rows they are in; both 0 if it never matches."""
-    tokenized = reviews.select(words("comment_text").alias("words"))
+    tokenized = reviews.select(possible_stopwords(words("comment_text"), stopwords).alias("words"))
     # A row's distinct tokens follow all of its tokens, so one pass yields both counts.
     all_then_distinct = F.posexplode(F.concat("words", F.array_distinct("words")))
     occurrences = tokenized.select(F.size("words").alias("n_tokens"), all_then_distinct)

@@ -86,7 +86,8 @@ def movie_scorecard(
 def enriched_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Every valid rating with its month, title, genres, gender and age band."""
     tidied = movies.withColumn("genres", F.transform("genres", lambda tag: trimmed(or_empty(tag))))
-    described = attach_titles(attach_audience(valid_ratings(ratings), users), tidied, "genres")
+    segmented = attach_audience(valid_ratings(ratings), users)
+    described = attach_titles(segmented, tidied, "genres", skewed=True)
     return described.select(
         "user_id",
         "movie_id",

@@ -31,22 +31,29 @@ def lookup(
     return facts.join(renamed, matches, how).drop(*theirs)
 
 
-def attach_titles(df: DataFrame, movies: DataFrame, *further: str) -> DataFrame:
-    """Add each row's movie ``title``, or a placeholder naming its id, and ``further`` columns."""
-    titled = lookup(df, movies.select("movie_id", "title", *further), "movie_id")
+def attach_titles(
+    df: DataFrame, movies: DataFrame, *further: str, skewed: bool = False
+) -> DataFrame:
+    """Add each row's movie ``title``, or a placeholder naming its id, and ``further`` columns.
+
+    ``df`` usually holds totals per movie, and a plain join then reuses the shuffles that made both
+    sides. Set ``skewed`` if it holds single ratings.
+    """
+    titled = _join_movies(df, movies.select("movie_id", "title", *further), "left", skewed)
     placeholder = F.format_string(UNKNOWN_TITLE, "movie_id")
     return titled.withColumn("title", F.coalesce("title", placeholder))
 
 
-def attach_genres(df: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add each row's list of ``genres``. Rows of unknown movies drop out."""
-    return lookup(df, movies.select("movie_id", "genres"), "movie_id", "inner")
+def attach_genres(df: DataFrame, movies: DataFrame, skewed: bool = False) -> DataFrame:
+    """Add each row's list of ``genres``, as ``attach_titles`` does. Unknown movies drop out."""
+    return _join_movies(df, movies.select("movie_id", "genres"), "inner", skewed)
 
 
 def by_distinct_genre(df: DataFrame, movies: DataFrame) -> DataFrame:
     """Repeat each row for every distinct, non-blank ``genre`` of its movie."""
     tidied = movies.withColumn("genres", distinct_tags("genres"))
-    return attach_genres(df, tidied).withColumn("genre", F.explode("genres")).drop("genres")
+    tagged = attach_genres(df, tidied, skewed=True)
+    return tagged.withColumn("genre", F.explode("genres")).drop("genres")
 
 
 def attach_user_segment(
@@ -63,3 +70,8 @@ def attach_audience(ratings: DataFrame, users: DataFrame, *segments: str) -> Dat
     wanted = segments or tuple(rules)
     segmented = users.select("user_id", *[rules[name].alias(name) for name in wanted])
     return attach_user_segment(ratings, segmented, wanted)
+
+
+def _join_movies(df: DataFrame, movies: DataFrame, how: str, skewed: bool) -> DataFrame:
+    joined = lookup(df, movies, "movie_id", how) if skewed else df.join(movies, "movie_id", how)
+    return joined.select(*df.columns, *movies.drop("movie_id").columns)

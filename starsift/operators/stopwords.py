@@ -41,6 +41,16 @@ def remove_stopwords(
     return _remove(df, tokens_col, single.select(F.array("word").alias("phrase")), max_inline)
 
 
+def possible_stopwords(
+    token_list: Column, stopwords: DataFrame, max_inline: int = MAX_INLINE_ENTRIES
+) -> Column:
+    """The tokens that may equal an entry: just those if the list is short, and otherwise all."""
+    listed = [row.word for row in stopwords.take(max_inline + 1)]
+    if len(listed) > max_inline:
+        return token_list
+    return F.filter(token_list, lambda token: token.isin(listed))
+
+
 def remove_stop_phrases(
     df: DataFrame, tokens_col: str, stopwords: DataFrame, max_inline: int = MAX_INLINE_ENTRIES
 ) -> DataFrame:

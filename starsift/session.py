@@ -1,6 +1,7 @@
 """The Spark session that the command line runs in."""
 
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -12,11 +13,16 @@ SETTINGS = {
     # Iterative jobs checkpoint after every step; Spark drops the checkpoints no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Sketches for a few thousand groups fit in memory; by default Spark sorts beyond 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 
+_PACKAGE = Path(__file__).resolve().parent
+_supplied_applications: set[str] = set()
+
 
 def build_session(
     name: str = "starsift", settings: Mapping[str, str] | None = None
@@ -28,3 +34,12 @@ def build_session(
     """
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return builder.getOrCreate()
+
+
+def supply_package(spark: SparkSession) -> None:
+    """Let the workers of a local session import this library. Clusters use ``--py-files``."""
+    context = spark.sparkContext
+    is_local = context.master.split("[")[0] == "local"
+    if is_local and _PACKAGE.is_dir() and context.applicationId not in _supplied_applications:
+        context.addFile(str(_PACKAGE), recursive=True)
+        _supplied_applications.add(context.applicationId)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.analyses import cleaning, ratings, reviews
+from starsift.analyses import audiences, cleaning, ratings, reviews
 from starsift.operators.aggregates import last_per_key
 from starsift.operators.partitioning import spread
 from starsift.plans.catalog import PLANS, sql_for
@@ -60,6 +60,17 @@ def test_movie_ratings_read_two_columns_and_total_them_before_the_shuffle(tables
     assert "partial_avg(rating" in plan
 
 
+def test_titles_are_joined_without_a_further_shuffle(tables, settings):
+    settings(NO_BROADCASTS)
+    assert final_plan(ratings.movie_ratings(tables.ratings, tables.movies)).count("Exchange") == 2
+
+
+def test_rater_profiles_scan_the_ratings_at_most_twice(tables, settings):
+    settings(NO_BROADCASTS)
+    plan = final_plan(audiences.rater_profiles(tables.ratings, tables.movies))
+    assert 1 <= len(re.findall(r"FileScan .*/ratings\.parquet", plan)) <= 2
+
+
 def test_a_rating_line_is_split_once(tables):
     parsed = parse_ratings(tables.table("rating_lines"))
     assert final_plan(ratings.movie_ratings(parsed, tables.movies)).count("split(") == 1
