@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.analyses.adjusted import OFFSET_PENALTY, movie_offsets
+from starsift.analyses.adjusted import movie_offsets
 from starsift.operators.joins import lookup
 from starsift.operators.rows import attributed_ratings, union_inputs
 from starsift.storage.folders import write_table
@@ -25,9 +25,7 @@ class RatingModel:
     terms: DataFrame
 
     @classmethod
-    def fit(
-        cls, ratings: DataFrame, penalty: float = OFFSET_PENALTY, tolerance: float = 0.01
-    ) -> "RatingModel":
+    def fit(cls, ratings: DataFrame, penalty: float = 2, tolerance: float = 0.01) -> "RatingModel":
         """Fit the offsets by least squares; ``penalty`` pulls those with little evidence to 0."""
         overall, movies = movie_offsets(ratings, penalty, tolerance)
         unexplained = F.col("rating") - overall - F.col("offset")

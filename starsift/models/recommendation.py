@@ -1,16 +1,16 @@
-"""Recommending movies from what the raters of the same movies went on to rate."""
+"""Recommending movies from a few tastes that explain who rates what."""
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.graph.overlap import MIN_SHARED, from_both_sides, shared_audiences, shelves_of
+from starsift.graph.overlap import shelves_of
 from starsift.operators.joins import lookup
 from starsift.operators.ordering import number_rows
 from starsift.operators.ranking import TOP_K, top_k_per_group
 from starsift.operators.rows import union_inputs
+from starsift.storage.scratch import materialize
 
-# Small enough that popularity only breaks ties and fills lists that votes leave short.
-_POPULARITY_VOTE = 1e-9
 # Chart places are listed a page at a time, so that no row grows with a user's shelf.
 _PAGE = 1024
 
@@ -19,43 +19,68 @@ def recommend_movies(
     ratings: DataFrame,
     k: int = TOP_K,
     min_movies: int = 5,
-    n_neighbours: int = 10,
-    shrinkage: float = 10,
+    n_tastes: int = 8,
+    taste_weight: float = 0.3,
+    penalty: float = 0.2,
 ) -> DataFrame:
     """``k`` movies, best first, that each user with ``min_movies`` rated movies hasn't rated.
 
-    An item-based model (Deshpande and Karypis, 2004): every movie a user rated votes for the
-    ``n_neighbours`` that its audience most often rated too, with the share of the audience that
-    did. ``shrinkage`` weakens the votes of small audiences. A list is short only when the user
-    has rated all but fewer than ``k`` movies.
+    Having rated a movie is implicit feedback (Hu et al., 2008), which is factorized into
+    ``n_tastes`` non-negative tastes. A movie scores the share of all users who rated it, plus
+    ``taste_weight`` times the votes of the user's strongest tastes for their leading movies. So the
+    work is linear in the ratings: neither the movies on a shelf nor all users and movies are
+    paired. A list is short only when fewer than ``k`` movies are left.
     """
     shelves = shelves_of(ratings)
-    active = shelves.groupBy("user_id").count().where(F.col("count") >= min_movies)
-    rated = lookup(shelves, active, "user_id", "left_semi")
+    users = number_rows(shelves.groupBy("user_id").count(), ["user_id"], "user")
+    audiences = shelves.groupBy("movie_id").agg((F.count("*") / users.count()).alias("popularity"))
+    chart = number_rows(audiences, [F.desc("popularity"), "movie_id"], "item")
+    rated = lookup(lookup(shelves, users, "user_id"), chart, "movie_id")
+    rated = materialize(rated.select("user_id", "count", "user", "item"))
 
-    pairs = from_both_sides(shared_audiences(shelves, MIN_SHARED))
-    pairs = pairs.withColumn("vote", F.col("n_shared") / (F.col("n_own") + shrinkage))
-    neighbours = top_k_per_group(pairs, ["movie_id"], "vote", "other_movie_id", n_neighbours)
-    votes = lookup(rated, neighbours, "movie_id", "inner")
-
-    ballots = union_inputs(
-        votes.select("user_id", F.col("other_movie_id").alias("movie_id"), "vote"),
-        _popular_choices(shelves, active, k),
+    is_active = F.col("count") >= min_movies
+    ballots = [
+        _popular_choices(users.where(is_active), k),
         # Having rated a movie outweighs any votes for it.
-        rated.withColumn("vote", F.lit(float("-inf"))),
-    )
-    scores = ballots.groupBy("user_id", "movie_id").agg(F.sum("vote").alias("score"))
-    best = top_k_per_group(scores.where(F.col("score") > 0), ["user_id"], "score", "movie_id", k)
+        rated.where(is_active).select("user_id", "item", F.lit(float("-inf")).alias("vote")),
+    ]
+    if not rated.isEmpty():
+        factorization = ALS(
+            rank=n_tastes,
+            maxIter=8,
+            regParam=penalty,
+            implicitPrefs=True,
+            nonnegative=True,
+            seed=0,
+        ).setNumBlocks(ratings.sparkSession.sparkContext.defaultParallelism)
+        model = factorization.fit(rated.select("user", "item", F.lit(1.0).alias("rating")))
+        voters = users.where(is_active).join(model.userFactors.toDF("user", "features"), "user")
+        movies = model.itemFactors.toDF("item", "features")
+        ballots.append(_taste_votes(voters, movies, n_leading=4 * k))
+
+    votes = union_inputs(*ballots).groupBy("user_id", "item").agg(F.sum("vote").alias("votes"))
+    candidates = lookup(votes.where(F.col("votes") >= 0), chart, "item", "inner")
+    score = F.col("popularity") + taste_weight * F.col("votes")
+    best = top_k_per_group(candidates, ["user_id"], score, "item", k)
     return best.select("user_id", "place", "movie_id")
 
 
-def _popular_choices(shelves: DataFrame, active: DataFrame, k: int) -> DataFrame:
+def _taste_votes(
+    voters: DataFrame, movies: DataFrame, n_leading: int, n_strongest: int = 4
+) -> DataFrame:
+    """The largest terms of the inner products of the users' and the movies' ``features``."""
+    appeals = movies.select("item", F.posexplode("features").alias("taste", "appeal"))
+    leading = top_k_per_group(appeals, ["taste"], "appeal", "item", n_leading)
+    tastes = F.transform("features", lambda x, i: F.struct(x.alias("liking"), i.alias("taste")))
+    in_order = F.sort_array(tastes, asc=False)
+    strongest = voters.select("user_id", F.inline(F.slice(in_order, 1, n_strongest)))
+    vote = (F.col("liking").cast("double") * F.col("appeal")).alias("vote")
+    return lookup(strongest, leading, "taste", "inner").select("user_id", "item", vote)
+
+
+def _popular_choices(active: DataFrame, k: int) -> DataFrame:
     """A user with n movies finds ``k`` new ones among the n + ``k`` most rated."""
-    audiences = shelves.groupBy("movie_id").agg(F.count("*").alias("audience"))
-    chart = number_rows(audiences, [F.desc("audience"), "movie_id"], "place")
     last = F.col("count") + k
     pages = active.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE))))
     page = F.sequence("first", F.least(F.col("first") + _PAGE - 1, last))
-    places = pages.withColumn("place", F.explode(page))
-    vote = (_POPULARITY_VOTE / F.col("place")).alias("vote")
-    return lookup(places, chart, "place", "inner").select("user_id", "movie_id", vote)
+    return pages.select("user_id", F.explode(page).alias("item"), F.lit(0.0).alias("vote"))

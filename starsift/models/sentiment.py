@@ -26,7 +26,7 @@ class SentimentModel:
 
     @classmethod
     def fit(
-        cls, reviews: DataFrame, n_features: int = 1 << 17, penalty: float = 0.002, passes: int = 25
+        cls, reviews: DataFrame, n_features: int = 1 << 17, penalty: float = 0.008, passes: int = 25
     ) -> "SentimentModel":
         """Train on the positive and negative rows, giving both sides the same total weight."""
         label = (F.col("sentiment") == "positive").cast("double").alias("label")

@@ -1,9 +1,10 @@
 """Segmenting raters by the genres they rate."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from starsift.functions.strings import distinct_tags
 from starsift.graph.overlap import shelves_of
@@ -11,19 +12,15 @@ from starsift.operators.joins import lookup
 from starsift.operators.ordering import number_rows
 from starsift.storage.scratch import materialize
 
-# A profile's length. Should there be more genres, the rarest share its last place.
-MAX_GENRES = 256
-
 
 def taste_profiles(ratings: DataFrame, movies: DataFrame, min_movies: int = 5) -> DataFrame:
     """Per active user, ``n_movies`` and a ``profile``: each genre's share of their movies' genres.
 
-    Genres stand in the order of how many movies carry them. Users without any genre are left out.
+    It is a sparse vector with an axis for every genre. Users without any genre are left out.
     """
     tags = movies.select("movie_id", F.explode(distinct_tags("genres")).alias("genre"))
-    genres = number_rows(tags.groupBy("genre").count(), [F.desc("count"), "genre"], "axis")
-    n_axes = min(genres.count(), MAX_GENRES)
-    axes = lookup(tags, genres, "genre").select("movie_id", F.least("axis", F.lit(n_axes)))
+    genres = number_rows(tags.select("genre").distinct(), ["genre"], "number")
+    axes = lookup(tags, genres, "genre").select("movie_id", F.col("number") - 1)
 
     shelves = shelves_of(ratings)
     sizes = shelves.groupBy("user_id").agg(F.count("*").alias("n_movies"))
@@ -33,14 +30,12 @@ def taste_profiles(ratings: DataFrame, movies: DataFrame, min_movies: int = 5) -
         .count()
         .groupBy("user_id")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("counts"),
+            F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("counts"),
             F.sum("count").alias("total"),
         )
     )
-    profile = F.transform(
-        F.sequence(F.lit(1), F.lit(n_axes).cast("bigint")),
-        lambda axis: F.coalesce(F.try_element_at("counts", axis), F.lit(0)) / F.col("total"),
-    )
+    shares = F.transform("counts", lambda entry: entry["count"] / F.col("total"))
+    profile = _sparse_vector(genres.count(), F.col("counts.axis"), shares)
     active = sizes.where(F.col("n_movies") >= min_movies).join(counts, "user_id")
     return active.select("user_id", "n_movies", profile.alias("profile"))
 
@@ -52,6 +47,13 @@ def rater_taste_clusters(
     profiles = materialize(taste_profiles(ratings, movies, min_movies))
     if profiles.isEmpty():
         return profiles.select("user_id", "n_movies", F.lit(0).alias("cluster_no"))
-    points = profiles.withColumn("features", array_to_vector("profile"))
+    points = profiles.withColumnRenamed("profile", "features")
     k_means = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no")
     return k_means.fit(points).transform(points).select("user_id", "n_movies", "cluster_no")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No SQL function builds a sparse vector, but Spark reads one from its fields as JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    spelled = F.to_json(F.array(F.struct(*[value.alias(name) for name, value in fields.items()])))
+    return F.from_json(spelled, ArrayType(VectorUDT()))[0]

@@ -1,79 +1,108 @@
 """Discovering themes in comments, beyond the fixed categories."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.models.features import whole_reviews
 from starsift.operators.joins import lookup
 from starsift.operators.partitioning import spread
-from starsift.operators.text import with_clean_words
+from starsift.operators.ranking import top_k_per_group
+from starsift.operators.text import with_clean_words, word_counts
+from starsift.session import supply_package
 from starsift.storage.folders import Folder
-from starsift.storage.scratch import materialize
+from starsift.storage.scratch import materialize, scratch_path
 
-_RESULT = "review_id string, topic_no int, share double, top_words array<string>"
+_INFERENCE_STEPS = 40
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Latent Dirichlet allocation over rows with a ``words`` list."""
+    """Latent Dirichlet allocation over rows with a ``words`` list.
 
-    stages: PipelineModel
+    Every word is hashed to a bucket, so ``weights[bucket, topic]`` has a fixed size whatever the
+    vocabulary. The table ``vocabulary`` has each ``word`` with its ``bucket`` and the ``part`` of
+    that bucket's occurrences that are its own.
+    """
+
+    weights: np.ndarray
+    vocabulary: DataFrame
 
     @classmethod
     def fit(
         cls,
         documents: DataFrame,
         n_topics: int = 10,
-        vocabulary_size: int = 50_000,
-        n_batches: int = 20,
-        passes: float = 2,
+        n_buckets: int = 1 << 17,
+        n_batches: int = 8,
+        passes: int = 2,
         seed: int = 0,
     ) -> "TopicModel":
-        """Train online (Hoffman et al., 2010) in ``n_batches`` that add up to ``passes`` passes.
-
-        The model is ``n_topics`` by at most ``vocabulary_size`` of the most frequent words,
-        however large the corpus.
-        """
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size)
-        vocabulary = counter.fit(documents)
-        lda = LDA(
-            k=n_topics,
-            maxIter=n_batches,
-            subsamplingRate=min(1.0, passes / n_batches),
-            learningOffset=2.0,
-            seed=seed,
-            topicDistributionCol="mix",
-        )
-        return cls(PipelineModel([vocabulary, lda.fit(vocabulary.transform(documents))]))
+        """Train online (Hoffman et al., 2010). In each pass, every row is in exactly one batch."""
+        spark = documents.sparkSession
+        path = scratch_path(spark, "batches")
+        batch = F.pmod(F.xxhash64("words", F.lit(seed)), F.lit(n_batches)).alias("batch")
+        hashed = documents.select(_buckets(n_buckets).alias("buckets"), batch)
+        hashed.write.parquet(path, partitionBy="batch")
+        batches = spark.read.schema(hashed.schema).parquet(path)
+
+        weights = np.random.default_rng(seed).gamma(100, 0.01, (n_buckets, n_topics))
+        for step in range(passes * n_batches):
+            counts = _expected_counts(batches.where(F.col("batch") == step % n_batches), weights)
+            if counts.any():
+                weights += (step + 3) ** -0.51 * (1 / n_topics + n_batches * counts - weights)
+
+        counted = word_counts(documents, []).withColumn("bucket", _bucket(F.col("word"), n_buckets))
+        totals = counted.groupBy("bucket").agg(F.sum("n").alias("total"))
+        part = (F.col("n") / F.col("total")).alias("part")
+        vocabulary = lookup(counted, totals, "bucket").select("word", "bucket", part)
+        return cls(weights, materialize(vocabulary))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TopicModel":
         """Read a saved model."""
-        return cls(PipelineModel.read().session(spark).load(path))
+        topics = spark.read.parquet(f"{path}/topics").toArrow().sort_by("topic_no")
+        weights = np.column_stack(topics["weights"].to_numpy())
+        return cls(weights, spark.read.parquet(f"{path}/vocabulary"))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        with Folder(SparkSession.active(), path).publishing() as draft:
-            self.stages.save(draft)
+        spark = self.vocabulary.sparkSession
+        topics = {"topic_no": range(self.weights.shape[1]), "weights": _row_lists(self.weights.T)}
+        with Folder(spark, path).publishing() as draft:
+            spark.createDataFrame(pa.table(topics)).write.parquet(f"{draft}/topics")
+            self.vocabulary.write.parquet(f"{draft}/vocabulary")
 
     def leading_words(self, k: int = 8) -> DataFrame:
         """Each ``topic_no`` with its ``k`` likeliest words as ``top_words``."""
-        vocabulary, lda = self.stages.stages
-        topics = lda.describeTopics(k)
-        spelling = F.split(F.lit(" ".join(vocabulary.vocabulary)), " ")
-        top_words = F.transform("termIndices", lambda index: F.get(spelling, index))
-        return topics.select(F.col("topic").alias("topic_no"), top_words.alias("top_words"))
+        weights = _shared(self.vocabulary, self.weights)
+
+        @F.arrow_udf("array<double>")
+        def weights_of(buckets: pa.Array) -> pa.Array:
+            return _row_lists(weights.value[buckets.to_numpy()])
+
+        by_topic = F.posexplode(weights_of("bucket")).alias("topic_no", "weight")
+        weighted = self.vocabulary.select("word", "part", by_topic)
+        best = top_k_per_group(weighted, ["topic_no"], F.col("weight") * F.col("part"), "word", k)
+        in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+        return best.groupBy("topic_no").agg(in_order.alias("top_words"))
 
     def mixes(self, documents: DataFrame) -> DataFrame:
-        """Every row once for each ``topic_no``, with that topic's ``share`` in its words."""
-        shares = F.posexplode(vector_to_array("mix")).alias("topic_no", "share")
-        return self.stages.transform(documents).select(*documents.columns, shares)
+        """Every row once for each ``topic_no``, with that topic's ``share``. Shares sum to 1."""
+        affinities = _shared(documents, _expected_shares(self.weights, axis=0))
+
+        @F.arrow_udf("array<double>")
+        def mix_of(buckets: pa.Array) -> pa.Array:
+            mixes, _ = _infer(buckets, affinities.value)
+            return _row_lists(mixes / mixes.sum(axis=1, keepdims=True))
+
+        shares = F.posexplode(mix_of(_buckets(len(self.weights)))).alias("topic_no", "share")
+        return documents.select(*documents.columns, shares)
 
 
 def review_topics(
@@ -86,9 +115,65 @@ def review_topics(
     """
     cleaned = with_clean_words(whole_reviews(reviews), stopwords).select("review_id", "words")
     documents = spread(materialize(cleaned)).where(F.size("words") > 0)
-    if documents.isEmpty():
-        return reviews.sparkSession.createDataFrame([], _RESULT)
     model = TopicModel.fit(documents, n_topics)
     if save_to is not None:
         model.save(save_to)
     return lookup(model.mixes(documents).drop("words"), model.leading_words(), "topic_no")
+
+
+def _bucket(word: Column, n_buckets: int) -> Column:
+    return F.pmod(F.hash(word), F.lit(n_buckets))
+
+
+def _buckets(n_buckets: int) -> Column:
+    return F.coalesce(F.transform("words", lambda word: _bucket(word, n_buckets)), F.array())
+
+
+def _shared(reader: DataFrame, matrix: np.ndarray) -> Broadcast:
+    supply_package(reader.sparkSession)
+    return reader.sparkSession.sparkContext.broadcast(matrix.astype(np.float32))
+
+
+def _expected_counts(batch: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """``[bucket, topic]``: how many of the batch's words the model puts down to each topic."""
+    affinities = _shared(batch, _expected_shares(weights, axis=0))
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(affinities.value.shape)
+        for part in parts:
+            _, assignments = _infer(part["buckets"], affinities.value)
+            np.add.at(total, part["buckets"].flatten().to_numpy(), assignments)
+        yield pa.record_batch({"cell": np.flatnonzero(total), "n": total[total != 0]})
+
+    cells = batch.select("buckets").mapInArrow(count, "cell long, n double")
+    cell, n = cells.groupBy("cell").sum("n").toArrow().columns
+    affinities.destroy()
+    return np.bincount(cell.to_numpy(), n.to_numpy(), weights.size).reshape(weights.shape)
+
+
+def _infer(documents: pa.Array, affinities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's weight of every topic, and each of its words' probability of every topic."""
+    sizes, n_topics = documents.value_lengths().to_numpy(), affinities.shape[1]
+    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+    of_words = affinities[documents.flatten().to_numpy()].astype(np.float64) + 1e-100
+    mixes = np.ones((len(sizes), n_topics))
+    for _ in range(_INFERENCE_STEPS):
+        assignments = of_words * np.repeat(_expected_shares(mixes, axis=1), sizes, axis=0)
+        assignments /= assignments.sum(axis=1, keepdims=True)
+        mixes[sizes > 0] = 1 / n_topics + np.add.reduceat(assignments, starts)
+    return mixes, assignments
+
+
+def _expected_shares(weights: np.ndarray, axis: int) -> np.ndarray:
+    """The geometric means of Dirichlet distributions whose parameters lie along ``axis``."""
+    return np.exp(_digamma(weights) - _digamma(weights.sum(axis, keepdims=True)))
+
+
+def _digamma(x: np.ndarray) -> np.ndarray:
+    """To four decimals, by two steps of its recurrence and its asymptotic series."""
+    return np.log(x + 1.5 + 1 / (24 * (x + 1.5) + 3 / (x + 1.5))) - 1 / x - 1 / (x + 1)
+
+
+def _row_lists(matrix: np.ndarray) -> pa.Array:
+    bounds = np.arange(len(matrix) + 1) * matrix.shape[1]
+    return pa.ListArray.from_arrays(bounds, matrix.astype(np.float64).ravel())

@@ -9,7 +9,6 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.aggregates import sum_by
 from starsift.operators.association import with_lift
 from starsift.operators.joins import lookup
 from starsift.operators.ordering import number_rows
@@ -25,18 +24,18 @@ def word_vectors(
     reviews: DataFrame,
     stopwords: DataFrame,
     n_dimensions: int = 32,
-    min_contexts: int = 10,
     passes: int = 6,
     seed: int = 0,
 ) -> DataFrame:
-    """A ``vector`` of length 1 for each ``word`` seen beside a neighbour ``min_contexts`` times.
+    """A ``vector`` of length 1 for each ``word`` that is ever seen beside a neighbour.
 
     Words that stand before and after the same words get similar vectors. They come from
     factorizing the positive mutual information of words and contexts (Levy and Goldberg, 2014)
-    by alternating least squares, so neither vocabulary nor model has to fit on one machine.
+    by alternating least squares, so neither vocabulary nor model has to fit on one machine. The
+    last step solves for each word from its contexts' factors, which places even one seen only once.
     """
     spark = reviews.sparkSession
-    ids, information = _mutual_information(with_clean_words(reviews, stopwords), min_contexts)
+    ids, information = _mutual_information(with_clean_words(reviews, stopwords))
     if information.isEmpty():
         return spark.createDataFrame([], "word string, vector array<double>")
     factorization = ALS(
@@ -51,21 +50,30 @@ def word_vectors(
     )
     n_blocks = spark.sparkContext.defaultParallelism
     factors = factorization.setNumBlocks(n_blocks).fit(information).userFactors
-    scaled = factors.withColumn("norm", F.sqrt(_total(F.transform("features", lambda x: x * x))))
-    unit = F.transform("features", lambda x: x / F.col("norm")).alias("vector")
-    return materialize(scaled.where(F.col("norm") > 0).join(ids, "id").select("word", unit))
+    features = F.col("features").cast("array<double>")
+    scaled = factors.withColumn("norm", F.sqrt(_total(F.transform(features, lambda x: x * x))))
+    # A word whose contexts say nothing at all keeps the zero vector, and is similar to none.
+    unit = F.transform(features, lambda x: F.zeroifnull(F.try_divide(x, "norm"))).alias("vector")
+    return materialize(scaled.join(ids, "id").select("word", unit))
 
 
 def nearest_words(
-    vectors: DataFrame, k: int = TOP_K, bucket_size: int = 256, n_tables: int = 10
+    vectors: DataFrame,
+    k: int = TOP_K,
+    bucket_size: int = 256,
+    recall: float = 0.95,
+    at_similarity: float = 0.7,
 ) -> DataFrame:
     """Each word's ``k`` most similar words by cosine, from a stored table of ``word_vectors``.
 
-    The search is approximate. Random hyperplanes (Charikar, 2002) cut the vocabulary into buckets
-    of about ``bucket_size``, ``n_tables`` times over, and only words in one bucket are compared.
+    Random hyperplanes (Charikar, 2002) cut the vocabulary into buckets of about ``bucket_size``,
+    and only words in one bucket are compared. That is repeated so often that, for a vocabulary of
+    any size, two words with a cosine of ``at_similarity`` meet with at least the probability
+    ``recall``. Closer words meet more surely.
     """
-    n_planes = math.ceil(math.log2(max(1, vectors.count() / bucket_size)))
-    tables = F.sequence(F.lit(1), F.lit(n_tables if n_planes else 1))
+    n_planes = (vectors.count() // bucket_size).bit_length()
+    chance_to_meet = (1 - math.acos(at_similarity) / math.pi) ** n_planes
+    tables = F.sequence(F.lit(1), F.lit(math.ceil(-math.log(1 - recall) / chance_to_meet)))
 
     def side_of(plane: int) -> Column:
         slopes = F.transform("vector", lambda x, axis: x * F.hash("table", F.lit(plane), axis))
@@ -83,20 +91,21 @@ def nearest_words(
     return best.select("word", "place", "related_word", "similarity")
 
 
-def _mutual_information(cleaned: DataFrame, min_contexts: int) -> tuple[DataFrame, DataFrame]:
-    """The common words' ids, and what each says about a ``context``: a neighbour on one side."""
+def _mutual_information(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The words' ids, and what each says about a ``context``: a neighbour on one side."""
     ends = ("first_word", "second_word")
     pairs = word_pair_counts(cleaned, []).withColumns({"after": F.lit(0), "before": F.lit(1)})
     sides = both_ways(pairs, word=ends, neighbour=ends[::-1], side=("after", "before"))
     counts = materialize(sides.select("word", "neighbour", "side", "n"))
-    common = sum_by(counts.select("word", "n"), ["word"]).where(F.col("n") >= min_contexts)
-    ids = number_rows(common.select("word"), ["word"], "id")
+    ids = number_rows(counts.select("word").distinct(), ["word"], "id")
 
     numbered = lookup(counts, ids, "word", "inner")
     numbered = lookup(numbered, ids.toDF("neighbour", "neighbour_id"), "neighbour", "inner")
     context = (2 * F.col("neighbour_id") + F.col("side")).alias("context")
     cells = with_lift(materialize(numbered.select("id", context, "n")), "id", "context")
-    positive = cells.where(F.col("lift") > 1).withColumn("information", F.log("lift"))
+    # Every word has some context at least as often as chance would have it, so none is lost here.
+    is_positive = F.col("observed") >= F.col("expected")
+    positive = cells.where(is_positive).withColumn("information", F.log(F.col("lift") + 1e-6))
     return ids, materialize(positive.select("id", "context", "information"))
 
 

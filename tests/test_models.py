@@ -12,6 +12,7 @@ from starsift.cli import main
 from starsift.models.aspects import AspectTagger
 from starsift.models.recommendation import recommend_movies
 from starsift.models.sentiment import SentimentModel
+from starsift.models.tastes import taste_profiles
 from starsift.models.topics import TopicModel
 from starsift.models.word_vectors import nearest_words, word_vectors
 from starsift.plans import learning
@@ -105,6 +106,14 @@ def test_taste_clusters_are_tight(spark, data_dir, learnable):
         assert ((points - centres[labels]) ** 2).sum() <= 0.65 * spread
 
 
+def test_every_one_of_many_genres_has_its_own_axis(spark):
+    movies = frame(spark, "movies", [(n, str(n), None, [f"genre {n:03}"]) for n in range(300)])
+    ratings = frame(spark, "ratings", [(str(n // 5), str(n), 3.0) for n in range(300)])
+    profiles = {int(row.user_id): row.profile for row in taste_profiles(ratings, movies).collect()}
+    expected = np.eye(60).repeat(5, axis=1) / 5
+    assert (np.array([profiles[user].toArray() for user in range(60)]) == expected).all()
+
+
 def test_sentiment_is_recalled_on_both_sides(spark, data_dir, learnable):
     unseen = [
         row
@@ -188,6 +197,18 @@ def test_topics_separate_planted_themes_in_unseen_comments(spark, tmp_path):
     assert all(set(leading[topic]) == set(themes[theme]) for theme, topic in dominant)
 
 
+def test_every_review_and_word_of_a_large_vocabulary_is_learned_from(spark):
+    comments = [(n, [f"w{n}-{place}" for place in range(30)]) for n in range(2000)]
+    documents = frame(spark, "review int, words array<string>", comments)
+    model = TopicModel.fit(documents, n_topics=2, n_buckets=1 << 18, n_batches=3, passes=1)
+    buckets = model.vocabulary.toArrow()["bucket"].to_numpy()
+    totals = model.weights.sum(axis=1)
+    assert len(buckets) == 60_000 and totals[buckets].min() > np.delete(totals, buckets).max()
+    sums = model.mixes(documents).groupBy("review").sum("share")
+    assert_rows(sums, [(n, 1.0) for n in range(2000)])
+    assert len(model.leading_words()._jdf.queryExecution().toString()) < 50_000
+
+
 def test_every_review_with_words_gets_a_whole_mix_of_topics(spark, odd_dir, tmp_path):
     tables = Tables(odd_dir)
     comments = {row.review_id: row.comment_text for row in reversed(tables.reviews)}
@@ -207,10 +228,14 @@ def test_words_used_interchangeably_are_each_others_nearest(spark):
         for letter, pair in zip("bcdg", twins)
         for word in pair * 100
     ]
+    comments += ["ca phònh cv", "cb phònh cw", "lẻ loi"]
     reviews = frame(spark, "reviews", [{"comment_text": text} for text in [*comments, None, "!"]])
     vectors = word_vectors(reviews, frame(spark, "stopwords", []))
-    nearest = {word: other for word, _, other, _ in rows(nearest_words(vectors, k=1))}
-    assert all((nearest[a], nearest[b]) == (b, a) for a, b in twins)
+    found = sorted(rows(nearest_words(vectors, k=2)))
+    nearest = grouped(((word, other) for word, _, other, _ in found if other != "phònh"), list)
+    assert all((nearest[a][0], nearest[b][0]) == (b, a) for a, b in twins)
+    assert set(nearest["phònh"]) == {"phòng", "phong"}
+    assert set(nearest) == set(" ".join(comments).split())
 
 
 def test_bucketed_search_finds_nearly_all_true_neighbours(spark):
@@ -234,6 +259,15 @@ def test_related_words_on_odd_rows(spark, odd_dir, tmp_path):
     assert set(places.values()) == {(1, 2, 3, 4, 5)}
 
 
-def test_shorthand_is_found_in_the_sample_reviews(spark, sample_dir):
-    nearest = learning.related_words(spark, sample_dir).where("word = 'ko'")
-    assert "không" in [row.related_word for row in nearest.collect()]
+def test_sample_words_all_get_their_true_neighbours_and_shorthand(spark, sample_dir, tmp_path):
+    found = rows(learning.related_words(spark, sample_dir, str(tmp_path / "vectors")))
+    nearest = grouped((word, other) for word, _, other, _ in found)
+    assert "không" in nearest["ko"]
+
+    tables = Tables(sample_dir)
+    comments = [tables.words(row.comment_text) for row in tables.reviews]
+    assert set(nearest) == {word for words in comments if len(words) > 1 for word in words}
+    words, vectors = zip(*rows(spark.read.parquet(str(tmp_path / "vectors"))))
+    fifth_best = dict(zip(words, np.sort(np.array(vectors) @ np.array(vectors).T)[:, -6]))
+    n_true = sum(cosine >= fifth_best[word] - 1e-9 for word, *_, cosine in found)
+    assert n_true >= 0.95 * 5 * len(words)
