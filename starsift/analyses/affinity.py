@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 
 from starsift.graph.components import connected_components
 from starsift.graph.links import RatingGraph
-from starsift.graph.overlap import MIN_SHARED, from_both_sides, shared_audiences, shelves_of
+from starsift.graph.overlap import (
+    MIN_SHARED,
+    audience_links,
+    closest_audiences,
+    from_both_sides,
+    shared_audiences,
+    shelves_of,
+)
 from starsift.graph.solver import solve
 from starsift.operators.joins import lookup
-from starsift.operators.ranking import TOP_K, top_k_per_group
+from starsift.operators.ranking import TOP_K
 from starsift.operators.rows import liked_ratings, union_inputs
 from starsift.storage.scratch import checkpoint, materialize
 
@@ -21,8 +28,7 @@ def similar_movies(ratings: DataFrame, k: int = TOP_K, min_shared: int = MIN_SHA
 
     ``similarity`` is the number of users who rated both over the number who rated either.
     """
-    pairs = from_both_sides(shared_audiences(shelves_of(ratings), min_shared))
-    best = top_k_per_group(pairs, ["movie_id"], "similarity", "other_movie_id", k)
+    best = closest_audiences(shelves_of(ratings), min_shared, k)
     return best.select("movie_id", "place", "other_movie_id", "n_shared", "similarity")
 
 
@@ -31,8 +37,8 @@ def movie_audience_groups(
 ) -> DataFrame:
     """Group the movies chained by overlapping audiences, and name each group after its first id."""
     shelves = shelves_of(ratings)
-    links = shared_audiences(shelves, min_shared, min_similarity)
-    roots = connected_components(links, "movie_a", "movie_b").toDF("movie_id", "group_id")
+    links = audience_links(shelves, min_shared, min_similarity)
+    roots = connected_components(links, "movie_id", "other_movie_id").toDF("movie_id", "group_id")
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = shelves.select("movie_id").distinct().join(roots, "movie_id", "left")
     named = grouped.withColumn("group_id", F.coalesce("group_id", "movie_id"))

@@ -1,6 +1,9 @@
 """Exact counts of the users that two movies share.
 
 A user's shelf is the set of movies they have rated, and a movie's audience the set of its raters.
+Matching a shelf's movies with each other costs the square of their number, which is ruinous for
+an account that rates everything. The heaviest users are therefore kept as a bit mask per movie,
+and their part of every count is read from two masks. Other shelves are matched tile by tile.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +11,8 @@ from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup
 from starsift.operators.pairs import both_ways, co_occurrences
-from starsift.operators.rows import attributed_ratings
+from starsift.operators.ranking import top_k_per_group
+from starsift.operators.rows import attributed_ratings, union_inputs
 from starsift.storage.scratch import materialize
 
 # Fewer users in common than this say nothing about two movies.
@@ -23,52 +27,53 @@ def shelves_of(ratings: DataFrame) -> DataFrame:
     return materialize(attributed_ratings(ratings).select("user_id", "movie_id").distinct())
 
 
-def shared_audiences(shelves: DataFrame, min_shared: int, min_similarity: float = 0) -> DataFrame:
+def shared_audiences(shelves: DataFrame, min_shared: int) -> DataFrame:
     """Every two movies with at least ``min_shared`` users in common, once, in either order.
 
     ``shelves`` is a stored table of distinct ``user_id, movie_id`` rows. The result has
     ``movie_a, movie_b``, their audience sizes ``n_a, n_b``, ``n_shared``, and ``similarity``:
-    the shared users over the users of either, which must reach ``min_similarity``.
-
-    Matching a user's movies with each other costs the square of their number, which is ruinous
-    for an account that rates everything. Prefix filtering (Chaudhuri et al., 2006) avoids that
-    without losing a pair: if each movie sets aside its ``min_shared - 1`` heaviest users, two
-    movies that share enough users still meet through a lighter one. Only the heaviest users
-    overall are set aside, and their part of every count is taken from bit masks. Whatever long
-    shelves remain are matched tile by tile across the cluster.
+    the shared users over the users of either.
+
+    Each movie sets aside its ``min_shared - 1`` heaviest users, since two movies that share enough
+    still meet through a lighter one (prefix filtering; Chaudhuri et al., 2006).
     """
-    marked = shelves.withColumn("bit", _heavy_user_bit(shelves))
-    movies = materialize(
-        marked.groupBy("movie_id")
-        .agg(F.count("*").alias("audience"), F.bit_or("bit").alias("mask"))
-        .where(F.col("audience") >= min_shared)
-        .withColumn("code", F.monotonically_increasing_id())
-    )
-    is_light = F.col("bit") == 0
-    n_heavier = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    prefixes = (
-        lookup(marked, movies, "movie_id", "inner")
-        .where(is_light | (n_heavier >= min_shared - 1))
-        .withColumns({"is_light": is_light, "movie": F.struct("code", "mask", "audience")})
-    )
-    n_heavy = F.bit_count(F.col("first.mask").bitwiseAND(F.col("second.mask")))
-    sizes = "first.audience", "second.audience"
-    pairs = (
-        co_occurrences(prefixes, ["user_id", "is_light"], "movie")
-        .where(F.least(*sizes) / F.greatest(*sizes) >= min_similarity)
-        .groupBy(
-            F.least("first.code", "second.code").alias("code_a"),
-            F.greatest("first.code", "second.code").alias("code_b"),
-        )
-        .agg((F.count_if("is_light") + F.max(n_heavy)).alias("n_shared"))
-        .where(F.col("n_shared") >= min_shared)
-    )
-    for side in "ab":
-        names = f"code_{side}", f"movie_{side}", f"n_{side}"
-        pairs = lookup(pairs, movies.select("code", "movie_id", "audience").toDF(*names), names[0])
-    similarity = F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))
-    similar = pairs.withColumn("similarity", similarity).where(similarity >= min_similarity)
-    return similar.select("movie_a", "movie_b", "n_a", "n_b", "n_shared", "similarity")
+    return _Audiences(shelves, min_shared).pairs(n_set_aside=min_shared - 1)
+
+
+def closest_audiences(shelves: DataFrame, min_shared: int, k: int) -> DataFrame:
+    """Each movie's ``k`` most similar partners in ``shared_audiences``, without listing them all.
+
+    No heavy shelf is paired. Movies that share only heavy users are the more similar the smaller
+    their audiences, so of those with one overlap of masks, only the few smallest can be chosen.
+    """
+    audiences = _Audiences(shelves, min_shared)
+    pair = ["movie_id", "other_movie_id"]
+    through_light = from_both_sides(audiences.pairs()).select(*pair, "n_shared", "similarity")
+    through_heavy = audiences.smallest_partners(audiences.mask_pairs(), k)
+    # A pair that shares both kinds of users comes twice, and the higher count is the whole one.
+    candidates = union_inputs(through_light, through_heavy).groupBy(*pair)
+    exact = candidates.agg(*[F.max(name).alias(name) for name in ("n_shared", "similarity")])
+    return top_k_per_group(exact, ["movie_id"], "similarity", "other_movie_id", k)
+
+
+def audience_links(shelves: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
+    """Pairs that connect just what the ``shared_audiences`` of ``min_similarity`` connect.
+
+    No heavy shelf is paired. If heavy users alone link two movies, they also link each of them to
+    its smallest partner, and the smallest movies of their two masks to each other.
+    """
+    audiences = _Audiences(shelves, min_shared)
+    masks = materialize(audiences.mask_pairs())
+    smallest = audiences.smallest_movies(1)
+    between_masks = lookup(masks, smallest.toDF("mask", "movie_id", "n_own"), "mask")
+    between_masks = lookup(between_masks, smallest, "other_mask")
+    kinds = [
+        audiences.pairs().withColumnsRenamed({"movie_a": "movie_id", "movie_b": "other_movie_id"}),
+        audiences.smallest_partners(masks, 1),
+        between_masks.withColumn("similarity", _similarity("n_own", "n_other")),
+    ]
+    links = [kind.select("movie_id", "other_movie_id", "similarity") for kind in kinds]
+    return union_inputs(*links).where(F.col("similarity") >= min_similarity)
 
 
 def from_both_sides(pairs: DataFrame) -> DataFrame:
@@ -82,6 +87,79 @@ def from_both_sides(pairs: DataFrame) -> DataFrame:
     ).drop("movie_a", "movie_b", "n_a", "n_b")
 
 
+class _Audiences:
+    """The movies that have enough users to share, each with its ``audience`` size and ``mask``."""
+
+    def __init__(self, shelves: DataFrame, min_shared: int):
+        self.min_shared = min_shared
+        self.shelves = shelves.withColumn("bit", _heavy_user_bit(shelves))
+        self.movies = materialize(
+            self.shelves.groupBy("movie_id")
+            .agg(F.count("*").alias("audience"), F.bit_or("bit").alias("mask"))
+            .where(F.col("audience") >= min_shared)
+            .withColumn("code", F.monotonically_increasing_id())
+        )
+        self.heavily_rated = self.movies.where(F.bit_count("mask") >= min_shared)
+
+    def pairs(self, n_set_aside: int = _MASK_BITS) -> DataFrame:
+        """The pairs that meet on a shelf, once each movie has set aside that many heavy users."""
+        is_light = F.col("bit") == 0
+        n_heavier = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
+        prefixes = (
+            lookup(self.shelves, self.movies, "movie_id", "inner")
+            .where(is_light | (n_heavier >= n_set_aside))
+            .withColumns({"is_light": is_light, "movie": F.struct("code", "mask")})
+        )
+        n_heavy = F.bit_count(F.col("first.mask").bitwiseAND(F.col("second.mask")))
+        pairs = (
+            co_occurrences(prefixes, ["user_id", "is_light"], "movie")
+            .groupBy(
+                F.least("first.code", "second.code").alias("code_a"),
+                F.greatest("first.code", "second.code").alias("code_b"),
+            )
+            .agg((F.count_if("is_light") + F.max(n_heavy)).alias("n_shared"))
+            .where(F.col("n_shared") >= self.min_shared)
+        )
+        described = self.movies.select("code", "movie_id", "audience")
+        for side in "ab":
+            names = f"code_{side}", f"movie_{side}", f"n_{side}"
+            pairs = lookup(pairs, described.toDF(*names), names[0])
+        similarity = _similarity("n_a", "n_b").alias("similarity")
+        return pairs.select("movie_a", "movie_b", "n_a", "n_b", "n_shared", similarity)
+
+    def mask_pairs(self) -> DataFrame:
+        """``mask, other_mask, n_shared`` for the masks in use that overlap enough, both ways."""
+        masks = self.heavily_rated.select(F.lit("masks").alias("kind"), "mask").distinct()
+        different = co_occurrences(masks, ["kind"], "mask")
+        ordered = both_ways(different, mask=("first", "second"), other_mask=("second", "first"))
+        pairs = ordered.select("mask", "other_mask").union(masks.select("mask", "mask"))
+        n_shared = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).cast("bigint")
+        return pairs.withColumn("n_shared", n_shared).where(n_shared >= self.min_shared)
+
+    def smallest_movies(self, count: int) -> DataFrame:
+        """``other_mask, other_movie_id, n_other``: each mask's movies with the fewest users."""
+        first = top_k_per_group(self.heavily_rated, ["mask"], -F.col("audience"), "movie_id", count)
+        return first.select("mask", "movie_id", "audience").toDF(
+            "other_mask", "other_movie_id", "n_other"
+        )
+
+    def smallest_partners(self, mask_pairs: DataFrame, k: int) -> DataFrame:
+        """Per movie and number of heavy users shared, ``k`` or more of its smallest partners."""
+        offers = lookup(mask_pairs, self.smallest_movies(k + 1), "other_mask")
+        by_overlap = ["mask", "n_shared"]
+        best = top_k_per_group(offers, by_overlap, -F.col("n_other"), "other_movie_id", k + 1)
+        similarity = _similarity("audience", "n_other").alias("similarity")
+        return (
+            lookup(self.heavily_rated, best, "mask", "inner")
+            .where(F.col("movie_id") != F.col("other_movie_id"))
+            .select("movie_id", "other_movie_id", "n_shared", similarity)
+        )
+
+
+def _similarity(n_one: str, n_other: str) -> Column:
+    return F.col("n_shared") / (F.col(n_one) + F.col(n_other) - F.col("n_shared"))
+
+
 def _heavy_user_bit(shelves: DataFrame) -> Column:
     """The mask bit of ``user_id``: the lowest for the heaviest user, and 0 for a light one."""
     by_weight = shelves.groupBy("user_id").count().orderBy(F.desc("count"), "user_id")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.analyses.affinity import movie_audience_groups, similar_movies
 from starsift.graph import overlap
 from starsift.graph.components import connected_components
 from starsift.graph.links import Links
@@ -88,19 +89,54 @@ def test_shared_audiences_are_exact_with_heavy_and_light_users(spark, min_shared
     assert all((n_a, n_b) == (len(audiences[a]), len(audiences[b])) for a, b, n_a, n_b, _ in found)
 
 
-def test_the_movies_of_an_account_that_rates_everything_are_never_paired(spark, monkeypatch):
-    shelves = [("bot", str(movie)) for movie in range(1000)]
-    shelves += [(f"{movie // 2}-{n}", str(movie)) for movie in range(1000) for n in range(4)]
-    generated = []
+@pytest.fixture
+def generated(monkeypatch):
+    """The number of pairs that each pairing step makes."""
+    counts = []
     co_occurrences = overlap.co_occurrences
 
     def counting(*arguments):
         pairs = co_occurrences(*arguments)
-        generated.append(pairs.count())
+        counts.append(pairs.count())
         return pairs
 
     monkeypatch.setattr(overlap, "co_occurrences", counting)
+    return counts
+
+
+def test_the_movies_of_an_account_that_rates_everything_are_never_paired(spark, generated):
+    shelves = [("bot", str(movie)) for movie in range(1000)]
+    shelves += [(f"{movie // 2}-{n}", str(movie)) for movie in range(1000) for n in range(4)]
     pairs = overlap.shared_audiences(frame(spark, "user_id string, movie_id string", shelves), 5)
     assert rows(pairs.groupBy("n_shared").count()) == [(5, 500)]
     # The other 2,000 users have one pair each; the account alone would have 499,500.
     assert len(generated) == 1 and generated[0] <= 2000
+
+
+def test_ten_accounts_that_rate_most_movies_cost_few_pairs_and_no_exactness(spark, generated):
+    draw = np.random.default_rng(0)
+    rated = np.zeros((5000, 1510), np.float32)
+    rated[:, :10] = draw.random((5000, 10)) < 0.9
+    rated[draw.integers(0, 5000, 6000), np.arange(10, 1510).repeat(4)] = 1
+    ratings = frame(spark, "ratings", [(f"u{u}", f"{m:04}", 3.0) for m, u in np.argwhere(rated)])
+    shared, sizes = (rated @ rated.T).astype(int), rated.sum(axis=1, dtype=int)
+    np.fill_diagonal(shared, 0)
+    similarity = np.where(shared >= 5, shared / (sizes[:, None] + sizes - shared), 0)
+
+    nearest = np.argsort(-similarity, axis=1, kind="stable")[:, :5].tolist()
+    expected = [
+        (f"{a:04}", place, f"{b:04}", int(shared[a, b]), float(similarity[a, b]))
+        for a, others in enumerate(nearest)
+        for place, b in enumerate(others, start=1)
+        if similarity[a, b]
+    ]
+    assert_rows(similar_movies(ratings), expected)
+    # Pairing the ten shelves would take 20,000 pairs a movie.
+    assert sum(generated) < 30 * 5000
+
+    first, (one, other) = np.arange(5000), np.nonzero(similarity >= 0.8)
+    while (first[one] != first[other]).any():
+        np.minimum.at(first, one, first[other])
+    groups = movie_audience_groups(ratings, min_similarity=0.8).drop("group_size")
+    assert rows(groups) == [(f"{movie:04}", f"{group:04}") for movie, group in enumerate(first)]
+    assert sum(generated) < 2 * 30 * 5000
