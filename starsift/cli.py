@@ -11,7 +11,18 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from starsift.jobs import audits, exports, loads, merges, refreshes, reports, runs, scoring, streams
+from starsift.jobs import (
+    audits,
+    exports,
+    loads,
+    merges,
+    refreshes,
+    reports,
+    retention,
+    runs,
+    scoring,
+    streams,
+)
 from starsift.plans.catalog import PLANS
 from starsift.session import build_session
 from starsift.storage.folders import Paths, check_paths, write_table
@@ -38,6 +49,7 @@ JOBS = (
     refreshes.refresh_ratings,
     refreshes.refresh_words,
     exports.export_reviews,
+    retention.list_superseded,
     scoring.score_ratings,
     scoring.score_sentiment,
     scoring.score_aspects,

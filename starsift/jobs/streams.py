@@ -2,7 +2,8 @@
 
 Each job processes the files in ``inbox`` that it hasn't seen, and keeps its checkpoint and tables
 under ``root``. It then stops, unless ``every`` gives an interval such as ``"1 minute"`` at which
-to keep looking. Files must be moved into the inbox whole.
+to keep looking. A backlog is taken ``files_per_batch`` at a time. Files must be moved into the
+inbox whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,77 +17,116 @@ from starsift.streaming.reviews import AspectSentimentStream, CleanReviewStream,
 from starsift.streaming.sittings import SittingStream
 from starsift.streaming.votes import LatestRatingStream
 
+FILES_PER_BATCH = 1000
+
 
 def stream_movie_ratings(
-    spark: SparkSession, movies: str, inbox: str, root: str, every: str | None = None
+    spark: SparkSession,
+    movies: str,
+    inbox: str,
+    root: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamJob:
     """Keep each movie's mean current as rating text files arrive."""
     check_paths(spark, movies, inbox)
     job = MovieRatingStream(spark, root, files.read_movies(spark, movies))
-    return _run(job, watch_lines(spark, inbox), every)
+    return _run(job, watch_lines(spark, inbox, files_per_batch), every)
 
 
 def stream_genre_daily_ratings(
-    spark: SparkSession, warehouse: str, inbox: str, root: str, every: str | None = None
+    spark: SparkSession,
+    warehouse: str,
+    inbox: str,
+    root: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamJob:
     """Keep daily genre means current as Parquet ratings arrive, setting late ones aside."""
     check_paths(spark, warehouse, inbox)
     job = GenreDailyStream(spark, root, Warehouse(spark, warehouse).movies)
-    return _run(job, watch_table(spark, inbox, SCHEMAS["ratings"]), every)
+    return _run(job, watch_table(spark, inbox, SCHEMAS["ratings"], files_per_batch), every)
 
 
 def stream_segment_ratings(
-    spark: SparkSession, warehouse: str, inbox: str, root: str, every: str | None = None
+    spark: SparkSession,
+    warehouse: str,
+    inbox: str,
+    root: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamJob:
     """Keep movie means per gender and age band current as Parquet ratings arrive."""
     check_paths(spark, warehouse, inbox)
     job = SegmentRatingStream(spark, root, Warehouse(spark, warehouse).users)
-    return _run(job, watch_table(spark, inbox, SCHEMAS["ratings"]), every)
+    return _run(job, watch_table(spark, inbox, SCHEMAS["ratings"], files_per_batch), every)
 
 
 def stream_latest_ratings(
-    spark: SparkSession, inbox: str, root: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    root: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamJob:
     """Keep movie means with one vote per user current as Parquet ratings arrive."""
     check_paths(spark, inbox)
     job = LatestRatingStream(spark, root)
-    return _run(job, watch_table(spark, inbox, SCHEMAS["ratings"]), every)
+    return _run(job, watch_table(spark, inbox, SCHEMAS["ratings"], files_per_batch), every)
 
 
 def stream_rating_sittings(
-    spark: SparkSession, inbox: str, root: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    root: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamJob:
     """Group arriving Parquet ratings into each user's sittings."""
     check_paths(spark, inbox)
     job = SittingStream(spark, root)
-    return _run(job, watch_table(spark, inbox, SCHEMAS["ratings"]), every)
+    return _run(job, watch_table(spark, inbox, SCHEMAS["ratings"], files_per_batch), every)
 
 
 def stream_clean_reviews(
-    spark: SparkSession, stopwords: str, inbox: str, root: str, every: str | None = None
+    spark: SparkSession,
+    stopwords: str,
+    inbox: str,
+    root: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamJob:
     """Clean review text files into a table as they arrive."""
     check_paths(spark, stopwords, inbox)
     job = CleanReviewStream(spark, root, files.read_stopwords(spark, stopwords))
-    return _run(job, watch_lines(spark, inbox), every)
+    return _run(job, watch_lines(spark, inbox, files_per_batch), every)
 
 
 def stream_aspect_sentiment(
-    spark: SparkSession, inbox: str, root: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    root: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamJob:
     """Track praise and criticism per aspect over a sliding week of Parquet reviews."""
     check_paths(spark, inbox)
     job = AspectSentimentStream(spark, root)
-    return _run(job, watch_table(spark, inbox, SCHEMAS["reviews"]), every)
+    return _run(job, watch_table(spark, inbox, SCHEMAS["reviews"], files_per_batch), every)
 
 
 def stream_top_words(
-    spark: SparkSession, warehouse: str, inbox: str, root: str, every: str | None = None
+    spark: SparkSession,
+    warehouse: str,
+    inbox: str,
+    root: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamJob:
     """Keep the top words per category and polarity current as Parquet reviews arrive."""
     check_paths(spark, warehouse, inbox)
     job = TopWordStream(spark, root, Warehouse(spark, warehouse).stopwords)
-    return _run(job, watch_table(spark, inbox, SCHEMAS["reviews"]), every)
+    return _run(job, watch_table(spark, inbox, SCHEMAS["reviews"], files_per_batch), every)
 
 
 def _run(job: StreamJob, stream: DataFrame, every: str | None) -> StreamJob:

@@ -45,11 +45,6 @@ def sum_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
 
 
-def add_totals(stored: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``increments`` to the same columns of ``stored``, key by key."""
-    return sum_by(stored.select(*increments.columns).unionByName(increments), keys)
-
-
 def replace_rows(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``changed``, and those of ``stored`` with other keys. Each side is read once."""
     values = F.struct(*changed.drop(*keys).columns)

@@ -1,0 +1,180 @@
+"""Keyed Parquet tables that are too large to rewrite for every batch.
+
+A batch stores only its own changes, as the folder ``batches-N-N``, and reading combines the
+folders. Whenever enough recent folders of like size have piled up, they are merged into one,
+``batches-FIRST-LAST``. A large folder is left alone until the later ones rival it, so each row is
+rewritten a logarithmic number of times. Folders are published as in ``storage.tables``.
+"""
+
+import re
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starsift.operators.aggregates import sum_by
+from starsift.storage.folders import Folder
+
+# Files are sorted by bucket and cut into small pages, which a scan can skip one by one.
+_LAYOUT = {"parquet.page.row.count.limit": "1000"}
+_LISTED_BUCKETS = 200_000
+_SCANNED_RANGES = 128
+
+Span = tuple[int, int]
+
+
+class BatchFolders:
+    """The folders of one table, each with the changes of a span of consecutive batches."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+
+    def last_batch(self) -> int:
+        """The number of the last batch stored, or -1 before the first."""
+        return max((last for _, last in self._spans()), default=-1)
+
+    def holds(self, batch_id: int) -> bool:
+        """Whether that batch is stored."""
+        return batch_id <= self.last_batch()
+
+    def exists(self) -> bool:
+        """Whether any batch is stored."""
+        return self.holds(0)
+
+    def superseded(self) -> list[str]:
+        """The paths of the folders that have been merged into others."""
+        live = self._live_spans()
+        return [self._folder(span).path for span in self._spans() if span not in live]
+
+    def _spans(self) -> list[Span]:
+        matches = (re.fullmatch("batches-([0-9]+)-([0-9]+)", name) for name in self.folder.names())
+        return sorted((int(match[1]), int(match[2])) for match in matches if match)
+
+    def _live_spans(self) -> list[Span]:
+        longest, live, first = dict(self._spans()), [], 0
+        while first in longest:
+            live.append((first, longest[first]))
+            first = longest[first] + 1
+        return live
+
+    def _folder(self, span: Span) -> Folder:
+        return self.folder / "batches-{}-{}".format(*span)
+
+
+class ChangeTable(BatchFolders, ABC):
+    """Changes by ``keys``. ``bucket`` is a number computed from the keys that orders the files."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        bucket: Column | None = None,
+        merge_at: int = 8,
+    ):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+        self._bucket = F.hash(*keys) if bucket is None else bucket
+        self._merge_at = merge_at
+        self._published: dict[Span, Folder] = {}
+
+    @abstractmethod
+    def combine(self, changes: DataFrame) -> DataFrame:
+        """Reduce changes, each with the number of its ``batch``, to one for each key."""
+
+    def settle(self, changes: DataFrame) -> DataFrame:
+        """Of changes combined from the first batch on, those that still stand for a row."""
+        return changes
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Store a batch unless that is done. Batches are numbered from 0, without gaps."""
+        expected = self.last_batch() + 1
+        if batch_id > expected:
+            raise ValueError(f"batch {batch_id} doesn't follow the last stored batch")
+        if batch_id == expected:
+            self._merge_recent()
+            self._store(changes.withColumn("bucket", self._bucket), (batch_id, batch_id))
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """What was stored for the last batch, which is that one."""
+        return self._scan([(batch_id, batch_id)])
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``matching`` in all its columns.
+
+        These must be keys that determine the bucket. Pages without such a bucket aren't read.
+        """
+        if matching is None:
+            return self.settle(self.combine(self._scan(self._live_spans())))
+        nearby = self._scan(self._live_spans(), self._covering(matching))
+        return self.settle(self.combine(nearby.join(matching, matching.columns, "left_semi")))
+
+    def _scan(self, spans: Sequence[Span], condition: str = "true") -> DataFrame:
+        if not spans:
+            raise FileNotFoundError(f"no batch has been stored at {self.folder.path}")
+        rows = self.spark.read.parquet(*[self._folder(span).path for span in spans])
+        return rows.where(condition).drop("bucket")
+
+    def _covering(self, keys: DataFrame) -> str:
+        """A few ranges that hold all the keys' buckets, with the widest gaps left out."""
+        listed = keys.select(self._bucket.cast("long")).distinct().limit(_LISTED_BUCKETS + 1)
+        buckets = np.sort(listed.toArrow().column(0).to_numpy())
+        if not 0 < len(buckets) <= _LISTED_BUCKETS:
+            return "true" if len(buckets) else "false"
+        widest = np.argsort(-np.diff(buckets), kind="stable")[: _SCANNED_RANGES - 1]
+        ranges = np.split(buckets, np.sort(widest[np.diff(buckets)[widest] > 1]) + 1)
+        return " OR ".join(f"bucket >= {some[0]} AND bucket <= {some[-1]}" for some in ranges)
+
+    def _store(self, changes: DataFrame, span: Span) -> None:
+        numbered = changes.withColumn("batch", F.lit(span[1]).cast("long"))
+        folder = self._folder(span)
+        with folder.publishing() as draft:
+            numbered.sortWithinPartitions("bucket").write.options(**_LAYOUT).parquet(draft)
+        self._published[span] = folder
+
+    def _merge_recent(self) -> None:
+        live = self._live_spans()
+        if len(live) < self._merge_at:
+            return
+        sizes = np.array([self._folder(span).n_bytes() for span in live])
+        is_rivalled = sizes <= 2 * (sizes.sum() - sizes.cumsum())
+        recent = live[is_rivalled.argmax() :] if is_rivalled.any() else []
+        if len(recent) < self._merge_at:
+            return
+        # Readers have had since the previous merge to finish with the folders that it replaced.
+        for span in self._published.keys() - live:
+            self._published.pop(span).withdraw()
+        merged = self.combine(self._scan(recent))
+        merged = self.settle(merged) if recent == live else merged
+        ranged = merged.withColumn("bucket", self._bucket).repartitionByRange("bucket")
+        self._store(ranged, (recent[0][0], recent[-1][1]))
+
+
+class TotalsTable(ChangeTable):
+    """A batch adds its rows' numbers to those of the same keys."""
+
+    def combine(self, changes: DataFrame) -> DataFrame:
+        return sum_by(changes.drop("batch"), self.keys)
+
+
+class UpsertTable(ChangeTable):
+    """A batch has at most one row for a key, which replaces its row or marks it ``deleted``."""
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        if "deleted" not in changes.columns:
+            changes = changes.withColumn("deleted", F.lit(False))
+        super().add(changes, batch_id)
+
+    def combine(self, changes: DataFrame) -> DataFrame:
+        values = F.struct(*changes.drop(*self.keys, "batch").columns)
+        latest = changes.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("latest"))
+        return latest.select(*self.keys, "latest.*")
+
+    def settle(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col("deleted"))
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        return super().read(matching).drop("deleted")

@@ -8,10 +8,8 @@ Published folders are never altered, and those from earlier runs are never remov
 import re
 from collections import deque
 from collections.abc import Sequence
-from itertools import count, takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starsift.storage.folders import Folder
 
@@ -32,8 +30,11 @@ class SnapshotTable:
 
     def version(self) -> int:
         """The number of the current version, or -1 before the first."""
-        matches = (re.fullmatch("version=([0-9]+)", name) for name in self.folder.names())
-        return max((int(match[1]) for match in matches if match), default=-1)
+        return max(self._versions(), default=-1)
+
+    def superseded(self) -> list[str]:
+        """The paths of all versions but the current one."""
+        return [f"{self.folder.path}/version={version}" for version in self._versions()[:-1]]
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -65,6 +66,10 @@ class SnapshotTable:
         stored = self.spark.read.schema(rows.schema).parquet(f"{target.path}/rows")
         return stored.select(*rows.columns)
 
+    def _versions(self) -> list[int]:
+        matches = (re.fullmatch("version=([0-9]+)", name) for name in self.folder.names())
+        return sorted(int(match[1]) for match in matches if match)
+
 
 class AppendTable:
     """A table that grows by numbered batches, ``<path>/batch=N``, each stored at most once."""
@@ -83,60 +88,6 @@ class AppendTable:
             with (self.folder / f"batch={batch_id}").publishing() as draft:
                 rows.write.parquet(draft)
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches or of all, with their number in a ``batch`` column."""
-        root = self.folder.path
-        paths = [root] if batches is None else [f"{root}/batch={batch}" for batch in batches]
-        return self.spark.read.option("basePath", root).parquet(*paths)
-
-
-class UpsertTable:
-    """A keyed table too large to rewrite for every batch.
-
-    A batch stores only the rows it changes, with ``deleted`` set on those it removes. Reading
-    takes each key's latest change. Every ``compact_every`` batches the changes are folded into a
-    snapshot sorted by key, so that reads don't slow down as batches pile up.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 50
-    ):
-        self.keys = list(keys)
-        self.compact_every = compact_every
-        self.changes = AppendTable(spark, f"{path}/changes")
-        self.compacted = SnapshotTable(spark, f"{path}/compacted", keep=2)
-
-    def exists(self) -> bool:
-        """Whether any batch has been stored."""
-        return self.changes.holds(0) or self.compacted.exists()
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Store at most one change for each key. Batches are numbered from 0, without gaps."""
-        if batch_id - 1 > self.compacted.version() and not self.changes.holds(batch_id - 1):
-            raise ValueError(f"batch {batch_id} doesn't follow the last stored batch")
-        if "deleted" not in changes.columns:
-            changes = changes.withColumn("deleted", F.lit(False))
-        self.changes.append(changes, batch_id)
-        if batch_id - self.compacted.version() >= self.compact_every:
-            self.compacted.publish(self.read().orderBy(*self.keys), batch_id)
-
-    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of ``matching`` in its key columns.
-
-        ``where`` lets the scan skip files. It is tested on every change, so once it holds for one
-        change of a key it must hold for all later ones.
-        """
-        compacted_at = self.compacted.version()
-        recent = list(takewhile(self.changes.holds, count(compacted_at + 1)))
-        rows = self.changes.read(recent) if recent else None
-        if rows is None or compacted_at >= 0:
-            marks = {"deleted": F.lit(False), "batch": F.lit(compacted_at)}
-            older = self.compacted.read().withColumns(marks)
-            rows = older if rows is None else older.unionByName(rows)
-        if where is not None:
-            rows = rows.where(where)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        values = [name for name in rows.columns if name not in (*self.keys, "batch")]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
-        return latest.select(*self.keys, "latest.*").where(~F.col("deleted")).drop("deleted")
+    def read(self) -> DataFrame:
+        """The rows of all batches, with their number in a ``batch`` column."""
+        return self.spark.read.parquet(self.folder.path)

@@ -10,9 +10,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from starsift.operators.aggregates import add_totals, replace_rows, with_mean
+from starsift.operators.aggregates import with_mean
+from starsift.storage.changes import TotalsTable, UpsertTable
 from starsift.storage.folders import Folder
-from starsift.storage.tables import SnapshotTable
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -68,58 +68,53 @@ class StreamJob(ABC):
         )
 
 
-class SummaryJob(StreamJob):
-    """Keeps a summary with one row per key, published anew after every batch."""
+class RunningAggregateJob(StreamJob):
+    """Spark's state store holds the aggregate, and a batch stores only the rows it changed."""
 
+    output_mode = "update"
     keys: list[str]
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = SnapshotTable(spark, f"{root}/table")
-
-    @abstractmethod
-    def merge(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        """The summary after ``batch``, given the one before it, if any."""
+        self.table = UpsertTable(spark, f"{root}/table", self.keys)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        version = self.table.version()
-        if version < batch_id:
-            stored = self.table.read() if version >= 0 else None
-            self.table.publish(self.merge(stored, batch), batch_id)
-        elif self.output_mode == "update":
-            # Spark saves a batch's state only as its rows are consumed.
-            batch.write.format("noop").mode("append").save()
+        if self.table.holds(batch_id):
+            drain(batch)
+        else:
+            self.table.add(batch, batch_id)
 
     def current(self) -> DataFrame:
         return self.table.read()
 
 
-class RunningAggregateJob(SummaryJob):
-    """Spark's state store holds the aggregate, and the rows that a batch changed are upserted."""
-
-    output_mode = "update"
-
-    def merge(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return batch if stored is None else replace_rows(stored, batch, self.keys)
-
-
-class RatingTotalsJob(SummaryJob):
-    """Each batch is totalled on its own and added to the stored totals.
+class RatingTotalsJob(StreamJob):
+    """Each batch is totalled on its own, and stored as an addition to the totals before it.
 
     Lookups then run as ordinary batch joins, in which Spark can split hot keys. It can't in a
     query that has streaming state.
     """
 
+    keys: list[str]
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.table = TotalsTable(spark, f"{root}/table", self.keys)
+
     @abstractmethod
     def totals(self, batch: DataFrame) -> DataFrame:
         """The keys, ``n_ratings`` and ``rating_sum`` of one batch."""
 
-    def merge(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        totals = self.totals(batch)
-        return with_mean(totals if stored is None else add_totals(stored, totals, self.keys))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.add(self.totals(batch), batch_id)
 
     def current(self) -> DataFrame:
-        return self.table.read().drop("rating_sum")
+        return with_mean(self.table.read()).drop("rating_sum")
+
+
+def drain(batch: DataFrame) -> None:
+    """Go through a batch that is already stored: Spark saves state only as rows are consumed."""
+    batch.write.format("noop").mode("append").save()
 
 
 def _file_source(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -15,7 +15,10 @@ from starsift.streaming.base import RatingTotalsJob, RunningAggregateJob
 
 
 class MovieRatingStream(RunningAggregateJob):
-    """Each movie's title, count and mean, from a stream of rating lines."""
+    """Each movie's title, count and mean, from a stream of rating lines.
+
+    Titles are added as the table is read, so that no batch has to go through the catalogue.
+    """
 
     keys = ["movie_id"]
 
@@ -26,8 +29,8 @@ class MovieRatingStream(RunningAggregateJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return mean_and_count(valid_ratings(parse_ratings(stream)), self.keys)
 
-    def merge(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        titled = attach_titles(super().merge(stored, batch), self.movies)
+    def current(self) -> DataFrame:
+        titled = attach_titles(super().current(), self.movies)
         return titled.select("movie_id", "title", "n_ratings", "avg_rating")
 
 

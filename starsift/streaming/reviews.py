@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from starsift.analyses.cleaning import clean_reviews
 from starsift.functions.dates import utc_date
 from starsift.functions.text import words
-from starsift.operators.aggregates import segment_counts
+from starsift.operators.aggregates import replace_rows, segment_counts
 from starsift.operators.ranking import TOP_K, top_k_per_group
 from starsift.operators.rows import POLARITIES, polar_rows
 from starsift.operators.stopwords import without_stopwords
 from starsift.operators.text import word_counts
 from starsift.sources.records import parse_reviews
 from starsift.storage.scratch import checkpoint
-from starsift.storage.tables import AppendTable
-from starsift.streaming.base import RunningAggregateJob, StreamJob
+from starsift.storage.tables import AppendTable, SnapshotTable
+from starsift.streaming.base import RunningAggregateJob, StreamJob, drain
 
 
 class CleanReviewStream(StreamJob):
@@ -57,25 +57,35 @@ class AspectSentimentStream(RunningAggregateJob):
         return counts.withColumn("negative_share", F.col("n_negative") / n_rows)
 
 
-class TopWordStream(RunningAggregateJob):
+class TopWordStream(StreamJob):
     """The ``k`` most frequent words per category and polarity, with exact counts.
 
     All counts stay in Spark's state store. As they only ever grow, the new leaders are among the
     old leaders and the words that the batch changed, so the vocabulary is never rewritten.
     """
 
-    keys = ["category", "sentiment", "word"]
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str, stopwords: DataFrame, k: int = TOP_K):
         super().__init__(spark, root)
         self.stopwords = checkpoint(stopwords)
         self.k = k
+        self.table = SnapshotTable(spark, f"{root}/table")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         tokenized = polar_rows(stream, "category").withColumn("words", words("comment_text"))
         return word_counts(tokenized, ["category", "sentiment"])
 
-    def merge(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        contenders = without_stopwords(super().merge(stored, batch), self.stopwords, "word")
-        best = top_k_per_group(contenders, ["category", "sentiment"], "n", "word", self.k)
-        return best.select("category", "sentiment", "place", "word", "n")
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.version() >= batch_id:
+            drain(batch)
+            return
+        group = ["category", "sentiment"]
+        if self.table.exists():
+            batch = replace_rows(self.table.read(), batch, [*group, "word"])
+        contenders = without_stopwords(batch, self.stopwords, "word")
+        best = top_k_per_group(contenders, group, "n", "word", self.k)
+        self.table.publish(best.select(*group, "place", "word", "n"), batch_id)
+
+    def current(self) -> DataFrame:
+        return self.table.read()

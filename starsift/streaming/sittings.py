@@ -1,14 +1,17 @@
 """Grouping each user's ratings into sittings."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import time_slot
 from starsift.operators.aggregates import with_mean
 from starsift.operators.rows import attributed_ratings
-from starsift.storage.tables import UpsertTable
+from starsift.storage.changes import UpsertTable
 from starsift.streaming.base import StreamJob
 
+_DAY_SECONDS = 86_400
+_USER_BUCKETS = 256
+
 
 class SittingStream(StreamJob):
     """A sitting goes on while each rating follows the one before within ``gap_minutes``.
@@ -19,34 +22,38 @@ class SittingStream(StreamJob):
 
     Ratings are first totalled per user and time slot as long as the gap, as those always share a
     sitting. However many ratings a user sends, their rows are then bounded by the calendar.
+
+    A sitting is filed under every day on which a rating could join it, in a bucket of users. A
+    batch reads only the buckets of its own days and users, however late some of its ratings are.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30):
         super().__init__(spark, root)
         self.gap_seconds = 60 * gap_minutes
-        self.table = UpsertTable(spark, f"{root}/table", ["started_at", "user_id"])
+        bucket = F.col("day") * _USER_BUCKETS + F.pmod(F.hash("user_id"), F.lit(_USER_BUCKETS))
+        self.table = UpsertTable(spark, f"{root}/table", ["day", "user_id", "started_at"], bucket)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = attributed_ratings(stream).where(F.col("rated_at").isNotNull())
         return dated.select("user_id", "rated_at", "rating")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.changes.holds(batch_id):
+        if self.table.holds(batch_id):
             return
         spans = self._spans(batch).withColumn("is_new", F.lit(True))
         if self.table.exists():
             spans = spans.unionByName(self._within_reach(batch).withColumn("is_new", F.lit(False)))
-        self.table.upsert(self._changes(spans), batch_id)
+        days = F.sequence(_day("started_at", -self.gap_seconds), _day("ended_at", self.gap_seconds))
+        self.table.add(self._changes(spans).withColumn("day", F.explode(days)), batch_id)
 
     def current(self) -> DataFrame:
-        sittings = with_mean(self.table.read())
+        sittings = with_mean(self.table.read().where(F.col("day") == _day("started_at")))
         return sittings.select("user_id", "started_at", "ended_at", "n_ratings", "avg_rating")
 
     def _within_reach(self, batch: DataFrame) -> DataFrame:
-        """The stored sittings of the batch's users, less those that ended too early to matter."""
-        earliest = batch.agg(F.min(F.unix_seconds("rated_at"))).first()[0] or 0
-        is_recent = F.col("ended_at") >= F.timestamp_seconds(F.lit(earliest - self.gap_seconds))
-        return self.table.read(batch.select("user_id").distinct(), is_recent)
+        """The stored sittings that are filed under a day and user of the batch."""
+        cells = batch.select(_day("rated_at").alias("day"), "user_id").distinct()
+        return self.table.read(matching=cells).drop("day").distinct()
 
     def _spans(self, batch: DataFrame) -> DataFrame:
         slot = time_slot("rated_at", self.gap_seconds).alias("slot")
@@ -80,3 +87,7 @@ class SittingStream(StreamJob):
         is_changed = F.col("opens") & F.col("touched")
         is_swallowed = F.col("deleted") & ~F.col("is_new")
         return merged.where(is_changed | is_swallowed).drop("is_new", "opens", "sitting", "touched")
+
+
+def _day(instant: str, shift_seconds: int = 0) -> Column:
+    return F.floor((F.unix_seconds(instant) + shift_seconds) / _DAY_SECONDS)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starsift.operators.aggregates import sum_by
 from starsift.operators.rows import attributed_ratings, union_inputs
+from starsift.storage.changes import TotalsTable, UpsertTable
 from starsift.storage.scratch import checkpoint
-from starsift.storage.tables import SnapshotTable, UpsertTable
-from starsift.streaming.base import StreamJob
+from starsift.streaming.base import StreamJob, drain
 
 _VOTER = ["user_id", "movie_id"]
 
@@ -18,48 +18,60 @@ class LatestRatingStream(StreamJob):
     A user's standing rating is the one given last. An undated one counts as the earliest, and of
     two given at once the higher stands. So resent rows and the order of arrival change nothing.
 
-    The table ``standing`` holds them, and a batch writes only those that it changes. The means
-    come from each movie's count of every rating value. Withdrawing a vote from a count is exact,
-    whereas a running sum would gather rounding errors.
+    Spark's state store holds a summary of fixed size for each user and movie. It gives the standing
+    rating, and nearly always the one that this replaces. Only when a user has sent three or more
+    rows for a movie, with different values, is that looked up in the table ``standing``.
+
+    The means come from each movie's count of every rating value. Withdrawing a vote from a count
+    is exact, whereas a running sum would gather rounding errors.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.standing = UpsertTable(spark, f"{root}/standing", _VOTER)
-        self.table = SnapshotTable(spark, f"{root}/table")
+        self.table = TotalsTable(spark, f"{root}/table", ["movie_id", "rating"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return attributed_ratings(stream).select(*_VOTER, "rated_at", "rating")
+        # In a stream the current time is that of the batch, also when it is delivered again.
+        now = F.current_timestamp()
+        arrival = F.struct("batch", "rating")
+        voters = attributed_ratings(stream).withColumn("batch", now).groupBy(*_VOTER)
+        summaries = voters.agg(
+            F.max(F.struct("rated_at", "rating")).alias("vote"),
+            F.min(arrival).alias("first"),
+            F.max(arrival).alias("last"),
+            ((F.count("*") <= 2) | (F.min("rating") == F.max("rating"))).alias("is_plain"),
+        )
+        ends = F.col("first"), F.col("last")
+        earlier = F.coalesce(*[F.when(end["batch"] != now, end["rating"]) for end in ends])
+        return summaries.select(*_VOTER, "vote.*", earlier.alias("replaced"), "is_plain")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.standing.changes.holds(batch_id):
-            self.standing.upsert(self._new_votes(batch), batch_id)
-        if self.table.version() < batch_id:
-            self._recount(self.standing.changes.read([batch_id]), batch_id)
-
-    def current(self) -> DataFrame:
-        return self.table.read()
-
-    def _new_votes(self, batch: DataFrame) -> DataFrame:
-        """The batch's ratings that now stand, each with the rating that it ``replaced``, if any."""
-        vote = F.struct("rated_at", "rating")
-        votes = batch.groupBy(*_VOTER).agg(F.max(vote).alias("new"))
-        if self.standing.exists():
-            standing = self.standing.read(matching=batch.select(*_VOTER).distinct())
-            votes = votes.join(standing.select(*_VOTER, vote.alias("old")), _VOTER, "left")
+        if self.standing.holds(batch_id):
+            drain(batch)
         else:
-            votes = votes.withColumn("old", F.lit(None).cast(votes.schema["new"].dataType))
-        newer = votes.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-        return newer.select(*_VOTER, "new.*", F.col("old.rating").alias("replaced"))
-
-    def _recount(self, votes: DataFrame, batch_id: int) -> None:
+            self.standing.add(self._with_replaced(checkpoint(batch)), batch_id)
+        votes = self.standing.changes(batch_id)
         cast = votes.select("movie_id", "rating", F.lit(1).alias("n"))
-        withdrawn = votes.select("movie_id", "replaced", F.lit(-1)).toDF(*cast.columns)
-        earlier = [self.table.read("counts")] if self.table.exists() else []
-        counts = sum_by(union_inputs(cast, withdrawn.dropna(), *earlier), ["movie_id", "rating"])
-        counts = checkpoint(counts.where(F.col("n") > 0))
-        means = counts.groupBy("movie_id").agg(
+        withdrawn = votes.select("movie_id", "replaced", F.lit(-1)).toDF(*cast.columns).dropna()
+        counts = sum_by(union_inputs(cast, withdrawn), self.table.keys)
+        self.table.add(counts.where(F.col("n") != 0), batch_id)
+
+    def current(self) -> DataFrame:
+        counts = self.table.read().where(F.col("n") > 0)
+        return counts.groupBy("movie_id").agg(
             F.sum("n").alias("n_raters"),
             (F.sum(F.col("n") * F.col("rating")) / F.sum("n")).alias("avg_rating"),
         )
-        self.table.publish(means, batch_id, counts=counts)
+
+    def _with_replaced(self, votes: DataFrame) -> DataFrame:
+        """The batch's standing ratings, each with the rating that stood before, if any."""
+        is_known = F.col("is_plain") | F.col("replaced").isNull()
+        known, unknown = (votes.where(side).drop("is_plain") for side in (is_known, ~is_known))
+        if not self.standing.exists():
+            return known
+        before = self.standing.read(matching=unknown.select(*_VOTER))
+        replaced = before.select(*_VOTER, F.col("rating").alias("replaced"))
+        return union_inputs(known, unknown.drop("replaced").join(replaced, _VOTER))

@@ -6,9 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.cli import main
+from starsift.storage.changes import TotalsTable, UpsertTable
 from starsift.storage.folders import Folder, check_paths, write_table
 from starsift.storage.scratch import checkpoint, materialize, scratch_path
-from starsift.storage.tables import AppendTable, SnapshotTable, UpsertTable
+from starsift.storage.tables import AppendTable, SnapshotTable
 from tests.support import frame, rows, write_text
 
 
@@ -75,19 +77,50 @@ def test_a_batch_is_appended_once_and_drafts_are_not_read(spark, tmp_path):
         assert rows(table.read()) == [(1, 0), (3, 1)]
 
 
-@pytest.mark.parametrize("compact_every", [2, 50])
-def test_upserts_and_deletions_survive_compaction(spark, tmp_path, compact_every):
-    table = UpsertTable(spark, tmp_path, ["key"], compact_every)
+@pytest.mark.parametrize("merge_at", [2, 50])
+def test_upserts_and_deletions_survive_merging(spark, tmp_path, merge_at):
+    table = UpsertTable(spark, tmp_path, ["key"], merge_at=merge_at)
     expected = {}
     for batch_id, changes in enumerate([{1: "a", 2: "b"}, {1: None, 3: "c"}, {2: "B"}, {1: "A"}]):
         batch = [(key, value, value is None) for key, value in changes.items()]
-        table.upsert(frame(spark, "key int, value string, deleted boolean", batch), batch_id)
+        table.add(frame(spark, "key int, value string, deleted boolean", batch), batch_id)
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert dict(rows(table.read())) == expected
     assert rows(table.read(matching=frame(spark, "key int", [(2,)]))) == [(2, "B")]
-    assert table.compacted.exists() == (compact_every == 2)
+    assert bool(table.superseded()) == (merge_at == 2)
     with pytest.raises(ValueError):
-        table.upsert(table.read(), 5)
+        table.add(table.read(), 5)
+
+
+def test_small_batches_merge_among_themselves_and_leave_a_large_one_alone(spark, tmp_path):
+    table = UpsertTable(spark, tmp_path, ["id"], merge_at=2)
+    table.add(spark.range(50_000), 0)
+    for batch_id in range(1, 6):
+        table.add(
+            spark.range(batch_id, batch_id + 1, 1, 1).withColumn("deleted", F.lit(True)), batch_id
+        )
+    assert table.read().count() == 49_995
+    # What the last merge replaced stays for readers still at work; older folders have expired.
+    assert [name.removeprefix("batches-") for name in table.folder.names()] == [
+        *("0-0", "1-3", "1-4", "4-4", "5-5")
+    ]
+
+
+def test_folders_that_earlier_runs_left_behind_are_listed_but_kept(spark, tmp_path, capsys):
+    for batch_id in range(3):
+        totals = TotalsTable(spark, tmp_path / "totals", ["key"], merge_at=2)
+        totals.add(frame(spark, "key int, n long", [(1, 5)]), batch_id)
+        SnapshotTable(spark, tmp_path / "top").publish(spark.range(1))
+    assert rows(totals.read()) == [(1, 15)]
+    assert main(["list-superseded", f"{tmp_path}/totals", f"{tmp_path}/top"]) == 0
+    listed = [Path(line.removeprefix("file:")) for line in capsys.readouterr().out.split()]
+    assert [path.name for path in listed] == [
+        "batches-0-0",
+        "batches-1-1",
+        "version=0",
+        "version=1",
+    ]
+    assert all(path.exists() for path in listed)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -20,9 +20,17 @@ from starsift.storage.folders import Folder
 from starsift.streaming.base import watch_lines
 from starsift.streaming.ratings import MovieRatingStream
 from starsift.streaming.sittings import SittingStream
-from starsift.streaming.votes import LatestRatingStream
 from tests.brute_force import Tables, grouped, trim
-from tests.support import assert_matches_sql, assert_rows, frame, rows, utc, write_text
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    rows,
+    utc,
+    write_text,
+    write_warehouse,
+)
 
 
 @pytest.fixture
@@ -105,10 +113,17 @@ def test_each_user_has_one_vote(replay, odd_dir):
 
 
 def test_a_withdrawn_outlier_leaves_no_trace(spark, tmp_path):
-    job = LatestRatingStream(spark, tmp_path)
-    batches = [[("a", "1", 1e300), ("b", "1", 0.1)], [("a", "1", 0.2, utc("2024-01-01"))], []]
-    for batch_id, batch in enumerate(batches):
-        job.apply(job.prepare(frame(spark, "ratings", batch)), batch_id)
+    batches = [
+        [("a", "1", 1e300), ("b", "1", 0.1)],
+        [("a", "1", 5.0, utc("2024-01-01"))],
+        [("a", "1", 0.2, utc("2024-02-01")), ("b", "1", 0.1)],
+        [],
+    ]
+    (tmp_path / "inbox").mkdir()
+    for number, batch in enumerate(batches):
+        pq.write_table(arrow_table(SCHEMAS["ratings"], batch), tmp_path / f"inbox/{number}.parquet")
+    job = streams.stream_latest_ratings(spark, tmp_path / "inbox", tmp_path / "root", None, 1)
+    assert job.table.last_batch() == 3
     assert_rows(job.current(), [("1", 2, 0.15)])
 
 
@@ -133,7 +148,7 @@ def test_a_late_rating_joins_two_sittings_and_rewrites_no_others(spark, tmp_path
         job.apply(job.prepare(frame(spark, SCHEMAS["ratings"], batch)), batch_id)
     spans = [(f"{row[1]:%H:%M}", f"{row[2]:%H:%M}", row[3]) for row in rows(job.current())]
     assert spans == [("09:45", "11:00", 4), ("15:00", "15:00", 1)]
-    assert rows(job.table.changes.read([1]).groupBy("deleted").count()) == [(False, 1), (True, 2)]
+    assert rows(job.table.changes(1).groupBy("deleted").count()) == [(False, 1), (True, 2)]
 
 
 def test_reviews_are_cleaned_exactly_once(spark, replay, delivery, tmp_path):
@@ -165,6 +180,45 @@ def test_top_words(replay, odd_dir):
     assert job.table.version() == 2
 
 
+def records_read_and_written(spark):
+    """The rows that all tasks so far have read from files and written to files."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, [])
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+    return {stage.stageId(): (stage.inputRecords(), stage.outputRecords()) for stage in listed}
+
+
+@pytest.mark.parametrize(
+    "name", ["movie_ratings", "segment_ratings", "latest_ratings", "rating_sittings"]
+)
+def test_a_one_row_batch_neither_reads_nor_writes_the_stored_table(spark, delivery, tmp_path, name):
+    history = [
+        (f"u{n}", f"m{n}", 3.0, utc("2024-01-01") + timedelta(n % 90)) for n in range(100_000)
+    ]
+    earlier, late = (("u0", "m0", rating, utc("2024-01-01 00:10")) for rating in (1.0, 5.0))
+    lookups = {
+        "movie_ratings": [delivery.movies],
+        "segment_ratings": [write_warehouse(tmp_path / "warehouse")],
+    }
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number, batch in enumerate([[*history, earlier], [late]]):
+        if name == "movie_ratings":
+            write_text(inbox / f"{number}", "".join(f"{u},{m},{r}\n" for u, m, r, _ in batch))
+        else:
+            pq.write_table(arrow_table(SCHEMAS["ratings"], batch), inbox / f"{number}")
+        before = max(records_read_and_written(spark), default=-1)
+        job = getattr(streams, f"stream_{name}")(
+            spark, *lookups.get(name, []), inbox, tmp_path / "root"
+        )
+    work = [records for stage, records in records_read_and_written(spark).items() if stage > before]
+    n_read, n_written = map(sum, zip(*work))
+    assert 1 <= n_read < 10_000 and 1 <= n_written < 20
+    assert job.current().count() == 100_000
+
+
 def test_a_running_job_picks_up_files_as_they_appear(spark, delivery, tmp_path):
     inbox = tmp_path / "inbox"
     write_text(inbox / "first.txt", "a,1,4.0\n")
