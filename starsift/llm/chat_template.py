@@ -31,7 +31,7 @@ class ChatTemplate:
     def escape(self, text: Column) -> Column:
         """Double every backslash, and put one after the first character of a control string."""
         doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-        starts = [f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self.controls]
+        starts = [f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in self.controls]
         initials = re.escape("".join(sorted({control[0] for control in self.controls})))
         return F.regexp_replace(doubled, f"(?=[{initials}])(?:{'|'.join(starts)})", r"$0\\")
 

@@ -52,7 +52,7 @@ class CountTransducer:
         return found["target"], found["emitted"]
 
     def make_room(self, state: int) -> int:
-        """Start compiling afresh if the machine has grown large, and renumber the one live state."""
+        """Start afresh if the machine has grown large, and renumber the one live state."""
         if len(self._states) < _MAX_STATES and self._n_stored < len(self._table) // 2:
             return state
         content = self._states[state]

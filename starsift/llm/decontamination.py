@@ -145,7 +145,8 @@ def _item_windows(benchmark: DataFrame, window: int, shortest: int) -> DataFrame
     )
     role = F.when(~F.col("verbatim"), F.struct("shape", "item_start"))
     alike = map_batches(texts, cut, _ITEM_WINDOWS).groupBy("window", "verbatim", role)
-    return store_step(alike.agg(F.min(details).alias("first")).select("window", "verbatim", "first.*"))
+    firsts = alike.agg(F.min(details).alias("first"))
+    return store_step(firsts.select("window", "verbatim", "first.*"))
 
 
 def _shape(item: np.ndarray) -> int:

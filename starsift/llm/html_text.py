@@ -253,9 +253,10 @@ def _aligned_lines(rows: list[list[_Cell]]) -> Iterator[str]:
     for row in rows:
         lines, widths = defaultdict(list), defaultdict(int)
         for cell in row:
+            left, right = edge(cell.column), edge(cell.end_column) - _COLUMN_GAP
             for number, text in enumerate(cell.lines):
-                spare = max(edge(cell.end_column) - _COLUMN_GAP - edge(cell.column) - _width(text), 0)
-                start = edge(cell.column) + {"right": spare, "center": spare // 2}.get(cell.align, 0)
+                spare = max(right - left - _width(text), 0)
+                start = left + {"right": spare, "center": spare // 2}.get(cell.align, 0)
                 padding = max(start - widths[number], _COLUMN_GAP if lines[number] else 0)
                 lines[number] += [" " * padding, text]
                 widths[number] += padding + _width(text)

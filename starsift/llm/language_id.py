@@ -65,7 +65,8 @@ def fit_language_model(
     )
     draws = examples.select("lang", "draw", F.bitwise_not("draw").alias("luck")).distinct()
     drawn = top_k_per_group(draws, ["lang"], "luck", "draw", sample_texts).groupBy("lang")
-    cutoffs = drawn.agg(F.max("draw").alias("cutoff")).orderBy("lang").limit(max_languages + 1).toArrow()
+    cutoffs = drawn.agg(F.max("draw").alias("cutoff"))
+    cutoffs = cutoffs.orderBy("lang").limit(max_languages + 1).toArrow()
     if len(cutoffs) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
     if not len(cutoffs):
@@ -106,8 +107,13 @@ def predict_language(
             score[judged] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
             rate[judged] = bits.min(axis=0) / pc.binary_length(texts).to_numpy()[judged]
             accepted = accepted & (score >= min_score) & (rate <= max_bits_per_byte)
-        fields = [pa.array(names[best], pa.string()), score, pa.array(rate, mask=best < 0), accepted]
-        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "bits_per_byte", "accepted"])
+        fields = {
+            "lang_pred": pa.array(names[best], pa.string()),
+            "score": score,
+            "bits_per_byte": pa.array(rate, mask=best < 0),
+            "accepted": accepted,
+        }
+        return pa.record_batch(fields).to_struct_array()
 
     return batch_function(predict, _PREDICTION)(whole_text(text))
 

@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.neighbour_graph import Graph, beam_search, build_graph
-from starsift.llm.tasks import store_step, supply_package
+from starsift.llm.tasks import store_step
 from starsift.llm.words import bounds_of, enumerate_groups
 from starsift.operators.joins import lookup
 from starsift.operators.partitioning import partition_by
+from starsift.session import supply_package
 
 _QUERIES_AT_ONCE = 256
 
@@ -97,7 +98,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     is_whole = F.size(F.array_compact(vector)) == F.size(vector)
-    return vectors.where(F.isnotnull("vec_id") & is_whole & (largest > 0) & (largest < math.inf)).select(
+    is_usable = F.isnotnull("vec_id") & is_whole & (largest > 0) & (largest < math.inf)
+    return vectors.where(is_usable).select(
         F.size(vector).alias("dims"), F.col("vec_id").cast("long"), vector.alias("vector")
     )
 

@@ -46,7 +46,8 @@ class Pretokenizer:
 
     def __init__(self, specials: Iterable[str]):
         longest_first = sorted(specials, key=len, reverse=True)
-        self._specials = re.compile(b"|".join(re.escape(s.encode()) for s in longest_first) or b"(?!)")
+        any_special = b"|".join(re.escape(special.encode()) for special in longest_first)
+        self._specials = re.compile(any_special or b"(?!)")
         self._kinds = np.full(0x110000, _UNSEEN, np.uint8)
 
     def split(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

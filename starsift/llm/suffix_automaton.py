@@ -1,4 +1,4 @@
-"""A suffix automaton over words (Blumer et al., 1985) that knows where each substring first ends."""
+"""A suffix automaton over words (Blumer et al., 1985) that knows where each run first ends."""
 
 from collections.abc import Hashable, Iterator, Sequence
 

@@ -77,7 +77,8 @@ def write_token_files(
     }
     with Folder(spark, path).publishing() as draft:
         map_batches(ordered, encode_shard, _TOKENS).write.options(**layout).orc(f"{draft}/tokens")
-        _shard_starts(spark.read.schema(_TOKENS).orc(f"{draft}/tokens")).write.orc(f"{draft}/shards")
+        tokens = spark.read.schema(_TOKENS).orc(f"{draft}/tokens")
+        _shard_starts(tokens).write.orc(f"{draft}/shards")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

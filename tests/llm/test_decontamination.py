@@ -65,8 +65,9 @@ def test_verdict(verdicts, case):
 
 
 def test_slots_must_agree_across_windows(spark):
-    template = "{} gave {} pens to {} and kept {} for school but then {} lost {} pens on {} bus rides"
-    item = frame(spark, "item_id long, text string", [(1, template.format(*"Ann 1 Bo 2 Ann 3 4".split()))])
+    template = "{} gave {} pens to {} and kept {} for school but then {} lost {} pens on {} trips"
+    original = template.format(*"Ann 1 Bo 2 Ann 3 4".split())
+    item = frame(spark, "item_id long, text string", [(1, original)])
     fillings = ["Eve 5 Max 6 Eve 7 8", "Eve 5 Max 6 Kim 7 8", "Eve 5 Max 5 Eve 5 5"]
     docs = documents(spark, [(n, template.format(*f.split())) for n, f in enumerate(fillings)])
     assert rows(drop_contaminated(docs, item).select("doc_id")) == [(1,)]
@@ -92,11 +93,15 @@ def test_sample_leaks_are_the_documents_that_share_a_window(spark, sample_dir):
 
 def test_awkward_rows_stay_and_leaks_go_whatever_their_id(spark, benchmark_items):
     clean, item = awkward_documents(), ITEMS[0][1]
-    docs = documents(spark, [*clean, (None, item), (1, item), (1, item), (8, f"{clean[-1][1]} {item}")])
+    docs = documents(
+        spark, [*clean, (None, item), (1, item), (1, item), (8, f"{clean[-1][1]} {item}")]
+    )
     kept = drop_contaminated(docs, benchmark_items)
     assert rows(kept) == rows(documents(spark, clean))
 
 
 def test_empty_tables(spark, benchmark_items):
     assert flag_contaminated(documents(spark, []), benchmark_items).isEmpty()
-    assert drop_contaminated(documents(spark, ITEMS), benchmark_items.limit(0)).count() == len(ITEMS)
+    assert drop_contaminated(
+        documents(spark, ITEMS), benchmark_items.limit(0)
+    ).count() == len(ITEMS)

@@ -23,7 +23,14 @@ from starsift.llm.tables import BYTE_TOKENIZER, PIECE_TOKENIZER, read_tokenizer
 from starsift.llm.token_counts import TokenCounter, count_tokens
 from starsift.llm.token_files import read_token_files, write_token_files
 from starsift.llm.words import IS_SPACE, WordMemo, flat_bytes
-from tests.llm.support import awkward_documents, documents, prose, stored, tokenizer_file, tricky_texts
+from tests.llm.support import (
+    awkward_documents,
+    documents,
+    prose,
+    stored,
+    tokenizer_file,
+    tricky_texts,
+)
 from tests.support import assert_rows, frame, rows
 
 BYTES = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
@@ -50,7 +57,9 @@ def packed(ids):
 @settings(deadline=None, max_examples=300)
 @given(batches)
 def test_pieces_start_where_the_library_splits(texts):
-    sizes = [len(piece) for text in texts for piece, _ in BYTES.pre_tokenizer.pre_tokenize_str(text)]
+    sizes = [
+        len(piece) for text in texts for piece, _ in BYTES.pre_tokenizer.pre_tokenize_str(text)
+    ]
     starts, _ = Pretokenizer([]).split(*flat_bytes(pa.array(texts)))
     assert np.flatnonzero(starts).tolist() == list(accumulate(sizes, initial=0))[:-1]
 
