@@ -2,12 +2,13 @@
 
 import re
 from html import unescape
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starsift.llm import queries
+from starsift.llm import html_tree, queries
 from starsift.llm.html_text import extract_text, render_html
 from tests.llm.support import stored
 from tests.support import frame, rows
@@ -59,10 +60,11 @@ def test_rendering(html):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from(_MARKUP), max_size=60))
-def test_no_text_is_lost_or_repeated_in_any_tag_soup(markup):
-    html = "".join(f"{tag}w{number}w" for number, tag in enumerate(markup))
-    assert sorted(map(int, re.findall(r"w(\d+)w", render_html(html)))) == list(range(len(markup)))
+@given(st.lists(st.sampled_from(_MARKUP), max_size=60), st.sampled_from([2, 3, 4, 5, 200]))
+def test_no_text_is_lost_or_repeated_in_any_tag_soup(markup, max_depth):
+    with patch.object(html_tree, "_MAX_DEPTH", max_depth):
+        text = render_html("".join(f"{tag}w{number}w" for number, tag in enumerate(markup)))
+    assert sorted(map(int, re.findall(r"w(\d+)w", text))) == list(range(len(markup)))
 
 
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<table><td>", "<ul><li>", "<a x='", "<!--"])
