@@ -5,7 +5,7 @@ Windows that continue each other form an alignment of a document with an item. I
 slots are filled consistently: one value of the item always becomes one value in the document, and
 different names stay different. A window with the item's very values is a leak in any case.
 
-Only windows that pass a broadcast bit filter of fixed size reach the join.
+Only windows that pass a broadcast Bloom filter of fixed size reach the join.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,7 +23,9 @@ from starsift.llm.templates import NAME, Canonicaliser
 from starsift.llm.words import enumerate_groups, window_hashes
 from starsift.operators.joins import lookup
 
-_FILTER_BITS = 1 << 26
+# A window's low bits choose a 64-bit cell of the filter, and these further bits three places in it.
+_FILTER_CELLS = 1 << 20
+_FILTER_SHIFTS = (20, 26, 32)
 
 _ITEM_WINDOWS = (
     "item_id long, shape long, item_start int, window long, verbatim boolean, "
@@ -70,7 +72,7 @@ def find_leaks(
         raise ValueError("shortest_item must be from 1 to window")
     items = _item_windows(benchmark, window, shortest_item)
     widths = [width for (width,) in items.select("width").distinct().collect()]
-    matches = lookup(_doc_windows(docs, widths, _bit_filter(items)), items, "window", "inner")
+    matches = lookup(_doc_windows(docs, widths, _bloom_filter(items)), items, "window", "inner")
 
     def filled(slot: Column) -> Column:
         value = F.get("doc_values", slot["place"])
@@ -156,17 +158,25 @@ def _shape(item: np.ndarray) -> int:
     return xxh3_64_intdigest(places.tobytes() + first[group].tobytes()) >> 1
 
 
-def _bit_filter(items: DataFrame) -> Broadcast:
-    """Eight megabytes with a bit set for every window, however large the benchmark is."""
-    bits = items.select(F.col("window").bitwiseAND(_FILTER_BITS - 1).cast("int").alias("bit"))
-    mask = F.bit_or(F.expr("shiftleft(1L, bit & 63)"))
-    cell, value = bits.groupBy(F.shiftright("bit", 6)).agg(mask).toArrow().columns
-    cells = np.zeros(_FILTER_BITS // 64, np.int64)
+def _bloom_filter(items: DataFrame) -> Broadcast:
+    """Eight megabytes that rule out most other windows, however large the benchmark is."""
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(window, {n}) & 63))" for n in _FILTER_SHIFTS)
+    by_cell = items.groupBy(F.col("window").bitwiseAND(_FILTER_CELLS - 1))
+    cell, value = by_cell.agg(F.bit_or(F.expr(bits))).toArrow().columns
+    cells = np.zeros(_FILTER_CELLS, np.int64)
     cells[cell.to_numpy()] = value.to_numpy()
     return items.sparkSession.sparkContext.broadcast(cells)
 
 
-def _doc_windows(docs: DataFrame, widths: Sequence[int], bit_filter: Broadcast) -> DataFrame:
+def _passing(hashes: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    places, held = np.arange(len(hashes)), cells[hashes & (_FILTER_CELLS - 1)]
+    for shift in _FILTER_SHIFTS:
+        is_set = np.flatnonzero(held >> (hashes >> shift & 63) & 1)
+        places, held, hashes = places[is_set], held[is_set], hashes[is_set]
+    return places
+
+
+def _doc_windows(docs: DataFrame, widths: Sequence[int], bloom: Broadcast) -> DataFrame:
     """The windows, hashed by value and by template, that may occur in the benchmark."""
     canonicaliser = docs.sparkSession.sparkContext.broadcast(Canonicaliser())
 
@@ -177,8 +187,7 @@ def _doc_windows(docs: DataFrame, widths: Sequence[int], bit_filter: Broadcast)
                 stream = np.ascontiguousarray(tokens[field])
                 for width in widths:
                     hashes = window_hashes(stream, width).view(np.int64)
-                    bit = hashes & (_FILTER_BITS - 1)
-                    places = np.flatnonzero(bit_filter.value[bit >> 6] >> (bit & 63) & 1)
+                    places = _passing(hashes, bloom.value)
                     doc = np.searchsorted(bounds, places, "right") - 1
                     inside = places + width <= bounds[doc + 1]
                     places, doc = places[inside], doc[inside]

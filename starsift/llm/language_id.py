@@ -101,11 +101,11 @@ def predict_language(
         accepted = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         best, score, rate = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
         if shared.value.trees:
-            judged = np.flatnonzero(accepted)
-            bits = shared.value.code_lengths(texts)[:, judged]
-            best[judged] = bits.argmin(axis=0)
-            score[judged] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
-            rate[judged] = bits.min(axis=0) / pc.binary_length(texts).to_numpy()[judged]
+            lettered = np.flatnonzero(accepted)
+            bits = shared.value.code_lengths(texts)[:, lettered]
+            best[lettered] = bits.argmin(axis=0)
+            score[lettered] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
+            rate[lettered] = bits.min(axis=0) / pc.binary_length(texts).to_numpy()[lettered]
             accepted = accepted & (score >= min_score) & (rate <= max_bits_per_byte)
         fields = {
             "lang_pred": pa.array(names[best], pa.string()),

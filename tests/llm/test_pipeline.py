@@ -39,9 +39,10 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkeypatc
     tables, output = write_corpus(tmp_path, TEXTS), f"{tmp_path}/out"
     result = corpus_pipeline.run(spark, tables, output)
 
-    survivors = {0, 3, 4, 5, 6, 7, 9, None}
-    for (name, _), gone in zip(corpus_pipeline.STAGES, [set(), {3}, {6}, {7}]):
-        survivors -= gone
+    survivors = [0, 0, 3, 4, 5, 6, 7, 9, None]
+    for (name, _), gone in zip(corpus_pipeline.STAGES, [[], [0, 3], [6], [7]]):
+        for doc_id in gone:
+            survivors.remove(doc_id)
         docs = spark.read.parquet(f"{output}/{name}")
         assert docs.dtypes == spark.read.parquet(f"{tables}/documents.parquet").dtypes
         assert_rows(docs.select("doc_id", *docs.columns[-3:]), [(i, *"abc") for i in survivors])
