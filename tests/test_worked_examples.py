@@ -150,7 +150,8 @@ def test_genre_audience_cube(check):
         "genre string, gender string, age_band string, n_ratings bigint, avg_rating double",
         [
             *(("G", *cell, 2, 5.0) for cell in [("M", "0-18"), ("M", "All"), ("All", "0-18")]),
-            *(("G", *cell, 1, 2.0) for cell in [("Unknown", "50+"), ("Unknown", "All"), ("All", "50+")]),
+            *(("G", "Unknown", age, 1, 2.0) for age in ("50+", "All")),
+            ("G", "All", "50+", 1, 2.0),
             ("G", "All", "All", 3, 4.0),
             *(("", gender, age, 1, 2.0) for gender in ("Unknown", "All") for age in ("50+", "All")),
         ],
