@@ -67,8 +67,9 @@ def audience_links(shelves: DataFrame, min_shared: int, min_similarity: float) -
     smallest = audiences.smallest_movies(1)
     between_masks = lookup(masks, smallest.toDF("mask", "movie_id", "n_own"), "mask")
     between_masks = lookup(between_masks, smallest, "other_mask")
+    through_light = audiences.pairs(min_size_ratio=min_similarity)
     kinds = [
-        audiences.pairs().withColumnsRenamed({"movie_a": "movie_id", "movie_b": "other_movie_id"}),
+        through_light.withColumnsRenamed({"movie_a": "movie_id", "movie_b": "other_movie_id"}),
         audiences.smallest_partners(masks, 1),
         between_masks.withColumn("similarity", _similarity("n_own", "n_other")),
     ]
@@ -101,18 +102,20 @@ class _Audiences:
         )
         self.heavily_rated = self.movies.where(F.bit_count("mask") >= min_shared)
 
-    def pairs(self, n_set_aside: int = _MASK_BITS) -> DataFrame:
+    def pairs(self, n_set_aside: int = _MASK_BITS, min_size_ratio: float = 0) -> DataFrame:
         """The pairs that meet on a shelf, once each movie has set aside that many heavy users."""
         is_light = F.col("bit") == 0
         n_heavier = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
         prefixes = (
             lookup(self.shelves, self.movies, "movie_id", "inner")
             .where(is_light | (n_heavier >= n_set_aside))
-            .withColumns({"is_light": is_light, "movie": F.struct("code", "mask")})
+            .withColumns({"is_light": is_light, "movie": F.struct("code", "mask", "audience")})
         )
         n_heavy = F.bit_count(F.col("first.mask").bitwiseAND(F.col("second.mask")))
+        sizes = "first.audience", "second.audience"
         pairs = (
             co_occurrences(prefixes, ["user_id", "is_light"], "movie")
+            .where(F.least(*sizes) / F.greatest(*sizes) >= min_size_ratio)
             .groupBy(
                 F.least("first.code", "second.code").alias("code_a"),
                 F.greatest("first.code", "second.code").alias("code_b"),
