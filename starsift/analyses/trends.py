@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from starsift.analyses.ratings import per_genre
 from starsift.functions.dates import utc_date, utc_month
 from starsift.functions.numbers import lift
-from starsift.operators.aggregates import rating_totals, sum_by, with_mean
+from starsift.operators.aggregates import pooled_ratings, rating_totals, sum_by, with_mean
 from starsift.operators.joins import lookup
 from starsift.operators.ranking import TOP_K, top_k_per_group
-from starsift.operators.rows import valid_ratings
+from starsift.operators.rows import attributed_ratings, valid_ratings
 from starsift.operators.text import clean_word_counts
 from starsift.storage.scratch import checkpoint
 
@@ -34,6 +34,25 @@ def genre_monthly_trend(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def rater_cohorts(ratings: DataFrame) -> DataFrame:
+    """For the users who began in each month, how many rate in each later month, and how highly."""
+    dated = _dated(attributed_ratings(ratings))
+    monthly = rating_totals(dated, ["user_id", utc_month("rated_at").alias("month")])
+    began = F.min("month").over(Window.partitionBy("user_id"))
+    months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    cohorts = monthly.withColumn("cohort_month", began).groupBy("cohort_month", months_since)
+    size = F.max("n_active").over(Window.partitionBy("cohort_month"))
+    return cohorts.agg(F.count("*").alias("n_active"), *pooled_ratings()).select(
+        "cohort_month",
+        "months_since",
+        size.alias("cohort_size"),
+        "n_active",
+        (F.col("n_active") / size).alias("retention"),
+        "n_ratings",
+        "avg_rating",
+    )
+
+
 def rating_bursts(
     ratings: DataFrame, lookback_days: int = 28, factor: int = 5, min_count: int = 10
 ) -> DataFrame:

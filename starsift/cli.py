@@ -44,6 +44,7 @@ JOBS = (
     loads.load_users,
     loads.load_reviews,
     audits.audit_delivery,
+    audits.measure_drift,
     merges.merge_movies,
     merges.merge_users,
     refreshes.refresh_ratings,
@@ -53,6 +54,7 @@ JOBS = (
     scoring.score_ratings,
     scoring.score_sentiment,
     scoring.score_aspects,
+    scoring.score_accents,
     streams.stream_movie_ratings,
     streams.stream_genre_daily_ratings,
     streams.stream_segment_ratings,

@@ -5,9 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starsift.analyses.drift import drift, field_counts
 from starsift.analyses.quality import INPUT_NAMES, broken_lines, tally_lines, verdict_counts
 from starsift.operators.joins import lookup
-from starsift.sources.files import read_lines
+from starsift.sources.files import read_lines, read_ratings, read_reviews
+from starsift.sources.warehouse import Warehouse
 from starsift.storage.folders import Folder, Paths, check_paths, write_table
 from starsift.storage.scratch import materialize
 
@@ -45,6 +47,19 @@ def audit_delivery(
         _numbered_by_file(broken_lines(tally), tally).write.parquet(f"{draft}/quarantine")
 
 
+def measure_drift(
+    spark: SparkSession, warehouse: str, ratings: str, reviews: str, output: str
+) -> DataFrame:
+    """Compare a delivery's mix of ratings and review labels with the stored history.
+
+    ``ratings`` and ``reviews`` are each a file, a folder or a pattern. Returns the table written.
+    """
+    check_paths(spark, warehouse, ratings, reviews, output=output)
+    history = Warehouse(spark, warehouse)
+    delivered = field_counts(read_ratings(spark, ratings), read_reviews(spark, reviews))
+    return write_table(drift(field_counts(history.ratings, history.reviews), delivered), output)
+
+
 def _numbered_by_file(lines: DataFrame, tally: DataFrame) -> DataFrame:
     """Each block of a file is numbered by the task that reads it; shift it past those before."""
     block = ["input_name", *_BLOCK]

@@ -5,6 +5,7 @@ The plans in ``plans.learning`` train these models and store them at their ``mod
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.models.accents import AccentModel, with_plain_text
 from starsift.models.aspects import AspectTagger
 from starsift.models.features import whole_reviews
 from starsift.models.rating_prediction import RatingModel
@@ -29,3 +30,10 @@ def score_aspects(spark: SparkSession, model: str, table: str, output: str) -> D
     check_paths(spark, model, table, output=output)
     comments = whole_reviews(spark.read.parquet(table))
     return write_table(AspectTagger.load(spark, model).predict(comments), output)
+
+
+def score_accents(spark: SparkSession, model: str, table: str, output: str) -> DataFrame:
+    """Restore the accents of every comment in a table of review rows."""
+    check_paths(spark, model, table, output=output)
+    plain = with_plain_text(spark.read.parquet(table)).drop("words")
+    return write_table(AccentModel.load(spark, model).predict(plain), output)

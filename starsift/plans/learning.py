@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.strings import or_empty, trimmed
-from starsift.models import recommendation, tastes, topics, word_vectors
+from starsift.models import clauses, recommendation, tastes, topics, word_vectors
+from starsift.models.accents import AccentModel, with_plain_text
 from starsift.models.aspects import AspectTagger
 from starsift.models.features import whole_reviews
 from starsift.models.rating_prediction import RatingModel
@@ -68,6 +69,26 @@ def tag_review_aspects(
     return AspectTagger.load(spark, model).predict(comments.where(F.col("posted_at") >= cutoff))
 
 
+def opinion_clauses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clause of its comment that each labelled row is about."""
+    tables = Warehouse(spark, data_dir)
+    return clauses.opinion_clauses(tables.corpus, tables.stopwords)
+
+
+def restore_accents(
+    spark: SparkSession, data_dir: str, model: str | None = None, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """Train and store an accent model, and apply it to plain comments and all since the cutoff."""
+    model = model or scratch_path(spark, "accent_model")
+    reviews = Warehouse(spark, data_dir).corpus
+    AccentModel.fit(reviews.where(F.col("posted_at") < cutoff)).save(model)
+    is_plain = (F.size("words") > 0) & ~F.col("has_accents")
+    wanted = with_plain_text(reviews).where((F.col("posted_at") >= cutoff) | is_plain)
+    return AccentModel.load(spark, model).predict(
+        materialize(wanted.select("row_no", "plain_text"))
+    )
+
+
 def review_topics(
     spark: SparkSession, data_dir: str, model: str | None = None, n_topics: int = 10
 ) -> DataFrame:

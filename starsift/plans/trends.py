@@ -27,6 +27,25 @@ WINDOW so_far AS (PARTITION BY genre ORDER BY month_start),
 """
 
 
+def rater_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users keep rating in the months after their first, and how their mean moves."""
+    return trends.rater_cohorts(Warehouse(spark, data_dir).ratings)
+
+
+RATER_COHORTS_SQL = f"""WITH {STORED_RATINGS}, members AS (
+    SELECT user_id, CAST(date_trunc('month', min(rated_on)) AS DATE) AS cohort_month
+    FROM attributed WHERE rated_on IS NOT NULL GROUP BY user_id
+), sizes AS (
+    SELECT cohort_month, count(*) AS cohort_size FROM members GROUP BY cohort_month
+)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, rated_on) AS INTEGER) AS months_since,
+       cohort_size, count(DISTINCT user_id) AS n_active, n_active / cohort_size AS retention,
+       count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM attributed JOIN members USING (user_id) JOIN sizes USING (cohort_month)
+WHERE rated_on IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a movie got far more ratings than usual."""
     return trends.rating_bursts(Warehouse(spark, data_dir).ratings)

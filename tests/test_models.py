@@ -1,6 +1,8 @@
 """Models are judged on held-out rows, and must give well-formed answers on odd ones."""
 
 import random
+import re
+import unicodedata
 from collections import Counter
 from itertools import islice
 from statistics import fmean
@@ -16,7 +18,7 @@ from starsift.models.tastes import taste_profiles
 from starsift.models.topics import TopicModel
 from starsift.models.word_vectors import nearest_words, word_vectors
 from starsift.plans import learning
-from tests.brute_force import CUTOFF, Tables, grouped, trim
+from tests.brute_force import CUTOFF, Tables, grouped, tokens, trim
 from tests.odd_tables import odd_tables
 from tests.support import assert_rows, frame, rows, write_warehouse
 
@@ -156,6 +158,65 @@ def test_aspect_tags_match_the_labels(spark, data_dir, learnable):
         assert 2 * correct / sum(len(truth) + len(tags) for truth, tags in judged) >= 0.7
 
 
+def test_chosen_clauses_hold_the_words_that_mark_their_labels(spark, data_dir, learnable):
+    tables = Tables(data_dir)
+    labelled = {r.row_no: r for r in tables.reviews if trim(r.aspect) and trim(r.category)}
+    labels = {
+        key: list(enumerate(map(trim, (r.aspect, r.category)))) for key, r in labelled.items()
+    }
+    held = {key: set(tables.words(row.comment_text)) for key, row in labelled.items()}
+    n_word, n_label = (Counter(x for xs in table.values() for x in xs) for table in (held, labels))
+    n_both = Counter(
+        (label, word) for key in labelled for label in labels[key] for word in held[key]
+    )
+    marking = {
+        (label, word)
+        for (label, word), n in n_both.items()
+        if n >= max(20, n_label[label] / 50, 3 * n_label[label] * n_word[word] / len(labelled))
+    }
+
+    result, hits = rows(learning.opinion_clauses(spark, data_dir)), []
+    assert sorted(row[0] for row in result) == sorted(labelled)
+    for key, number, text in result:
+        pieces = re.split(r"[\n.,;!?]", labelled[key].comment_text or "")
+        clauses = dict(enumerate(filter(None, map(trim, pieces)), start=1))
+        assert text == clauses[number] if clauses else (number, text) == (None, None)
+        telling = [
+            place
+            for place, clause in clauses.items()
+            if any((label, word) in marking for label in labels[key] for word in tokens(clause))
+        ]
+        hits += [number in telling] if telling else []
+    alike = ((labelled[key], key, number) for key, number, _ in result)
+    answers = grouped(((r.comment_text, r.sentiment, *labels[key]), n) for r, key, n in alike)
+    assert all(len(numbers) == 1 for numbers in answers.values())
+    if learnable:
+        assert fmean(hits) >= 0.85
+
+
+def test_accents_are_restored_from_the_plain_text_alone(spark, data_dir, learnable):
+    def plain(text):
+        return unicodedata.normalize(
+            "NFD", text.replace("đ", "d")
+        ).encode("ascii", "ignore").decode()
+
+    texts = ((row, " ".join(tokens(row.comment_text))) for row in Tables(data_dir).reviews)
+    originals = {
+        row.row_no: text
+        for row, text in texts
+        if (text and text.isascii()) or (row.posted_at and row.posted_at >= CUTOFF)
+    }
+    result = rows(learning.restore_accents(spark, data_dir))
+    assert sorted(row[0] for row in result) == sorted(originals)
+    assert all(plain(originals[key]) == typed == plain(restored) for key, typed, restored in result)
+    assert all(len(answers) == 1 for answers in grouped(row[1:] for row in result).values())
+    if learnable:
+        accented = [
+            (originals[key], text) for key, _, text in result if not originals[key].isascii()
+        ]
+        assert fmean(a == b for pair in accented for a, b in zip(*map(str.split, pair))) >= 0.93
+
+
 def test_tagger_falls_back_on_its_likeliest_cue(spark):
     cues = [("giường", "BEDROOMS", 0.9), ("lễ tân", "STAFF", 0.85), ("êm", "STAFF", 0.6)]
     tagger = AspectTagger(frame(spark, "term string, aspect string, confidence double", cues))
@@ -171,6 +232,7 @@ def test_tagger_falls_back_on_its_likeliest_cue(spark):
         (learning.predict_ratings, "score-ratings", "ratings"),
         (learning.classify_sentiment, "score-sentiment", "reviews"),
         (learning.tag_review_aspects, "score-aspects", "reviews"),
+        (learning.restore_accents, "score-accents", "reviews"),
     ],
 )
 def test_a_stored_model_scores_alike_later(spark, odd_dir, tmp_path, plan, command, table):

@@ -100,6 +100,22 @@ def test_the_quarantine_holds_exactly_the_broken_lines(spark, odd_dir, tmp_path)
     assert rows(spark.read.parquet(path).groupBy("input_name", "verdict").count()) == rows(broken)
 
 
+def test_drift_compares_the_shares_of_each_fields_values(spark, warehouse, tmp_path):
+    rating_file = write_text(tmp_path / "ratings", "u,m,1\nu,m,1e0\nu,m,10\nu,m,bad\nshort\n")
+    review_file = write_text(tmp_path / "reviews", "1;text;PRICES ; ;Positive\n2;short\n")
+    assert_rows(
+        audits.measure_drift(spark, warehouse, rating_file, review_file, tmp_path / "drift"),
+        [
+            ("rating", "1.0", 3, 2, 1.0, 0.5, 0.5),
+            ("rating", "other", 0, 2, 0.0, 0.5, 0.5),
+            ("category", "PRICES", 1, 1, 1.0, 1.0, 0.0),
+            ("aspect", "", 1, 1, 1.0, 1.0, 0.0),
+            ("sentiment", "", 1, 0, 1.0, 0.0, 1.0),
+            ("sentiment", "positive", 0, 1, 0.0, 1.0, 1.0),
+        ],
+    )
+
+
 def test_merging_twice_changes_no_value(spark, warehouse, delivery, tmp_path):
     table = SnapshotTable(spark, tmp_path / "movies")
     first = merges.merge_movies(spark, warehouse, delivery.movies, table.folder.path)

@@ -253,6 +253,22 @@ def test_exactly_five_times_the_earlier_rate_is_no_burst(check):
     )
 
 
+def test_a_user_who_skips_a_month_counts_again_on_returning(check):
+    check(
+        "rater_cohorts",
+        "cohort_month date, months_since int, cohort_size bigint, n_active bigint, "
+        "retention double, n_ratings bigint, avg_rating double",
+        [(date(2023, 12, 1), 0, 2, 2, 1.0, 3, 2.0), (date(2023, 12, 1), 2, 2, 1, 0.5, 1, 5.0)],
+        ratings=[
+            *rated("", "a", 1, 1, at="2023-12-31 23:59"),
+            *rated("", "b", 5, at="2024-02-01"),
+            *rated("m", "a", 4, at="2023-12-01"),
+            *rated("m", "a", math.nan, at="2023-01-01"),
+            *rated("f", "a", 3),
+        ],
+    )
+
+
 def test_similar_movies(check):
     # Movies 1 to 7 have the same five users. The last one also has a sixth, and 8 has only four.
     audiences = {**dict.fromkeys("123456", "abcde"), "7": "abcdeff", "8": "abcd"}
