@@ -80,9 +80,9 @@ def remove_repeated_spans(
     are what lies between ASCII white space. A removed word takes the white space after it along,
     and nothing else in the text changes.
 
-    Every row and other column is kept. The struct ``out`` is added or replaced, with ``n_words`` and
-    the removed ``spans`` (word numbers from 0, end excluded). Null, empty and short texts stay as
-    they are. Rows with the same id and text are one document and get the same result; null ids
+    Every row and other column is kept. The struct ``out`` is added or replaced, with ``n_words``
+    and the removed ``spans`` (word numbers from 0, end excluded). Null, empty and short texts stay
+    as they are. Rows with the same id and text are one document and get the same result; null ids
     come last, and other ties are ordered by a hash. ``tuning`` goes to ``repeated_spans``.
     """
     found, words = unused_name(), unused_name()
@@ -117,7 +117,7 @@ def repeated_spans(
     repeated = store_step(counts.where("count > 1"))
 
     automata = _broadcast_shards(texts, anchors, repeated, broadcast_anchors)
-    runs = (
+    runs = store_step(
         lookup(anchors, repeated, "anchor", "inner")
         .groupBy(*KEY)
         .agg(F.flatten(F.collect_set(F.array("anchor", "start", "end", "count"))).alias("runs"))
