@@ -65,7 +65,7 @@ class ShardTotals(ABC):
                 return
             if reused := [shard.shard for shard in shards if shard.is_reused]:
                 raise ValueError(f"{reused[0]} names different data than elsewhere or before")
-            lines = read_lines(spark, literal_paths([shard.location for shard in shards]))
+            lines = read_lines(spark, literal_paths([f for shard in shards for f in shard.files]))
             new = self.summarize(self.parse(lines))
             totals = sum_by(self.table.read().unionByName(new, allowMissingColumns=True), self.keys)
             applied = self.applied().union(step.select("shard", "n_bytes"))
@@ -74,13 +74,13 @@ class ShardTotals(ABC):
                 return
 
     def _outstanding(self, offered: DataFrame) -> DataFrame:
-        """Names with several sizes, and after them one location of each shard yet to be applied."""
+        """Names with several sizes, and after them one copy of each shard yet to be applied."""
         sightings = offered.unionByName(self.applied(), allowMissingColumns=True).groupBy("shard")
         shards = sightings.agg(
-            F.min("location").alias("location"),
+            F.min("files").alias("files"),
             F.min("n_bytes").alias("n_bytes"),
             (F.min("n_bytes") < F.max("n_bytes")).alias("is_reused"),
-            F.bool_and(F.isnotnull("location")).alias("is_new"),
+            F.bool_and(F.isnotnull("files")).alias("is_new"),
         )
         return shards.where("is_reused or is_new").orderBy(F.desc("is_reused"), "shard")
 

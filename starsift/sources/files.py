@@ -33,7 +33,7 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def list_shards(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``shard, location, n_bytes`` of every shard with any content. No file is opened.
+    """``shard, files, n_bytes`` of every shard with any content. No file is opened.
 
     A folder ``shard=NAME`` is known by that name wherever it lies, and a file by its full path.
     """
@@ -43,9 +43,9 @@ def list_shards(spark: SparkSession, paths: Paths) -> DataFrame:
     ]
     folder = F.nullif(F.regexp_extract("path", "^(.*/shard=[^/]*)/[^/]*$", 1), F.lit(""))
     shard = F.coalesce(F.substring_index(folder, "/", -1), "path").alias("shard")
-    by_shard = union_inputs(*listings).distinct()
-    location = F.coalesce(folder, "path").alias("location")
-    return by_shard.groupBy(shard, location).agg(F.sum("length").alias("n_bytes"))
+    copies = union_inputs(*listings).distinct().groupBy(shard, folder.alias("folder"))
+    members = F.sort_array(F.collect_list("path")).alias("files")
+    return copies.agg(members, F.sum("length").alias("n_bytes")).drop("folder")
 
 
 def literal_paths(paths: Sequence[str]) -> list[str]:

@@ -68,9 +68,9 @@ def test_shards_are_listed_by_path_or_by_folder_name_without_being_opened(spark,
         write_text(tmp_path / name, "broken")
     root = f"file:{tmp_path}"
     assert rows(files.list_shards(spark, [tmp_path, tmp_path / "eu"])) == [
-        (f"{root}/eu/part.gz", f"{root}/eu/part.gz", 6),
-        (f"{root}/us/part.gz", f"{root}/us/part.gz", 6),
-        ("shard=7", f"{root}/us/shard=7", 12),
+        (f"{root}/eu/part.gz", [f"{root}/eu/part.gz"], 6),
+        (f"{root}/us/part.gz", [f"{root}/us/part.gz"], 6),
+        ("shard=7", [f"{root}/us/shard=7/a.gz", f"{root}/us/shard=7/b.gz"], 12),
     ]
 
 
