@@ -14,17 +14,29 @@ from starsift.operators.aggregates import with_mean
 from starsift.storage.changes import TotalsTable, UpsertTable
 from starsift.storage.folders import Folder
 
+FOREVER = 36_500
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the lines, as ``line``, of text files that are moved into ``folder``."""
-    return _file_source(spark, files_per_batch).text(str(folder)).toDF("line")
+
+def watch_lines(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, memory_days: int = FOREVER
+) -> DataFrame:
+    """A stream of the lines, as ``line``, of text files that are moved into ``folder``.
+
+    Spark keeps the name of every file it has seen in memory for ``memory_days``, and ignores files
+    that are older than that by their modification time. Lower it if your files arrive fresh.
+    """
+    return _file_source(spark, files_per_batch, memory_days).text(str(folder)).toDF("line")
 
 
 def watch_table(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    memory_days: int = FOREVER,
 ) -> DataFrame:
-    """A stream of the rows of Parquet files that are moved into ``folder``."""
-    return _file_source(spark, files_per_batch).schema(schema).parquet(str(folder))
+    """A stream of the rows of Parquet files that are moved into ``folder``, as ``watch_lines``."""
+    return _file_source(spark, files_per_batch, memory_days).schema(schema).parquet(str(folder))
 
 
 class StreamJob(ABC):
@@ -117,7 +129,6 @@ def drain(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def _file_source(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+def _file_source(spark: SparkSession, files_per_batch: int | None, days: int) -> DataStreamReader:
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=f"{days}d")
     return reader if files_per_batch is None else reader.options(maxFilesPerTrigger=files_per_batch)
