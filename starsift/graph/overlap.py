@@ -132,7 +132,8 @@ class _Audiences:
 
     def mask_pairs(self) -> DataFrame:
         """``mask, other_mask, n_shared`` for the masks in use that overlap enough, both ways."""
-        masks = self.heavily_rated.select(F.lit("masks").alias("kind"), "mask").distinct()
+        in_use = self.heavily_rated.select("mask").distinct()
+        masks = materialize(in_use.withColumn("kind", F.lit("masks")))
         different = co_occurrences(masks, ["kind"], "mask")
         ordered = both_ways(different, mask=("first", "second"), other_mask=("second", "first"))
         pairs = ordered.select("mask", "other_mask").union(masks.select("mask", "mask"))
