@@ -4,10 +4,11 @@ The corpus is its own reference. Reference shards become suffix automata, docume
 through them for their matching statistics, and the maximal matches above a length are cut out.
 
 Streaming every document through every shard would be quadratic, so shards are chosen by content.
-A window's *anchor* is the smallest hash of its short word groups, which equal windows share. A
-*fragment* is a run of windows with one anchor, and needs to meet only that anchor's shard:
+A window's *anchor* is the smallest hash of its short word groups, which equal windows share. Each
+anchor belongs to the shard of one of the places where it occurs, chosen so that the anchors of a
+copied passage agree. A *fragment* is a run of windows that need to meet the same shard:
 
-1. Fragments whose anchor occurs once can match nothing and are set aside.
+1. Windows whose anchor occurs once can match nothing and are set aside.
 2. The shards of the most frequent anchors, of a fixed total size, are broadcast. Boilerplate and
    mass copies are matched against them where they are read.
 3. What remains travels to its shard, whose automaton is built in that task.
@@ -17,7 +18,6 @@ A window's *anchor* is the smallest hash of its short word groups, which equal w
 Hashes only route. Matches are made on the words themselves, so the result is exact.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby
@@ -40,9 +40,10 @@ from starsift.llm.words import bounds_of, byte_strings, enumerate_groups, window
 from starsift.operators.joins import lookup
 from starsift.operators.partitioning import partition_by
 
-_FRAGMENT_WINDOWS = 128
+_RUN_WINDOWS = 128
+_PLACE_WORDS = 512
 _SHARD_BYTES = 1 << 15
-_BROADCAST_FRAGMENT_BYTES = 512
+_BROADCAST_RUN_BYTES = 512
 
 _ANCHORS = "doc_order long, doc_hash long, anchor long, start int, end int, occurrences int"
 _FRAGMENTS = (
@@ -65,8 +66,17 @@ class _Fragment(NamedTuple):
     def position(self) -> int:
         return (self.doc_order << 96) + (self.doc_hash << 32) + self.start
 
-    def part(self, start: int, end: int, text: bytes | None = None) -> "_Fragment":
-        shard = self.doc_hash if text is None else xxh3_64_intdigest(text) >> 1
+    def repeat(self, start: int, end: int) -> "_Fragment":
+        return self._part(self.doc_hash, start, end, None)
+
+    def rest(self, words: list[bytes], start: int, end: int) -> "_Fragment":
+        return self._part(self.shard, start, end, b" ".join(words[start:end]))
+
+    def window(self, words: list[bytes], start: int, width: int) -> "_Fragment":
+        text = b" ".join(words[start : start + width])
+        return self._part(xxh3_64_intdigest(text) >> 1, start, start + width, text)
+
+    def _part(self, shard: int, start: int, end: int, text: bytes | None) -> "_Fragment":
         offset = self.start
         return _Fragment(shard, self.doc_order, self.doc_hash, offset + start, offset + end, text)
 
@@ -113,16 +123,17 @@ def repeated_spans(
         raise ValueError("min_words must be at least 1")
     texts = docs.select(*document_key(), whole_text().cast("binary").alias("text"))
     anchors = store_step(map_batches(texts, partial(_anchor_runs, min_words), _ANCHORS))
-    counts = anchors.groupBy("anchor").agg(F.sum("occurrences").alias("count"))
+    place = F.shiftright("doc_hash", 1) + F.floor(F.col("start") / _PLACE_WORDS)
+    counts = anchors.groupBy("anchor").agg(
+        F.sum("occurrences").alias("count"), F.xxhash64(F.min(place)).alias("shard")
+    )
     repeated = store_step(counts.where("count > 1"))
 
     automata = _broadcast_shards(texts, anchors, repeated, broadcast_anchors)
-    runs = store_step(
-        lookup(anchors, repeated, "anchor", "inner")
-        .groupBy(*KEY)
-        .agg(F.flatten(F.collect_set(F.array("anchor", "start", "end", "count"))).alias("runs"))
-    )
-    stream = partial(_stream_documents, automata, min_words, crowd)
+    root = F.pow(F.lit(2), F.round(F.log2("count") / 2)).cast("long")
+    divisions = F.when(F.col("count") > crowd, root).otherwise(1)
+    runs = store_step(_list_runs(lookup(anchors, repeated, "anchor", "inner"), divisions))
+    stream = partial(_stream_documents, automata, min_words)
     fragments = map_rows(lookup(texts, runs, KEY, "inner"), stream, _FRAGMENTS)
     matched = store_step(_match_in_shards(fragments, min_words))
     rematched = _match_in_shards(matched.where("text is not null"), min_words)
@@ -130,7 +141,7 @@ def repeated_spans(
 
 
 def _anchor_runs(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Each fragment's anchor and extent. ``occurrences`` is 2 if it holds the anchor again."""
+    """Each run of windows with one anchor. ``occurrences`` is 2 if it holds the anchor again."""
     group = max(1, width * 2 // 5)
     choices = width - group + 1
     for batch in text_slices(batches):
@@ -148,7 +159,7 @@ def _anchor_runs(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list
 
         changes = np.flatnonzero((start == 0) | (anchor != np.roll(anchor, 1)))
         _, age = enumerate_groups(np.diff(changes, append=len(anchor)))
-        first = np.flatnonzero(age % _FRAGMENT_WINDOWS == 0)
+        first = np.flatnonzero(age % _RUN_WINDOWS == 0)
         last = np.append(first[1:], len(anchor)) - 1
         opening, closing = (place[at] + windows[place[at]].argmin(axis=1) for at in (first, last))
         yield [
@@ -160,54 +171,66 @@ def _anchor_runs(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list
         ]
 
 
+def _list_runs(runs: DataFrame, divisions: Column) -> DataFrame:
+    """Per document, ``start, end, shard, divisions`` of all its runs in one flat, sorted list."""
+    listed = F.sort_array(F.collect_set(F.array("start", "end", "shard", divisions)))
+    return runs.groupBy(*KEY).agg(F.flatten(listed).alias("runs"))
+
+
 def _broadcast_shards(
     texts: DataFrame, anchors: DataFrame, repeated: DataFrame, limit: int
 ) -> Broadcast:
-    """Automata, by anchor, of the first fragments of the ``limit`` most frequent anchors."""
-    frequent = repeated.where("count > 2").orderBy(F.desc("count"), "anchor").limit(limit)
+    """Automata, by shard, of the first runs of the ``limit`` most frequent anchors."""
+
+    def cut(rows: Iterable[tuple]) -> Iterator[_Fragment]:
+        for *key, text, runs in rows:
+            words = text.split()
+            for start, end, shard, _ in runs.reshape(-1, 4).tolist():
+                if len(passage := b" ".join(words[start:end])) <= _BROADCAST_RUN_BYTES:
+                    yield _Fragment(shard, *key, start, end, passage)
+
+    frequent = repeated.orderBy(F.desc("count"), "anchor").limit(limit)
     firsts = (
         anchors.join(F.broadcast(frequent), "anchor")
-        .groupBy("anchor", "count")
-        .agg(F.min(F.struct(*KEY, "start", "end")).alias("first"))
-        .select("anchor", "count", "first.*")
-        .groupBy(*KEY)
-        .agg(F.flatten(F.collect_list(F.array("anchor", "start", "end", "count"))).alias("runs"))
+        .groupBy("anchor")
+        .agg(F.min(F.struct(*KEY, "start", "end", "shard")).alias("first"))
     )
-    fragments = map_rows(
-        texts.join(F.broadcast(firsts), list(KEY)),
-        lambda rows: (fragment for fragment, _ in _cut_fragments(rows)),
-        _FRAGMENTS,
-    )
-    small = fragments.where(F.octet_length("text") <= _BROADCAST_FRAGMENT_BYTES).distinct()
-    shards = _reference_shards(sorted(map(tuple, small.collect())))
+    runs = _list_runs(firsts.select("first.*"), F.lit(1))
+    reference = map_rows(texts.join(F.broadcast(runs), list(KEY)), cut, _FRAGMENTS).distinct()
+    shards = _reference_shards(sorted(map(tuple, reference.collect())))
     automata = {member.shard: automaton for automaton, members in shards for member in members}
     return texts.sparkSession.sparkContext.broadcast(automata)
 
 
-def _cut_fragments(rows: Iterable[tuple]) -> Iterator[tuple[_Fragment, int]]:
-    """The listed fragments of each document, with how often their anchors occur."""
-    for doc_order, doc_hash, text, runs in rows:
-        words = text.split()
-        for anchor, start, end, count in runs.reshape(-1, 4).tolist():
-            passage = b" ".join(words[start:end])
-            yield _Fragment(anchor, doc_order, doc_hash, start, end, passage), count
-
-
 def _stream_documents(
-    automata: Broadcast, width: int, crowd: int, rows: Iterable[tuple]
+    automata: Broadcast, width: int, rows: Iterable[tuple]
 ) -> Iterator[_Fragment]:
     """Match documents against the broadcast shards, and address the rest to their own shards."""
-    by_anchor = automata.value
-    for fragment, count in _cut_fragments(rows):
-        if automaton := by_anchor.get(fragment.shard):
-            lengths = automaton.matching_statistics(fragment.text.split(), fragment.position)
-            if lengths[-1] == len(lengths) >= width:
-                yield fragment.part(0, len(lengths))
-                continue
-        if count > crowd:
-            division = (fragment.doc_hash + fragment.start) % math.isqrt(count)
-            fragment = fragment._replace(shard=fragment.shard ^ division, divided=True)
-        yield fragment
+    for *key, text, runs in rows:
+        document = text.split()
+        for first, last, shard, divisions in _joined(runs.reshape(-1, 4), width):
+            fragment, words = _Fragment(shard, *key, first, last), document[first:last]
+            spans = [(False, 0, len(words))]
+            if automaton := automata.value.get(shard):
+                spans = maximal_spans(
+                    automaton.matching_statistics(words, fragment.position), width
+                )
+            division = (fragment.doc_hash + first // _PLACE_WORDS) % divisions
+            for matched, start, end in spans:
+                if matched:
+                    yield fragment.repeat(start, end)
+                else:
+                    rest = fragment.rest(words, start, end)
+                    yield rest._replace(shard=shard ^ division, divided=divisions > 1)
+
+
+def _joined(runs: np.ndarray, width: int) -> list[list[int]]:
+    """Runs made one wherever they follow each other and go to the same shard."""
+    follows = runs[1:, 0] == runs[:-1, 1] - width + 1
+    breaks = ~(follows & (runs[1:, 2:] == runs[:-1, 2:]).all(axis=1))
+    joined = runs[np.append(True, breaks)]
+    joined[:, 1] = runs[np.append(breaks, True), 1]
+    return joined.tolist()
 
 
 def _match_in_shards(fragments: DataFrame, width: int) -> DataFrame:
@@ -221,13 +244,12 @@ def _match_in_shards(fragments: DataFrame, width: int) -> DataFrame:
                     continue
                 words = fragment.text.split()
                 lengths = automaton.matching_statistics(words, fragment.position)
-                for start, end in maximal_spans(lengths, width):
-                    yield fragment.part(start, end)
-                if fragment.divided:
-                    for end, length in enumerate(lengths[width - 1 :], width):
-                        if length < width:
-                            start = end - width
-                            yield fragment.part(start, end, b" ".join(words[start:end]))
+                for matched, start, end in maximal_spans(lengths, width):
+                    if matched:
+                        yield fragment.repeat(start, end)
+                    elif fragment.divided:
+                        starts = range(start, end - width + 1)
+                        yield from (fragment.window(words, first, width) for first in starts)
 
     sharded = partition_by(fragments, "shard").sortWithinPartitions("shard")
     return map_rows(sharded, match, _FRAGMENTS)
@@ -247,11 +269,11 @@ def _reference_shards(rows: Iterable[tuple]) -> Iterator[tuple[SuffixAutomaton,
 
 
 def _automaton_of(members: list[_Fragment]) -> SuffixAutomaton:
-    automaton, added = SuffixAutomaton(), {None}
+    automaton = SuffixAutomaton()
     for fragment in sorted(members, key=attrgetter(*KEY, "start")):
-        if fragment.text not in added:
-            added.add(fragment.text)
-            automaton.add(fragment.text.split(), fragment.position)
+        words = (fragment.text or b"").split()
+        if not automaton.contains(words):
+            automaton.add(words, fragment.position)
     return automaton
 
 

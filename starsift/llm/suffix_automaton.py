@@ -1,6 +1,7 @@
 """A suffix automaton over words (Blumer et al., 1985) that knows where each run first ends."""
 
 from collections.abc import Hashable, Iterator, Sequence
+from itertools import groupby
 
 
 class SuffixAutomaton:
@@ -34,6 +35,14 @@ class SuffixAutomaton:
                 link[last] = target if is_whole else self._split(state, word, target)
         self._last = last
 
+    def contains(self, words: Sequence[Hashable]) -> bool:
+        """Whether the words occur in this order, without a gap, in some passage."""
+        edges, state = self._edges, 0
+        for word in words:
+            if not (state := edges[state].get(word)):
+                return False
+        return True
+
     def matching_statistics(self, words: Sequence[Hashable], position: int) -> list[int]:
         """For each word, the length of the longest run ending there that also ends earlier."""
         edges, link, longest, first_end = self._edges, self._link, self._longest, self._first_end
@@ -68,8 +77,13 @@ class SuffixAutomaton:
         return clone
 
 
-def maximal_spans(lengths: Sequence[int], min_length: int) -> Iterator[tuple[int, int]]:
-    """``start, end`` of each match of at least ``min_length`` that the next word doesn't extend."""
-    for end, (length, following) in enumerate(zip(lengths, [*lengths[1:], 0]), 1):
-        if following <= length >= min_length:
-            yield end - length, end
+def maximal_spans(lengths: Sequence[int], width: int) -> Iterator[tuple[bool, int, int]]:
+    """``matched, start, end`` of the longest spans whose windows all match, or none of them.
+
+    ``lengths`` are matching statistics. A window matches if they reach its ``width`` at its end.
+    """
+    start = 0
+    for matched, windows in groupby(lengths[width - 1 :], width.__le__):
+        count = len(list(windows))
+        yield matched, start, start + count + width - 1
+        start += count

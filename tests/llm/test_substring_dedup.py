@@ -48,8 +48,9 @@ def test_matching_statistics_are_the_longest_matches_that_end_earlier(passages):
         assert automaton.matching_statistics(passage, 100 * number) == expected
 
 
-def test_only_maximal_spans_are_reported():
-    assert list(maximal_spans([1, 2, 3, 4, 3, 0, 1, 2], 3)) == [(0, 4), (2, 5)]
+def test_spans_are_maximal():
+    spans = maximal_spans([1, 2, 3, 4, 3, 0, 1, 2, 3], 3)
+    assert list(spans) == [(True, 0, 5), (False, 3, 8), (True, 6, 9)]
 
 
 def test_digests_match_their_sql(spark, sample_dir):
@@ -62,7 +63,11 @@ def test_digests_match_their_sql(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "width, tuning", [(1, {}), (6, {"crowd": 3, "broadcast_anchors": 0}), (20, {"crowd": 8})]
+    "width, tuning", [
+        (1, {}),
+        (6, {"crowd": 3, "broadcast_anchors": 0}),
+        (20, {"crowd": 24, "broadcast_anchors": 50}),
+    ]
 )
 def test_crowded_and_periodic_text_is_exact_on_every_route(spark, width, tuning):
     draw, common = random.Random(0), made_up_words(45, "common")
@@ -71,6 +76,10 @@ def test_crowded_and_periodic_text_is_exact_on_every_route(spark, width, tuning)
         passage = common[draw.randrange(20) : draw.randrange(25, 46)]
         noise = made_up_words(draw.randrange(60), doc_id, vocabulary=2)
         records.append((doc_id, " ".join([*noise[:30], *passage, *noise[30:]])))
+    original = made_up_words(1500, "original")
+    for doc_id in range(1000, 1030):
+        edited = [word if draw.random() < 0.99 else "edit" for word in original]
+        records.append((doc_id, " ".join(edited[draw.randrange(600) :])))
     assert_matches_brute_force(spark, records, width, **tuning)
 
 
