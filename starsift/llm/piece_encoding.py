@@ -5,6 +5,7 @@ compatible with the piece before, and otherwise its next shorter prefix. When no
 position is marked as failed and the piece before is shortened. The pieces up to a position are
 always that prefix's own encoding, so no position is tried twice and the time is linear.
 
+Texts are first cut wherever no merge reaches across, and each distinct stretch is encoded once.
 The sentencepiece library reads the model, normalizes and decodes. It never encodes.
 """
 
@@ -16,15 +17,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from starsift.llm.merges import Compatibility
 from starsift.llm.tables import PIECE_TOKENIZER, read_tokenizer
 from starsift.llm.tasks import batch_function, python_values, whole_text
-from starsift.llm.words import WordMemo, flat_bytes
+from starsift.llm.words import WordMemo, code_points, flat_bytes
 
-_SPACE = "▁"
+_PAIR_SLOTS = 1 << 20
 
 
 def encode_pieces(
@@ -36,7 +37,7 @@ def encode_pieces(
     empty text has. Every row and other column is kept. The model must be of the merge type, with
     byte fallback and without user-defined symbols.
     """
-    codec = _shared_codec(docs, model_file)
+    codec = share_codec(docs.sparkSession, model_file)
     encode = batch_function(lambda texts: codec.value.encode(texts, add_ends), "array<int>")
     return docs.withColumn(out, encode(whole_text()))
 
@@ -48,14 +49,14 @@ def decode_pieces(
 
     It is null if the list is null, or holds a null or a number that isn't an id.
     """
-    codec = _shared_codec(encoded, model_file)
+    codec = share_codec(encoded.sparkSession, model_file)
     decode = batch_function(lambda lists: codec.value.decode(lists), "string")
     return encoded.withColumn(out, decode(ids))
 
 
-def _shared_codec(df: DataFrame, model_file: str | None) -> Broadcast:
-    codec = PieceCodec(read_tokenizer(model_file, PIECE_TOKENIZER))
-    return df.sparkSession.sparkContext.broadcast(codec)
+def share_codec(spark: SparkSession, model_file: str | None = None) -> Broadcast:
+    """The ``PieceCodec`` of a model, for use inside tasks."""
+    return spark.sparkContext.broadcast(PieceCodec(read_tokenizer(model_file, PIECE_TOKENIZER)))
 
 
 class PieceCodec:
@@ -73,8 +74,9 @@ class PieceCodec:
         """The list of ids of each text."""
         normalized = pa.array(map(self._library.normalize, python_values(texts)), pa.large_string())
         data, bounds = flat_bytes(normalized)
-        ids, bounds = self._memo.expand(data, bounds, self._word_starts(data))
-        for edge, token in (slice(-1), self._library.bos_id()), (slice(1, None), self._library.eos_id()):
+        ids, bounds = self._memo.expand(data, bounds, self._encoder.sure_boundaries(data))
+        begin, end = self._library.bos_id(), self._library.eos_id()
+        for edge, token in (slice(-1), begin), (slice(1, None), end):
             if add_ends and token >= 0:
                 ids, bounds = np.insert(ids, bounds[edge], token), bounds + np.arange(len(bounds))
         return pa.ListArray.from_arrays(bounds, ids)
@@ -83,9 +85,9 @@ class PieceCodec:
         """The text of each list of ids."""
         ids = lists.flatten().fill_null(-1).to_numpy()
         rows = np.split(ids, np.cumsum(pc.list_value_length(lists).fill_null(0))[:-1])
-        size = self._library.vocab_size()
+        size, decode = self._library.vocab_size(), self._library.decode
         texts = [
-            self._library.decode(row.tolist()) if given and ((0 <= row) & (row < size)).all() else None
+            decode(row) if given and ((0 <= row) & (row < size)).all() else None
             for row, given in zip(rows, lists.is_valid().to_pylist())
         ]
         return pa.array(texts, pa.string())
@@ -100,17 +102,11 @@ class PieceCodec:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        encode = self._encoder.encode
-        return WordMemo(lambda words: (array("i", encode(w.decode())).tobytes() for w in words), np.int32)
+        return WordMemo(self._encode_words, np.int32)
 
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """Where a run of spaces begins, if the vocabulary has no piece that reaches across."""
-        starts = np.zeros(len(data), bool)
-        if self._encoder.keeps_words_apart:
-            first, second, third = _SPACE.encode()
-            starts[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-            starts[3:] &= ~starts[:-3]
-        return starts
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        encode = self._encoder.encode
+        return [array("i", encode(word.decode())).tobytes() for word in words]
 
 
 class BacktrackingEncoder:
@@ -125,7 +121,9 @@ class BacktrackingEncoder:
             for cut in range(1, len(text))
             if text[:cut] in tokens and text[cut:] in tokens
         }
-        self.keeps_words_apart = not any(_SPACE in text.lstrip(_SPACE) for text in tokens)
+        joints = np.array([(ord(left[-1]), ord(right[0])) for left, right in ranks], np.uint32)
+        self._never_joined = np.ones(_PAIR_SLOTS, bool)
+        self._never_joined[_pair_slots(*joints.reshape(-1, 2).T)] = False
         self._compatible = Compatibility(pieces, ranks)
         self._sizes = [len(text) or 1 for text in pieces]
         self._shorter = [_longest_prefix(text, tokens) for text in pieces]
@@ -136,6 +134,13 @@ class BacktrackingEncoder:
             self._automaton.add_word(text, token)
         self._automaton.make_automaton()
 
+    def sure_boundaries(self, data: np.ndarray) -> np.ndarray:
+        """Bytes that begin a character which no merge can join to the one before it."""
+        points, is_lead = code_points(data)
+        boundaries = np.zeros(len(data), bool)
+        boundaries[is_lead] = self._never_joined.take(_pair_slots(np.roll(points, 1), points))
+        return boundaries
+
     def encode(self, text: str) -> list[int]:
         """The ids that merging would give. A character without a piece becomes its bytes."""
         sizes, shorter, compatible = self._sizes, self._shorter, self._compatible
@@ -180,6 +185,10 @@ def _pieces(library: SentencePieceProcessor) -> list[str]:
     ]
 
 
+def _pair_slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left * np.uint32(1021) + right) % np.uint32(_PAIR_SLOTS)
+
+
 def _longest_prefix(text: str, tokens: dict[str, int]) -> int | None:
     prefixes = (text[:size] for size in range(len(text) - 1, 0, -1))
     return next((tokens[prefix] for prefix in prefixes if prefix in tokens), None)

@@ -15,6 +15,8 @@ from itertools import pairwise
 import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
 
+from starsift.llm.words import code_points
+
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _WHITE = range(5)
 _EXAMPLES = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -63,8 +65,7 @@ class Pretokenizer:
 
     def _piece_starts(self, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
         """Which bytes start a piece. The pattern sees nothing across the ``borders``."""
-        is_lead = data & 0xC0 != 0x80
-        points = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
+        points, is_lead = code_points(data)
         border = np.append(borders[is_lead], [True] * 3)
         kinds = self._classify(points)
         white, changes = kinds == _WHITE, kinds[1:] != kinds[:-1]

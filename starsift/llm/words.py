@@ -27,6 +27,11 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The characters that UTF-8 bytes spell, and which bytes begin one."""
+    return np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4"), data & 0xC0 != 0x80
+
+
 def byte_strings(texts: pa.Array) -> list[bytes]:
     """Each text in UTF-8. ``bytes.split`` then splits at exactly the bytes of ``IS_SPACE``."""
     return python_values(texts.cast(pa.large_binary()))
