@@ -2,13 +2,13 @@
 
 import hashlib
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import computed_once
@@ -18,13 +18,14 @@ from starsift.llm.decontamination import flag_contaminated
 from starsift.llm.html_text import extract_text
 from starsift.llm.language_id import fit_language_model, predict_language
 from starsift.llm.nearest_neighbours import build_index, search_index
-from starsift.llm.piece_encoding import decode_pieces, encode_pieces
+from starsift.llm.piece_encoding import encode_pieces, share_codec
 from starsift.llm.simhash import near_duplicate_groups
 from starsift.llm.substring_dedup import remove_repeated_spans
 from starsift.llm.tables import read_table
 from starsift.llm.tasks import batch_function, map_rows, python_values, whole_text
 from starsift.llm.token_counts import count_tokens
 from starsift.llm.token_files import read_token_files, write_token_files
+from starsift.llm.words import byte_strings
 from starsift.operators.partitioning import partition_by, spread
 from starsift.storage.scratch import scratch_path
 
@@ -76,7 +77,7 @@ def token_files(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Store all token ids as ORC, and read back each document's place, length and checksum."""
     output = output or scratch_path(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), output, end_id=0)
-    checksum = _digest_of_ids(zlib.crc32, "long").alias("ids_crc32")
+    checksum = batch_function(_checksums, "long")("ids").alias("ids_crc32")
     return read_token_files(spark, output).select("doc_id", "start", "n_tokens", checksum)
 
 
@@ -88,14 +89,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds a benchmark item, verbatim or with other values filled in."""
-    flagged = flag_contaminated(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    flagged = flag_contaminated(_documents(spark, data_dir), benchmark)
     n_items = F.size("item_ids").alias("n_items")
     return flagged.select("doc_id", "contaminated", "verbatim", n_items, "n_windows")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every web page, with its layout."""
-    return extract_text(spread(read_table(spark, data_dir, "pages"))).select("page_id", "url", "text")
+    pages = spread(read_table(spark, data_dir, "pages"))
+    return extract_text(pages).select("page_id", "url", "text")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +111,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third of them are held out of the training."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 3
     model = fit_language_model(read_table(spark, data_dir, "documents").where(fold != 1))
-    predicted = _documents(spark, data_dir).select(
-        "doc_id", fold.eqNullSafe(1).alias("held_out"), predict_language("text", model).alias("best")
-    )
-    return predicted.select("doc_id", "held_out", "best.*")
+    predicted = _documents(spark, data_dir).withColumn("best", predict_language("text", model))
+    return predicted.select("doc_id", fold.eqNullSafe(1).alias("held_out"), "best.*")
 
 
 def chat_digests(records: DataFrame) -> DataFrame:
@@ -144,13 +145,19 @@ def chat_digests(records: DataFrame) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and a digest of its SentencePiece ids, and one of their text."""
+    codec = share_codec(spark)
+
+    # One function of the ids, which Spark then runs in the very process that encodes them.
+    def summarize(lists: pa.Array) -> pa.Array:
+        contents = map(_packed, python_values(lists)), byte_strings(codec.value.decode(lists))
+        digests = [[hashlib.sha256(data).hexdigest() for data in rows] for rows in contents]
+        sizes = lists.value_lengths().cast(pa.int64())
+        names = "n_tokens", "ids_sha256", "decoded_sha256"
+        return pa.StructArray.from_arrays([sizes, *digests], names)
+
+    summary = batch_function(summarize, "n_tokens long, ids_sha256 string, decoded_sha256 string")
     encoded = encode_pieces(_documents(spark, data_dir))
-    return decode_pieces(encoded).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    return encoded.select("doc_id", summary("ids").alias("summary")).select("doc_id", "summary.*")
 
 
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
@@ -167,10 +174,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
 
-def _digest_of_ids(digest: Callable[[np.ndarray], int | str], returns: str) -> Column:
-    """A digest of ``ids`` as little-endian unsigned 32-bit integers."""
+def _checksums(lists: pa.Array) -> pa.Array:
+    return pa.array([zlib.crc32(_packed(ids)) for ids in python_values(lists)], pa.int64())
 
-    def digest_all(lists: pa.Array) -> pa.Array:
-        return pa.array([digest(ids.astype("<u4")) for ids in python_values(lists)])
 
-    return batch_function(digest_all, returns)("ids")
+def _packed(ids: np.ndarray) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return ids.astype("<u4").tobytes()
