@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName
@@ -61,12 +61,9 @@ def fit_language_model(
     examples = (
         labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
         .where("lang is not null and text != ''")
-        .withColumn("draw", F.xxhash64("text"))
+        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
     )
-    draws = examples.select("lang", "draw", F.bitwise_not("draw").alias("luck")).distinct()
-    drawn = top_k_per_group(draws, ["lang"], "luck", "draw", sample_texts).groupBy("lang")
-    cutoffs = drawn.agg(F.max("draw").alias("cutoff"))
-    cutoffs = cutoffs.orderBy("lang").limit(max_languages + 1).toArrow()
+    cutoffs = _cutoffs(examples, sample_texts).orderBy("lang").limit(max_languages + 1).toArrow()
     if len(cutoffs) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
     if not len(cutoffs):
@@ -123,6 +120,21 @@ def keep_identified(docs: DataFrame, model: LanguageModel, **limits: float) -> D
     return docs.where(predict_language("text", model, **limits)["accepted"])
 
 
+def _cutoffs(examples: DataFrame, count: int) -> DataFrame:
+    """Per language, a ``cutoff`` that nearly ``count`` distinct draws reach, and no more.
+
+    It is read off a histogram with 16 bands to a doubling, so no language's draws meet in one task.
+    """
+    band = F.floor(16 * F.log2(F.col("draw") + 1.0)).alias("band")
+    draws = examples.select("lang", "draw").distinct()
+    histogram = draws.groupBy("lang", band).agg(
+        F.count("*").alias("n"), F.min("draw").alias("lowest"), F.max("draw").alias("highest")
+    )
+    fits = F.sum("n").over(Window.partitionBy("lang").orderBy("band")) <= count
+    cutoff = F.coalesce(F.max(F.when(F.col("fits"), F.col("highest"))), F.min("lowest"))
+    return histogram.withColumn("fits", fits).groupBy("lang").agg(cutoff.alias("cutoff"))
+
+
 def _count_grams(examples: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in text_slices(batches):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm import queries
+from starsift.llm.context_tree import order_of
 from starsift.llm.language_id import fit_language_model, keep_identified, predict_language
 from tests.llm.support import awkward_documents, documents, prose, stored
 from tests.support import frame, rows
@@ -109,6 +110,15 @@ def test_without_labels_only_letterless_texts_are_rejected(spark):
     assert rows(kept.select("doc_id", predict_language("text", empty)["lang_pred"])) == [(1, "und")]
 
 
+@pytest.mark.parametrize("bound, least", [(1, 1), (100, 90), (1000, 600)])
+def test_the_sample_keeps_within_its_bound(spark, bound, least):
+    # Each text is three bytes of its own, so the longest grams count the texts that were learned.
+    texts = [chr(0x4E00 + number) for number in range(600)]
+    labelled = frame(spark, LABELLED, [("zh", text) for text in texts * 2])
+    tree = fit_language_model(labelled, order=2, sample_texts=bound).trees["zh"]
+    assert least <= np.count_nonzero(order_of(tree._grams) == 2) <= bound
+
+
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 2"):
         fit_language_model(frame(spark, LABELLED, zip("abc", "xyz")), max_languages=2)
