@@ -111,7 +111,7 @@ class _Audiences:
             .where(is_light | (n_heavier >= n_set_aside))
             .withColumns({"is_light": is_light, "movie": F.struct("code", "mask", "audience")})
         )
-        n_heavy = F.bit_count(F.col("first.mask").bitwiseAND(F.col("second.mask")))
+        n_heavy = _common_bits("first.mask", "second.mask")
         sizes = "first.audience", "second.audience"
         pairs = (
             co_occurrences(prefixes, ["user_id", "is_light"], "movie")
@@ -135,10 +135,10 @@ class _Audiences:
         in_use = self.heavily_rated.select("mask").distinct()
         masks = materialize(in_use.withColumn("kind", F.lit("masks")))
         different = co_occurrences(masks, ["kind"], "mask")
-        ordered = both_ways(different, mask=("first", "second"), other_mask=("second", "first"))
+        enough = different.where(_common_bits("first", "second") >= self.min_shared)
+        ordered = both_ways(enough, mask=("first", "second"), other_mask=("second", "first"))
         pairs = ordered.select("mask", "other_mask").union(masks.select("mask", "mask"))
-        n_shared = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).cast("bigint")
-        return pairs.withColumn("n_shared", n_shared).where(n_shared >= self.min_shared)
+        return pairs.withColumn("n_shared", _common_bits("mask", "other_mask").cast("bigint"))
 
     def smallest_movies(self, count: int) -> DataFrame:
         """``other_mask, other_movie_id, n_other``: each mask's movies with the fewest users."""
@@ -160,6 +160,10 @@ class _Audiences:
         )
 
 
+def _common_bits(one: str, other: str) -> Column:
+    return F.bit_count(F.col(one).bitwiseAND(F.col(other)))
+
+
 def _similarity(n_one: str, n_other: str) -> Column:
     return F.col("n_shared") / (F.col(n_one) + F.col(n_other) - F.col("n_shared"))
 
