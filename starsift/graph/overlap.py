@@ -6,6 +6,8 @@ an account that rates everything. The heaviest users are therefore kept as a bit
 and their part of every count is read from two masks. Other shelves are matched tile by tile.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,8 @@ def shared_audiences(shelves: DataFrame, min_shared: int) -> DataFrame:
     Each movie sets aside its ``min_shared - 1`` heaviest users, since two movies that share enough
     still meet through a lighter one (prefix filtering; Chaudhuri et al., 2006).
     """
-    return _Audiences(shelves, min_shared).pairs(n_set_aside=min_shared - 1)
+    audiences = _Audiences(shelves, min_shared, list(_largest_shelves(shelves)))
+    return audiences.pairs(n_set_aside=min_shared - 1)
 
 
 def closest_audiences(shelves: DataFrame, min_shared: int, k: int) -> DataFrame:
@@ -46,14 +49,15 @@ def closest_audiences(shelves: DataFrame, min_shared: int, k: int) -> DataFrame:
     No heavy shelf is paired. Movies that share only heavy users are the more similar the smaller
     their audiences, so of those with one overlap of masks, only the few smallest can be chosen.
     """
-    audiences = _Audiences(shelves, min_shared)
+    audiences = _Audiences(shelves, min_shared, _users_to_mask(shelves, min_shared))
     pair = ["movie_id", "other_movie_id"]
-    through_light = from_both_sides(audiences.pairs()).select(*pair, "n_shared", "similarity")
-    through_heavy = audiences.smallest_partners(audiences.mask_pairs(), k)
-    # A pair that shares both kinds of users comes twice, and the higher count is the whole one.
-    candidates = union_inputs(through_light, through_heavy).groupBy(*pair)
-    exact = candidates.agg(*[F.max(name).alias(name) for name in ("n_shared", "similarity")])
-    return top_k_per_group(exact, ["movie_id"], "similarity", "other_movie_id", k)
+    partners = from_both_sides(audiences.pairs()).select(*pair, "n_shared", "similarity")
+    if audiences.masks_can_link:
+        through_heavy = audiences.smallest_partners(audiences.mask_pairs(), k)
+        # A pair that shares both kinds of users comes twice, and the higher count is the whole one.
+        candidates = union_inputs(partners, through_heavy).groupBy(*pair)
+        partners = candidates.agg(*[F.max(name).alias(name) for name in ("n_shared", "similarity")])
+    return top_k_per_group(partners, ["movie_id"], "similarity", "other_movie_id", k)
 
 
 def audience_links(shelves: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
@@ -62,17 +66,18 @@ def audience_links(shelves: DataFrame, min_shared: int, min_similarity: float) -
     No heavy shelf is paired. If heavy users alone link two movies, they also link each of them to
     its smallest partner, and the smallest movies of their two masks to each other.
     """
-    audiences = _Audiences(shelves, min_shared)
-    masks = materialize(audiences.mask_pairs())
-    smallest = audiences.smallest_movies(1)
-    between_masks = lookup(masks, smallest.toDF("mask", "movie_id", "n_own"), "mask")
-    between_masks = lookup(between_masks, smallest, "other_mask")
+    audiences = _Audiences(shelves, min_shared, _users_to_mask(shelves, min_shared))
     through_light = audiences.pairs(min_size_ratio=min_similarity)
-    kinds = [
-        through_light.withColumnsRenamed({"movie_a": "movie_id", "movie_b": "other_movie_id"}),
-        audiences.smallest_partners(masks, 1),
-        between_masks.withColumn("similarity", _similarity("n_own", "n_other")),
-    ]
+    kinds = [through_light.withColumnsRenamed({"movie_a": "movie_id", "movie_b": "other_movie_id"})]
+    if audiences.masks_can_link:
+        masks = materialize(audiences.mask_pairs())
+        smallest = audiences.smallest_movies(1)
+        between_masks = lookup(masks, smallest.toDF("mask", "movie_id", "n_own"), "mask")
+        between_masks = lookup(between_masks, smallest, "other_mask")
+        kinds += [
+            audiences.smallest_partners(masks, 1),
+            between_masks.withColumn("similarity", _similarity("n_own", "n_other")),
+        ]
     links = [kind.select("movie_id", "other_movie_id", "similarity") for kind in kinds]
     return union_inputs(*links).where(F.col("similarity") >= min_similarity)
 
@@ -91,9 +96,10 @@ def from_both_sides(pairs: DataFrame) -> DataFrame:
 class _Audiences:
     """The movies that have enough users to share, each with its ``audience`` size and ``mask``."""
 
-    def __init__(self, shelves: DataFrame, min_shared: int):
+    def __init__(self, shelves: DataFrame, min_shared: int, heaviest: list[str]):
         self.min_shared = min_shared
-        self.shelves = shelves.withColumn("bit", _heavy_user_bit(shelves))
+        self.masks_can_link = len(heaviest) >= min_shared
+        self.shelves = shelves.withColumn("bit", _heavy_user_bit(heaviest))
         self.movies = materialize(
             self.shelves.groupBy("movie_id")
             .agg(F.count("*").alias("audience"), F.bit_or("bit").alias("mask"))
@@ -168,10 +174,26 @@ def _similarity(n_one: str, n_other: str) -> Column:
     return F.col("n_shared") / (F.col(n_one) + F.col(n_other) - F.col("n_shared"))
 
 
-def _heavy_user_bit(shelves: DataFrame) -> Column:
-    """The mask bit of ``user_id``: the lowest for the heaviest user, and 0 for a light one."""
+def _largest_shelves(shelves: DataFrame) -> dict[str, int]:
+    """The sizes of as many shelves as a mask has bits, by user and largest first."""
     by_weight = shelves.groupBy("user_id").count().orderBy(F.desc("count"), "user_id")
-    heaviest = [row.user_id for row in by_weight.take(_MASK_BITS)]
+    return dict(map(tuple, by_weight.take(_MASK_BITS)))
+
+
+def _users_to_mask(shelves: DataFrame, min_shared: int) -> list[str]:
+    """The users to count as heavy, heaviest first. The choice affects only the cost.
+
+    Fewer than ``min_shared`` link no movies on their own, which spares pairing the masks. More are
+    taken only if a further shelf would make more pairs than the table has rows.
+    """
+    sizes = _largest_shelves(shelves)
+    users, n_few, n_rows = list(sizes), max(min_shared - 1, 0), shelves.count()
+    is_costly = any(math.comb(sizes[user], 2) > n_rows for user in users[n_few:])
+    return users if is_costly else users[:n_few]
+
+
+def _heavy_user_bit(heaviest: list[str]) -> Column:
+    """The mask bit of ``user_id``: the lowest for the heaviest user, and 0 for a light one."""
     if not heaviest:
         return F.lit(0).cast("bigint")
     bits = F.map_from_arrays(F.lit(heaviest), F.lit([1 << rank for rank in range(len(heaviest))]))

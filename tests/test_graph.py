@@ -140,3 +140,24 @@ def test_ten_accounts_that_rate_most_movies_cost_few_pairs_and_no_exactness(spar
     groups = movie_audience_groups(ratings, min_similarity=0.8).drop("group_size")
     assert rows(groups) == [(f"{movie:04}", f"{group:04}") for movie, group in enumerate(first)]
     assert sum(generated) < 2 * 30 * 5000
+
+
+@pytest.mark.parametrize(("n_large", "n_pairing_steps"), [(4, 1), (5, 2)])
+def test_masks_are_paired_only_when_enough_shelves_are_large(
+    spark, generated, n_large, n_pairing_steps
+):
+    generator = random.Random(3)
+    chosen = [generator.sample(range(60), size) for size in [55] * n_large + [4] * 150]
+    ratings = [(f"u{user}", f"{m:02}", 3.0) for user, movies in enumerate(chosen) for m in movies]
+    audiences = grouped((movie, user) for user, movie, _ in ratings)
+    expected = []
+    for movie, users in audiences.items():
+        partners = sorted(
+            (-shared / len(users | theirs), other, shared)
+            for other, theirs in audiences.items()
+            if other != movie and (shared := len(users & theirs)) >= 5
+        )
+        for place, (negated, other, shared) in enumerate(partners[:5], start=1):
+            expected.append((movie, place, other, shared, -negated))
+    assert_rows(similar_movies(frame(spark, "ratings", ratings)), expected)
+    assert expected and len(generated) == n_pairing_steps
