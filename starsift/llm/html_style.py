@@ -1,9 +1,11 @@
 """The CSS that decides whether an element shows and how it flows."""
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+from starsift.llm.html_selectors import Selector, keys_of, parents_in, read_selector
 from starsift.llm.html_tree import BLOCKS, Element, tags
 
 # A browser's default styles, with scripts running and media playing.
@@ -24,26 +26,26 @@ _DECLARATION = re.compile(
     r"(?:^|;)\s*(display|visibility|opacity|white-space|text-align)\s*:\s*([\w.%-]+)\s*(!)?"
 )
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_SIMPLE_SELECTOR = re.compile(r"([\w-]*)([.#][\w-]+)?")
-_INLINE_RANK = 1000
+_INLINE_RANK = (math.inf,)
 
 
 class Styles:
     """Defaults, overridden by a page's style sheets and then by ``style`` attributes.
 
-    A sheet's rule applies if it is unconditional and selects by tag, by one class or id, or both.
+    A sheet's rule applies if it is unconditional and ``read_selector`` accepts its selector.
     """
 
-    def __init__(self, sheets: Iterable[str]):
-        self._rules: dict[str, list[tuple]] = defaultdict(list)
+    def __init__(self, root: Element, sheets: Iterable[str]):
+        self._rules: dict[str, list[tuple[Selector, list[tuple]]]] = defaultdict(list)
         rules = (rule for sheet in sheets for rule in _top_level_rules(sheet))
         for order, (selectors, body) in enumerate(rules):
-            for selector in selectors.split(","):
-                if simple := _SIMPLE_SELECTOR.fullmatch(selector.strip()):
-                    tag, qualifier = simple.groups("")
-                    rank = bool(tag) + {"": 0, ".": 10, "#": 100}[qualifier[:1]]
-                    for declaration in _declarations(body, rank, order):
-                        self._rules[tag.lower() + qualifier].append(declaration)
+            if not _DECLARATION.search(body.lower()):
+                continue
+            for selector in filter(None, map(read_selector, _alternatives(selectors))):
+                declared = _declarations(body, selector.specificity(), order)
+                self._rules[selector.key()].append((selector, declared))
+        is_nested = any(selector.around for some in self._rules.values() for selector, _ in some)
+        self._parents = parents_in(root) if is_nested else {}
 
     def of(self, element: Element) -> dict[str, str]:
         """The properties set on the element itself."""
@@ -55,10 +57,10 @@ class Styles:
             style = {**style, "display": "none"}
         declared = _declarations(attributes["style"], _INLINE_RANK) if "style" in attributes else []
         if self._rules:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            qualifiers = [*classes, f"#{attributes.get('id', '')}"]
-            for selector in (tag, *qualifiers, *(tag + qualifier for qualifier in qualifiers)):
-                declared += self._rules.get(selector, ())
+            for key in keys_of(element):
+                for selector, declarations in self._rules.get(key, ()):
+                    if selector.selects(element, self._parents):
+                        declared += declarations
         return style | {name: value for *_, name, value in sorted(declared)} if declared else style
 
 
@@ -67,7 +69,16 @@ def is_removed(style: dict[str, str]) -> bool:
     return style.get("display") == "none" or not style.get("opacity", "1").strip("0.%")
 
 
-def _declarations(body: str, rank: int, order: int = 0) -> list[tuple]:
+def _alternatives(selectors: str) -> Iterator[str]:
+    """The members of a selector list, leaving out what stands between commas inside brackets."""
+    depth = 0
+    for part in selectors.split(","):
+        if not depth:
+            yield part
+        depth += sum(map(part.count, "([")) - sum(map(part.count, ")]"))
+
+
+def _declarations(body: str, rank: tuple, order: int = 0) -> list[tuple]:
     """Tuples that end in a property and its value, and sort from weakest to strongest."""
     found = enumerate(_DECLARATION.findall(body.lower()))
     return [(bool(urgent), rank, order, i, name, value) for i, (name, value, urgent) in found]

@@ -6,6 +6,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count, repeat
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,6 +24,14 @@ _TABLE_ORDER = {"caption": 0, "thead": 1, "tbody": 2, "tfoot": 3}
 _COLLAPSIBLE = re.compile(r"[ \t\n\f\r]+")
 _INTEGER = re.compile(r"\s*([+-]?\d{1,9})", re.ASCII)
 
+# Roman numerals by value, largest first.
+_ROMAN = dict(
+    zip(
+        (1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1),
+        "m cm d cd c xc l xl x ix v iv i".split(),
+    )
+)
+
 _COLUMN_GAP = 2
 # A longer cell keeps all its text, but the rest of its column isn't padded to match.
 _WIDEST_COLUMN = 80
@@ -45,7 +54,7 @@ def extract_text(pages: DataFrame, html: str = "html", out: str = "text") -> Dat
 def render_html(html: str) -> str:
     """The visible text of one page."""
     body, sheets = parse_html(html)
-    flow = _Flow(Styles(sheets))
+    flow = _Flow(Styles(body, sheets))
     flow.add_children(body, _Context())
     return "\n".join(flow.lines())
 
@@ -197,13 +206,29 @@ class _Numbering(Iterator):
     """The markers of an ordered list."""
 
     def __init__(self, ordered_list: Element):
+        self._kind = ordered_list.attributes.get("type", "1")
         self._step = -1 if "reversed" in ordered_list.attributes else 1
         first = len(_children_named(ordered_list, "li")) if self._step < 0 else 1
         self.upcoming = _integer(ordered_list, "start", first)
 
     def __next__(self) -> str:
         number, self.upcoming = self.upcoming, self.upcoming + self._step
-        return f"{number}. "
+        numeral = _numeral(number, self._kind.lower())
+        return f"{numeral.upper() if self._kind.isupper() else numeral}. "
+
+
+def _numeral(number: int, kind: str) -> str:
+    """A number in letters (``a``) or Roman numerals (``i``) if they can spell it, or in digits."""
+    text = ""
+    if kind == "a":
+        while number > 0:
+            number, letter = divmod(number - 1, len(ascii_lowercase))
+            text = ascii_lowercase[letter] + text
+    elif kind == "i" and 0 < number < 4000:
+        for value, sign in _ROMAN.items():
+            times, number = divmod(number, value)
+            text += sign * times
+    return text or str(number)
 
 
 def _next_marker(item: Element, markers: Iterator[str] | None) -> str:

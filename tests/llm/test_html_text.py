@@ -31,6 +31,17 @@ RENDERINGS = {
     "<div style=visibility:hidden>no<b style=visibility:visible>yes</b></div>": "yes",
     "<style>.a, #b {display:none} p.a {display:block} @media print {i {display:none}}</style>"
     "<b class='x a'>no</b><b id=b>no</b><p class=a>yes <i>too</i>": "yes too",
+    "<style>nav .sub, #top > i {display:none}</style><nav>a<p><b class=sub>no</b></nav>"
+    "<p id=top><i>no</i><b class=sub><i>b</i></b>": "a\n\nb",
+    "<style>.a.b, [data-off], i[lang='x'] {display:none}</style><b class=a>1</b>"
+    "<b class='b a'>no</b><b data-off>no</b><i lang=x>no</i><i lang=y>2</i>": "12",
+    "<style>.tabs .on.tab {display:inline} .tabs .tab {display:none}</style>"
+    "<p class=tabs><b class=tab>no</b><b class='tab on'>yes</b>": "yes",
+    "<style>p > b i {display:none}</style><p>yes<b><u><b><i>no": "yes",
+    "<style>b:hover, i + b, :not(i, b, u), > b, {display:none}</style><p><b>yes": "yes",
+    "<ol type=A start=26><li>x<li>y</ol><ol type=i start=0><li>x<li value=1994>y</ol>": (
+        "Z. x\nAA. y\n\n0. x\nmcmxciv. y"
+    ),
     "<details><summary>more</summary>no</details><dialog>no</dialog>": "more",
     "<input type=hidden value=no><input value=Name><button>Go</button>on": "Name Go on",
     "<ul><li>a<li>b<ol start=9><li>c<li>d<br>e</ol><li><p>f</ul>g": (
@@ -59,6 +70,11 @@ def test_rendering(html):
     assert render_html(html) == RENDERINGS[html]
 
 
+def test_a_long_selector_over_deep_nesting_does_not_backtrack():
+    sheet = f"<style>p {'div > div ' * 40} {{display:none}}</style>"
+    assert render_html(f"{sheet}{'<div>' * 190}shown") == "shown"
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(_MARKUP), max_size=60), st.sampled_from([2, 3, 4, 5, 200]))
 def test_no_text_is_lost_or_repeated_in_any_tag_soup(markup, max_depth):
