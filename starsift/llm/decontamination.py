@@ -4,6 +4,8 @@ Both sides are reduced to templates and cut into windows of tokens, which are jo
 Windows that continue each other form an alignment of a document with an item. It is a leak if its
 slots are filled consistently: one value of the item always becomes one value in the document, and
 different names stay different. A window with the item's very values is a leak in any case.
+Templates are compared both word by word and with names and numbers of several words as one slot,
+and being consistent in either way is enough.
 
 Only windows that pass a broadcast Bloom filter of fixed size reach the join.
 """
@@ -27,8 +29,11 @@ from starsift.operators.joins import lookup
 _FILTER_CELLS = 1 << 20
 _FILTER_SHIFTS = (20, 26, 32)
 
+# The ways to compare texts: by their values, and by their templates in either reading.
+_VERBATIM, _BY_WORD, _BY_RUN = range(3)
+
 _ITEM_WINDOWS = (
-    "item_id long, shape long, item_start int, window long, verbatim boolean, "
+    "item_id long, shape long, item_start int, window long, way int, "
     "kinds array<long>, item_values array<long>"
 )
 _DOC_WINDOWS = "doc_order long, doc_hash long, start int, window long, doc_values array<long>"
@@ -79,14 +84,14 @@ def find_leaks(
         return F.struct(slot["kind"].alias("kind"), slot["old"].alias("old"), value.alias("new"))
 
     offset = (F.col("start") - F.col("item_start")).alias("offset")
-    alignments = matches.groupBy(*KEY, "item_id", "shape", "verbatim", offset).agg(
+    alignments = matches.groupBy(*KEY, "item_id", "shape", "way", offset).agg(
         F.size(F.collect_set("start")).alias("n_windows"),
         F.array_distinct(F.flatten(F.collect_set(F.transform("slots", filled)))).alias("fillings"),
     )
     leaks = alignments.where(_is_consistent(F.col("fillings"))).groupBy(*KEY)
     return store_step(
         leaks.agg(
-            F.bool_or("verbatim").alias("verbatim"),
+            F.bool_or(F.col("way") == _VERBATIM).alias("verbatim"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
             F.max("n_windows").alias("n_windows"),
         )
@@ -103,13 +108,22 @@ def _all_distinct(values: Column) -> Column:
     return F.size(F.array_distinct(values)) == F.size(values)
 
 
+def _streams(
+    canonicaliser: Canonicaliser, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """``batch, way, keys, tokens, bounds``. The keys to hash differ from one way to another."""
+    for batch in text_slices(batches):
+        by_word, by_run = canonicaliser.readings(batch["text"])
+        for way, (tokens, bounds) in (_VERBATIM, by_word), (_BY_WORD, by_word), (_BY_RUN, by_run):
+            keys = tokens["value" if way == _VERBATIM else "template"] + np.uint64(way)
+            yield batch, way, keys, tokens, bounds
+
+
 def _item_windows(benchmark: DataFrame, window: int, shortest: int) -> DataFrame:
     """Every window under the hash of its values, and with its ``slots`` under its template's."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        canonicaliser = Canonicaliser()
-        for batch in text_slices(batches):
-            tokens, bounds = canonicaliser.tokens(batch["text"])
+        for batch, way, keys, tokens, bounds in _streams(Canonicaliser(), batches):
             sizes = np.diff(bounds)
             shapes = np.array([_shape(item) for item in np.split(tokens, bounds[1:-1])])
             for width in range(shortest, window + 1):
@@ -120,23 +134,24 @@ def _item_windows(benchmark: DataFrame, window: int, shortest: int) -> DataFrame
                 kinds = np.where(windows["template"] <= NAME, windows["template"], 0)
                 n_slots = np.count_nonzero(kinds, axis=1)
                 is_telling = (n_slots > 0) & (2 * n_slots <= width)
-                for field, rows in ("value", n_slots >= 0), ("template", is_telling):
-                    yield [
-                        batch["item_id"].take(item[rows]),
-                        shapes[item[rows]],
-                        start[rows],
-                        window_hashes(tokens[field], width)[places[rows]].view(np.int64),
-                        np.full(rows.sum(), field == "value"),
-                        _row_lists(kinds[rows]),
-                        _row_lists(windows["value"][rows]),
-                    ]
+                rows = is_telling | (way == _VERBATIM)
+                yield [
+                    batch["item_id"].take(item[rows]),
+                    shapes[item[rows]],
+                    start[rows],
+                    window_hashes(keys, width)[places[rows]].view(np.int64),
+                    np.full(rows.sum(), way),
+                    _row_lists(kinds[rows]),
+                    _row_lists(windows["value"][rows]),
+                ]
 
     def slot(kind: Column, place: Column) -> Column:
         old = F.get("item_values", place)
         return F.struct(place.alias("place"), kind.alias("kind"), old.alias("old"))
 
     texts = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    slots = F.filter(F.transform("kinds", slot), lambda s: (s["kind"] > 0) & ~F.col("verbatim"))
+    by_template = F.col("way") != _VERBATIM
+    slots = F.filter(F.transform("kinds", slot), lambda s: (s["kind"] > 0) & by_template)
     details = F.struct(
         F.isnull("item_id").alias("unnamed"),
         "item_id",
@@ -145,10 +160,10 @@ def _item_windows(benchmark: DataFrame, window: int, shortest: int) -> DataFrame
         F.size("kinds").alias("width"),
         slots.alias("slots"),
     )
-    role = F.when(~F.col("verbatim"), F.struct("shape", "item_start"))
-    alike = map_batches(texts, cut, _ITEM_WINDOWS).groupBy("window", "verbatim", role)
+    role = F.when(by_template, F.struct("shape", "item_start"))
+    alike = map_batches(texts, cut, _ITEM_WINDOWS).groupBy("window", "way", role)
     firsts = alike.agg(F.min(details).alias("first"))
-    return store_step(firsts.select("window", "verbatim", "first.*"))
+    return store_step(firsts.select("window", "way", "first.*"))
 
 
 def _shape(item: np.ndarray) -> int:
@@ -181,22 +196,19 @@ def _doc_windows(docs: DataFrame, widths: Sequence[int], bloom: Broadcast) -> Da
     canonicaliser = docs.sparkSession.sparkContext.broadcast(Canonicaliser())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in text_slices(batches):
-            tokens, bounds = canonicaliser.value.tokens(batch["text"])
-            for field in tokens.dtype.names:
-                stream = np.ascontiguousarray(tokens[field])
-                for width in widths:
-                    hashes = window_hashes(stream, width).view(np.int64)
-                    places = _passing(hashes, bloom.value)
-                    doc = np.searchsorted(bounds, places, "right") - 1
-                    inside = places + width <= bounds[doc + 1]
-                    places, doc = places[inside], doc[inside]
-                    yield [
-                        *(batch[name].take(doc) for name in KEY),
-                        places - bounds[doc],
-                        hashes[places],
-                        _row_lists(tokens["value"][places[:, None] + np.arange(width)]),
-                    ]
+        for batch, _, keys, tokens, bounds in _streams(canonicaliser.value, batches):
+            for width in widths:
+                hashes = window_hashes(keys, width).view(np.int64)
+                places = _passing(hashes, bloom.value)
+                doc = np.searchsorted(bounds, places, "right") - 1
+                inside = places + width <= bounds[doc + 1]
+                places, doc = places[inside], doc[inside]
+                yield [
+                    *(batch[name].take(doc) for name in KEY),
+                    places - bounds[doc],
+                    hashes[places],
+                    _row_lists(tokens["value"][places[:, None] + np.arange(width)]),
+                ]
 
     return map_batches(docs.select(*document_key(), whole_text().alias("text")), cut, _DOC_WINDOWS)
 

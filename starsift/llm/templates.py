@@ -12,6 +12,9 @@ from starsift.llm.words import IS_SPACE, WordMemo, flat_bytes
 
 NUMBER, UNIT, NAME = 1, 2, 3
 
+# Stands for punctuation or a line break, which no name or number reaches across.
+_PAUSE = 0
+
 # A token is a placeholder or the hash of a fixed word, with the hash of the value that it holds.
 TOKEN = np.dtype([("template", "<u8"), ("value", "<u8")])
 
@@ -52,32 +55,49 @@ _OPENERS = frozenset(
     yes yesterday you your""".split()
 )
 
-# A number, a sign for a unit, one character of a script without spaces, or a word.
+# A number, a sign for a unit, one character of a script without spaces, a word, or a pause.
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}"
 _TOKENS = regex.compile(
-    rf"(\d+(?:[.,/:]\d+)*)|([\p{{Sc}}%°])|([{_UNSPACED}]|[[\p{{L}}\p{{M}}]--[{_UNSPACED}]]+)",
+    rf"(\d+(?:[.,/:]\d+)*)|([\p{{Sc}}%°])|([{_UNSPACED}]|[[\p{{L}}\p{{M}}]--[{_UNSPACED}]]+)"
+    r"|[.,;:!?()]",
     regex.VERSION1,
 )
 _pack = struct.Struct("<QQ").pack
 
 
 class Canonicaliser:
-    """Turns texts into ``TOKEN`` arrays. Case, punctuation and spacing leave no other trace."""
+    """Turns texts into ``TOKEN`` arrays. Case, punctuation and spacing only delimit slots."""
 
     def __init__(self) -> None:
         self._memo = WordMemo(_canonicalise_all, TOKEN)
 
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all texts in one array, and the bounds of each text in it."""
+    def readings(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Twice the tokens of all texts in one array, with the bounds of each text in it.
+
+        The first reading goes word by word. In the second, a run of one kind of placeholder, such
+        as ``Mary Ann`` or ``twenty-five``, is a single slot.
+        """
         data, bounds = flat_bytes(texts)
         starts = IS_SPACE.take(data)
         # Setting a word's full stop or comma apart leaves fewer distinct words to look at.
         starts[:-1] |= starts[1:] & ((data[:-1] == ord(".")) | (data[:-1] == ord(",")))
-        return self._memo.expand(data, bounds, starts)
+        marked, bounds = self._memo.expand(data, bounds, starts)
+
+        template = marked["template"]
+        continues = np.append((template <= NAME) & (template == np.roll(template, 1)), False)
+        continues[bounds] = False
+        words = np.flatnonzero(template != _PAUSE)
+        firsts = words[~continues[words]]
+        runs = marked.take(firsts)
+        runs["value"] = np.add.reduceat(marked["value"], firsts)
+        return [
+            (marked.take(words), np.searchsorted(words, bounds)),
+            (runs, np.searchsorted(firsts, bounds)),
+        ]
 
 
 def _canonicalise_all(words: list[bytes]) -> list[bytes]:
-    return [_canonicalise(word.lstrip()) for word in words]
+    return [_canonicalise(word.replace(b"\n", b";").lstrip()) for word in words]
 
 
 def _canonicalise(word: bytes) -> bytes:
@@ -87,8 +107,10 @@ def _canonicalise(word: bytes) -> bytes:
     for number, sign, letters in _TOKENS.findall(unicodedata.normalize("NFKC", word.decode())):
         if letters:
             tokens.append(_word_token(letters))
+        elif number:
+            tokens.append(_token(number.replace(",", ""), NUMBER))
         else:
-            tokens.append(_token(number.replace(",", ""), NUMBER) if number else _token(sign, UNIT))
+            tokens.append(_token(sign, UNIT) if sign else _pack(_PAUSE, 0))
     return b"".join(tokens)
 
 

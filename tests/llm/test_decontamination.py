@@ -35,6 +35,14 @@ CASES = {
         ([1], False),
     ),
     "spelled out": ("Omar walks seven feet to the market and meets Li, who came", ([1], False)),
+    "longer values": (
+        "Mary Ann walks twenty-five km to the market and meets Li Wei, who came",
+        ([1], False),
+    ),
+    "consistent only word by word": (
+        "Li Wei walks 7 km to the market and meets Li Wei.",
+        ([1], False),
+    ),
     "two names became one": ("Omar walks 7 km to the market and meets Omar.", None),
     "a word for a number": ("Omar walks many km to the market and meets Li", None),
     "short item": ("Quiz: which river flows through the old capital", ([2], True)),
@@ -73,8 +81,28 @@ def test_slots_must_agree_across_windows(spark):
     assert rows(drop_contaminated(docs, item).select("doc_id")) == [(1,)]
 
 
+def test_a_slot_may_hold_several_words_but_no_punctuation(spark):
+    template = "{} gave {} pens to {}. {} kept {} for the next school trip"
+    original = template.format("Ann Lee", "two hundred", "Bo", "Ann Lee", 3)
+    item = frame(spark, "item_id long, text string", [(1, original)])
+    texts = [
+        "Exercises\n" + template.format("Eve", 5, "Max Roe", "Eve", "forty two"),
+        template.format("Eve", 5, "Max", "Kim", 6),
+    ]
+    docs = documents(spark, list(enumerate(texts)))
+    assert rows(drop_contaminated(docs, item).select("doc_id")) == [(1,)]
+
+
+def test_runs_of_placeholders_end_with_their_text():
+    by_word, by_run = Canonicaliser().readings(pa.array(["Ann Lee", "", "Bo Roe, Eve", "..."]))
+    assert by_word[1].tolist() == [0, 2, 2, 5, 5] and by_run[1].tolist() == [0, 1, 1, 3, 3]
+    for wordless in [], [""], ["?!"]:
+        readings = Canonicaliser().readings(pa.array(wordless, pa.string()))
+        assert [len(tokens) for tokens, _ in readings] == [0, 0]
+
+
 def test_placeholders_are_typed():
-    tokens, _ = Canonicaliser().tokens(pa.array(["If Zoë pays $4.50 for two kg, is it 3%?"]))
+    (tokens, _), _ = Canonicaliser().readings(pa.array(["If Zoë pays $4.50 for two kg, is it 3%?"]))
     kinds = [int(kind) if kind <= NAME else None for kind in tokens["template"]]
     assert kinds == [None, NAME, None, UNIT, NUMBER, None, NUMBER, UNIT, None, None, NUMBER, UNIT]
 
