@@ -43,11 +43,8 @@ def drift(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     ]
     counts = materialize(both.groupBy(*_KEYS).agg(*sums))
     totals = counts.groupBy("field_name").agg(*[F.sum(f"n_{side}").alias(side) for side in _SIDES])
-    shares = lookup(counts, totals, "field_name").select(
-        *counts.columns, *[
-            F.try_divide(f"n_{side}", side).alias(f"{side}_share") for side in _SIDES
-        ]
-    )
+    ratios = [F.try_divide(f"n_{side}", side).alias(f"{side}_share") for side in _SIDES]
+    shares = lookup(counts, totals, "field_name").select(*counts.columns, *ratios)
     distance = F.sum(F.abs(F.col("stored_share") - F.col("delivered_share"))) / 2
     distances = shares.groupBy("field_name").agg(distance.alias("field_distance"))
     return lookup(shares, distances, "field_name")
