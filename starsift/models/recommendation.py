@@ -1,7 +1,11 @@
 """Recommending movies from a few tastes that explain who rates what."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.graph.overlap import shelves_of
@@ -11,8 +15,9 @@ from starsift.operators.ranking import TOP_K, top_k_per_group
 from starsift.operators.rows import union_inputs
 from starsift.storage.scratch import materialize
 
-# Chart places are listed a page at a time, so that no row grows with a user's shelf.
+# A block of users meets the chart a page at a time, so that no row grows with a shelf or a table.
 _PAGE = 1024
+_BLOCK = 512
 
 
 def recommend_movies(
@@ -27,60 +32,120 @@ def recommend_movies(
 
     Having rated a movie is implicit feedback (Hu et al., 2008), which is factorized into
     ``n_tastes`` non-negative tastes. A movie scores the share of all users who rated it, plus
-    ``taste_weight`` times the votes of the user's strongest tastes for their leading movies. So the
-    work is linear in the ratings: neither the movies on a shelf nor all users and movies are
-    paired. A list is short only when fewer than ``k`` movies are left.
+    ``taste_weight`` times the inner product of its tastes and the user's. The lists are the exact
+    best of all movies, with ties going to the more popular one and then to the first id. A list is
+    short only when fewer than ``k`` movies are left.
+
+    The top of the popularity chart gives each user a first list. The rest of the chart is scored
+    only where an upper bound leaves room for a movie to get onto that list.
     """
     shelves = shelves_of(ratings)
     users = number_rows(shelves.groupBy("user_id").count(), ["user_id"], "user")
     audiences = shelves.groupBy("movie_id").agg((F.count("*") / users.count()).alias("popularity"))
     chart = number_rows(audiences, [F.desc("popularity"), "movie_id"], "item")
     rated = lookup(lookup(shelves, users, "user_id"), chart, "movie_id")
-    rated = materialize(rated.select("user_id", "count", "user", "item"))
-
-    is_active = F.col("count") >= min_movies
-    ballots = [
-        _popular_choices(users.where(is_active), k),
-        # Having rated a movie outweighs any votes for it.
-        rated.where(is_active).select("user_id", "item", F.lit(float("-inf")).alias("vote")),
-    ]
-    if not rated.isEmpty():
-        factorization = ALS(
-            rank=n_tastes,
-            maxIter=8,
-            regParam=penalty,
-            implicitPrefs=True,
-            nonnegative=True,
-            seed=0,
-        ).setNumBlocks(ratings.sparkSession.sparkContext.defaultParallelism)
-        model = factorization.fit(rated.select("user", "item", F.lit(1.0).alias("rating")))
-        voters = users.where(is_active).join(model.userFactors.toDF("user", "features"), "user")
-        movies = model.itemFactors.toDF("item", "features")
-        ballots.append(_taste_votes(voters, movies, n_leading=4 * k))
-
-    votes = union_inputs(*ballots).groupBy("user_id", "item").agg(F.sum("vote").alias("votes"))
-    candidates = lookup(votes.where(F.col("votes") >= 0), chart, "item", "inner")
-    score = F.col("popularity") + taste_weight * F.col("votes")
-    best = top_k_per_group(candidates, ["user_id"], score, "item", k)
-    return best.select("user_id", "place", "movie_id")
-
-
-def _taste_votes(
-    voters: DataFrame, movies: DataFrame, n_leading: int, n_strongest: int = 4
-) -> DataFrame:
-    """The largest terms of the inner products of the users' and the movies' ``features``."""
-    appeals = movies.select("item", F.posexplode("features").alias("taste", "appeal"))
-    leading = top_k_per_group(appeals, ["taste"], "appeal", "item", n_leading)
-    tastes = F.transform("features", lambda x, i: F.struct(x.alias("liking"), i.alias("taste")))
-    in_order = F.sort_array(tastes, asc=False)
-    strongest = voters.select("user_id", F.inline(F.slice(in_order, 1, n_strongest)))
-    vote = (F.col("liking").cast("double") * F.col("appeal")).alias("vote")
-    return lookup(strongest, leading, "taste", "inner").select("user_id", "item", vote)
-
-
-def _popular_choices(active: DataFrame, k: int) -> DataFrame:
-    """A user with n movies finds ``k`` new ones among the n + ``k`` most rated."""
-    last = F.col("count") + k
-    pages = active.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE))))
-    page = F.sequence("first", F.least(F.col("first") + _PAGE - 1, last))
-    return pages.select("user_id", F.explode(page).alias("item"), F.lit(0.0).alias("vote"))
+    rated = materialize(rated.select("user", "item"))
+    if rated.isEmpty():
+        return shelves.select("user_id", F.lit(1).alias("place"), "movie_id")
+
+    factorization = ALS(
+        rank=n_tastes,
+        maxIter=8,
+        regParam=penalty,
+        implicitPrefs=True,
+        nonnegative=True,
+        seed=0,
+    ).setNumBlocks(ratings.sparkSession.sparkContext.defaultParallelism)
+    model = factorization.fit(rated.withColumn("rating", F.lit(1.0)))
+
+    # Popularity counts as one more taste, which everybody likes equally.
+    weighted = F.transform("features", lambda liking: liking.cast("double") * taste_weight)
+    active = users.where(F.col("count") >= min_movies)
+    voters = materialize(
+        active.join(model.userFactors.toDF("user", "features"), "user").select(
+            "user",
+            "user_id",
+            F.array_prepend(weighted, 1.0).alias("likings"),
+            # A user with n movies finds k new ones among the n + k most rated.
+            _page_of(F.col("count") + k).alias("last_page"),
+        )
+    )
+    appeals = F.array_prepend(F.col("features").cast("array<double>"), F.col("popularity"))
+    movies = materialize(
+        chart.join(model.itemFactors.toDF("item", "features"), "item").select(
+            _page_of(F.col("item")).alias("page"), "item", appeals.alias("appeals")
+        )
+    )
+
+    top_pages = voters.withColumn("page", F.explode(F.sequence(F.lit(0), "last_page")))
+    first = materialize(_best_on_pages(top_pages, movies, rated, k))
+    further = _best_on_pages(_promising_pages(voters, first, movies, k), movies, rated, k)
+    best = top_k_per_group(union_inputs(first, further), ["user"], "score", "item", k)
+    named = lookup(best.join(voters, "user"), chart, "item", "inner")
+    return named.select("user_id", "place", "movie_id")
+
+
+def _page_of(item: Column) -> Column:
+    return F.floor((item - 1) / _PAGE)
+
+
+def _promising_pages(voters: DataFrame, first: DataFrame, movies: DataFrame, k: int) -> DataFrame:
+    """Each voter with every further ``page`` that could hold a movie to beat their ``k``-th.
+
+    Pages form tiers that double in length, so there are only a few dozen at most. No movie scores
+    more than its tier's highest appeals would, and one that merely ties loses to the earlier page.
+    """
+    tier = (F.length(F.bin(F.col("page") + 1)) - 1).alias("tier")
+    appeals = movies.select(tier, "page", F.posexplode("appeals").alias("taste", "appeal"))
+    extremes = appeals.groupBy("tier", "taste").agg(
+        F.min("appeal").alias("low"),
+        F.max("appeal").alias("high"),
+        F.min("page").alias("start"),
+        F.max("page").alias("end"),
+    )
+    ranges = F.sort_array(F.collect_list(F.struct("taste", "low", "high")))
+    tiers = extremes.groupBy("start", "end").agg(ranges.alias("ranges"))
+
+    ranked = top_k_per_group(first, ["user"], "score", "item", k)
+    to_beat = ranked.where(F.col("place") == k).select("user", "score")
+    terms = F.zip_with("likings", "ranges", lambda x, r: F.greatest(x * r["low"], x * r["high"]))
+    bound = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    is_promising = (F.col("end") > F.col("last_page")) & (bound > F.col("score"))
+    promising = voters.join(to_beat, "user").join(F.broadcast(tiers), is_promising)
+    pages = F.sequence(F.greatest("start", F.col("last_page") + 1), "end")
+    return promising.select("user", "likings", F.explode(pages).alias("page"))
+
+
+def _best_on_pages(visits: DataFrame, movies: DataFrame, rated: DataFrame, k: int) -> DataFrame:
+    """``user, item, score`` of the ``k`` best unrated movies on each page that a user visits."""
+
+    # Nested, so that it is sent to the executors whole and they need not have this package.
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def matrix(lists):
+            return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+        for batch in batches:
+            for visitors, page in zip(*batch.columns):
+                users, likings, seen = visitors.values.flatten()
+                items, appeals = page.values.flatten()
+                # Summed in the same order as the bounds, so that these hold despite rounding.
+                scores = sum(map(np.outer, matrix(likings).T, matrix(appeals).T))
+                owners = np.arange(len(users)).repeat(seen.value_lengths().fill_null(0).to_numpy())
+                scores[owners, items.to_numpy().searchsorted(seen.flatten().to_numpy())] = -np.inf
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                row, place = np.nonzero(np.take_along_axis(scores, best, axis=1) > -np.inf)
+                column = best[row, place]
+                found = [users.take(row), items.take(column), scores[row, column]]
+                yield pa.record_batch(found, ["user", "item", "score"])
+
+    by_page = rated.groupBy("user", _page_of(F.col("item")).alias("page"))
+    shelves = by_page.agg(F.collect_list("item").alias("seen"))
+    visits = visits.join(shelves, ["user", "page"], "left")
+    visitor = F.struct(F.col("user").cast("long").alias("user"), "likings", "seen")
+    blocks = visits.groupBy("page", F.floor(F.col("user") / _BLOCK).alias("block")).agg(
+        F.collect_list(visitor).alias("visitors")
+    )
+    movie = F.struct(F.col("item").cast("long").alias("item"), "appeals")
+    pages = movies.groupBy("page").agg(F.sort_array(F.collect_list(movie)).alias("movies"))
+    tiles = lookup(blocks, pages, "page", "inner").select("visitors", "movies")
+    return tiles.mapInArrow(search, "user long, item long, score double")

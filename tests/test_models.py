@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from starsift.cli import main
+from starsift.models import recommendation
 from starsift.models.aspects import AspectTagger
 from starsift.models.recommendation import recommend_movies
 from starsift.models.sentiment import SentimentModel
@@ -89,6 +90,42 @@ def test_lists_are_filled_from_the_chart_when_no_audiences_overlap(spark):
     assert rows(lists) == [("a", 1, "9"), ("a", 2, "8")]
 
 
+@pytest.mark.parametrize("page", [4, 1024])
+def test_recommendations_are_the_best_of_all_unrated_movies(spark, monkeypatch, page):
+    draw = random.Random(0)
+    circles = [range(first, first + 50) for first in range(0, 200, 50)]
+    shelves = [draw.sample(circles[user % 4], draw.randint(5, 40)) for user in range(80)]
+    ratings = [(f"{u:03}", f"{m:03}", 3.0) for u, shelf in enumerate(shelves) for m in shelf]
+    models, fit = [], recommendation.ALS.fit
+
+    def recorded_fit(*arguments):
+        models.append(fit(*arguments))
+        return models[-1]
+
+    monkeypatch.setattr(recommendation.ALS, "fit", recorded_fit)
+    monkeypatch.setattr(recommendation, "_PAGE", page)
+    result = rows(recommend_movies(frame(spark, "ratings", ratings)))
+
+    audiences = Counter(movie for shelf in shelves for movie in shelf)
+    chart = sorted(audiences, key=lambda movie: (-audiences[movie], movie))
+    likings, appeals = (
+        np.array([features for _, features in sorted(factors.collect())])
+        for factors in (models[0].userFactors, models[0].itemFactors)
+    )
+    scores = 0.3 * likings @ appeals.T + [audiences[movie] / len(shelves) for movie in chart]
+    expected = []
+    for user, shelf in enumerate(shelves):
+        new = [chart[i] for i in np.argsort(-scores[user], kind="stable") if chart[i] not in shelf]
+        expected += [(f"{user:03}", place, f"{m:03}") for place, m in enumerate(new[:5], 1)]
+    assert result == expected
+
+
+def test_no_ratings_give_no_recommendations(spark):
+    lists = recommend_movies(frame(spark, "ratings", []))
+    assert lists.dtypes == [("user_id", "string"), ("place", "int"), ("movie_id", "string")]
+    assert lists.isEmpty()
+
+
 def test_taste_clusters_are_tight(spark, data_dir, learnable):
     tables = Tables(data_dir)
     shelves = grouped((row.user_id, row.movie_id) for row in tables.ratings)
