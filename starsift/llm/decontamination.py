@@ -11,6 +11,7 @@ Only windows that pass a broadcast Bloom filter of fixed size reach the join.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ _FILTER_SHIFTS = (20, 26, 32)
 _VERBATIM, _BY_WORD, _BY_RUN = range(3)
 
 _ITEM_WINDOWS = (
-    "item_id long, shape long, item_start int, window long, way int, "
+    "item_id long, shape long, item_start int, window long, opening long, way int, "
     "kinds array<long>, item_values array<long>"
 )
 _DOC_WINDOWS = "doc_order long, doc_hash long, start int, window long, doc_values array<long>"
@@ -69,15 +70,17 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. An item with fewer than ``window`` tokens must match
     whole, and one with fewer than ``shortest_item`` identifies nothing. A window that is mostly
-    placeholders, as in a table of numbers, matches only verbatim. Where items can't be told
-    apart, the smallest id stands for them; a null id is not listed. ``n_windows`` is the length of
-    the longest alignment.
+    placeholders, as in a table of numbers, matches only verbatim. An item made of such windows
+    also matches by its whole template, as one window of any length, if it has a fixed word. Where
+    items can't be told apart, the smallest id stands for them; a null id is not listed.
+    ``n_windows`` is the length of the longest alignment.
     """
     if not 1 <= shortest_item <= window:
         raise ValueError("shortest_item must be from 1 to window")
     items = _item_windows(benchmark, window, shortest_item)
     widths = [width for (width,) in items.select("width").distinct().collect()]
-    matches = lookup(_doc_windows(docs, widths, _bloom_filter(items)), items, "window", "inner")
+    candidates = _doc_windows(docs, widths, window, _bloom_filter(items))
+    matches = lookup(candidates, items, "window", "inner")
 
     def filled(slot: Column) -> Column:
         value = F.get("doc_values", slot["place"])
@@ -124,25 +127,20 @@ def _item_windows(benchmark: DataFrame, window: int, shortest: int) -> DataFrame
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch, way, keys, tokens, bounds in _streams(Canonicaliser(), batches):
-            sizes = np.diff(bounds)
             shapes = np.array([_shape(item) for item in np.split(tokens, bounds[1:-1])])
-            for width in range(shortest, window + 1):
-                fitting = np.minimum(sizes, window) == width
-                item, start = enumerate_groups(np.where(fitting, sizes - width + 1, 0))
+            for width, item, start in _telling_windows(tokens, bounds, way, window, shortest):
                 places = bounds[item] + start
                 windows = tokens[places[:, None] + np.arange(width)]
-                kinds = np.where(windows["template"] <= NAME, windows["template"], 0)
-                n_slots = np.count_nonzero(kinds, axis=1)
-                is_telling = (n_slots > 0) & (2 * n_slots <= width)
-                rows = is_telling | (way == _VERBATIM)
+                openings = window_hashes(keys, min(width, window))[places].view(np.int64)
                 yield [
-                    batch["item_id"].take(item[rows]),
-                    shapes[item[rows]],
-                    start[rows],
-                    window_hashes(keys, width)[places[rows]].view(np.int64),
-                    np.full(rows.sum(), way),
-                    _row_lists(kinds[rows]),
-                    _row_lists(windows["value"][rows]),
+                    batch["item_id"].take(item),
+                    shapes[item],
+                    start,
+                    openings if width <= window else _long_hashes(keys, places, width),
+                    openings,
+                    np.full(len(item), way),
+                    _row_lists(np.where(windows["template"] <= NAME, windows["template"], 0)),
+                    _row_lists(windows["value"]),
                 ]
 
     def slot(kind: Column, place: Column) -> Column:
@@ -157,6 +155,7 @@ def _item_windows(benchmark: DataFrame, window: int, shortest: int) -> DataFrame
         "item_id",
         "shape",
         "item_start",
+        "opening",
         F.size("kinds").alias("width"),
         slots.alias("slots"),
     )
@@ -166,6 +165,36 @@ def _item_windows(benchmark: DataFrame, window: int, shortest: int) -> DataFrame
     return store_step(firsts.select("window", "way", "first.*"))
 
 
+def _telling_windows(
+    tokens: np.ndarray, bounds: np.ndarray, way: int, window: int, shortest: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``width, items, starts`` of the windows that identify an item when compared in that way."""
+    sizes = np.diff(bounds)
+    slots_before = np.append(0, np.cumsum(tokens["template"] <= NAME))
+    is_told = np.zeros(len(sizes), bool)
+    for width in range(shortest, window + 1):
+        fitting = np.minimum(sizes, window) == width
+        item, start = enumerate_groups(np.where(fitting, sizes - width + 1, 0))
+        places = bounds[item] + start
+        n_slots = slots_before[places + width] - slots_before[places]
+        is_telling = ((n_slots > 0) & (2 * n_slots <= width)) | (way == _VERBATIM)
+        is_told[item[is_telling]] = True
+        yield width, item[is_telling], start[is_telling]
+
+    # Fixed words too sparse to tell an item by a part of it still tell it as a whole.
+    n_slots = np.diff(slots_before[bounds])
+    is_dense = ~is_told & (sizes >= shortest) & (n_slots > 0) & (n_slots < sizes)
+    for width in np.unique(sizes[is_dense]).tolist():
+        item = np.flatnonzero(is_dense & (sizes == width))
+        yield width, item, np.zeros_like(item)
+
+
+def _long_hashes(keys: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` keys from each of a few ``places``."""
+    hashes = (xxh3_64_intdigest(keys[at : at + width].tobytes()) for at in places.tolist())
+    return np.fromiter(hashes, np.uint64, len(places)).view(np.int64)
+
+
 def _shape(item: np.ndarray) -> int:
     """A hash of where an item's slots are and of which ones hold equal values."""
     places = np.flatnonzero(item["template"] <= NAME)
@@ -176,7 +205,8 @@ def _shape(item: np.ndarray) -> int:
 def _bloom_filter(items: DataFrame) -> Broadcast:
     """Eight megabytes that rule out most other windows, however large the benchmark is."""
     bits = " | ".join(f"shiftleft(1L, int(shiftright(window, {n}) & 63))" for n in _FILTER_SHIFTS)
-    by_cell = items.groupBy(F.col("window").bitwiseAND(_FILTER_CELLS - 1))
+    hashes = items.select(F.explode(F.array("window", "opening")).alias("window"))
+    by_cell = hashes.groupBy(F.col("window").bitwiseAND(_FILTER_CELLS - 1))
     cell, value = by_cell.agg(F.bit_or(F.expr(bits))).toArrow().columns
     cells = np.zeros(_FILTER_CELLS, np.int64)
     cells[cell.to_numpy()] = value.to_numpy()
@@ -191,22 +221,35 @@ def _passing(hashes: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return places
 
 
-def _doc_windows(docs: DataFrame, widths: Sequence[int], bloom: Broadcast) -> DataFrame:
+def _passing_windows(
+    keys: np.ndarray, widths: Sequence[int], window: int, cells: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``width, places, hashes``. Beyond ``window`` keys, only those whose opening passes too."""
+    for opening, alike in groupby(sorted(widths), lambda width: min(width, window)):
+        openings = window_hashes(keys, opening).view(np.int64)
+        places = _passing(openings, cells)
+        for width in alike:
+            hashes = openings[places] if width <= window else _long_hashes(keys, places, width)
+            passing = _passing(hashes, cells)
+            yield width, places[passing], hashes[passing]
+
+
+def _doc_windows(
+    docs: DataFrame, widths: Sequence[int], window: int, bloom: Broadcast
+) -> DataFrame:
     """The windows, hashed by value and by template, that may occur in the benchmark."""
     canonicaliser = docs.sparkSession.sparkContext.broadcast(Canonicaliser())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch, _, keys, tokens, bounds in _streams(canonicaliser.value, batches):
-            for width in widths:
-                hashes = window_hashes(keys, width).view(np.int64)
-                places = _passing(hashes, bloom.value)
+            for width, places, hashes in _passing_windows(keys, widths, window, bloom.value):
                 doc = np.searchsorted(bounds, places, "right") - 1
                 inside = places + width <= bounds[doc + 1]
                 places, doc = places[inside], doc[inside]
                 yield [
                     *(batch[name].take(doc) for name in KEY),
                     places - bounds[doc],
-                    hashes[places],
+                    hashes[inside],
                     _row_lists(tokens["value"][places[:, None] + np.arange(width)]),
                 ]
 

@@ -93,6 +93,30 @@ def test_a_slot_may_hold_several_words_but_no_punctuation(spark):
     assert rows(drop_contaminated(docs, item).select("doc_id")) == [(1,)]
 
 
+def test_items_dense_in_slots_match_by_their_whole_template(spark):
+    total = "What is {} km {} m plus {} km {} m plus {} km {} m {} {} km?"
+    items = [
+        (1, "What is 15% of 80 dollars?"),
+        (2, total.format(1, 2, 3, 4, 5, 6, "minus", 1)),
+        (3, total.format(1, 2, 3, 4, 5, 6, "over", 1)),
+    ]
+    leaks = {
+        "What is 20% of 50 dollars?": [1],
+        "So what is twenty-five percent of 50 euros, then?": [1],
+        "What is 20% of 50 voters?": [],
+        total.format(9, 8, 7, 6, 5, 4, "minus", 9): [2],
+        f"Quiz: {total.format(9, 'forty two', 7, 6, 5, 4, 'over', 9)} Show your work.": [3],
+        total.format(9, 8, 7, 6, 5, 4, "minus", 3): [],
+        total.format(9, 8, 7, 6, 5, 4, "times", 9): [],
+        total.format(9, 8, 7, 6, 5, 4, "minus", 9).removesuffix("km?"): [],
+        "km?": [],
+    }
+    docs = documents(spark, list(enumerate(leaks))).coalesce(1)
+    flagged = flag_contaminated(docs, frame(spark, "item_id long, text string", items)).collect()
+    assert {row.text: row.item_ids for row in flagged} == leaks
+    assert not any(row.verbatim for row in flagged)
+
+
 def test_runs_of_placeholders_end_with_their_text():
     by_word, by_run = Canonicaliser().readings(pa.array(["Ann Lee", "", "Bo Roe, Eve", "..."]))
     assert by_word[1].tolist() == [0, 2, 2, 5, 5] and by_run[1].tolist() == [0, 1, 1, 3, 3]
