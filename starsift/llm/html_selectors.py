@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Mapping
+from itertools import takewhile
 from typing import NamedTuple
 
 from starsift.llm.html_tree import Element
@@ -55,18 +56,28 @@ class Selector(NamedTuple):
         tag, classes, ids, _ = self.subject
         return f"#{min(ids)}" if ids else f".{min(classes)}" if classes else tag
 
-    def selects(self, element: Element, parents: Mapping[Element, Element]) -> bool:
-        """Whether it applies. All ways to match advance together, so nothing is tried twice."""
+    def selects(
+        self, element: Element, parents: Mapping[Element, Element], met: dict[Element, int]
+    ) -> bool:
+        """Whether it applies. All ways to match advance together, so nothing is tried twice.
+
+        ``met`` is this selector's memory of the ancestors it has seen. Bit n says that the
+        conditions from the n-th outwards hold around that ancestor's children.
+        """
         if not self.subject.matches(element):
             return False
-        line = list(_ancestors(element, parents)) if self.around else []
-        reached = [-1]
-        for compound, is_parent in self.around:
-            places = [at + 1 for at in reached] if is_parent else range(reached[0] + 1, len(line))
-            reached = [at for at in places if at < len(line) and compound.matches(line[at])]
-            if not reached:
-                return False
-        return True
+        if not self.around:
+            return True
+        none_left = 1 << len(self.around)
+        unseen = list(takewhile(lambda above: above not in met, _ancestors(element, parents)))
+        for ancestor in reversed(unseen):
+            outer, bits = met.get(parents.get(ancestor), none_left), none_left
+            for n, (compound, is_parent) in enumerate(self.around):
+                is_inherited = not is_parent and outer >> n & 1
+                if is_inherited or (outer >> (n + 1) & 1 and compound.matches(ancestor)):
+                    bits |= 1 << n
+            met[ancestor] = bits
+        return bool(met.get(parents.get(element), 0) & 1)
 
 
 def read_selector(text: str) -> Selector | None:

@@ -36,15 +36,15 @@ class Styles:
     """
 
     def __init__(self, root: Element, sheets: Iterable[str]):
-        self._rules: dict[str, list[tuple[Selector, list[tuple]]]] = defaultdict(list)
+        self._rules: dict[str, list[tuple[Selector, list[tuple], dict]]] = defaultdict(list)
         rules = (rule for sheet in sheets for rule in _top_level_rules(sheet))
         for order, (selectors, body) in enumerate(rules):
             if not _DECLARATION.search(body.lower()):
                 continue
             for selector in filter(None, map(read_selector, _alternatives(selectors))):
                 declared = _declarations(body, selector.specificity(), order)
-                self._rules[selector.key()].append((selector, declared))
-        is_nested = any(selector.around for some in self._rules.values() for selector, _ in some)
+                self._rules[selector.key()].append((selector, declared, {}))
+        is_nested = any(selector.around for some in self._rules.values() for selector, *_ in some)
         self._parents = parents_in(root) if is_nested else {}
 
     def of(self, element: Element) -> dict[str, str]:
@@ -58,8 +58,8 @@ class Styles:
         declared = _declarations(attributes["style"], _INLINE_RANK) if "style" in attributes else []
         if self._rules:
             for key in keys_of(element):
-                for selector, declarations in self._rules.get(key, ()):
-                    if selector.selects(element, self._parents):
+                for selector, declarations, met in self._rules.get(key, ()):
+                    if selector.selects(element, self._parents, met):
                         declared += declarations
         return style | {name: value for *_, name, value in sorted(declared)} if declared else style
 

@@ -36,6 +36,9 @@ _COLUMN_GAP = 2
 # A longer cell keeps all its text, but the rest of its column isn't padded to match.
 _WIDEST_COLUMN = 80
 
+# A step of the layout yields the steps that must be complete before it goes on.
+_Step = Iterator["_Step"]
+
 
 def extract_text(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:
     """Add, or replace, a column ``out`` with all the visible text of each page.
@@ -55,10 +58,20 @@ def render_html(html: str) -> str:
     """The visible text of one page."""
     body, sheets = parse_html(html)
     flow = _Flow(Styles(body, sheets))
-    flow.add_children(body, _Context())
+    _run(flow.add_children(body, _Context()))
     return "\n".join(flow.lines())
 
 
+def _run(step: _Step) -> None:
+    """Take nested steps on a stack of their own, which unlike Python's has no limit."""
+    stack = [step]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
+
+
 class _Context(NamedTuple):
     """What an element inherits."""
 
@@ -96,14 +109,14 @@ class _Flow:
         text = "\n".join(line.rstrip() for line in "".join(self._parts).split("\n")).strip("\n")
         return text.replace("\xa0", " ").split("\n") if text else []
 
-    def add_children(self, element: Element, context: _Context) -> None:
+    def add_children(self, element: Element, context: _Context) -> _Step:
         for child in _shown_children(element):
             if not isinstance(child, str):
-                self._add_element(child, context)
+                yield from self._add_element(child, context)
             elif context.visible:
                 self._add_text(child, context.preformatted)
 
-    def _add_element(self, element: Element, context: _Context) -> None:
+    def _add_element(self, element: Element, context: _Context) -> _Step:
         style = self._styles.of(element)
         if style:
             if is_removed(style):
@@ -113,14 +126,14 @@ class _Flow:
         if element.tag == "br":
             self._breaks += 1
         elif element.tag == "table" or not display.startswith(("inline", "contents", "table-cell")):
-            self._add_block(element, context, display == "list-item")
+            yield from self._add_block(element, context, display == "list-item")
         else:
             is_box = display not in ("inline", "contents")
             self._space |= is_box
-            self.add_children(element, context)
+            yield self.add_children(element, context)
             self._space |= is_box
 
-    def _add_block(self, element: Element, context: _Context, is_item: bool) -> None:
+    def _add_block(self, element: Element, context: _Context, is_item: bool) -> _Step:
         tag = element.tag
         breaks = 2 if tag in _SPACED and not (tag in _LISTS and context.markers) else 1
         margin = "  " if tag in _INDENTED else ""
@@ -129,29 +142,31 @@ class _Flow:
         elif tag in _LISTS:
             context = context._replace(markers=_Numbering(element) if tag == "ol" else repeat("- "))
         self._break(breaks)
-        self._margins.append(margin)
+        if margin:
+            self._margins.append(margin)
         if tag == "table":
-            self._add_table(element, context)
+            yield self._add_table(element, context)
         else:
-            self.add_children(element, context)
-        self._margins.pop()
+            yield self.add_children(element, context)
+        if margin:
+            self._margins.pop()
         self._break(breaks)
 
-    def _add_table(self, table: Element, context: _Context) -> None:
+    def _add_table(self, table: Element, context: _Context) -> _Step:
         rows = []
         parts = sorted(self._parts_of(table, context), key=lambda part: _TABLE_ORDER[part[0].tag])
         for part, _, inner in parts:
             if part.tag == "caption":
-                self.add_children(part, inner)
+                yield self.add_children(part, inner)
                 self._break(1)
             else:
-                rows += self._rows(part, inner)
+                yield self._add_rows(part, inner, rows)
         for line in _aligned_lines(rows):
             self._write(line)
             self._break(1)
 
-    def _rows(self, group: Element, context: _Context) -> Iterator[list[_Cell]]:
-        """Each row's cells, in the columns that cells from rows above have left free."""
+    def _add_rows(self, group: Element, context: _Context, rows: list[list[_Cell]]) -> _Step:
+        """Append each row's cells, in the columns that cells from rows above have left free."""
         taken_until: dict[int, int] = {}
         for number, (row, _, in_row) in enumerate(self._parts_of(group, context)):
             cells, column = [], 0
@@ -162,11 +177,11 @@ class _Flow:
                 if height > 1:
                     taken_until.update(dict.fromkeys(range(column, end), number + height))
                 content = _Flow(self._styles)
-                content.add_children(cell, in_cell._replace(markers=None))
+                yield content.add_children(cell, in_cell._replace(markers=None))
                 align = style.get("text-align") or cell.attributes.get("align", "").lower()
                 cells.append(_Cell(column, end, list(filter(None, content.lines())), align))
                 column = end
-            yield cells
+            rows.append(cells)
 
     def _parts_of(
         self, element: Element, context: _Context

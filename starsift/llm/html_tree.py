@@ -1,6 +1,7 @@
 """Building an element tree from HTML, supplying the tags that its syntax lets authors omit."""
 
 import re
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
@@ -45,9 +46,6 @@ _CLOSES = {
     **dict.fromkeys(("rp", "rt"), (tags("rp rt"), _STRUCTURE | tags("ruby"))),
 }
 
-# As in browsers, elements nested deeper than this become siblings.
-_MAX_DEPTH = 200
-
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)
     |<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -109,6 +107,8 @@ class _TreeBuilder:
 
     def __init__(self) -> None:
         self.open = [Element("body")]
+        # Where each tag is open, so that finding one takes no longer on a deep stack.
+        self._depths: dict[str, list[int]] = defaultdict(list)
 
     def text(self, text: str) -> None:
         if self.open[-1].tag not in _TABLE_FRAME or text.strip():
@@ -119,24 +119,23 @@ class _TreeBuilder:
         if tag in _TABLE_PARTS:
             self._start_table_part(element)
             return
-        del self.open[_MAX_DEPTH:]
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
         if tag in BLOCKS:
             self._close(("p",), _PARAGRAPH_SCOPES)
             current = self.open[-1].tag
             if tag in HEADINGS and current in HEADINGS:
-                self.open.pop()
+                self._pop()
             elif tag == "table" and current in _TABLE_FRAME:
                 self.end("table")
         self._attach(element)
         is_foreign_leaf = self_closing and (tag in _FOREIGN or self._depth_of(_FOREIGN, _STRUCTURE))
         if tag not in _VOID and not is_foreign_leaf:
-            self.open.append(element)
+            self._push(element)
 
     def end(self, tag: str) -> None:
         if self.open[-1].tag == tag:
-            self.open.pop()
+            self._pop()
         elif tag == "br":
             self.start("br", {})
         elif tag == "p":
@@ -167,18 +166,30 @@ class _TreeBuilder:
 
     def _open_at(self, depth: int, element: Element) -> None:
         self.open[depth - 1].children.append(element)
-        self.open[depth:] = [element]
+        self._pop_to(depth)
+        self._push(element)
+
+    def _push(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self.open))
+        self.open.append(element)
+
+    def _pop(self) -> None:
+        self._depths[self.open.pop().tag].pop()
+
+    def _pop_to(self, depth: int) -> None:
+        while len(self.open) > depth:
+            self._pop()
 
     def _untangle(self, depth: int) -> None:
         """End formatting in which a block is still open: it now covers only the content so far."""
         inline, *inner = self.open[depth:]
-        del self.open[depth:]
+        self._pop_to(depth)
         self._attach(inline.children.pop())
         for element in inner:
             n_complete = len(element.children) - (element is not inner[-1])
             covered = Element(inline.tag, inline.attributes, element.children[:n_complete])
             element.children[:n_complete] = [covered]
-        self.open += inner
+            self._push(element)
 
     def _attach(self, node: Element | str) -> None:
         """Add to the current element. What strays between a table's cells goes before it."""
@@ -189,15 +200,17 @@ class _TreeBuilder:
 
     def _close(self, wanted: Collection[str], shields: Collection[str]) -> bool:
         if depth := self._depth_of(wanted, shields):
-            del self.open[depth:]
+            self._pop_to(depth)
         return bool(depth)
 
     def _depth_of(self, wanted: Collection[str], shields: Collection[str]) -> int:
         """Where the innermost wanted element is open; 0 if there is none or it is shielded."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth].tag
-            if tag in wanted:
-                return depth
-            if tag in shields:
-                break
-        return 0
+        depth = self._innermost(wanted)
+        is_shielded = 0 < depth < len(self.open) - 1 and self._innermost(shields) > depth
+        return 0 if is_shielded else depth
+
+    def _innermost(self, names: Collection[str]) -> int:
+        depth = 0
+        for depths in filter(None, map(self._depths.get, names)):
+            depth = max(depth, depths[-1])
+        return depth

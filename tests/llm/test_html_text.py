@@ -2,13 +2,12 @@
 
 import re
 from html import unescape
-from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starsift.llm import html_tree, queries
+from starsift.llm import queries
 from starsift.llm.html_text import extract_text, render_html
 from tests.llm.support import stored
 from tests.support import frame, rows
@@ -70,16 +69,22 @@ def test_rendering(html):
     assert render_html(html) == RENDERINGS[html]
 
 
+@pytest.mark.parametrize("unclosed", ["<div>", "<font>"])
+@pytest.mark.parametrize("html", RENDERINGS)
+def test_rendering_is_the_same_at_any_depth(html, unclosed):
+    assert render_html(unclosed * 2000 + html) == RENDERINGS[html]
+
+
 def test_a_long_selector_over_deep_nesting_does_not_backtrack():
     sheet = f"<style>p {'div > div ' * 40} {{display:none}}</style>"
     assert render_html(f"{sheet}{'<div>' * 190}shown") == "shown"
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from(_MARKUP), max_size=60), st.sampled_from([2, 3, 4, 5, 200]))
-def test_no_text_is_lost_or_repeated_in_any_tag_soup(markup, max_depth):
-    with patch.object(html_tree, "_MAX_DEPTH", max_depth):
-        text = render_html("".join(f"{tag}w{number}w" for number, tag in enumerate(markup)))
+@given(st.lists(st.sampled_from(_MARKUP), max_size=60), st.sampled_from([0, 195, 196, 197, 198]))
+def test_no_text_is_lost_or_repeated_in_any_tag_soup(markup, depth):
+    soup = "".join(f"{tag}w{number}w" for number, tag in enumerate(markup))
+    text = render_html("<section>" * depth + soup)
     assert sorted(map(int, re.findall(r"w(\d+)w", text))) == list(range(len(markup)))
 
 
