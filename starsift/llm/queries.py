@@ -16,15 +16,19 @@ from starsift.llm.chat_layouts import canonical_turns, convert_records
 from starsift.llm.chat_template import format_turns, parse_segments, turn_order
 from starsift.llm.decontamination import flag_contaminated
 from starsift.llm.html_text import extract_text
+from starsift.llm.importance import score_importance
 from starsift.llm.language_id import fit_language_model, predict_language
 from starsift.llm.nearest_neighbours import build_index, search_index
 from starsift.llm.piece_encoding import encode_pieces, share_codec
+from starsift.llm.sharding import document_size, plan_shards, read_shards, write_shards
 from starsift.llm.simhash import near_duplicate_groups
 from starsift.llm.substring_dedup import remove_repeated_spans
 from starsift.llm.tables import read_table
-from starsift.llm.tasks import batch_function, map_rows, python_values, whole_text
+from starsift.llm.tasks import batch_function, map_rows, python_values, store_step, whole_text
+from starsift.llm.token_alignment import count_links, encode_both, link_function, score_links
 from starsift.llm.token_counts import count_tokens
 from starsift.llm.token_files import read_token_files, write_token_files
+from starsift.llm.token_pairs import Links, TokenizerPair
 from starsift.llm.words import byte_strings
 from starsift.operators.partitioning import partition_by, spread
 from starsift.storage.scratch import scratch_path
@@ -170,6 +174,49 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataF
     )
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is among the 25% drawn."""
+    target = read_table(spark, data_dir, "benchmark")
+    scores = score_importance(_documents(spark, data_dir), target, percent=25, min_words=20, seed=7)
+    return scores.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how its byte-level and SentencePiece tokens line up, and how usual that is."""
+
+    def digest(pair: TokenizerPair, links: Links) -> pa.Array:
+        spelled = byte_strings(pair.spell_groups(links))
+        return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in spelled])
+
+    tokenizers = TokenizerPair()
+    encoded = encode_both(_documents(spark, data_dir), tokenizers)
+    encoded = store_step(encoded.select("doc_id", "a_ids", "b_ids"))
+    digested = encoded.withColumn("groups_sha256", link_function(tokenizers, digest, "string"))
+    return score_links(digested, count_links(encoded, tokenizers)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the documents as 24 shards of near-equal bytes, and read back each one's place.
+
+    Shards are cut by language and length. Both describe the text itself, so copies stay together
+    whatever their sources.
+    """
+    output = output or scratch_path(spark, "shards")
+    docs = read_table(spark, data_dir, "documents")
+    write_shards(docs, plan_shards(docs, ["lang", F.log1p("n_chars")], n_shards=24), output)
+    return read_shards(spark, output).select(
+        "doc_id",
+        document_size().alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 

@@ -66,11 +66,11 @@ def map_rows(
     return map_batches(df, apply, returns)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Ranges of whole rows with about ``SLICE_SIZE`` bytes or list elements each."""
+def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Ranges of whole rows with about ``size`` bytes or list elements each."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_SIZE, prepend=-1)).tolist()
+    cuts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
     return (slice(*bounds) for bounds in pairwise([*cuts, len(values)]))
 
 

@@ -47,7 +47,7 @@ def write_token_files(
     ignored, and an empty table gives files without rows.
     """
     spark = docs.sparkSession
-    encoder = spark.sparkContext.broadcast(_Encoder(read_tokenizer(tokenizer_file, BYTE_TOKENIZER)))
+    encoder = spark.sparkContext.broadcast(TokenEncoder(read_tokenizer(tokenizer_file, BYTE_TOKENIZER)))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         shard, written = TaskContext.get().partitionId(), 0
@@ -99,7 +99,7 @@ def _shard_starts(tokens: DataFrame) -> DataFrame:
     return tokens.sparkSession.createDataFrame(pa.table(starts), _SHARDS).coalesce(1)
 
 
-class _Encoder:
+class TokenEncoder:
     """The tokenizers library, asked about each distinct piece once where that changes nothing."""
 
     def __init__(self, definition: bytes):
