@@ -1,103 +1,161 @@
 """Finding benchmark questions in a corpus, even with other numbers, names and units filled in.
 
 Both sides are reduced to templates and cut into windows of tokens, which are joined on their hash.
-Windows that continue each other form an alignment of a document with an item. It is a leak if its
-slots are filled consistently: one value of the item always becomes one value in the document, and
-different names stay different. A window with the item's very values is a leak in any case.
-Templates are compared both word by word and with names and numbers of several words as one slot,
-and being consistent in either way is enough.
+Windows that continue each other form an alignment of a document with a class of items. It is a leak
+if it is long enough and its slots are filled consistently: one value of the item always becomes one
+value in the document, and different names stay different. A window with the item's very values
+needs no such check. Templates are compared both word by word and with names and numbers of several
+words as one slot, and being consistent in either way is enough.
 
-Only windows that pass a broadcast Bloom filter of fixed size reach the join.
+A name slot also takes a word in lower case. That is weaker evidence, so the word doesn't count
+towards the length, unless the whole item stands there as sentences of its own.
+
+Only windows that pass a broadcast filter of at most 32 MB reach the join. A benchmark too large for
+one filter is searched for in several passes over the corpus.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+import math
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
+from starsift.llm.benchmark_index import (
+    VERBATIM,
+    BenchmarkIndex,
+    LeakRules,
+    index_benchmark,
+    ways_of,
+)
 from starsift.llm.identity import KEY, attach_findings, document_key, unused_name
-from starsift.llm.tasks import map_batches, store_step, text_slices, whole_text
-from starsift.llm.templates import NAME, Canonicaliser
-from starsift.llm.words import enumerate_groups, window_hashes
+from starsift.llm.tasks import SLICE_SIZE, map_batches, store_step, text_slices, whole_text
+from starsift.llm.templates import NAME, Canonicaliser, Reading
+from starsift.llm.window_filter import FILTER_CAPACITY, build_filter, passing_windows
+from starsift.llm.words import row_lists
 from starsift.operators.joins import lookup
 
-# A window's low bits choose a 64-bit cell of the filter, and these further bits three places in it.
-_FILTER_CELLS = 1 << 20
-_FILTER_SHIFTS = (20, 26, 32)
-
-# The ways to compare texts: by their values, and by their templates in either reading.
-_VERBATIM, _BY_WORD, _BY_RUN = range(3)
-
-_ITEM_WINDOWS = (
-    "item_id long, shape long, item_start int, window long, opening long, way int, "
-    "kinds array<long>, item_values array<long>"
+_DOC_WINDOWS = (
+    "doc_order long, doc_hash long, window long, start int, width int, opens boolean, "
+    "closes boolean, doc_values array<long>, is_word array<boolean>"
 )
-_DOC_WINDOWS = "doc_order long, doc_hash long, start int, window long, doc_values array<long>"
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """Add ``contaminated``, ``verbatim``, ``item_ids`` and ``n_windows`` to every row of ``docs``.
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
+    """Add to every row of ``docs`` whether it is ``contaminated``, and by what.
 
-    Columns of those names are replaced, and repeated rows get the same result. Null and empty
-    texts are clean, as is everything under an empty benchmark. ``options`` go to ``find_leaks``.
+    - ``verbatim``: whether it holds a passage of the benchmark word for word.
+    - ``coverage``: the largest share of any item's tokens that it holds.
+    - ``n_items``: how many items it holds.
+    - ``item_ids``: the smallest id in each class of those. ``leaked_items`` lists them all.
+    - ``n_sharing``: how many items share its most widely shared passage, if that is a leak.
+
+    Columns of those names are replaced, and repeated rows get the same result. Null and empty texts
+    are clean, as is everything under an empty benchmark, and an empty table stays empty. A task
+    needs about forty bytes of memory for each byte of its longest text.
     """
     found = unused_name()
-    leak = F.col(found)
-    flags = {
-        "contaminated": leak.isNotNull(),
-        "verbatim": F.coalesce(leak["verbatim"], F.lit(False)),
-        "item_ids": F.coalesce(leak["item_ids"], F.array()),
-        "n_windows": F.coalesce(leak["n_windows"], F.lit(0)),
+    clean = {
+        "verbatim": F.lit(False),
+        "coverage": F.lit(0.0),
+        "n_items": F.lit(0),
+        "item_ids": F.array(),
+        "n_sharing": F.lit(0),
     }
-    leaks = find_leaks(docs, benchmark, **options)
-    return attach_findings(docs, leaks, found).withColumns(flags).drop(found)
+    details = {name: F.coalesce(F.col(found)[name], value) for name, value in clean.items()}
+    leaks = store_step(_per_document(find_leaks(docs, index_benchmark(benchmark, rules))))
+    flagged = attach_findings(docs, leaks, found).withColumn("contaminated", F.isnotnull(found))
+    return flagged.withColumns(details).drop(found)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, with their columns unchanged."""
-    return attach_findings(docs, find_leaks(docs, benchmark, **options), unused_name(), "left_anti")
+    links = find_leaks(docs, index_benchmark(benchmark, rules))
+    leaking = store_step(links.groupBy(*KEY).count())
+    return attach_findings(docs, leaking, unused_name(), "left_anti")
 
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, shortest_item: int = 6
-) -> DataFrame:
-    """The key of each contaminated document, with ``verbatim``, ``item_ids`` and ``n_windows``.
-
-    ``benchmark`` has ``item_id`` and ``text``. An item with fewer than ``window`` tokens must match
-    whole, and one with fewer than ``shortest_item`` identifies nothing. A window that is mostly
-    placeholders, as in a table of numbers, matches only verbatim. An item made of such windows
-    also matches by its whole template, as one window of any length, if it has a fixed word. Where
-    items can't be told apart, the smallest id stands for them; a null id is not listed.
-    ``n_windows`` is the length of the longest alignment.
+def leaked_items(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """``doc_id, item_id, verbatim, coverage`` for each document and every item that it holds.
+
+    This spells out the classes of ``find_leaks``, so it can have as many rows as there are leaking
+    documents times items.
     """
-    if not 1 <= shortest_item <= window:
-        raise ValueError("shortest_item must be from 1 to window")
-    items = _item_windows(benchmark, window, shortest_item)
-    widths = [width for (width,) in items.select("width").distinct().collect()]
-    candidates = _doc_windows(docs, widths, window, _bloom_filter(items))
-    matches = lookup(candidates, items, "window", "inner")
+    links = find_leaks(docs, index).select(*KEY, "class_id", "verbatim", "coverage")
+    named = links.join(docs.select(*document_key(), "doc_id").distinct(), list(KEY))
+    return (
+        named.join(index.members, "class_id")
+        .groupBy("doc_id", "item_id")
+        .agg(F.bool_or("verbatim").alias("verbatim"), F.max("coverage").alias("coverage"))
+    )
+
+
+def find_leaks(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """A stored row for each document key and ``class_id`` that it leaks.
+
+    It has the class's ``n_items``, ``first_item`` and ``family``, the class of their template, and
+    the match's ``verbatim`` and ``coverage``.
+    """
+
+    def described(filling: Column) -> Column:
+        kind, old = (F.get(name, filling["place"]) for name in ("kinds", "firsts"))
+        return F.struct(kind.alias("kind"), old.alias("old"), filling["new"].alias("new"))
+
+    n_firm = F.col("n_covered") - F.size(F.filter("fillings", lambda filling: filling["is_word"]))
+    is_whole = F.col("n_covered") == F.col("size")
+    stands_alone = is_whole & F.col("opens") & F.col("closes") & F.isnotnull("family")
+    verbatim = (F.col("way") == VERBATIM).alias("verbatim")
+    return store_step(
+        lookup(_alignments(matching_windows(docs, index)), index.classes, "form", "inner")
+        .where((n_firm >= F.col("needed")) | stands_alone)
+        .where(_is_consistent(F.array_distinct(F.transform("fillings", described))))
+        .groupBy(*KEY, "class_id", "n_items", "first_item", "family", verbatim)
+        .agg(F.max(F.least(F.col("n_covered") / F.col("size"), F.lit(1.0))).alias("coverage"))
+    )
+
+
+def matching_windows(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """The join of the documents' windows with the benchmark's."""
+    n_hashes, widths = index.windows.agg(
+        F.coalesce(F.sum(F.size("prefixes")), F.lit(0)), F.collect_set(F.size("prefixes") - 1)
+    ).first()
+    n_passes = max(math.ceil(n_hashes / FILTER_CAPACITY), 1)
+
+    def search(number: int) -> DataFrame:
+        sought = index.windows.where(F.pmod(F.xxhash64("window"), F.lit(n_passes)) == number)
+        hashes = sought.select(F.explode("prefixes").alias("hash"))
+        cells = build_filter(hashes, n_hashes // n_passes)
+        candidates = _doc_windows(docs, cells, set(widths), index.rules.short_item)
+        found = lookup(candidates, sought.drop("prefixes"), "window", "inner")
+        return found if n_passes == 1 else store_step(found)
+
+    return reduce(DataFrame.union, map(search, range(n_passes)))
+
+
+def _alignments(matches: DataFrame) -> DataFrame:
+    """Per document, form and offset: the tokens covered, and what the document has in the slots."""
 
     def filled(slot: Column) -> Column:
-        value = F.get("doc_values", slot["place"])
-        return F.struct(slot["kind"].alias("kind"), slot["old"].alias("old"), value.alias("new"))
+        new, is_word = F.get("doc_values", slot), F.get("is_word", slot)
+        place = F.col("item_start") + slot
+        return F.struct(place.alias("place"), new.alias("new"), is_word.alias("is_word"))
+
+    def union(lists: Column) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(lists)))
 
+    end = F.col("item_start") + F.col("width")
     offset = (F.col("start") - F.col("item_start")).alias("offset")
-    alignments = matches.groupBy(*KEY, "item_id", "shape", "way", offset).agg(
-        F.size(F.collect_set("start")).alias("n_windows"),
-        F.array_distinct(F.flatten(F.collect_set(F.transform("slots", filled)))).alias("fillings"),
-    )
-    leaks = alignments.where(_is_consistent(F.col("fillings"))).groupBy(*KEY)
-    return store_step(
-        leaks.agg(
-            F.bool_or(F.col("way") == _VERBATIM).alias("verbatim"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.max("n_windows").alias("n_windows"),
-        )
+    return matches.groupBy(*KEY, "form", offset).agg(
+        F.size(union(F.sequence("item_start", end - 1))).alias("n_covered"),
+        union(F.transform("slots", filled)).alias("fillings"),
+        F.min_by("opens", "item_start").alias("opens"),
+        F.max_by("closes", end).alias("closes"),
     )
 
 
@@ -111,151 +169,64 @@ def _all_distinct(values: Column) -> Column:
     return F.size(F.array_distinct(values)) == F.size(values)
 
 
-def _streams(
-    canonicaliser: Canonicaliser, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """``batch, way, keys, tokens, bounds``. The keys to hash differ from one way to another."""
-    for batch in text_slices(batches):
-        by_word, by_run = canonicaliser.readings(batch["text"])
-        for way, (tokens, bounds) in (_VERBATIM, by_word), (_BY_WORD, by_word), (_BY_RUN, by_run):
-            keys = tokens["value" if way == _VERBATIM else "template"] + np.uint64(way)
-            yield batch, way, keys, tokens, bounds
-
+def _per_document(links: DataFrame) -> DataFrame:
+    # A template's class includes the classes of its texts, whose items must not count twice.
+    by_template = F.max(F.when(~F.col("verbatim"), F.col("n_items")))
+    findings = F.bool_or("verbatim").alias("verbatim"), F.max("coverage").alias("coverage")
+    families = links.groupBy(*KEY, "family").agg(
+        *findings,
+        F.coalesce(by_template, F.sum("n_items")).alias("n_items"),
+        F.max("n_items").alias("largest"),
+        F.collect_set("first_item").alias("item_ids"),
+    )
+    is_own = F.isnotnull("family")
+    item_ids = F.flatten(F.collect_list(F.when(is_own, F.col("item_ids"))))
+    return families.groupBy(*KEY).agg(
+        *findings,
+        F.sum(F.when(is_own, F.col("n_items"))).alias("n_items"),
+        F.sort_array(F.array_distinct(item_ids)).alias("item_ids"),
+        F.max(F.when(~is_own, F.col("largest"))).alias("n_sharing"),
+    )
 
-def _item_windows(benchmark: DataFrame, window: int, shortest: int) -> DataFrame:
-    """Every window under the hash of its values, and with its ``slots`` under its template's."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch, way, keys, tokens, bounds in _streams(Canonicaliser(), batches):
-            shapes = np.array([_shape(item) for item in np.split(tokens, bounds[1:-1])])
-            for width, item, start in _telling_windows(tokens, bounds, way, window, shortest):
-                places = bounds[item] + start
-                windows = tokens[places[:, None] + np.arange(width)]
-                openings = window_hashes(keys, min(width, window))[places].view(np.int64)
-                yield [
-                    batch["item_id"].take(item),
-                    shapes[item],
-                    start,
-                    openings if width <= window else _long_hashes(keys, places, width),
-                    openings,
-                    np.full(len(item), way),
-                    _row_lists(np.where(windows["template"] <= NAME, windows["template"], 0)),
-                    _row_lists(windows["value"]),
-                ]
-
-    def slot(kind: Column, place: Column) -> Column:
-        old = F.get("item_values", place)
-        return F.struct(place.alias("place"), kind.alias("kind"), old.alias("old"))
-
-    texts = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    by_template = F.col("way") != _VERBATIM
-    slots = F.filter(F.transform("kinds", slot), lambda s: (s["kind"] > 0) & by_template)
-    details = F.struct(
-        F.isnull("item_id").alias("unnamed"),
-        "item_id",
-        "shape",
-        "item_start",
-        "opening",
-        F.size("kinds").alias("width"),
-        slots.alias("slots"),
-    )
-    role = F.when(by_template, F.struct("shape", "item_start"))
-    alike = map_batches(texts, cut, _ITEM_WINDOWS).groupBy("window", "way", role)
-    firsts = alike.agg(F.min(details).alias("first"))
-    return store_step(firsts.select("window", "way", "first.*"))
-
-
-def _telling_windows(
-    tokens: np.ndarray, bounds: np.ndarray, way: int, window: int, shortest: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``width, items, starts`` of the windows that identify an item when compared in that way."""
-    sizes = np.diff(bounds)
-    slots_before = np.append(0, np.cumsum(tokens["template"] <= NAME))
-    is_told = np.zeros(len(sizes), bool)
-    for width in range(shortest, window + 1):
-        fitting = np.minimum(sizes, window) == width
-        item, start = enumerate_groups(np.where(fitting, sizes - width + 1, 0))
-        places = bounds[item] + start
-        n_slots = slots_before[places + width] - slots_before[places]
-        is_telling = ((n_slots > 0) & (2 * n_slots <= width)) | (way == _VERBATIM)
-        is_told[item[is_telling]] = True
-        yield width, item[is_telling], start[is_telling]
-
-    # Fixed words too sparse to tell an item by a part of it still tell it as a whole.
-    n_slots = np.diff(slots_before[bounds])
-    is_dense = ~is_told & (sizes >= shortest) & (n_slots > 0) & (n_slots < sizes)
-    for width in np.unique(sizes[is_dense]).tolist():
-        item = np.flatnonzero(is_dense & (sizes == width))
-        yield width, item, np.zeros_like(item)
-
-
-def _long_hashes(keys: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` keys from each of a few ``places``."""
-    hashes = (xxh3_64_intdigest(keys[at : at + width].tobytes()) for at in places.tolist())
-    return np.fromiter(hashes, np.uint64, len(places)).view(np.int64)
-
-
-def _shape(item: np.ndarray) -> int:
-    """A hash of where an item's slots are and of which ones hold equal values."""
-    places = np.flatnonzero(item["template"] <= NAME)
-    _, first, group = np.unique(item["value"][places], return_index=True, return_inverse=True)
-    return xxh3_64_intdigest(places.tobytes() + first[group].tobytes()) >> 1
-
-
-def _bloom_filter(items: DataFrame) -> Broadcast:
-    """Eight megabytes that rule out most other windows, however large the benchmark is."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(window, {n}) & 63))" for n in _FILTER_SHIFTS)
-    hashes = items.select(F.explode(F.array("window", "opening")).alias("window"))
-    by_cell = hashes.groupBy(F.col("window").bitwiseAND(_FILTER_CELLS - 1))
-    cell, value = by_cell.agg(F.bit_or(F.expr(bits))).toArrow().columns
-    cells = np.zeros(_FILTER_CELLS, np.int64)
-    cells[cell.to_numpy()] = value.to_numpy()
-    return items.sparkSession.sparkContext.broadcast(cells)
-
-
-def _passing(hashes: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    places, held = np.arange(len(hashes)), cells[hashes & (_FILTER_CELLS - 1)]
-    for shift in _FILTER_SHIFTS:
-        is_set = np.flatnonzero(held >> (hashes >> shift & 63) & 1)
-        places, held, hashes = places[is_set], held[is_set], hashes[is_set]
-    return places
-
-
-def _passing_windows(
-    keys: np.ndarray, widths: Sequence[int], window: int, cells: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``width, places, hashes``. Beyond ``window`` keys, only those whose opening passes too."""
-    for opening, alike in groupby(sorted(widths), lambda width: min(width, window)):
-        openings = window_hashes(keys, opening).view(np.int64)
-        places = _passing(openings, cells)
-        for width in alike:
-            hashes = openings[places] if width <= window else _long_hashes(keys, places, width)
-            passing = _passing(hashes, cells)
-            yield width, places[passing], hashes[passing]
-
-
-def _doc_windows(
-    docs: DataFrame, widths: Sequence[int], window: int, bloom: Broadcast
-) -> DataFrame:
-    """The windows, hashed by value and by template, that may occur in the benchmark."""
-    canonicaliser = docs.sparkSession.sparkContext.broadcast(Canonicaliser())
+def _doc_windows(docs: DataFrame, cells: np.ndarray, widths: set[int], short: int) -> DataFrame:
+    """The windows, hashed by value and by template, that pass the filter."""
+    shared = docs.sparkSession.sparkContext.broadcast((Canonicaliser(), cells))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch, _, keys, tokens, bounds in _streams(canonicaliser.value, batches):
-            for width, places, hashes in _passing_windows(keys, widths, window, bloom.value):
-                doc = np.searchsorted(bounds, places, "right") - 1
-                inside = places + width <= bounds[doc + 1]
-                places, doc = places[inside], doc[inside]
-                yield [
-                    *(batch[name].take(doc) for name in KEY),
-                    places - bounds[doc],
-                    hashes[inside],
-                    _row_lists(tokens["value"][places[:, None] + np.arange(width)]),
-                ]
+        canonicaliser, bloom = shared.value
+        for batch in text_slices(batches):
+            for way, reading, keys in ways_of(canonicaliser.readings(batch["text"])):
+                for found in passing_windows(keys, way, bloom, widths, way != VERBATIM):
+                    yield from _described(batch, reading, way, short, *found)
 
     return map_batches(docs.select(*document_key(), whole_text().alias("text")), cut, _DOC_WINDOWS)
 
 
-def _row_lists(matrix: np.ndarray) -> pa.Array:
-    bounds = np.arange(len(matrix) + 1) * matrix.shape[1]
-    return pa.ListArray.from_arrays(bounds, matrix.ravel().view(np.int64))
+def _described(
+    batch: pa.RecordBatch,
+    reading: Reading,
+    way: int,
+    short: int,
+    width: int,
+    starts: np.ndarray,
+    hashes: np.ndarray,
+) -> Iterator[list]:
+    """The rows for windows within one text, leaving out short ones that don't stand alone."""
+    tokens, bounds, borders = reading
+    doc = np.searchsorted(bounds, starts, "right") - 1
+    opens, closes = borders[starts], borders.take(starts + width, mode="clip")
+    kept = np.flatnonzero((starts + width <= bounds[doc + 1]) & (opens & closes | (width >= short)))
+    step = max(SLICE_SIZE // width, 1)
+    for some in (kept[first : first + step] for first in range(0, len(kept), step)):
+        held = tokens[starts[some, None] + np.arange(0 if way == VERBATIM else width)]
+        yield [
+            *(batch[name].take(doc[some]) for name in KEY),
+            hashes[some].view(np.int64),
+            starts[some] - bounds[doc[some]],
+            np.full(len(some), width),
+            opens[some],
+            closes[some],
+            row_lists(held["value"].astype(np.int64)),
+            row_lists(held["template"] > NAME),
+        ]

@@ -95,8 +95,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds a benchmark item, verbatim or with other values filled in."""
     benchmark = read_table(spark, data_dir, "benchmark")
     flagged = flag_contaminated(_documents(spark, data_dir), benchmark)
-    n_items = F.size("item_ids").alias("n_items")
-    return flagged.select("doc_id", "contaminated", "verbatim", n_items, "n_windows")
+    return flagged.select("doc_id", "contaminated", "verbatim", "coverage", "n_items", "n_sharing")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import struct
 import unicodedata
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,12 @@ from starsift.llm.words import IS_SPACE, WordMemo, flat_bytes
 
 NUMBER, UNIT, NAME = 1, 2, 3
 
-# Stands for punctuation or a line break, which no name or number reaches across.
-_PAUSE = 0
+# Marks between tokens, which no name or number reaches across: a sign that may be arithmetic or
+# mere markup, any other punctuation, the border of a sentence and that of a line.
+_SIGN, _PAUSE, _STOP, _LINE = 4, 5, 6, 7
+
+# The top bits of a fixed token's template. The higher says that the word could be somebody's name.
+_FIXED, NAME_LIKE = 1 << 62, 1 << 63
 
 # A token is a placeholder or the hash of a fixed word, with the hash of the value that it holds.
 TOKEN = np.dtype([("template", "<u8"), ("value", "<u8")])
@@ -55,62 +60,107 @@ _OPENERS = frozenset(
     yes yesterday you your""".split()
 )
 
-# A number, a sign for a unit, one character of a script without spaces, a word, or a pause.
+# A number, a sign for a unit, a word or one character of a script without spaces, an operator, or
+# a mark. A hyphen or apostrophe inside a word is passed over.
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}"
 _TOKENS = regex.compile(
-    rf"(\d+(?:[.,/:]\d+)*)|([\p{{Sc}}%°])|([{_UNSPACED}]|[[\p{{L}}\p{{M}}]--[{_UNSPACED}]]+)"
-    r"|[.,;:!?()]",
+    r"(\d+(?:[.,/:]\d+)*)|([\p{Sc}%°])"
+    rf"|([{_UNSPACED}]|[[\p{{L}}\p{{M}}]--[{_UNSPACED}]]+)(?:[-'’](?=\p{{L}}))?"
+    r"|([[\p{Sm}^]--[<>|~]])|([^\s\p{C}])",
     regex.VERSION1,
 )
+_MARKS = {**dict.fromkeys("-*/<>", _SIGN), **dict.fromkeys('.:!?"“”«»¡¿。', _STOP)}
 _pack = struct.Struct("<QQ").pack
 
 
+class Reading(NamedTuple):
+    """The ``tokens`` of several texts, and the ``bounds`` of each text among them.
+
+    ``borders[n]`` tells whether a sentence, a line or a text ends just before token ``n``.
+    """
+
+    tokens: np.ndarray
+    bounds: np.ndarray
+    borders: np.ndarray
+
+
 class Canonicaliser:
-    """Turns texts into ``TOKEN`` arrays. Case, punctuation and spacing only delimit slots."""
+    """Turns texts into ``TOKEN`` arrays. Case, punctuation and spacing only delimit slots.
+
+    Operators are fixed tokens; those that also serve as markup, only between two numbers. On a line
+    of nothing but punctuation or symbols, each of them is a token.
+    """
 
     def __init__(self) -> None:
         self._memo = WordMemo(_canonicalise_all, TOKEN)
 
-    def readings(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Twice the tokens of all texts in one array, with the bounds of each text in it.
-
-        The first reading goes word by word. In the second, a run of one kind of placeholder, such
-        as ``Mary Ann`` or ``twenty-five``, is a single slot.
-        """
+    def readings(self, texts: pa.Array) -> tuple[Reading, Reading]:
+        """The texts word by word, and with runs like ``Mary Ann`` or ``forty-two`` as one slot."""
         data, bounds = flat_bytes(texts)
         starts = IS_SPACE.take(data)
         # Setting a word's full stop or comma apart leaves fewer distinct words to look at.
         starts[:-1] |= starts[1:] & ((data[:-1] == ord(".")) | (data[:-1] == ord(",")))
         marked, bounds = self._memo.expand(data, bounds, starts)
-
-        template = marked["template"]
-        continues = np.append((template <= NAME) & (template == np.roll(template, 1)), False)
+        kinds = np.minimum(marked["template"], _LINE + 1).astype(np.int8)
+        words = _token_places(kinds, bounds)
+        borders = np.append(bounds, np.flatnonzero((kinds == _STOP) | (kinds == _LINE)))
+
+        def reading(places: np.ndarray) -> Reading:
+            tokens, is_border = marked.take(places), np.zeros(len(places) + 1, bool)
+            marks = np.flatnonzero(_is_mark(kinds[places]))
+            tokens["template"][marks] = tokens["value"][marks] >> 2 | _FIXED
+            is_border[np.searchsorted(places, borders)] = True
+            return Reading(tokens, np.searchsorted(places, bounds), is_border)
+
+        continues = np.append((kinds <= NAME) & (kinds == np.roll(kinds, 1)), False)
         continues[bounds] = False
-        words = np.flatnonzero(template != _PAUSE)
-        firsts = words[~continues[words]]
-        runs = marked.take(firsts)
-        runs["value"] = np.add.reduceat(marked["value"], firsts)
-        return [
-            (marked.take(words), np.searchsorted(words, bounds)),
-            (runs, np.searchsorted(firsts, bounds)),
-        ]
+        firsts = np.flatnonzero(~continues[words])
+        by_word, by_run = reading(words), reading(words[firsts])
+        by_run.tokens["value"] = np.add.reduceat(by_word.tokens["value"], firsts)
+        return by_word, by_run
+
+
+def _is_mark(kinds: np.ndarray) -> np.ndarray:
+    return (kinds > NAME) & (kinds <= _LINE)
+
+
+def _token_places(kinds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where the tokens are, along with the marks that count as tokens where they stand."""
+    is_token = ~_is_mark(kinds)
+    marks = np.flatnonzero(~is_token)
+    tokens = np.concatenate([[-1], np.flatnonzero(is_token), [len(kinds)]])
+    gaps = marks - np.arange(len(marks))
+    before, after = tokens[gaps], tokens[gaps + 1]
+
+    line_starts = np.union1d(bounds, np.flatnonzero(kinds == _LINE))
+    line = np.searchsorted(line_starts, marks, "right")
+    has_before, has_after = before >= line_starts[line - 1], after < line_starts[line]
+    is_number = np.append(kinds == NUMBER, False)
+    between_numbers = has_before & has_after & is_number[before] & is_number[after]
+    is_alone = ~has_before & ~has_after & (kinds[marks] != _LINE)
+    is_token[marks] = is_alone | (between_numbers & (kinds[marks] == _SIGN))
+    return np.flatnonzero(is_token)
 
 
 def _canonicalise_all(words: list[bytes]) -> list[bytes]:
-    return [_canonicalise(word.replace(b"\n", b";").lstrip()) for word in words]
+    new_line = _pack(_LINE, 0)
+    return [new_line * (word[0] in b"\n\r") + _canonicalise(word.lstrip()) for word in words]
 
 
 def _canonicalise(word: bytes) -> bytes:
     if word.isalpha():
         return _word_token(word.decode())
     tokens = []
-    for number, sign, letters in _TOKENS.findall(unicodedata.normalize("NFKC", word.decode())):
+    found = _TOKENS.findall(unicodedata.normalize("NFKC", word.decode()))
+    for number, unit, letters, operator, mark in found:
         if letters:
             tokens.append(_word_token(letters))
         elif number:
             tokens.append(_token(number.replace(",", ""), NUMBER))
+        elif mark:
+            tokens.append(_token(mark, _MARKS.get(mark, _PAUSE)))
         else:
-            tokens.append(_token(sign, UNIT) if sign else _pack(_PAUSE, 0))
+            tokens.append(_token(unit, UNIT) if unit else _token(operator, _FIXED))
     return b"".join(tokens)
 
 
@@ -121,11 +171,13 @@ def _word_token(word: str) -> bytes:
     if folded in _UNITS:
         return _token(_UNITS[folded], UNIT)
     if folded in _PRONOUNS:
-        return _token("they")
-    is_name = word[0].isupper() and not word.isupper() and folded not in _OPENERS
-    return _token(folded, NAME if is_name else None)
+        return _token("they", _FIXED)
+    is_capitalised = word[0].isupper() and not word.isupper()
+    if folded in _OPENERS:
+        return _pack(_STOP, 0) * is_capitalised + _token(folded, _FIXED)
+    return _token(folded, NAME if is_capitalised else NAME_LIKE if len(word) > 1 else _FIXED)
 
 
-def _token(value: str, placeholder: int | None = None) -> bytes:
+def _token(value: str, kind: int) -> bytes:
     hashed = xxh3_64_intdigest(value.encode())
-    return _pack(placeholder or hashed, hashed)
+    return _pack(kind if kind <= _LINE else kind | hashed >> 2, hashed)

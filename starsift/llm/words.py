@@ -48,6 +48,11 @@ def enumerate_groups(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, np.arange(len(group)) - bounds_of(sizes)[group]
 
 
+def row_lists(matrix: np.ndarray) -> pa.Array:
+    """Each row of ``matrix`` as a list."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive values, by start position."""
     count = max(len(hashes) - width + 1, 0)

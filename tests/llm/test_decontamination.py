@@ -1,13 +1,20 @@
 """Finding benchmark items in documents. All questions here are made up for the test."""
 
+import random
 import re
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.llm import queries
-from starsift.llm.decontamination import drop_contaminated, flag_contaminated
+from starsift.llm import decontamination, queries
+from starsift.llm.benchmark_index import index_benchmark
+from starsift.llm.decontamination import (
+    drop_contaminated,
+    flag_contaminated,
+    leaked_items,
+    matching_windows,
+)
 from starsift.llm.templates import NAME, NUMBER, UNIT, Canonicaliser
 from tests.llm.support import awkward_documents, documents, prose, stored
 from tests.support import frame, rows
@@ -16,6 +23,9 @@ QUESTION = (
     "{0} walks {2} {3} to the market and meets {1}, who came by bus from the other side of town. "
     "If {4} walks home again, how many {5} has she walked?"
 )
+STOCK_PHRASE = "Which of the following statements is true about the structure of"
+PASSAGE = prose(60, "shared passage")
+PRICE = "A shop sells {} lamps for {} dollars each, so how much does it earn?"
 ITEMS = [
     (1, QUESTION.format("Alice", "Bob", "3", "miles", "Alice", "miles")),
     (2, "Which river flows through the old capital?"),
@@ -23,6 +33,17 @@ ITEMS = [
     (4, "Too short."),
     (5, None),
     (None, prose(15, "nameless")),
+    (6, "Who wrote Pride and Prejudice?"),
+    (7, "42"),
+    (8, "?! ..."),
+    (9, "Find 12 + 7 * 3 - 4 / 2"),
+    (10, f"{prose(5, 'before')} {prose(12, 'inner')} {prose(5, 'after')}"),
+    (11, prose(12, "inner")),
+    (12, PRICE.format(3, 8)),
+    (13, PRICE.format(4, 9)),
+    (14, PRICE.format(4, 9)),
+    *[(100 + n, f"{STOCK_PHRASE} {prose(3, n)}?") for n in range(20)],
+    *[(200 + n, f"{PASSAGE} {prose(4, -n - 1)}?") for n in range(20)],
     (1, QUESTION.format("Alice", "Bob", "3", "miles", "Alice", "miles")),
 ]
 
@@ -49,7 +70,27 @@ CASES = {
     "part of a short item": ("Which river flows through the old town?", None),
     "same numbers": ("1, 2, 3, 4, 5, 6, 7, 8, 9, 10", ([3], True)),
     "other numbers": (" ".join(map(str, range(50, 80))), None),
-    "too short to tell": ("Too short.", None),
+    "two words as a sentence": ("Too short.", ([4], True)),
+    "two words in a sentence": ("Life is too short for that.", None),
+    "five words": ("we asked Who wrote Pride and Prejudice? and waited", ([6], True)),
+    "five words refilled": ("Who wrote Romeo and Juliet?", None),
+    "one token on a line": ("so\n42\n", ([7], True)),
+    "one token in a line": ("it took 42 tries", None),
+    "only punctuation": ("\n?! ...\n", ([8], True)),
+    "other operands": ("Find 5+6 * 8 - 9 / 10.", ([9], False)),
+    "other operators": ("Find 12 - 7 * 3 + 4 / 2.", None),
+    "a list of years": ("you can find 2019, 2020, 2021, 2022, 2023 reports", None),
+    "names in lower case": (
+        "omar walks 7 km to the market and meets li, who came by bus, and left.",
+        ([1], False),
+    ),
+    "too little beside lower-case names": ("father walks 7 km to the market and meets us", None),
+    "an item inside another": (prose(12, "inner"), ([10, 11], True)),
+    "a template of three items": (PRICE.format(5, 6), ([12], False)),
+    "one text of that template": (PRICE.format(4, 9), ([12, 13], True)),
+    "a stock phrase": (f"{STOCK_PHRASE} bridges?", None),
+    "an item with the stock phrase": (f"{STOCK_PHRASE} {prose(3, 7)}?", ([107], True)),
+    "a passage of many items": (PASSAGE, ([], True)),
     "item without id": (prose(15, "nameless"), ([], True)),
 }
 
@@ -60,16 +101,116 @@ def benchmark_items(spark):
 
 
 @pytest.fixture(scope="module")
-def verdicts(spark, benchmark_items):
+def cases(spark):
     texts = [f"{prose(20, name)}. {text} {prose(20, 0)}" for name, (text, _) in CASES.items()]
-    flagged = flag_contaminated(documents(spark, list(enumerate(texts))), benchmark_items)
-    found = flagged.orderBy("doc_id").collect()
-    return dict(zip(CASES, [(r.item_ids, r.verbatim) if r.contaminated else None for r in found]))
+    return documents(spark, list(enumerate(texts)))
+
+
+@pytest.fixture(scope="module")
+def verdicts(cases, benchmark_items):
+    return dict(zip(CASES, flag_contaminated(cases, benchmark_items).orderBy("doc_id").collect()))
 
 
 @pytest.mark.parametrize("case", CASES)
 def test_verdict(verdicts, case):
-    assert verdicts[case] == CASES[case][1]
+    row = verdicts[case]
+    assert ((row.item_ids, row.verbatim) if row.contaminated else None) == CASES[case][1]
+
+
+@pytest.mark.parametrize(
+    "case, n_items, n_sharing, coverage",
+    [
+        ("copy", 1, 0, 1),
+        ("same numbers", 1, 0, 10 / 12),
+        ("an item inside another", 2, 0, 1),
+        ("a template of three items", 3, 0, 1),
+        ("one text of that template", 3, 0, 1),
+        ("a passage of many items", 0, 20, 60 / 64),
+        ("item without id", 1, 0, 1),
+        ("a stock phrase", 0, 0, 0),
+    ],
+)
+def test_counts_and_coverage(verdicts, case, n_items, n_sharing, coverage):
+    row = verdicts[case]
+    assert (row.n_items, row.n_sharing, row.coverage) == (n_items, n_sharing, coverage)
+
+
+def test_membership_names_every_item_in_any_number_of_passes(cases, benchmark_items, monkeypatch):
+    monkeypatch.setattr(decontamination, "FILTER_CAPACITY", 3000)
+    links = rows(leaked_items(cases, index_benchmark(benchmark_items)))
+    named = {case: {row[1] for row in links if row[0] == n} for n, case in enumerate(CASES)}
+    assert named["a template of three items"] == {12, 13, 14}
+    assert named["a passage of many items"] == set(range(200, 220))
+    assert all(bool(named[case]) == bool(verdict) for case, (_, verdict) in CASES.items())
+
+
+def test_a_preamble_of_all_items_meets_each_document_only_once(spark):
+    preamble = "Answer the question below in at most 3 steps and show all of your work"
+    items = [(n, f"{preamble}. {prose(3 + n % 30, n)} {n + 4} {prose(3, -n)}") for n in range(500)]
+    index = index_benchmark(frame(spark, "item_id long, text string", items))
+    docs = documents(spark, [(n, f"{preamble}. Unrelated {prose(9, n)[1:]}") for n in range(500)])
+    of_preamble = matching_windows(docs, index).where("start < 15")
+    assert of_preamble.count() == 500 * (len(preamble.split()) - 9)
+
+
+NAMES, UNITS = "Ada Ben Cleo Dev".split(), "km kg mile".split()
+VALUES = {NUMBER: list("12345"), UNIT: UNITS, NAME: NAMES}
+
+
+def kind_of(word):
+    return next((kind for kind, values in VALUES.items() if word in values), None)
+
+
+def holds(doc, item):
+    """Whether a list of words holds an item, by trying every offset."""
+    width = min(len(item), 10)
+    for offset in range(-len(item), len(doc)):
+        overlap = range(max(-offset, 0), min(len(doc) - offset, len(item)))
+        pairs = {n: (item[n], doc[n + offset]) for n in overlap}
+        loose = {n for n, (old, new) in pairs.items() if kind_of(old) == NAME and not kind_of(new)}
+        same = {n for n, (old, new) in pairs.items() if old.lower() == new.lower()}
+        alike = loose | {n for n in pairs if len({kind_of(w) or w for w in pairs[n]}) == 1}
+        windows = [set(range(start, start + width)) for start in range(len(item) - width + 1)]
+        if any(window <= same for window in windows):
+            return True
+        telling = [w for w in windows if 2 * sum(bool(kind_of(item[n])) for n in w) <= width]
+        covered = set().union(*(w for w in (*telling, set(range(len(item)))) if w <= alike))
+        fillings = {(item[n], pairs[n][1].lower()) for n in covered if kind_of(item[n])}
+        names = [new for old, new in fillings if kind_of(old) == NAME]
+        is_consistent = len(dict(fillings)) == len(fillings) and len(set(names)) == len(names)
+        if is_consistent and len(covered - loose) >= width:
+            return True
+    return False
+
+
+def test_generated_refills_against_a_plain_matcher(spark):
+    draw = random.Random(0)
+
+    def with_slots(words):
+        kinds = (n % 2 and draw.choice([None, *VALUES]) for n in range(len(words)))
+        return [draw.choice(VALUES[kind]) if kind else word for word, kind in zip(words, kinds)]
+
+    def refilled(item):
+        renamed = {old: draw.choice(values) for values in VALUES.values() for old in values}
+        words = [renamed.get(word, word) for word in item]
+        place = draw.randrange(len(words))
+        words[place] = draw.choice([words[place], *VALUES.get(kind_of(item[place]), ["other"])])
+        words = [word.lower() for word in words] if draw.random() < 0.3 else words
+        return ["lead", *words[draw.choice([0, 0, 3]) :], "tail", "end"]
+
+    items = [with_slots(prose(draw.randrange(6, 25), n).split()) for n in range(30)]
+    items += [refilled(item)[1:-2] for item in items if len(item) > 9]
+    docs = [refilled(draw.choice(items)) for _ in range(200)]
+    expected = [
+        (d, i)
+        for d, doc in enumerate(docs)
+        for i, item in enumerate(items)
+        if any(word in doc for word in item if not kind_of(word)) and holds(doc, item)
+    ]
+    benchmark = frame(spark, "item_id long, text string", enumerate(map(" ".join, items)))
+    texts = documents(spark, list(enumerate(map(" ".join, docs))))
+    found = leaked_items(texts, index_benchmark(benchmark)).select("doc_id", "item_id")
+    assert sorted(rows(found)) == expected and 40 < len(dict(expected)) < 160
 
 
 def test_slots_must_agree_across_windows(spark):
@@ -118,16 +259,16 @@ def test_items_dense_in_slots_match_by_their_whole_template(spark):
 
 
 def test_runs_of_placeholders_end_with_their_text():
-    by_word, by_run = Canonicaliser().readings(pa.array(["Ann Lee", "", "Bo Roe, Eve", "..."]))
+    by_word, by_run = Canonicaliser().readings(pa.array(["Ann Lee", "", "Bo Roe, Eve", " "]))
     assert by_word[1].tolist() == [0, 2, 2, 5, 5] and by_run[1].tolist() == [0, 1, 1, 3, 3]
-    for wordless in [], [""], ["?!"]:
+    for wordless in [], [""], [" \n"]:
         readings = Canonicaliser().readings(pa.array(wordless, pa.string()))
-        assert [len(tokens) for tokens, _ in readings] == [0, 0]
+        assert [len(reading.tokens) for reading in readings] == [0, 0]
 
 
 def test_placeholders_are_typed():
-    (tokens, _), _ = Canonicaliser().readings(pa.array(["If Zoë pays $4.50 for two kg, is it 3%?"]))
-    kinds = [int(kind) if kind <= NAME else None for kind in tokens["template"]]
+    by_word, _ = Canonicaliser().readings(pa.array(["If Zoë pays $4.50 for two kg, is it 3%?"]))
+    kinds = [int(kind) if kind <= NAME else None for kind in by_word.tokens["template"]]
     assert kinds == [None, NAME, None, UNIT, NUMBER, None, NUMBER, UNIT, None, None, NUMBER, UNIT]
 
 
