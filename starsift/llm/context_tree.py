@@ -42,6 +42,9 @@ class ContextTree:
     its shorter ones, so that correction is a fixed factor and is stored with the escape.
     """
 
+    # At most: a gram and a context, each with its code length.
+    BYTES_PER_GRAM = 32
+
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
         """``grams`` are distinct, and each one's shortened forms are among them."""
         by_gram = np.argsort(grams)

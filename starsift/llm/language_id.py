@@ -1,6 +1,5 @@
 """Language identification: a text is in the language whose model compresses it best."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,22 +10,31 @@ from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName
 from starsift.llm.context_tree import MAX_ORDER, ContextTree, longest_grams, order_of, shortened
-from starsift.llm.tasks import batch_function, map_batches, text_slices, whole_text
+from starsift.llm.tasks import batch_function, slices, store_step, whole_text
 from starsift.llm.words import flat_bytes
 from starsift.operators.partitioning import partition_by
-from starsift.operators.ranking import top_k_per_group
+from starsift.session import supply_package
 
 UNDETERMINED = "und"
 
 _PREDICTION = "lang_pred string, score double, bits_per_byte double, accepted boolean"
+_TREES = "lang string, limit double, grams array<long>, counts array<long>"
+
+# A text that needs this many bits a byte isn't compressed at all.
+_PLAIN_BITS = 8
+# A short text can be costly by chance, so every text may exceed its limit by this many bits in all.
+_SLACK_BITS = 256
+# One text in so many is held out to measure a language's usual code length, if that makes as many.
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A frozen context tree for each language."""
+    """For each language a frozen context tree, and the most bits a byte that its texts may need."""
 
     order: int
     trees: dict[str, ContextTree]
+    limits: dict[str, float]
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """``[language, text]``: the bits that each language's model needs for each whole text."""
@@ -46,50 +54,65 @@ def fit_language_model(
     labelled: DataFrame,
     order: int = 4,
     sample_texts: int = 1000,
-    max_grams: int = 1 << 21,
+    sample_bytes: int = 2 << 20,
+    tolerance: float = 2.5,
     max_languages: int = 512,
+    max_model_bytes: int = 512 << 20,
 ) -> LanguageModel:
     """Count byte contexts of up to ``order`` bytes in ``text``, for each value of ``lang``.
 
-    Each language learns from at most ``sample_texts`` distinct whole texts, those with the smallest
-    hashes. The languages share ``max_grams`` counts equally and keep their most frequent, which
-    bounds the model at 32 bytes for each. Rows without a label or a text teach nothing. More than
-    ``max_languages`` labels are refused.
+    Each language learns from distinct whole texts, taken in the order of their hashes until they
+    near ``sample_texts`` or ``sample_bytes``. Texts over an eighth of those bytes come last, and a
+    language without others learns from at least its shortest. A tree keeps every count of its
+    sample, and owes nothing to other languages. Rows without a label or a text teach nothing, and
+    an empty table gives a model without languages.
+
+    A language's limit is ``tolerance`` times the median bits a byte of a fifth of its sample, coded
+    with the counts of the rest. With under five such texts it is 8.
+
+    The model is broadcast, so one of over ``max_model_bytes`` or ``max_languages`` is refused.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
+    size, hashed = F.octet_length("text").cast("long"), F.xxhash64("text")
+    late = (1 << 62) + F.shiftleft(size, 30) + F.shiftrightunsigned(hashed, 34)
+    draw = F.when(8 * size > sample_bytes, late).otherwise(F.shiftrightunsigned(hashed, 3))
     examples = (
         labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
         .where("lang is not null and text != ''")
-        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+        .withColumns({"size": size, "draw": draw})
     )
-    cutoffs = _cutoffs(examples, sample_texts).orderBy("lang").limit(max_languages + 1).toArrow()
+    cutoffs = _cutoffs(examples, sample_texts, sample_bytes).limit(max_languages + 1).toArrow()
     if len(cutoffs) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
     if not len(cutoffs):
-        return LanguageModel(order, {})
+        return LanguageModel(order, {}, {})
+
+    def learn(texts: pa.Table) -> pa.Table:
+        return _learn_language(texts, order, tolerance)
 
+    supply_package(labelled.sparkSession)
     limits = F.broadcast(labelled.sparkSession.createDataFrame(cutoffs))
-    sample = examples.join(limits, "lang").where("draw <= cutoff").select("lang", "text").distinct()
-    counts = _count_grams(partition_by(sample, F.xxhash64("text")), order)
-    frequent = top_k_per_group(counts, ["lang"], "n", "gram", max(max_grams // len(cutoffs), 1))
-    table = frequent.select("lang", "gram", "n").toArrow()
-    trees = {}
-    for lang in cutoffs["lang"].to_pylist():
-        own = table.filter(pc.equal(table["lang"], lang))
-        trees[lang] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy())
-    return LanguageModel(order, trees)
-
-
-def predict_language(
-    text: ColumnOrName, model: LanguageModel, min_score: float = 0.5, max_bits_per_byte: float = 8
-) -> Column:
+    sample = examples.join(limits, "lang").where("draw <= cutoff").select("lang", "draw", "text")
+    by_language = partition_by(sample.distinct(), "lang").groupBy("lang")
+    learned = store_step(by_language.applyInArrow(learn, _TREES))
+    (n_grams,) = learned.agg(F.sum(F.size("grams"))).first()
+    if n_grams * ContextTree.BYTES_PER_GRAM > max_model_bytes:
+        raise ValueError("the model exceeds max_model_bytes: raise it, or lower sample_bytes")
+    names, rates, grams, counts = learned.toArrow().sort_by("lang").columns
+    trees = (ContextTree(*(own.values.to_numpy() for own in both)) for both in zip(grams, counts))
+    names = names.to_pylist()
+    return LanguageModel(order, dict(zip(names, trees)), dict(zip(names, rates.to_pylist())))
+
+
+def predict_language(text: ColumnOrName, model: LanguageModel, min_score: float = 0.5) -> Column:
     """A struct of ``lang_pred``, its posterior ``score``, ``bits_per_byte`` and ``accepted``.
 
-    A text is accepted if its language is likely enough and compresses it well enough; at 8 bits a
-    byte the model is no help at all. Ties go to the first language by name. A text that is null or
-    has no letter is ``und`` with score 0, and is rejected. A model without languages calls every
-    text ``und``, and having no evidence against those with letters, accepts them.
+    A text is accepted if its language is likely enough and compresses it to within that language's
+    limit. Ties go to the first language by name. A text that is null or has no letter is ``und``
+    with score 0, and is rejected. A model without languages calls every text ``und``, and having no
+    evidence against those with letters, accepts them. A task needs about forty bytes of memory for
+    each byte of its longest text.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
@@ -102,8 +125,10 @@ def predict_language(
             bits = shared.value.code_lengths(texts)[:, lettered]
             best[lettered] = bits.argmin(axis=0)
             score[lettered] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
-            rate[lettered] = bits.min(axis=0) / pc.binary_length(texts).to_numpy()[lettered]
-            accepted = accepted & (score >= min_score) & (rate <= max_bits_per_byte)
+            sizes = np.maximum(pc.binary_length(texts).to_numpy(), 1)
+            rate[lettered] = bits.min(axis=0) / sizes[lettered]
+            limits = np.array(list(shared.value.limits.values()))[best] + _SLACK_BITS / sizes
+            accepted = accepted & (score >= min_score) & (rate <= np.minimum(limits, _PLAIN_BITS))
         fields = {
             "lang_pred": pa.array(names[best], pa.string()),
             "score": score,
@@ -116,36 +141,54 @@ def predict_language(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, **limits: float) -> DataFrame:
-    """The rows whose ``text`` is accepted by ``predict_language``, with their columns unchanged."""
+    """The rows whose ``text`` is accepted by ``predict_language``, repeats included, unchanged."""
     return docs.where(predict_language("text", model, **limits)["accepted"])
 
 
-def _cutoffs(examples: DataFrame, count: int) -> DataFrame:
-    """Per language, a ``cutoff`` that nearly ``count`` distinct draws reach, and no more.
+def _cutoffs(examples: DataFrame, n_texts: int, n_bytes: int) -> DataFrame:
+    """Per language, a ``cutoff`` up to which the distinct draws nearly fill the sample.
 
     It is read off a histogram with 16 bands to a doubling, so no language's draws meet in one task.
     """
     band = F.floor(16 * F.log2(F.col("draw") + 1.0)).alias("band")
-    draws = examples.select("lang", "draw").distinct()
+    draws = examples.select("lang", "draw", "size").distinct()
     histogram = draws.groupBy("lang", band).agg(
-        F.count("*").alias("n"), F.min("draw").alias("lowest"), F.max("draw").alias("highest")
+        F.count("*").alias("n"),
+        F.sum("size").alias("size"),
+        F.min("draw").alias("lowest"),
+        F.max("draw").alias("highest"),
     )
-    fits = F.sum("n").over(Window.partitionBy("lang").orderBy("band")) <= count
+    so_far = Window.partitionBy("lang").orderBy("band")
+    fits = (F.sum("n").over(so_far) <= n_texts) & (F.sum("size").over(so_far) <= n_bytes)
     cutoff = F.coalesce(F.max(F.when(F.col("fits"), F.col("highest"))), F.min("lowest"))
     return histogram.withColumn("fits", fits).groupBy("lang").agg(cutoff.alias("cutoff"))
 
 
-def _count_grams(examples: DataFrame, order: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in text_slices(batches):
-            for lang in batch["lang"].unique():
-                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                longest = longest_grams(*flat_bytes(texts), order)
-                orders = order_of(longest)
-                for length in range(order + 1):
-                    grams = shortened(longest[orders >= length], length)
-                    distinct, counts = np.unique(grams, return_counts=True)
-                    yield [pa.repeat(lang, len(distinct)), distinct, counts]
-
-    partial_counts = map_batches(examples, count, "lang string, gram long, n long")
-    return partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+def _learn_language(sample: pa.Table, order: int, tolerance: float) -> pa.Table:
+    """One row with all counts of one language's sample, and its limit."""
+    texts = sample.sort_by("draw")["text"].combine_chunks()
+    is_held_out = np.arange(1, len(texts) + 1) % _FOLDS == 0
+    held_out, limit = texts.filter(is_held_out), _PLAIN_BITS
+    counted = _with_grams_of(texts.filter(~is_held_out), order, *np.zeros((2, 0), np.int64))
+    if len(held_out) >= _FOLDS:
+        (bits,) = LanguageModel(order, {"": ContextTree(*counted)}, {}).code_lengths(held_out)
+        limit = tolerance * np.median(bits / pc.binary_length(held_out).to_numpy())
+    grams, counts = _with_grams_of(held_out, order, *counted)
+    columns = {"limit": [float(limit)], "grams": [grams], "counts": [counts]}
+    return pa.table({"lang": sample["lang"][:1], **columns})
+
+
+def _with_grams_of(
+    texts: pa.Array, order: int, grams: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams and their counts, with those of ``texts`` added."""
+    found = [(grams, counts)]
+    for part in slices(texts, 1 << 19):
+        longest = longest_grams(*flat_bytes(texts[part]), order)
+        longest, n = np.unique(longest, return_counts=True)
+        for length in range(order + 1):
+            reaches = order_of(longest) >= length
+            found.append((shortened(longest[reaches], length), n[reaches]))
+    grams, counts = map(np.concatenate, zip(*found))
+    grams, gram = np.unique(grams, return_inverse=True)
+    return grams, np.bincount(gram, counts).astype(np.int64)

@@ -13,7 +13,7 @@ from starsift.llm import queries
 from starsift.llm.context_tree import order_of
 from starsift.llm.language_id import fit_language_model, keep_identified, predict_language
 from tests.llm.support import awkward_documents, documents, prose, stored
-from tests.support import frame, rows
+from tests.support import assert_rows, frame, rows
 
 LABELLED = "lang string, text string"
 # Made-up languages.
@@ -62,13 +62,49 @@ def test_the_next_bytes_probabilities_sum_to_one(model, context):
     assert np.exp2(-model.trees["aa"].code_lengths(grams)).sum() == pytest.approx(1)
 
 
-def test_a_pruned_model_is_still_a_distribution(spark):
-    tree = fit_language_model(
-        frame(spark, LABELLED, [("ww", prose(300, 1))]), max_grams=150
-    ).trees["ww"]
-    for context in (b"a wd", b" wfa", b"wkei"):
-        grams = np.arange(256) + (int.from_bytes(b"\x01" + context, "big") << 8)
-        assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
+def test_each_of_a_hundred_languages_keeps_every_count(spark):
+    texts = {f"l{n:02}": [prose(60, (n, text)) for text in range(6)] for n in range(100)}
+    labelled = frame(spark, LABELLED, [(lang, text) for lang in texts for text in texts[lang]])
+    probe = prose(30, "probe")
+    expected = [textbook_bits(training, probe, 4) for training in texts.values()]
+    found = fit_language_model(labelled).code_lengths(pa.array([probe]))
+    assert found[:, 0] == pytest.approx(expected)
+
+
+def test_the_byte_budget_takes_whole_texts(spark):
+    # Each text repeats a character of its own, so the longest grams show which texts were learned.
+    texts = [("zh", chr(0x4E00 + number) * 10) for number in range(600)]
+    giants = [("zh", "x" * 2900), ("big", "y" * 5000), ("big", "z" * 4000)]
+    model = fit_language_model(frame(spark, LABELLED, texts + giants), order=2, sample_bytes=3000)
+    grams = set(model.trees["zh"]._grams.tolist())
+    openings = {text: int.from_bytes(b"\x01" + text.encode()[:3], "big") for _, text in texts}
+    learned = [text for text, opening in openings.items() if opening in grams]
+    assert 2600 <= len("".join(learned).encode()) <= 3000
+    expected = [textbook_bits(training, "一yz", 2) for training in (["z" * 4000], learned)]
+    assert model.code_lengths(pa.array(["一yz"]))[:, 0] == pytest.approx(expected)
+
+
+def test_held_out_code_lengths_set_a_limit_that_gibberish_exceeds(spark, sample_dir):
+    model = fit_language_model(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    (_, clean), *_ = stored(sample_dir, "documents", "doc_id", "text")
+    docs = documents(spark, [(1, clean), (2, "asdf " * 200), (3, f"{clean[:40]} 10.0.77.21")])
+    assert all(limit < 7 for limit in model.limits.values())
+    assert rows(keep_identified(docs, model).select("doc_id")) == [(1,), (3,)]
+
+
+def test_the_query_predicts_what_the_textbook_coder_does(spark, tmp_path):
+    records = [(n, prose(4, n)[n % 2 :], "ab"[n % 2]) for n in range(40)]
+    frame(spark, "doc_id long, text string, lang string", records).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    training = [row for row in records if zlib.crc32(str(row[0]).encode()) % 3 != 1]
+    expected = []
+    for doc_id, text, _ in records:
+        samples = ([example for _, example, own in training if own == lang] for lang in "ab")
+        odds = [2 ** -textbook_bits(sample, text, 4) for sample in samples]
+        expected.append((doc_id, "ab"[odds[1] > odds[0]], max(odds) / sum(odds)))
+    found = queries.document_languages(spark, tmp_path)
+    assert_rows(found.select("doc_id", "lang_pred", "score"), expected)
 
 
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample_dir, tmp_path):
@@ -119,6 +155,8 @@ def test_the_sample_keeps_within_its_bound(spark, bound, least):
     assert least <= np.count_nonzero(order_of(tree._grams) == 2) <= bound
 
 
-def test_too_many_languages_are_refused(spark):
+def test_a_model_too_large_to_broadcast_is_refused(spark):
+    with pytest.raises(ValueError, match="max_model_bytes"):
+        fit_language_model(frame(spark, LABELLED, zip("abc", "xyz")), max_model_bytes=64)
     with pytest.raises(ValueError, match="more than 2"):
         fit_language_model(frame(spark, LABELLED, zip("abc", "xyz")), max_languages=2)
