@@ -1,127 +1,209 @@
-"""The CSS selectors whose outcome a page's markup settles, without scripts or a pointer."""
+"""Matching CSS selectors against a page at rest: without a pointer, a focus or scripts.
 
+A selector is matched against all elements at once, from left to right, so nothing is tried twice.
+What a part that isn't understood matches is left to the caller: every element, or none.
+"""
+
+import operator
 import re
-from collections.abc import Iterator, Mapping
-from itertools import takewhile
-from typing import NamedTuple
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 
 from starsift.llm.html_tree import Element
 
-_COMBINATOR = re.compile(r" ?(>) ?| ")
-_QUALIFIER = re.compile(r"""\.([\w-]+)|#([\w-]+)|\[([\w-]+)(?:=("[^"]*"|'[^']*'|[\w-]+))?\]""")
-_COMPOUND = re.compile(rf"(\*|[\w-]*)(?:{_QUALIFIER.pattern})*")
-
-
-class _Compound(NamedTuple):
-    """Conditions on one element. An attribute with the value None only has to be present."""
-
-    tag: str
-    classes: frozenset[str]
-    ids: frozenset[str]
-    attributes: tuple[tuple[str, str | None], ...]
-
-    def matches(self, element: Element) -> bool:
-        present = element.attributes
-        return (
-            self.tag in ("*", element.tag)
-            and self.classes.issubset(present.get("class", "").split())
-            and self.ids <= {present.get("id")}
-            and all(
-                name in present and value in (None, present[name])
-                for name, value in self.attributes
-            )
-        )
-
-
-class Selector(NamedTuple):
-    """The ``subject`` that is styled, and what must be ``around`` it, innermost first.
-
-    Each condition around it says whether it is on the parent or on any ancestor.
-    """
-
-    subject: _Compound
-    around: tuple[tuple[_Compound, bool], ...]
-
-    def specificity(self) -> tuple[int, int, int]:
-        """The numbers of ids, of classes and attributes, and of tags that it names."""
-        parts = [self.subject, *(compound for compound, _ in self.around)]
-        return (
-            sum(len(part.ids) for part in parts),
-            sum(len(part.classes) + len(part.attributes) for part in parts),
-            sum(part.tag != "*" for part in parts),
-        )
-
-    def key(self) -> str:
-        """One of the ``keys_of`` every element that it selects."""
-        tag, classes, ids, _ = self.subject
-        return f"#{min(ids)}" if ids else f".{min(classes)}" if classes else tag
-
-    def selects(
-        self, element: Element, parents: Mapping[Element, Element], met: dict[Element, int]
-    ) -> bool:
-        """Whether it applies. All ways to match advance together, so nothing is tried twice.
-
-        ``met`` is this selector's memory of the ancestors it has seen. Bit n says that the
-        conditions from the n-th outwards hold around that ancestor's children.
+_NAME = r"(?:[-\w]|[^\x00-\x7f]|\\[0-9a-fA-F]{1,6}\s?|\\.)+"
+_STRING = r""""(?:[^"\\\n]|\\.)*"?|'(?:[^'\\\n]|\\.)*'?"""
+_PART = re.compile(rf"\s*([>+~,])\s*|\s+|(\*|[.#]|::?|(?={_NAME}))({_NAME})?|(?=\[)", re.DOTALL)
+_BRACKET = re.compile(rf"{_STRING}|\\.|([(\[])|([)\]])", re.DOTALL)
+_ESCAPE = re.compile(r"\\(?:([0-9a-fA-F]{1,5})\s?|(.))", re.DOTALL)
+_ATTRIBUTE = re.compile(rf"([-\w]+)(?:\s*([~|^$*]?)=\s*({_STRING}|[^\s'\"]+)(\s*[iIsS])?)?")
+_NTH = re.compile(r"(?:([+-]?)(\d{0,9})n)?([+-]?\d{1,9})?", re.ASCII)
+_POSITION = re.compile(r"(first|last|only|nth|nth-last)-(child|of-type)")
+
+_COMPARISONS = {
+    "": operator.eq,
+    "~": lambda own, value: value in own.split(),
+    "|": lambda own, value: f"{own}-".startswith(f"{value}-"),
+    "^": lambda own, value: value != "" and own.startswith(value),
+    "$": lambda own, value: value != "" and own.endswith(value),
+    "*": lambda own, value: value != "" and value in own,
+}
+
+# States that no element is in until somebody acts, and generated boxes, which aren't elements.
+_NEVER = frozenset(
+    """active focus focus-visible focus-within hover target visited
+    after before first-letter first-line""".split()
+)
+# States that attributes set.
+_STATES = {"checked": {"checked", "selected"}, "disabled": {"disabled"}, "link": {"href"}}
+
+# A selector nested deeper than this inside others counts as not understood.
+_DEEPEST = 32
+
+
+class Page:
+    """The elements of a page, indexed for selectors."""
+
+    def __init__(self, root: Element):
+        self._root = root
+        self._having: dict[str, set[Element]] = defaultdict(set)
+        self._parents: dict[Element, Element] = {}
+        self._previous: dict[Element, Element] = {}
+        # Among its siblings, and among those of its tag: each element's place from either end.
+        self._places = {"child": {root: (1, 1)}, "of-type": {root: (1, 1)}}
+        waiting = [root]
+        while waiting:
+            waiting += self._add(waiting.pop())
+
+    def select(
+        self, selectors: str, in_doubt: bool, depth: int = 0
+    ) -> Iterator[tuple[tuple[int, int, int], set[Element]]]:
+        """The specificity and the elements of each selector in a list.
+
+        Parts that aren't understood match if ``in_doubt``. Otherwise a malformed selector voids
+        the whole list, as it does in a browser.
         """
-        if not self.subject.matches(element):
-            return False
-        if not self.around:
-            return True
-        none_left = 1 << len(self.around)
-        unseen = list(takewhile(lambda above: above not in met, _ancestors(element, parents)))
-        for ancestor in reversed(unseen):
-            outer, bits = met.get(parents.get(ancestor), none_left), none_left
-            for n, (compound, is_parent) in enumerate(self.around):
-                is_inherited = not is_parent and outer >> n & 1
-                if is_inherited or (outer >> (n + 1) & 1 and compound.matches(ancestor)):
-                    bits |= 1 << n
-            met[ancestor] = bits
-        return bool(met.get(parents.get(element), 0) & 1)
-
-
-def read_selector(text: str) -> Selector | None:
-    """A selector of tags, classes, ids, attribute values, children and descendants; else None."""
-    parts = _COMBINATOR.split(" ".join(text.split()))[::-1]
-    subject, *outer = compounds = list(map(_read_compound, parts[::2]))
-    if None in compounds:
-        return None
-    return Selector(subject, tuple(zip(outer, map(bool, parts[1::2]))))
-
-
-def keys_of(element: Element) -> list[str]:
-    """The keys of all selectors that could select the element."""
-    classes = (f".{name}" for name in element.attributes.get("class", "").split())
-    return ["*", element.tag, f"#{element.attributes.get('id', '')}", *classes]
-
-
-def parents_in(root: Element) -> dict[Element, Element]:
-    """The parent of every element below ``root``."""
-    parents, waiting = {}, [root]
-    while waiting:
-        parent = waiting.pop()
+        listed = list(_read_list(selectors))
+        for compounds in filter(None, listed) if in_doubt or all(listed) else ():
+            specificity, found = (0, 0, 0), None
+            for combinator, parts in compounds:
+                weights, sets = zip(*(self._simple(*part, in_doubt, depth) for part in parts))
+                specificity = tuple(map(sum, zip(specificity, *weights)))
+                own = set.intersection(*sorted(sets, key=len))
+                found = own if found is None else self._related(found, combinator, own)
+                if not found:
+                    break
+            yield specificity, found
+
+    def _add(self, parent: Element) -> list[Element]:
+        classes = (f".{name}" for name in parent.attributes.get("class", "").split())
+        attributes = (f"[{name}" for name in parent.attributes)
+        for key in "*", parent.tag, f"#{parent.attributes.get('id', '')}", *classes, *attributes:
+            self._having[key].add(parent)
         children = [child for child in parent.children if not isinstance(child, str)]
-        parents.update(dict.fromkeys(children, parent))
-        waiting += children
-    return parents
-
-
-def _read_compound(text: str) -> _Compound | None:
-    if not text or not (whole := _COMPOUND.fullmatch(text)):
+        self._previous.update(zip(children[1:], children))
+        n_alike, seen = Counter(child.tag for child in children), Counter()
+        for place, child in enumerate(children, 1):
+            seen[child.tag] += 1
+            n_after = n_alike[child.tag] - seen[child.tag]
+            self._parents[child] = parent
+            self._places["child"][child] = place, len(children) - place + 1
+            self._places["of-type"][child] = seen[child.tag], n_after + 1
+        return children
+
+    def _simple(
+        self, sign: str, name: str, argument: str, in_doubt: bool, depth: int
+    ) -> tuple[tuple[int, int, int], set[Element]]:
+        """The specificity and the elements of one condition."""
+        everything = self._having["*"]
+        if sign in ("#", "."):
+            return (int(sign == "#"), int(sign == "."), 0), self._having[sign + name]
+        name = name.lower()
+        if sign in ("", "*"):
+            return (0, 0, int(not sign)), self._having[sign or name]
+        if sign == ":" and name in ("is", "where", "not") and depth < _DEEPEST:
+            inner = list(self.select(argument, in_doubt != (name == "not"), depth + 1))
+            weights = [weight for weight, _ in inner if name != "where"]
+            found = set().union(*(elements for _, elements in inner))
+            return max(weights, default=(0, 0, 0)), everything - found if name == "not" else found
+        found = self._with_attribute(argument) if sign == "[" else self._in_state(name, argument)
+        if sign == "::" or found is None:
+            found = everything if in_doubt and sign != "::" else set()
+        return (0, 1, 0), found
+
+    def _with_attribute(self, test: str) -> set[Element] | None:
+        if not (parsed := _ATTRIBUTE.fullmatch(test.strip())):
+            return None
+        name, comparison, value, flag = parsed.groups()
+        owners = self._having[f"[{name.lower()}"]
+        if value is None:
+            return owners
+        fold = str.lower if "i" in (flag or "").lower() or name.lower() == "type" else str
+        value = fold(_unescaped(value[1:-1] if value[0] in "'\"" else value))
+        holds = _COMPARISONS[comparison]
+        return {owner for owner in owners if holds(fold(owner.attributes[name.lower()]), value)}
+
+    def _in_state(self, name: str, argument: str) -> set[Element] | None:
+        if name in _NEVER:
+            return set()
+        if name in _STATES:
+            return set().union(*(self._having[f"[{attribute}"] for attribute in _STATES[name]))
+        if name == "root":
+            return {self._root}
+        if name == "empty":
+            return {element for element in self._having["*"] if not any(element.children)}
+        if not (position := _POSITION.fullmatch(name)):
+            return None
+        which, places = position[1], self._places[position[2]].items()
+        if which == "only":
+            return {element for element, place in places if place == (1, 1)}
+        wanted = _nth(argument if which.startswith("nth") else "1")
+        end = which.endswith("last")
+        return None if wanted is None else {one for one, place in places if place[end] in wanted}
+
+    def _related(self, earlier: set[Element], combinator: str, own: set[Element]) -> set[Element]:
+        """Those of ``own`` that stand to one of ``earlier`` as the combinator says."""
+        links = self._previous if combinator in "+~" else self._parents
+        if combinator in ">+":
+            return {element for element in own if links.get(element) in earlier}
+        return set(_leading_to(earlier, links, own))
+
+
+def _leading_to(
+    goals: set[Element], links: Mapping[Element, Element], starts: Iterable[Element]
+) -> Iterator[Element]:
+    """The starts from which links lead to a goal. No link is followed twice."""
+    leads: dict[Element | None, bool] = {None: False, **dict.fromkeys(goals, True)}
+    for start in starts:
+        path = [links.get(start)]
+        while path[-1] not in leads:
+            path.append(links.get(path[-1]))
+        leads.update(dict.fromkeys(path, leads[path[-1]]))
+        if leads[path[0]]:
+            yield start
+
+
+def _nth(formula: str) -> range | None:
+    """The places that a formula like ``2n+1`` stands for."""
+    formula = "".join(formula.lower().split())
+    if not (parsed := _NTH.fullmatch({"odd": "2n+1", "even": "2n"}.get(formula, formula))):
         return None
-    found = _QUALIFIER.findall(text)
-    return _Compound(
-        whole[1].lower() or "*",
-        frozenset(name for name, *_ in found if name),
-        frozenset(name for _, name, *_ in found if name),
-        tuple((name.lower(), _unquoted(value)) for *_, name, value in found if name),
-    )
+    sign, factor, first = parsed.groups()
+    first, step = int(first or 0), 0 if sign is None else int(sign + (factor or "1"))
+    return range(first, (1 << 40) * step, step) if step else range(first, first + 1)
 
 
-def _unquoted(value: str) -> str | None:
-    return value[1:-1] if value.startswith(("'", '"')) else value or None
+def _read_list(text: str) -> Iterator[list[tuple[str, list[tuple[str, str, str]]]]]:
+    """Each selector as its compounds: a combinator, and conditions of sign, name and argument.
 
-
-def _ancestors(element: Element, parents: Mapping[Element, Element]) -> Iterator[Element]:
-    while element := parents.get(element):
-        yield element
+    A malformed selector has none.
+    """
+    text, position, compounds = text.strip() + ",", 0, [("", [])]
+    while part := _PART.match(text, position):
+        (combinator, sign, name), position = part.groups(), part.end()
+        if combinator == ",":
+            yield compounds if all(conditions for _, conditions in compounds) else []
+            compounds = [("", [])]
+        elif part[0] and sign is None:
+            compounds.append((combinator or " ", []))
+        else:
+            start = position
+            if text.startswith("[" if sign is None else "(", position):
+                position = _bracket_end(text, position)
+            condition = "[" if sign is None else sign, _unescaped(name or "")
+            compounds[-1][1].append((*condition, text[start:position][1:-1]))
+    if position < len(text):
+        yield []
+
+
+def _bracket_end(text: str, start: int) -> int:
+    depth = 0
+    for found in _BRACKET.finditer(text, start):
+        depth += bool(found[1]) - bool(found[2])
+        if not depth:
+            return found.end()
+    return len(text)
+
+
+def _unescaped(name: str) -> str:
+    return _ESCAPE.sub(lambda found: found[2] or chr(int(found[1], 16)), name)

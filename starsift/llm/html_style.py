@@ -1,17 +1,18 @@
-"""The CSS that decides whether an element shows and how it flows."""
+"""The cascade of the CSS properties that decide whether an element shows and how it flows."""
 
 import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
-from starsift.llm.html_selectors import Selector, keys_of, parents_in, read_selector
+from starsift.llm.html_media import all_hold, media_applies
+from starsift.llm.html_selectors import Page
 from starsift.llm.html_tree import BLOCKS, Element, tags
 
 # A browser's default styles, with scripts running and media playing.
 _NOT_RENDERED = tags(
-    """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style
-    template title video"""
+    """audio canvas datalist defs desc head iframe metadata noembed noframes noscript rp script
+    style template title video"""
 )
 _PREFORMATTED = tags("listing plaintext pre textarea xmp")
 _DEFAULTS = {
@@ -23,29 +24,39 @@ _DEFAULTS = {
 }
 
 _DECLARATION = re.compile(
-    r"(?:^|;)\s*(display|visibility|opacity|white-space|text-align)\s*:\s*([\w.%-]+)\s*(!)?"
+    r"(?:^|;)\s*(display|visibility|opacity|animation|white-space|text-align)(?:-name)?"
+    r"\s*:\s*([\w.%-]+)[^;!]*(!)?"
 )
-_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_INLINE_RANK = (math.inf,)
+_SYNTAX = re.compile(
+    r"""/\*.*?(?:\*/|\Z)|"(?:[^"\\\n]|\\.)*"?|'(?:[^'\\\n]|\\.)*'?|<!--|\\.|[^{};/"'<\\]+|.""",
+    re.DOTALL,
+)
+
+# Stands in for a selector that nesting has blown up beyond any use; it is not understood.
+_UNREAD, _LONGEST_NESTED = ":unread", 4096
 
 
 class Styles:
     """Defaults, overridden by a page's style sheets and then by ``style`` attributes.
 
-    A sheet's rule applies if it is unconditional and ``read_selector`` accepts its selector.
+    Where a selector or a condition isn't understood, its rule may show elements but never hides
+    any, so doubt costs no text.
     """
 
-    def __init__(self, root: Element, sheets: Iterable[str]):
-        self._rules: dict[str, list[tuple[Selector, list[tuple], dict]]] = defaultdict(list)
-        rules = (rule for sheet in sheets for rule in _top_level_rules(sheet))
-        for order, (selectors, body) in enumerate(rules):
-            if not _DECLARATION.search(body.lower()):
+    def __init__(self, root: Element, sheets: Iterable[Element]):
+        # By element and property, the strongest declaration: a tuple that ends in its value.
+        self._winners: dict[Element, dict[str, tuple]] = defaultdict(dict)
+        declared = [declaration for sheet in sheets for declaration in _declarations(sheet)]
+        page = Page(root) if declared else None
+        for order, (selectors, is_certain, layer, name, value, urgent) in enumerate(declared):
+            shows = name in ("display", "visibility", "opacity") and not _hides(name, value)
+            if not shows and not is_certain:
                 continue
-            for selector in filter(None, map(read_selector, _alternatives(selectors))):
-                declared = _declarations(body, selector.specificity(), order)
-                self._rules[selector.key()].append((selector, declared, {}))
-        is_nested = any(selector.around for some in self._rules.values() for selector, *_ in some)
-        self._parents = parents_in(root) if is_nested else {}
+            for specificity, elements in page.select(selectors, in_doubt=shows):
+                rank = bool(urgent), -layer if urgent else layer, specificity, order, value
+                for element in elements:
+                    own = self._winners[element]
+                    own[name] = max(own.get(name, rank), rank)
 
     def of(self, element: Element) -> dict[str, str]:
         """The properties set on the element itself."""
@@ -55,43 +66,56 @@ class Styles:
             return style
         if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
             style = {**style, "display": "none"}
-        declared = _declarations(attributes["style"], _INLINE_RANK) if "style" in attributes else []
-        if self._rules:
-            for key in keys_of(element):
-                for selector, declarations, met in self._rules.get(key, ()):
-                    if selector.selects(element, self._parents, met):
-                        declared += declarations
-        return style | {name: value for *_, name, value in sorted(declared)} if declared else style
+        own = self._winners.get(element, {})
+        if "style" in attributes:
+            inline = enumerate(_DECLARATION.findall(attributes["style"].lower()))
+            for order, (name, value, urgent) in inline:
+                rank = bool(urgent), math.inf, (math.inf,), order, value
+                own = {**own, name: max(own.get(name, rank), rank)}
+        return style | {name: rank[-1] for name, rank in own.items()} if own else style
 
 
 def is_removed(style: dict[str, str]) -> bool:
-    """Whether nothing inside an element with this style can show."""
-    return style.get("display") == "none" or not style.get("opacity", "1").strip("0.%")
-
-
-def _alternatives(selectors: str) -> Iterator[str]:
-    """The members of a selector list, leaving out what stands between commas inside brackets."""
-    depth = 0
-    for part in selectors.split(","):
-        if not depth:
-            yield part
-        depth += sum(map(part.count, "([")) - sum(map(part.count, ")]"))
-
-
-def _declarations(body: str, rank: tuple, order: int = 0) -> list[tuple]:
-    """Tuples that end in a property and its value, and sort from weakest to strongest."""
-    found = enumerate(_DECLARATION.findall(body.lower()))
-    return [(bool(urgent), rank, order, i, name, value) for i, (name, value, urgent) in found]
-
-
-def _top_level_rules(sheet: str) -> Iterator[tuple[str, str]]:
-    depth, selectors = 0, ""
-    parts = re.split(r"([{}])", _COMMENT.sub("", sheet))
-    for text, brace in zip(parts[::2], parts[1::2]):
-        if brace == "{":
-            selectors = "" if depth else text.rpartition(";")[2]
-            depth += 1
-        elif depth:
-            depth -= 1
-            if selectors:
-                yield selectors, text
+    """Whether nothing inside an element with this style can show. An animation may fade it in."""
+    is_clear = _hides("opacity", style.get("opacity", "1"))
+    return style.get("display") == "none" or (is_clear and style.get("animation", "none") == "none")
+
+
+def _hides(name: str, value: str) -> bool:
+    return not value.strip("0.%") if name == "opacity" else value in ("none", "hidden", "collapse")
+
+
+def _declarations(sheet: Element) -> Iterator[tuple]:
+    """``selectors, is_certain, layer, property, value, urgent`` wherever conditions may hold."""
+    blocks, pending = [("", media_applies(sheet.attributes.get("media", "")), math.inf)], []
+    layers: dict[str, int] = {}
+    for token in *_SYNTAX.findall("".join(sheet.children)), ";":
+        if token not in ("{", ";", "}"):
+            pending += [] if token.startswith(("/*", "<!--")) else [token]
+            continue
+        text, pending = "".join(pending).strip(), []
+        selectors, applies, layer = blocks[-1]
+        if text.lower().startswith("@layer"):
+            for name in text[len("@layer") :].split(","):
+                layer = layers.setdefault(name.strip(), len(layers))
+        if token == "{":
+            blocks.append((*_inside(text, selectors, applies), layer))
+        elif selectors and applies is not False and (found := _DECLARATION.match(text.lower())):
+            yield selectors, applies, layer, *found.groups()
+        if token == "}" and len(blocks) > 1:
+            blocks.pop()
+
+
+def _inside(head: str, selectors: str, applies: bool | None) -> tuple[str, bool | None]:
+    """The selectors that a block styles and whether it applies, given those of the block around."""
+    if head.startswith("@"):
+        keyword, condition = re.match(r"@([-\w]*)(.*)", head.lower(), re.DOTALL).groups()
+        if keyword == "media":
+            return selectors, all_hold([applies, media_applies(condition)])
+        holds = {"layer": True, "container": None, "scope": None, "supports": None}
+        return selectors, all_hold([applies, holds.get(keyword, False)])
+    if not selectors:
+        return head, applies
+    relative = ",".join(part if "&" in part else f"& {part}" for part in head.split(","))
+    is_readable = relative.count("&") * len(selectors) <= _LONGEST_NESTED
+    return relative.replace("&", f":is({selectors})") if is_readable else _UNREAD, applies

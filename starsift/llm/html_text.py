@@ -1,17 +1,15 @@
 """The visible text of web pages, laid out as a text browser would show it."""
 
 import re
-import unicodedata
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, repeat
+from itertools import repeat
 from string import ascii_lowercase
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starsift.llm.html_boxes import Box, Cell, Spans, Table, measure_table, paint
 from starsift.llm.html_style import Styles, is_removed
 from starsift.llm.html_tree import HEADINGS, Element, parse_html, tags
 from starsift.llm.tasks import batch_function, python_values, whole_text
@@ -32,10 +30,6 @@ _ROMAN = dict(
     )
 )
 
-_COLUMN_GAP = 2
-# A longer cell keeps all its text, but the rest of its column isn't padded to match.
-_WIDEST_COLUMN = 80
-
 # A step of the layout yields the steps that must be complete before it goes on.
 _Step = Iterator["_Step"]
 
@@ -44,8 +38,13 @@ def extract_text(pages: DataFrame, html: str = "html", out: str = "text") -> Dat
     """Add, or replace, a column ``out`` with all the visible text of each page.
 
     Blocks start new lines, paragraphs are set off by blank ones, list items are marked and
-    indented, and table cells line up in columns. Every row and other column is kept. Null, empty
-    and wholly hidden pages give an empty text, and no markup is too broken or too deep.
+    indented, and table cells line up in columns. A cell with columns to its right wraps at 80
+    characters. A run of over 256 blanks, from deep nesting or many empty cells, is written as their
+    number, like ``[+300]``. Style sheets apply as on a desktop screen, and no script is run.
+
+    Every row and other column is kept, and an empty table stays empty. Null, empty and wholly
+    hidden pages give an empty text. Time, memory and output grow in proportion to a page, whatever
+    its nesting: one of nothing but tags takes up to a few hundred times its size in memory.
     """
 
     def render_all(markup: pa.Array) -> pa.Array:
@@ -56,10 +55,10 @@ def extract_text(pages: DataFrame, html: str = "html", out: str = "text") -> Dat
 
 def render_html(html: str) -> str:
     """The visible text of one page."""
-    body, sheets = parse_html(html)
-    flow = _Flow(Styles(body, sheets))
-    _run(flow.add_children(body, _Context()))
-    return "\n".join(flow.lines())
+    root, sheets = parse_html(html)
+    flow = _Flow(Styles(root, sheets))
+    _run(flow.add_element(root, _Context()))
+    return paint(flow.boxes())
 
 
 def _run(step: _Step) -> None:
@@ -88,35 +87,30 @@ class _Context(NamedTuple):
         return _Context(visible, preformatted, markers)
 
 
-class _Cell(NamedTuple):
-    column: int
-    end_column: int
-    lines: list[str]
-    align: str
-
-
 class _Flow:
-    """Lines being filled from left to right. Breaks and spaces wait until more text follows."""
+    """Lines being filled from left to right. Breaks, spaces and markers wait until text follows."""
 
     def __init__(self, styles: Styles):
         self._styles = styles
-        self._parts: list[str] = []
-        self._margins: list[str] = []
+        self._boxes: list[Box] = []
+        self._words: list[str] = []
+        self._markers: list[tuple[int, str]] = []
+        self._indent = 0
         self._breaks = 0
         self._space = False
 
-    def lines(self) -> list[str]:
-        text = "\n".join(line.rstrip() for line in "".join(self._parts).split("\n")).strip("\n")
-        return text.replace("\xa0", " ").split("\n") if text else []
+    def boxes(self) -> list[Box]:
+        self._end_line()
+        return self._boxes
 
     def add_children(self, element: Element, context: _Context) -> _Step:
         for child in _shown_children(element):
             if not isinstance(child, str):
-                yield from self._add_element(child, context)
+                yield from self.add_element(child, context)
             elif context.visible:
                 self._add_text(child, context.preformatted)
 
-    def _add_element(self, element: Element, context: _Context) -> _Step:
+    def add_element(self, element: Element, context: _Context) -> _Step:
         style = self._styles.of(element)
         if style:
             if is_removed(style):
@@ -142,14 +136,16 @@ class _Flow:
         elif tag in _LISTS:
             context = context._replace(markers=_Numbering(element) if tag == "ol" else repeat("- "))
         self._break(breaks)
-        if margin:
-            self._margins.append(margin)
+        if is_item:
+            self._markers.append((self._indent, margin.rstrip()))
+        self._indent += len(margin)
         if tag == "table":
             yield self._add_table(element, context)
         else:
             yield self.add_children(element, context)
-        if margin:
-            self._margins.pop()
+        self._indent -= len(margin)
+        if is_item and self._markers:
+            self._markers.pop()
         self._break(breaks)
 
     def _add_table(self, table: Element, context: _Context) -> _Step:
@@ -161,26 +157,23 @@ class _Flow:
                 self._break(1)
             else:
                 yield self._add_rows(part, inner, rows)
-        for line in _aligned_lines(rows):
-            self._write(line)
-            self._break(1)
+        if (measured := measure_table(rows)).height:
+            self._start_box(measured)
 
-    def _add_rows(self, group: Element, context: _Context, rows: list[list[_Cell]]) -> _Step:
+    def _add_rows(self, group: Element, context: _Context, rows: list[list[Cell]]) -> _Step:
         """Append each row's cells, in the columns that cells from rows above have left free."""
-        taken_until: dict[int, int] = {}
+        spans = Spans()
         for number, (row, _, in_row) in enumerate(self._parts_of(group, context)):
-            cells, column = [], 0
+            spans.start_row(number)
+            cells, end = [], 0
             for cell, style, in_cell in self._parts_of(row, in_row):
-                column = next(free for free in count(column) if taken_until.get(free, 0) <= number)
-                end = column + min(max(_integer(cell, "colspan", 1), 1), 1000)
-                height = _integer(cell, "rowspan", 1) or len(group.children)
-                if height > 1:
-                    taken_until.update(dict.fromkeys(range(column, end), number + height))
+                n_columns = min(max(_integer(cell, "colspan", 1), 1), 1000)
+                n_rows = _integer(cell, "rowspan", 1) or len(group.children)
+                column, end = spans.place(number, end, n_rows, n_columns)
                 content = _Flow(self._styles)
                 yield content.add_children(cell, in_cell._replace(markers=None))
                 align = style.get("text-align") or cell.attributes.get("align", "").lower()
-                cells.append(_Cell(column, end, list(filter(None, content.lines())), align))
-                column = end
+                cells.append(Cell(column, end, content.boxes(), align))
             rows.append(cells)
 
     def _parts_of(
@@ -208,13 +201,27 @@ class _Flow:
     def _write(self, text: str) -> None:
         if not text:
             return
-        if self._breaks or not self._parts:
-            self._parts += ["\n" * self._breaks, *self._margins]
-            self._margins = [" " * len(margin) for margin in self._margins]
+        if self._breaks or not self._words:
+            self._start_box("")
         elif self._space:
-            self._parts.append(" ")
-        self._parts.append(text)
-        self._breaks, self._space = 0, False
+            self._words.append(" ")
+        self._words.append(text)
+        self._space = False
+
+    def _start_box(self, content: str | Table) -> None:
+        self._end_line()
+        self._boxes.append(Box(self._breaks, self._indent, content, tuple(self._markers)))
+        self._breaks, self._markers = 0, []
+
+    def _end_line(self) -> None:
+        """Give the last box its text. A line that turns out blank leaves only its breaks."""
+        if self._words:
+            breaks, indent, _, markers = self._boxes.pop()
+            if text := "".join(self._words).rstrip():
+                self._boxes.append(Box(breaks, indent, text, markers))
+            else:
+                self._breaks += breaks
+            self._words = []
 
 
 class _Numbering(Iterator):
@@ -271,41 +278,3 @@ def _children_named(element: Element, tag: str) -> list[Element]:
 def _integer(element: Element, attribute: str, default: int) -> int:
     digits = _INTEGER.match(element.attributes.get(attribute, ""))
     return int(digits[1]) if digits else default
-
-
-def _aligned_lines(rows: list[list[_Cell]]) -> Iterator[str]:
-    """The table's lines. Each column starts just after the widest cell that ends before it."""
-    columns = sorted({cell.column for row in rows for cell in row})
-    ending = defaultdict(list)
-    for cell in (cell for row in rows for cell in row if cell.lines):
-        ending[bisect_left(columns, cell.end_column)].append(cell)
-    edges = [0]
-
-    def edge(column: int) -> int:
-        return edges[bisect_left(columns, column)]
-
-    def reach(cell: _Cell) -> int:
-        return edge(cell.column) + min(max(map(_width, cell.lines)), _WIDEST_COLUMN) + _COLUMN_GAP
-
-    for number in range(1, len(columns) + 1):
-        edges.append(max([edges[-1], *map(reach, ending[number])]))
-
-    for row in rows:
-        lines, widths = defaultdict(list), defaultdict(int)
-        for cell in row:
-            left, right = edge(cell.column), edge(cell.end_column) - _COLUMN_GAP
-            for number, text in enumerate(cell.lines):
-                spare = max(right - left - _width(text), 0)
-                start = left + {"right": spare, "center": spare // 2}.get(cell.align, 0)
-                padding = max(start - widths[number], _COLUMN_GAP if lines[number] else 0)
-                lines[number] += [" " * padding, text]
-                widths[number] += padding + _width(text)
-        yield from map("".join, lines.values())
-
-
-def _width(text: str) -> int:
-    """The columns that a text fills in a fixed-width font."""
-    if text.isascii():
-        return len(text)
-    spacing = (character for character in text if not unicodedata.combining(character))
-    return sum(1 + (unicodedata.east_asian_width(character) in ("W", "F")) for character in spacing)

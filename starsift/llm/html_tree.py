@@ -28,7 +28,8 @@ _FOREIGN = tags("math svg")
 _FORMATTING = tags("a b big code em font i nobr s small strike strong tt u")
 _TABLE_FRAME = ROW_GROUPS | tags("table tr")
 _TABLE_PARTS = ROW_GROUPS | CELLS | tags("caption tr")
-_IGNORED = tags("body col colgroup frameset head html")
+_IGNORED = tags("col colgroup frameset head")
+_METADATA = tags("base link meta noframes noscript script style template title")
 _SCOPES = CELLS | tags("applet caption marquee object table template")
 _TABLE_SCOPES = tags("table template")
 _PARAGRAPH_SCOPES = _SCOPES | tags("button")
@@ -46,6 +47,9 @@ _CLOSES = {
     **dict.fromkeys(("rp", "rt"), (tags("rp rt"), _STRUCTURE | tags("ruby"))),
 }
 
+# As in the standard, an end tag is carried past only so many elements left open inside its own.
+_MOST_TANGLED = 16
+
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)
     |<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -66,8 +70,8 @@ class Element:
     children: list["Element | str"] = field(default_factory=list)
 
 
-def parse_html(html: str) -> tuple[Element, list[str]]:
-    """The body of a page, however broken its markup, and the text of its style sheets."""
+def parse_html(html: str) -> tuple[Element, list[Element]]:
+    """The root of a page, however broken its markup, and its ``style`` elements in force."""
     builder, sheets, position = _TreeBuilder(), [], 0
     html = html.lstrip("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while markup := _MARKUP.search(html, position):
@@ -85,10 +89,11 @@ def parse_html(html: str) -> tuple[Element, list[str]]:
             end = _TEXT_ENDS[tag].search(html, position).start()
             content, position = html[position:end], end
             builder.text(_decode(content) if tag in _ESCAPED_TEXT else content)
-            if tag == "style" and builder.open[-1].attributes.get("media", "").lower() != "print":
-                sheets.append(content)
+            kind = builder.open[-1].attributes.get("type", "").strip().lower()
+            if tag == "style" and kind in ("", "text/css") and not builder.is_in_template():
+                sheets.append(builder.open[-1])
     builder.text(_decode(html[position:]))
-    return builder.open[0], sheets
+    return builder.root, sheets
 
 
 def _decode(text: str) -> str:
@@ -106,15 +111,28 @@ class _TreeBuilder:
     """The stack of open elements, with the rules for implied start and end tags."""
 
     def __init__(self) -> None:
-        self.open = [Element("body")]
+        self._head, self._body = Element("head"), Element("body")
+        self._is_in_head = True
+        self.root = Element("html", children=[self._head, self._body])
+        self.open = [self._body]
         # Where each tag is open, so that finding one takes no longer on a deep stack.
         self._depths: dict[str, list[int]] = defaultdict(list)
 
+    def is_in_template(self) -> bool:
+        return bool(self._depths["template"])
+
     def text(self, text: str) -> None:
         if self.open[-1].tag not in _TABLE_FRAME or text.strip():
             self._attach(text)
 
     def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> None:
+        if tag in ("html", "body"):
+            if not self.is_in_template():
+                implied = self.root if tag == "html" else self._body
+                for name, value in attributes.items():
+                    implied.attributes.setdefault(name, value)
+                self._is_in_head &= tag == "html"
+            return
         element = Element(tag, attributes)
         if tag in _TABLE_PARTS:
             self._start_table_part(element)
@@ -134,6 +152,8 @@ class _TreeBuilder:
             self._push(element)
 
     def end(self, tag: str) -> None:
+        if tag in ("html", "body"):
+            return
         if self.open[-1].tag == tag:
             self._pop()
         elif tag == "br":
@@ -149,7 +169,8 @@ class _TreeBuilder:
             wanted = HEADINGS if tag in HEADINGS else (tag,)
             self._close(wanted, _LIST_SCOPES if tag == "li" else _SCOPES)
         elif not self._close((tag,), _STRUCTURE) and tag in _FORMATTING:
-            if depth := self._depth_of((tag,), _SCOPES):
+            depth = self._depth_of((tag,), _SCOPES)
+            if depth and len(self.open) - depth - 1 <= _MOST_TANGLED:
                 self._untangle(depth)
 
     def _start_table_part(self, element: Element) -> None:
@@ -193,7 +214,12 @@ class _TreeBuilder:
 
     def _attach(self, node: Element | str) -> None:
         """Add to the current element. What strays between a table's cells goes before it."""
-        if self.open[-1].tag in _TABLE_FRAME:
+        is_early = self._is_in_head and len(self.open) == 1
+        if is_early:
+            self._is_in_head = not node.strip() if isinstance(node, str) else node.tag in _METADATA
+        if is_early and self._is_in_head:
+            self._head.children.append(node)
+        elif self.open[-1].tag in _TABLE_FRAME:
             self.open[self._depth_of(("table",), ()) - 1].children.insert(-1, node)
         else:
             self.open[-1].children.append(node)

@@ -1,6 +1,8 @@
 """Rendering pages as text. All markup here is made up, much of it deliberately broken."""
 
+import random
 import re
+import sys
 from html import unescape
 
 import pytest
@@ -58,10 +60,49 @@ RENDERINGS = {
         "stray\n\nx     i  j\nlast"
     ),
     "<td>no<tr> table": "no table",
+    "<ul><li><table><td>a<td>b<tr><td>cc<td>d</table></ul>": "- a   b\n  cc  d",
+    f"<table><td>{'word ' * 20}<td>{'last ' * 20}<tr><td>x<td>y</table>": (
+        f"{'word ' * 16} {'last ' * 19}last\nword word word word\nx{' ' * 80}y"
+    ),
+    f"<table><td>{'w' * 120}<td>a<tr><td>x<td>b</table>": f"{'w' * 120}  a\nx{' ' * 121}b",
+    f"<table><td>{'字' * 41}<td>a</table>": f"{'字' * 40}  a\n字",
+    f"<table><td>{'w' * 299}<td>a<tr><td>x<td>b</table>": f"{'w' * 299}  a\nx [+300] b",
+    "<template><style>p{display:none}</style></template><p>visible</p>": "visible",
+    "<style>.m{display:none} @media screen{.m{display:block}}</style><p class=m>yes": "yes",
+    "<style>.t{display:none} .t:first-child{display:block}</style>"
+    "<div><p class=t>yes<p class=t>no</div>": "yes",
+    "<body hidden>no": "",
+    "<style>html.js body.x .ad{display:none}</style><html class=js><body class=x>yes"
+    "<b class=ad>no</b></body></html> too": "yes too",
+    "<style>@media (max-width: 40em){i{display:none}} @media (width >= 800px){b{display:none}}"
+    "</style><style media=print>i{display:none}</style><i>yes</i><b>no</b>": "yes",
+    "<style>b, i{display:none} p:has(u) b{display:inline} p:has(u) u{display:none}"
+    "@supports (x: y){i{display:inline} u{display:none}}</style><p><b>y</b><i>e</i><u>s": "yes",
+    "<style>b{display:none} p:hover b, b::after{display:block} :checked + b{display:inline}"
+    "</style><p><b>no</b><input type=radio checked><b>yes</b>": "yes",
+    "<style>p{content:'}'; b{display:none} &.on > b{display:inline}} /* i{display:none} */"
+    "</style><p><b>no</b><p class=on><b>y</b><i>es</i>": "yes",
+    r"<style>b{display:inline} @layer base{#a{display:none}} .sm\:hide, [href^='#' i]{display:none}"
+    "</style><b id=a>yes</b><i class=sm:hide>no</i><a href=#top>no</a>": "yes",
+    "<style>b{opacity:0; animation: appear 1s} @keyframes appear{from{opacity:0}}</style><b>yes": (
+        "yes"
+    ),
+}
+
+# Shapes whose naive layout takes the square of their size, by how often they repeat.
+SHAPES = {
+    "nested lists": lambda n: "<ul><li>x" * n,
+    "nested quotes": lambda n: "<blockquote>x" * n,
+    "endless row spans": lambda n: "<table>" + "<tr><td rowspan=0>x" * n,
+    "nested tables": lambda n: "<table><td>x" * n,
+    "tables nested sideways": lambda n: "<table><td>x<td>" * n,
+    "one wide cell": lambda n: f"<table><td>{'w' * n}<td>" + "<tr><td><td>x" * n,
+    "tangled formatting": lambda n: "<b>" * n + "<div>x" * n + "</b>" * n,
 }
 
 _TAGS = "a b br button caption dd div h1 li ol option p pre span svg table tbody td tr ul".split()
 _MARKUP = [form.format(tag) for tag in _TAGS for form in ("<{}>", "</{}>", "<{}/>")]
+_CSS = [*"{}()[];:,>&*.#\\'\" bn1=", ":not(", "@media ", "{display:none}"]
 
 
 @pytest.mark.parametrize("html", RENDERINGS)
@@ -93,6 +134,128 @@ def test_endless_nesting(opening):
     assert render_html("start" + opening * 5000 + "'-->end").split()[-1].endswith("end")
 
 
+def steps_and_text(html):
+    """The number of calls that rendering takes, which unlike its time is the same in every run."""
+    calls = []
+    sys.setprofile(lambda *_: calls.append(None))
+    try:
+        text = render_html(html)
+    finally:
+        sys.setprofile(None)
+    return len(calls), text
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_twice_the_page_takes_twice_the_work_and_space(shape):
+    (steps, text), (more_steps, longer) = (steps_and_text(SHAPES[shape](n)) for n in (1000, 2000))
+    assert (text.count("x"), longer.count("x")) == (1000, 2000)
+    assert more_steps < 2.1 * steps and len(longer) < 2.3 * len(text)
+
+
+@pytest.mark.parametrize("shape", ["nested lists", "endless row spans", "nested tables"])
+def test_a_megabyte_of_one_shape(shape):
+    count = 1_000_000 // (len(SHAPES[shape](2)) - len(SHAPES[shape](1)))
+    text = render_html(SHAPES[shape](count))
+    assert text.count("x") == count and len(text) < 2_000_000
+
+
+def test_shortened_blanks_expand_to_the_full_layout():
+    text = render_html("<ul><li>x" * 300)
+    expanded = re.sub(r" \[\+(\d+)\] ", lambda blanks: " " * int(blanks[1]), text)
+    assert text != expanded == "\n".join("  " * depth + "- x" for depth in range(300))
+
+
+def test_sheets_before_the_content_are_no_children_of_the_body():
+    sheet = "<title>t</title><style>.t{display:none} body > .t:first-child{display:block}</style>"
+    assert render_html(f"{sheet}\n<p class=t>yes<p class=t>no") == "yes"
+
+
+# Conditions with their specificity and their meaning for a node among its siblings.
+CONDITIONS = {
+    "div": (1, lambda node, row: node["tag"] == "div"),
+    ".a": (100, lambda node, row: node["class"] == "a"),
+    ":not(.b)": (100, lambda node, row: node["class"] != "b"),
+    "span.b": (101, lambda node, row: (node["tag"], node["class"]) == ("span", "b")),
+    ":first-child": (100, lambda node, row: node is row[0]),
+    ":last-of-type": (100, lambda node, row: node is {n["tag"]: n for n in row}[node["tag"]]),
+    ":nth-child(2n)": (100, lambda node, row: any(node is other for other in row[1::2])),
+}
+MEDIA = {"all": True, "print": False, "not print": True, "screen and (max-width: 600px)": False}
+DECLARATIONS = ["display:none", "display:block", "visibility:hidden", "visibility:visible"]
+
+
+def selects(parts, path):
+    """Whether conditions and combinators, last first, select the end of a path of (row, place)."""
+    if not path or not CONDITIONS[parts[0]][1](path[-1][0][path[-1][1]], path[-1][0]):
+        return False
+    above = [path[:depth] for depth in range(len(path) - 1, 0, -1)]
+    before = [[*path[:-1], (path[-1][0], place)] for place in range(path[-1][1] - 1, -1, -1)]
+    related = {" ": above, ">": above[:1], "~": before, "+": before[:1]}
+    return len(parts) == 1 or any(selects(parts[2:], other) for other in related[parts[1]])
+
+
+def shown_words(row, rules, path=(), visibility="visible"):
+    for place, node in enumerate(row):
+        own = [*path, (row, place)]
+        style = dict(rule.split(":") for parts, rule in rules if selects(parts, own))
+        if style.get("display") != "none":
+            inherited = style.get("visibility", visibility)
+            yield from [node["word"]] * (inherited == "visible")
+            yield from shown_words(node["children"], rules, own, inherited)
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_generated_pages_show_what_a_plain_cascade_does(seed):
+    draw = random.Random(seed)
+
+    def nodes(depth):
+        return [
+            {
+                "tag": draw.choice(["div", "span"]),
+                "class": draw.choice("abc"),
+                "word": f"w{draw.getrandbits(40)}",
+                "children": nodes(depth - 1),
+            }
+            for _ in range(draw.randint(1, 4) if depth else 0)
+        ]
+
+    def markup(row):
+        form = "<{tag} class={class}> {word} {0}</{tag}>"
+        return "".join(form.format(markup(node["children"]), **node) for node in row)
+
+    sheet, ranked = "", []
+    for order in range(6):
+        n_parts = draw.choice([1, 3, 5])
+        parts = [draw.choice(" >~+" if n % 2 else [*CONDITIONS]) for n in range(n_parts)]
+        rule, media, urgent = draw.choice(DECLARATIONS), draw.choice([*MEDIA]), draw.random() < 0.2
+        selector, body = "".join(parts[::-1]), rule + " !important" * urgent
+        sheet += f"@media {media} {{main {selector} {{{body}}}}}"
+        weight = sum(CONDITIONS[part][0] for part in parts[::2])
+        ranked += [(urgent, weight, order, parts, rule)] * MEDIA[media]
+    page, rules = nodes(4), [rule[-2:] for rule in sorted(ranked)]
+    text = render_html(f"<style>{sheet}</style><main>{markup(page)}")
+    assert text.split() == list(shown_words(page, rules))
+
+
+def test_generated_tables_keep_every_word_inside_its_column():
+    draw = random.Random(0)
+    for _ in range(50):
+        cells = [[f"{letter * draw.randint(1, 9)} " * draw.randint(0, 40) for letter in "abc"]]
+        cells += [[f"{letter} " * draw.randint(1, 70) for letter in "abc"] for _ in range(3)]
+        text = render_html("<table>" + "".join("<tr><td>" + "<td>".join(row) for row in cells))
+        assert sorted(text.split()) == sorted("".join(map("".join, cells)).split())
+        lines = text.split("\n")
+        for left, right in "ab", "bc":
+            (start,) = {line.index(right) for line in lines if right in line}
+            assert start == max(line.rfind(left) for line in lines) + 3
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(_CSS)))
+def test_no_style_sheet_is_too_broken(sheet):
+    assert render_html(f"<style>{''.join(sheet)}</style><b>word") in ("word", "")
+
+
 def test_absurd_numbers():
     digits = "9" * 5000
     assert render_html(f"<table><td colspan={digits} rowspan={digits}>&#{digits};") == "\ufffd"
