@@ -1,8 +1,9 @@
 """Approximate search for the largest inner products, in shards that each have their own graph.
 
-Vectors are dealt to shards of bounded size by a hash of their id, which also spreads any crowd of
-copies. The index is an ordinary table with one row per node, and can be stored and searched again.
-Every block of queries visits every shard, and the shards' best finds are merged.
+Vectors are dealt to shards by a hash of their id, which also spreads any crowd of copies. A search
+scores about as many vectors in a large graph as in a small one, so shards are as large as a memory
+budget allows. The index is an ordinary table with one row per node, and can be stored and searched
+again. Every block of queries visits every shard, and the shards' best finds are merged.
 
 Graphs link the inverted vectors ``x / |x|**2`` (Zhou et al., 2019). Euclidean neighbours among
 those are what a search for inner products needs to follow, whatever the lengths of the vectors.
@@ -13,65 +14,86 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.neighbour_graph import Graph, beam_search, build_graph
 from starsift.llm.tasks import store_step
-from starsift.llm.words import bounds_of, enumerate_groups
+from starsift.llm.words import bounds_of, enumerate_groups, row_lists
 from starsift.operators.joins import lookup
-from starsift.operators.partitioning import partition_by
+from starsift.operators.partitioning import shuffle_width
 from starsift.session import supply_package
 
-_QUERIES_AT_ONCE = 256
+DEGREE, BUILD_BEAM, SEARCH_BEAM = 64, 64, 256
+
+_QUERIES_AT_ONCE = 128
 
 _INDEX = (
-    "dims int, shard int, node int, vec_ids array<long>, vector array<double>, "
-    "edges array<int>, is_entry boolean"
+    "dims int, shard int, node int, vec_ids array<long>, vector {}, edges array<int>, "
+    "is_entry boolean"
 )
 _FINDS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def build_index(
-    vectors: DataFrame, shard_size: int = 8192, degree: int = 48, beam: int = 64, alpha: float = 1.2
+    vectors: DataFrame,
+    shard_bytes: int = 100 << 20,
+    degree: int = DEGREE,
+    beam: int = BUILD_BEAM,
+    alpha: float = 1.2,
 ) -> DataFrame:
     """Index every usable row of ``vec_id, embedding``, and return the stored index.
 
+    A shard has up to about ``shard_bytes``, at four for each component and each edge, and its task
+    needs about four times that. Widen the search's beam if you raise it.
+
     Rows with a null id, or with a vector that is null, zero or holds null or non-finite numbers,
     take no part. Equal vectors in a shard share a node, and repeated rows count once. Vectors of
-    different lengths are indexed apart. Other columns are ignored.
+    different lengths are indexed apart. Other columns are ignored, and an empty table gives an
+    empty index.
     """
     supply_package(vectors.sparkSession)
     usable = _usable(vectors)
-    sharded = lookup(usable, _divisions(usable, shard_size, "n_shards"), "dims", "inner").select(
+    n_shards = F.count("*") * (F.col("dims") + degree) * 4 / shard_bytes
+    sharded = lookup(usable, _divisions(usable, n_shards, "n_shards"), "dims", "inner").select(
         "dims", _division("n_shards").alias("shard"), "vec_id", "vector"
     )
 
     def link(rows: pa.Table) -> pa.Table:
         return _index_shard(rows, degree, beam, alpha)
 
-    shards = partition_by(sharded.distinct(), "dims", "shard").groupBy("dims", "shard")
-    return store_step(shards.applyInArrow(link, _INDEX))
+    shards = _dealt(sharded.distinct(), F.col("shard"), "dims", "shard")
+    return store_step(shards.applyInArrow(link, _INDEX.format(dict(usable.dtypes)["vector"])))
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128, block_size: int = 8192
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    beam: int = SEARCH_BEAM,
+    block_size: int = 32_768,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` best vectors found for each query.
 
     ``queries`` has the columns of the indexed table, and the same rows take no part. A query never
     finds its own id or a vector of another length. Scores are exact inner products in double
     precision, and ties go to the smaller id. An id with several vectors counts by its best score.
+    Blocks have up to about ``block_size`` queries, and fewer where cores would otherwise idle.
     """
     supply_package(index.sparkSession)
     usable = _usable(queries).distinct()
     shards = index.groupBy("dims").agg((F.max("shard") + 1).alias("n_shards"))
-    grid = store_step(shards.join(_divisions(usable, block_size, "n_blocks"), "dims"))
-    cell = ("dims", "shard", "block")
+    counted = shards.join(usable.groupBy("dims").count(), "dims")
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    to_fill = F.least(cores / F.col("n_shards"), F.col("count") / _QUERIES_AT_ONCE)
+    n_blocks = F.ceil(F.greatest(F.col("count") / block_size, to_fill)).cast("int")
+    grid = store_step(counted.select("dims", "n_shards", n_blocks.alias("n_blocks")))
     asked = lookup(usable, grid, "dims", "inner").select(
-        "dims", _each("n_shards", "shard"), _division("n_blocks").alias("block"), "vec_id", "vector"
+        "*", _each("n_shards", "shard"), _division("n_blocks").alias("block")
     )
-    nodes = lookup(index, grid, "dims", "inner").select(*index.columns, _each("n_blocks", "block"))
+    nodes = lookup(index, grid, "dims", "inner").select("*", _each("n_blocks", "block"))
+    number = F.col("shard").cast("long") * F.col("n_blocks") + F.col("block")
+    cell = number, "dims", "shard", "block"
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
@@ -80,9 +102,8 @@ def search_index(
         return pa.concat_tables(map(find, block.to_batches(_QUERIES_AT_ONCE)))
 
     finds = (
-        partition_by(nodes, *cell)
-        .groupBy(*cell)
-        .cogroup(partition_by(asked, *cell).groupBy(*cell))
+        _dealt(nodes, *cell)
+        .cogroup(_dealt(asked, *cell))
         .applyInArrow(search, "query_id long, vec_id long, score double")
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -104,8 +125,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _divisions(rows: DataFrame, size: int, out: str) -> DataFrame:
-    return rows.groupBy("dims").agg(F.ceil(F.count("*") / size).cast("int").alias(out))
+def _dealt(rows: DataFrame, number: Column, *keys: str) -> GroupedData:
+    """Groups dealt to the tasks in turn by ``number``. A hash would give some tasks several."""
+    width = shuffle_width(rows.sparkSession)
+    task = F.pmod(number + F.col("dims"), F.lit(width)).cast("int")
+    placed = rows.withColumn("task", task).drop("n_shards", "n_blocks")
+    return placed.repartitionById(width, "task").groupBy("task", *keys)
+
+
+def _divisions(rows: DataFrame, count: Column, out: str) -> DataFrame:
+    return rows.groupBy("dims").agg(F.ceil(count).cast("int").alias(out))
 
 
 def _division(count: str) -> Column:
@@ -116,13 +145,8 @@ def _each(count: str, out: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1)).alias(out)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    values = pa.chunked_array(lists).combine_chunks().flatten()
-    return values.to_numpy().astype(dtype).reshape(len(lists), -1)
-
-
-def _lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pa.chunked_array(lists).combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
 def _scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
@@ -135,8 +159,8 @@ def _index_shard(rows: pa.Table, degree: int, beam: int, alpha: float) -> pa.Tab
     vectors, node, sizes = np.unique(
         _matrix(rows["vector"]), axis=0, return_inverse=True, return_counts=True
     )
-    scaled = _scaled(vectors)
-    inverted = scaled / np.maximum((scaled * scaled).sum(axis=1, keepdims=True), 1e-24)
+    inverted = _scaled(vectors)
+    inverted /= np.maximum((inverted * inverted).sum(axis=1, keepdims=True), 1e-24)
     graph = build_graph(inverted, degree, beam, alpha)
     nodes = np.arange(len(vectors), dtype=np.int32)
     columns = {
@@ -144,8 +168,8 @@ def _index_shard(rows: pa.Table, degree: int, beam: int, alpha: float) -> pa.Tab
         "shard": rows["shard"][: len(nodes)],
         "node": nodes,
         "vec_ids": pa.ListArray.from_arrays(bounds_of(sizes), ids[np.lexsort([ids, node.ravel()])]),
-        "vector": _lists(vectors),
-        "edges": _lists(graph.edges),
+        "vector": row_lists(vectors),
+        "edges": row_lists(graph.edges),
         "is_entry": np.isin(nodes, graph.entries),
     }
     return pa.table(columns)
@@ -155,17 +179,18 @@ class _Shard:
     """The rows of one shard of the index, as arrays."""
 
     def __init__(self, rows: pa.Table):
-        rows = rows.sort_by("node")
-        self._vectors = _matrix(rows["vector"])
+        order = np.argsort(rows["node"].to_numpy())
+        self._vectors = _matrix(rows["vector"])[order]
         self._points = _scaled(self._vectors)
-        self._graph = Graph(_matrix(rows["edges"], np.int32), np.flatnonzero(rows["is_entry"]))
-        members = rows["vec_ids"].combine_chunks()
+        entries = np.sort(rows["node"].filter(rows["is_entry"]).to_numpy())
+        self._graph = Graph(_matrix(rows["edges"])[order], entries)
+        members = rows["vec_ids"].take(order).combine_chunks()
         self._ids, self._bounds = members.flatten().to_numpy(), bounds_of(members.value_lengths())
 
     def find(self, queries: pa.RecordBatch, k: int, beam: int) -> pa.Table:
         """Each query's ``k`` best ids among the nodes that its beam search ends with."""
-        query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["vector"])
-        found = beam_search(self._graph, self._points, _scaled(asked, axis=1), beam)
+        query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["vector"]).astype(float)
+        found = beam_search(self._graph, self._points, _scaled(asked, axis=1), beam).nodes
         best = [self._best(*query, k) for query in zip(query_ids, asked, found)]
         ids, scores = zip(*best)
         owners = np.repeat(query_ids, list(map(len, ids)))

@@ -5,14 +5,22 @@ array of nodes, -1 marks an empty place.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from starsift.llm.words import enumerate_groups
 
 _BATCH = 256
+_PRUNED_AT_ONCE = 64
 _ENTRIES = 16
 _EXPANSIONS = 4
+# Vectors are gathered so many numbers at a time, which stay in the processor's cache.
+_GATHERED = 1 << 17
+
+# A beam is a sorted row of integers. Each packs a score, best first, then a node, and in its lowest
+# bit whether the node waits to be expanded.
+_NO_NODE = np.iinfo(np.int64).max - 1
 
 
 @dataclass(frozen=True)
@@ -23,6 +31,13 @@ class Graph:
     entries: np.ndarray
 
 
+class Found(NamedTuple):
+    """``nodes[query]`` best first, and how many vectors were scored for all the queries."""
+
+    nodes: np.ndarray
+    n_scored: int
+
+
 def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> Graph:
     """Link ``points`` by Euclidean distance, so that every one can be reached from the entries.
 
@@ -36,8 +51,8 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> Gra
 
     def prune(nodes: np.ndarray, candidates: np.ndarray) -> None:
         edges[nodes] = -1
-        for first in range(0, len(nodes), _BATCH):
-            some = slice(first, first + _BATCH)
+        for first in range(0, len(nodes), _PRUNED_AT_ONCE):
+            some = slice(first, first + _PRUNED_AT_ONCE)
             kept = robust_prune(points, nodes[some], candidates[some], degree, alpha)
             edges[nodes[some], : kept.shape[1]] = kept
 
@@ -45,7 +60,7 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> Gra
     while done < count:
         nodes, entries = order[done : done + min(done, _BATCH)], order[: min(done, _ENTRIES)]
         found = beam_search(Graph(edges, entries), points, points[nodes], beam, closeness)
-        prune(nodes, np.hstack([found, np.tile(entries, (len(nodes), 1))]))
+        prune(nodes, np.hstack([found.nodes, np.tile(entries, (len(nodes), 1))]))
         row, place = np.nonzero(edges[nodes] >= 0)
         waiting = np.stack([edges[nodes[row], place], nodes[row]])
         while (waiting := _append_edges(edges, waiting)).size:
@@ -61,39 +76,74 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> Gra
 
 def beam_search(
     graph: Graph, points: np.ndarray, queries: np.ndarray, beam: int, bias: np.ndarray | None = None
-) -> np.ndarray:
-    """``[query, place]``: the ``beam`` nodes found with the highest ``query . point + bias``."""
-    bias = np.zeros(len(points), points.dtype) if bias is None else bias
-    results = np.full((len(queries), beam), -1, np.int32)
-    seen = np.zeros((len(queries), len(points) + 1), bool)
-    seen[:, [*graph.entries, -1]] = True
-
-    def score(nodes: np.ndarray, asking: np.ndarray) -> np.ndarray:
-        products = np.matmul(points.take(nodes, axis=0), queries[asking, :, None])[..., 0]
-        return np.where(nodes >= 0, products + bias[nodes], -np.inf)
-
-    active = np.arange(len(queries))
-    nodes = np.hstack([np.tile(graph.entries, (len(queries), 1)), results])
-    scores, waiting = score(nodes, active), nodes >= 0
-    while True:
-        best = np.argsort(-scores, axis=1)[:, :beam]
-        nodes, scores, waiting = (np.take_along_axis(a, best, 1) for a in (nodes, scores, waiting))
-        results[active] = nodes
-        going = waiting.any(axis=1)
-        if not going.any():
-            return results
-        active, nodes, scores, waiting = (a[going] for a in (active, nodes, scores, waiting))
-
-        rows, reached = np.arange(len(active)), []
-        for _ in range(_EXPANSIONS):
-            place = waiting.argmax(axis=1)
-            waiting[rows, place] = False
-            neighbours = graph.edges[nodes[rows, place]]
-            reached.append(np.where(seen[active[:, None], neighbours], -1, neighbours))
-            seen[active[:, None], neighbours] = True
-        fresh = _packed(np.hstack(reached))
-        nodes, waiting = np.hstack([nodes, fresh]), np.hstack([waiting, fresh >= 0])
-        scores = np.hstack([scores, score(fresh, active)])
+) -> Found:
+    """For each query, the ``beam`` nodes found with the highest ``query . point + bias``.
+
+    Time and memory depend on the beam and the graph's degree, and not on the number of points.
+    """
+    visited = _Visited(len(queries), beam * graph.edges.shape[1], len(points))
+    beams, n_scored = np.full((len(queries), beam), _NO_NODE), 0
+    active, reached = np.arange(len(queries)), np.tile(graph.entries, (len(queries), 1))
+    while len(active):
+        fresh = visited.add(active, reached)
+        scores = _products(points, fresh, queries[active]) + (0 if bias is None else bias[fresh])
+        best = _merged(beams[active], fresh, scores)
+        n_scored += np.count_nonzero(fresh >= 0)
+
+        turn = np.cumsum(best & 1, axis=1) * (best & 1)
+        row, place = np.nonzero((turn > 0) & (turn <= max(_EXPANSIONS, beam // 32)))
+        best[row, place] -= 1
+        beams[active] = best
+        turn, going = turn[row, place], np.unique(row)
+        reached = np.full((len(active), turn.max(initial=0), graph.edges.shape[1]), -1, np.int32)
+        reached[row, turn - 1] = graph.edges[_nodes_of(best[row, place])]
+        active, reached = active[going], reached.reshape(len(active), -1)[going]
+    return Found(_nodes_of(beams), n_scored)
+
+
+class _Visited:
+    """For each query a small hash table of the nodes that it has scored.
+
+    A node's low bits choose its slot, which keeps the high ones. A newcomer evicts the slot's
+    holder, which at worst is scored again. No node is ever mistaken for a visited one.
+    """
+
+    def __init__(self, n_queries: int, expected: int, n_nodes: int):
+        self._bits = min(expected, n_nodes).bit_length()
+        mark_type = np.min_scalar_type((n_nodes >> self._bits) + 1)
+        self._slots = np.zeros(n_queries << self._bits, mark_type)
+
+    def add(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Each query's row of nodes, less repeats and those that it is known to have visited."""
+        slots = (queries << self._bits)[:, None] + (nodes & (1 << self._bits) - 1)
+        marks = ((nodes >> self._bits) + 1).astype(self._slots.dtype)
+        fresh = _packed(nodes | -(self._slots.take(slots) == marks).view(np.int8))
+        self._slots[slots] = marks
+        fresh[:, 1:][fresh[:, 1:] == fresh[:, :-1]] = -1
+        return fresh.astype(np.intp)
+
+
+def _products(points: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    products = np.empty((*nodes.shape, 1), points.dtype)
+    step = max(_GATHERED // max(nodes.shape[1] * points.shape[1], 1), 1)
+    for some in (slice(first, first + step) for first in range(0, len(nodes), step)):
+        np.matmul(points.take(nodes[some], axis=0), queries[some, :, None], out=products[some])
+    return products[..., 0]
+
+
+def _merged(beams: np.ndarray, nodes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The beams with further nodes, of which those that they hold already are left out."""
+    bits = (-scores).astype(np.float32).view(np.int32)
+    in_order = (bits ^ (bits >> 31 & 0x7FFFFFFF)).astype(np.int64)
+    added = np.where(nodes >= 0, in_order << 32 | nodes << 1 | 1, _NO_NODE)
+    merged = np.sort(np.hstack([beams, added]), axis=1)[:, : 2 * beams.shape[1]]
+    is_repeat = merged[:, 1:] ^ merged[:, :-1] | 1 == 1
+    merged[:, 1:][is_repeat] = _NO_NODE
+    return np.sort(merged, axis=1)[:, : beams.shape[1]]
+
+
+def _nodes_of(beams: np.ndarray) -> np.ndarray:
+    return beams.astype(np.int32) >> 1
 
 
 def robust_prune(
@@ -105,21 +155,25 @@ def robust_prune(
     first sweep with ``alpha`` 1 secures the most diverse edges, and the relaxed one fills up.
     """
     candidates = _packed(candidates)
-    offsets = points[candidates] - points[nodes, None]
-    distance = np.where(candidates >= 0, (offsets * offsets).sum(axis=2), np.inf)
+    offsets = points[candidates]
+    offsets -= points[nodes, None]
+    distance = np.where(candidates >= 0, np.einsum("ncd,ncd->nc", offsets, offsets), np.inf)
     rows, order = np.arange(len(nodes))[:, None], np.argsort(distance, axis=1)
     candidates, offsets, distance = (a[rows, order] for a in (candidates, offsets, distance))
-    apart = distance[:, :, None] + distance[:, None] - 2 * offsets @ offsets.transpose(0, 2, 1)
+    apart = offsets @ np.multiply(offsets.transpose(0, 2, 1), -2, order="C")
+    apart += distance[:, :, None]
+    apart += distance[:, None]
 
     chosen, room = np.zeros(candidates.shape, bool), np.full(len(nodes), degree)
     to_chosen = np.full_like(distance, np.inf)
     for relaxation in (1, alpha**2):
         for place in range(candidates.shape[1]):
             is_diverse = relaxation * to_chosen[:, place] > distance[:, place]
-            taking = np.flatnonzero(is_diverse & ~chosen[:, place] & (room > 0))
-            chosen[taking, place] = True
-            room[taking] -= 1
-            to_chosen[taking] = np.minimum(to_chosen[taking], apart[taking, place])
+            (taking,) = (is_diverse & ~chosen[:, place] & (room > 0)).nonzero()
+            if len(taking):
+                chosen[taking, place] = True
+                room[taking] -= 1
+                to_chosen[taking] = np.minimum(to_chosen[taking], apart[taking, place])
     return _packed(np.where(chosen, candidates, -1))
 
 

@@ -45,7 +45,7 @@ def test_recall_over_shards_and_blocks_with_uneven_lengths_and_crowds(spark):
     vectors[::3] = vectors[0]
     vectors[1::12] = vectors[1] + draw.normal(0, 1e-3, (500, 32))
     table = frame(spark, SCHEMA, enumerate(vectors.tolist()))
-    index = build_index(table, shard_size=2000, degree=24)
+    index = build_index(table, shard_bytes=2000 * 4 * (32 + 24), degree=24)
     assert rows(index.agg(F.sum(F.size("vec_ids")), F.count_distinct("shard"))) == [(6000, 3)]
     result = search_index(index, table.where("vec_id % 25 = 0"), block_size=100)
     assert recall(result, vectors, range(0, 6000, 25), 20) >= 0.95
@@ -65,7 +65,19 @@ def test_every_node_can_be_reached_even_with_few_edges():
     points = draw.normal(size=(60, 8)).repeat(10, axis=0) + draw.normal(0, 0.01, (600, 8))
     graph = build_graph(points, degree=3, beam=8, alpha=1.2)
     assert graph.edges.shape == (600, 3)
-    assert sorted(beam_search(graph, points, points[:1], 600)[0]) == list(range(600))
+    assert sorted(beam_search(graph, points, points[:1], 600).nodes[0]) == list(range(600))
+
+
+def test_the_share_of_vectors_scored_falls_as_the_graph_grows():
+    points = np.random.default_rng(2).normal(size=(12_000, 16)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    shares = []
+    for some in points[:3000], points:
+        found = beam_search(build_graph(some, degree=24, beam=32, alpha=1.2), some, some[:200], 40)
+        exact = np.argsort(-some[:200] @ some.T, axis=1)[:, :20]
+        assert np.mean([np.isin(*both) for both in zip(exact, found.nodes)]) >= 0.95
+        shares.append(found.n_scored / 200 / len(some))
+    assert shares[1] < min(0.1, shares[0] / 2.5)
 
 
 def test_awkward_rows(spark):
