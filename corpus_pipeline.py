@@ -1,7 +1,9 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
-folder of the corpus's tables. All but the last return the columns of ``docs``.
+folder of the corpus's tables. All but the last return the columns of ``docs``. In every stage an
+empty table stays empty, further columns pass through whatever their names, and a text is taken
+whole, for which its task needs up to about sixty times its size in memory.
 
     spark-submit --py-files starsift.zip corpus_pipeline.py TABLES OUTPUT
 """
@@ -27,21 +29,27 @@ from starsift.storage.folders import Folder, write_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop documents that are in none of them.
 
-    Null and letterless texts go. A missing label doesn't count against a document, and if there
-    are no labels at all, every text with a letter stays.
+    Null, empty and letterless texts go, as do those that their likeliest language compresses far
+    worse than its own. A missing label doesn't count against a document, and if there are no labels
+    at all, every text with a letter stays. Ids play no part, and repeated rows share their fate.
     """
     return keep_identified(spread(docs), fit_language_model(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of linked SimHash fingerprints."""
+    """Keep one row, that of the smallest id, of each group of linked SimHash fingerprints.
+
+    Repeated rows are such a group, and so are all null, empty and blank texts. A null id loses to
+    any other, and a hash decides between equal ids.
+    """
     return drop_near_duplicates(spread(docs), shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every run of 20 or more words that occurred earlier, and update ``n_chars``.
 
-    A document goes only if this leaves it without words.
+    A document goes only if this leaves it without words, so null and empty texts stay. Repeated
+    rows are one document and are cut alike. Null ids come last, and a hash orders equal ones.
     """
     removed = unused_name()
     is_whole = F.col(removed)["n_words"] == 0
@@ -54,12 +62,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the table ``benchmark``, even with other values."""
+    """Drop documents that hold an item of the table ``benchmark``, even with other values.
+
+    Null and empty texts stay. Ids play no part, and repeated rows share their fate.
+    """
     return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add, or replace, every row's SentencePiece ``ids`` and their number ``n_tokens``."""
+    """Add, or replace, every row's SentencePiece ``ids`` and their number ``n_tokens``.
+
+    A null or empty text has just the begin and end ids. Repeated rows and null ids stay.
+    """
     return encode_pieces(spread(docs)).withColumn("n_tokens", F.size("ids").cast("long"))
 
 

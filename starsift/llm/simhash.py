@@ -21,6 +21,9 @@ from starsift.operators.partitioning import partition_by
 _SEED = 42
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 
+# Up to so many document keys, of 16 bytes each, are broadcast. Beyond that the join shuffles.
+_BROADCAST_KEYS = 1 << 19
+
 
 def simhash(text: ColumnOrName, shingle_words: int = 4) -> Column:
     """A text's fingerprint: the bits set in over half the XXH64 hashes of its word shingles.
@@ -41,7 +44,8 @@ def near_duplicate_groups(
     Documents link when their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that links lead to. Null and wordless texts link like any
     others. Repeated rows each get a row. Sharing an id links nothing, and a group of only null
-    ids has a null ``component_id``. Other columns are ignored.
+    ids has a null ``component_id``. Other columns are ignored, and an empty table gives no rows. A
+    task needs about ten bytes of memory for each byte of its longest text.
     """
     prints, leaders = _group(docs, shingle_words, max_distance)
     component = F.col("leader.doc_id").alias("component_id")
@@ -53,20 +57,28 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of ``near_duplicate_groups``.
 
-    It is the one with the smallest id. Null ids come last, and ties are settled by a hash.
+    It is the one with the smallest id. Null ids come last, and ties are settled by a hash. Only
+    rows that repeat in both id and text are sorted for that. An empty table stays empty.
     """
-    _, leaders = _group(docs, shingle_words, max_distance)
+    prints, leaders = _group(docs, shingle_words, max_distance)
+    firsts = leaders.where("fingerprint = leader.fingerprint").select("leader.*")
+    firsts = firsts.select(*KEY, F.lit(True).alias("leads"))
+    counted = prints.groupBy(*KEY).count().join(firsts, list(KEY), "left")
+    exceptions = store_step(counted.where("leads is null or count > 1"))
+    n_exceptions, n_repeated = exceptions.agg(F.count("*"), F.count("leads")).first()
+
     *key, copy = (unused_name() for _ in range(len(KEY) + 1))
-    kept = leaders.where("fingerprint = leader.fingerprint").select("leader.*").select(*KEY)
-    copies = Window.partitionBy(*key).orderBy(copy)
-    return (
-        docs.withColumn(copy, F.xxhash64(F.struct("*").cast("string")))
-        .withColumns(dict(zip(key, document_key())))
-        .withColumn(copy, F.row_number().over(copies))
-        .where(F.col(copy) == 1)
-        .join(kept.toDF(*key), key, "left_semi")
-        .drop(*key, copy)
-    )
+    keyed = docs.withColumns(dict(zip(key, document_key())))
+    listed = exceptions.select(*KEY).toDF(*key)
+    listed = F.broadcast(listed) if n_exceptions <= _BROADCAST_KEYS else listed
+    kept = lookup(keyed, listed, key, "left_anti")
+    if n_repeated:
+        leading = exceptions.where("leads").select(*KEY).toDF(*key)
+        repeated = lookup(keyed, leading, key, "left_semi")
+        ordered = repeated.withColumn(copy, F.xxhash64(F.struct("*").cast("string")))
+        number = F.row_number().over(Window.partitionBy(*key).orderBy(copy))
+        kept = kept.union(ordered.withColumn(copy, number).where(F.col(copy) == 1).drop(copy))
+    return kept.drop(*key)
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

@@ -1,11 +1,13 @@
 """The stages from raw documents to tokens, on a made-up corpus with one case for each."""
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from starsift.llm.tables import PIECE_TOKENIZER, SCHEMAS
-from tests.llm.support import prose, tokenizer_file
+from tests.llm.support import CLASHING, documents, prose, tokenizer_file
 from tests.support import arrow_table, assert_rows, rows
 
 COLUMNS = SCHEMAS["documents"] + ", removed string, doc_hash string, fingerprint string"
@@ -59,5 +61,26 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkeypatc
     assert rows(corpus_pipeline.run(spark, tables, output)) == rows(result)
 
 
+@pytest.mark.parametrize(
+    "name, survivors",
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("near_dedup", [1, 3, 4, None]),
+        ("substring_dedup", [1, 2, 3, 3, 4, None]),
+        ("decontamination", [1, 2, 3, 3, 4, None]),
+        ("piece_encoding", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_takes_awkward_rows_on_its_own(spark, tmp_path, name, survivors):
+    texts = {1: None, 2: "", 3: PASSAGE, 4: prose(50_000, "long"), None: prose(50, "nameless")}
+    labels = {"lang": F.when(F.col("doc_id") > 1, "ww"), "n_chars": F.lit(None).cast("long")}
+    docs = documents(spark, [*texts.items(), (3, PASSAGE)]).withColumns(labels)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path, []))
+    assert result.columns == docs.columns
+    others = sorted(set(CLASHING) - {"ids", "n_tokens"})
+    expected = [(doc_id, texts[doc_id], *["untouched"] * len(others)) for doc_id in survivors]
+    assert_rows(result.select("doc_id", "text", *others), expected)
+
+
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()

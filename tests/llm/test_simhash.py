@@ -64,7 +64,7 @@ def test_awkward_rows(spark):
     assert sorted(unsigned, key=repr) == sorted(expected_groups(records), key=repr)
 
 
-@pytest.mark.parametrize("distance, n_partitions", [(4, None), (4, 5), (3, 2)])
+@pytest.mark.parametrize("distance, n_partitions", [(4, None), (4, 5), (4, 2), (3, 2)])
 def test_chains_and_crowds_lose_no_link(spark, monkeypatch, distance, n_partitions):
     monkeypatch.setattr(hamming_search, "_TILE", 64)
     draw, values = random.Random(1), set()
