@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starsift.llm.chat_layouts import Layout, Turn, canonical_turns, convert_records
 from starsift.llm.chat_template import INSTRUCT, format_turns, parse_segments
 from starsift.llm.queries import chat_digests
+from tests.llm.support import stored
 from tests.support import assert_rows, frame, rows
 
 RECORDS = "conv_id long, part long, record string"
@@ -124,3 +125,26 @@ def test_digests_follow_the_parts_with_null_parts_last_and_repeats_kept(spark):
         (None, 4, spoken.hexdigest(), 3, trained.hexdigest(), 43)
     ]
     assert chat_digests(records.limit(0)).isEmpty()
+
+
+def test_sample_conversations_read_back_from_message_prompt_and_instruction_records(
+    spark, sample_dir
+):
+    conversations = {}
+    table = stored(sample_dir, "conversations", "conv_id", "turn", "role", "text")
+    for conv_id, _, *turn in sorted(table):
+        conversations.setdefault(conv_id, []).append(turn)
+    records, expected = [], []
+    for conv_id, turns in conversations.items():
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss)]
+        expected.append((conv_id, len(turns), digests[0], len(loss), digests[1]))
+        fields = [None, ("prompt", "completion"), ("instruction", "output")][conv_id % 3]
+        while turns:
+            if fields and [role for role, _ in turns[:2]] == ["user", "assistant"]:
+                record = {name: turns.pop(0)[1] for name in fields}
+            else:
+                record = {"messages": [dict(zip(("role", "content"), turns.pop(0)))]}
+            records.append((conv_id, len(records), json.dumps(record)))
+    assert_rows(chat_digests(frame(spark, RECORDS, records)).drop("formatted_chars"), expected)
