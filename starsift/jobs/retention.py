@@ -1,12 +1,19 @@
-"""Telling which folders of a table are no longer needed."""
+"""Telling which folders of a table are current, and which are no longer needed."""
 
 from pyspark.sql import SparkSession
 
-from starsift.storage.changes import BatchFolders
 from starsift.storage.folders import Paths, check_paths, path_list
+from starsift.storage.partitions import PartitionFolders
 from starsift.storage.tables import SnapshotTable
 
 
+def list_current(spark: SparkSession, table: str) -> None:
+    """Print the folders that make up a stream's partitioned table, for any Parquet reader."""
+    check_paths(spark, table)
+    for path in sorted(PartitionFolders(spark, table).current().values()):
+        print(path)
+
+
 def list_superseded(spark: SparkSession, tables: Paths) -> None:
     """Print the folders of these tables that newer ones have replaced, one to a line.
 
@@ -15,6 +22,6 @@ def list_superseded(spark: SparkSession, tables: Paths) -> None:
     """
     check_paths(spark, tables)
     for table in path_list(tables):
-        for layout in (BatchFolders, SnapshotTable):
+        for layout in (PartitionFolders, SnapshotTable):
             for path in layout(spark, table).superseded():
                 print(path)

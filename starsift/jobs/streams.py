@@ -3,7 +3,8 @@
 Each job processes the files in ``inbox`` that it hasn't seen, and keeps its checkpoint and tables
 under ``root``. It then stops, unless ``every`` gives an interval such as ``"1 minute"`` at which
 to keep looking. A backlog is taken ``files_per_batch`` at a time. Files must be moved into the
-inbox whole.
+inbox whole. Tables that grow with the data have ``n_buckets``, which is fixed by the first start:
+choose it so that a bucket will stay within a gigabyte or so.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.sources import files
 from starsift.sources.warehouse import SCHEMAS, Warehouse
 from starsift.storage.folders import check_paths
+from starsift.storage.partitions import N_BUCKETS
 from starsift.streaming.base import StreamJob, watch_lines, watch_table
 from starsift.streaming.ratings import GenreDailyStream, MovieRatingStream, SegmentRatingStream
 from starsift.streaming.reviews import AspectSentimentStream, CleanReviewStream, TopWordStream
@@ -27,10 +29,11 @@ def stream_movie_ratings(
     root: str,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    n_buckets: int = N_BUCKETS,
 ) -> StreamJob:
     """Keep each movie's mean current as rating text files arrive."""
     check_paths(spark, movies, inbox)
-    job = MovieRatingStream(spark, root, files.read_movies(spark, movies))
+    job = MovieRatingStream(spark, root, files.read_movies(spark, movies), n_buckets)
     return _run(job, watch_lines(spark, inbox, files_per_batch), every)
 
 
@@ -55,10 +58,11 @@ def stream_segment_ratings(
     root: str,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    n_buckets: int = N_BUCKETS,
 ) -> StreamJob:
     """Keep movie means per gender and age band current as Parquet ratings arrive."""
     check_paths(spark, warehouse, inbox)
-    job = SegmentRatingStream(spark, root, Warehouse(spark, warehouse).users)
+    job = SegmentRatingStream(spark, root, Warehouse(spark, warehouse).users, n_buckets)
     return _run(job, watch_table(spark, inbox, SCHEMAS["ratings"], files_per_batch), every)
 
 
@@ -68,10 +72,11 @@ def stream_latest_ratings(
     root: str,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    n_buckets: int = N_BUCKETS,
 ) -> StreamJob:
     """Keep movie means with one vote per user current as Parquet ratings arrive."""
     check_paths(spark, inbox)
-    job = LatestRatingStream(spark, root)
+    job = LatestRatingStream(spark, root, n_buckets)
     return _run(job, watch_table(spark, inbox, SCHEMAS["ratings"], files_per_batch), every)
 
 
@@ -81,10 +86,12 @@ def stream_rating_sittings(
     root: str,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    n_buckets: int = 1,
+    period_days: int = 7,
 ) -> StreamJob:
     """Group arriving Parquet ratings into each user's sittings."""
     check_paths(spark, inbox)
-    job = SittingStream(spark, root)
+    job = SittingStream(spark, root, period_days=period_days, n_buckets=n_buckets)
     return _run(job, watch_table(spark, inbox, SCHEMAS["ratings"], files_per_batch), every)
 
 

@@ -37,10 +37,6 @@ class Folder:
         """Whether this path, read as a glob pattern, stands for any file and not only folders."""
         return any(match.isFile() for match in self._fs.globStatus(self._path) or ())
 
-    def n_bytes(self) -> int:
-        """The size of everything in the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def is_complete(self) -> bool:
         """Whether the job that wrote this folder ran to its end."""
         return (self / _SUCCESS).exists()
@@ -89,12 +85,15 @@ class Folder:
             raise
         self._published_here = True
 
-    def withdraw(self) -> None:
-        """Remove the folder that this very object published. Nothing else can be removed."""
-        if not self._published_here:
+    def withdraw(self, entry: str | None = None) -> None:
+        """Remove the folder that this very object published, or one of its entries by name.
+
+        Nothing else can be removed.
+        """
+        if not self._published_here or entry == ".." or "/" in (entry or ""):
             raise PermissionError(f"{self.path} was not written by this run")
-        self._fs.delete(self._path, True)
-        self._published_here = False
+        self._fs.delete((self / entry if entry else self)._path, True)
+        self._published_here = bool(entry)
 
 
 def path_list(paths: Paths) -> list[str]:

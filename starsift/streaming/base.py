@@ -10,9 +10,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from starsift.operators.aggregates import with_mean
-from starsift.storage.changes import TotalsTable, UpsertTable
+from starsift.operators.aggregates import replace_rows, sum_by, with_mean
 from starsift.storage.folders import Folder
+from starsift.storage.partitions import N_BUCKETS, PartitionedTable, by_bucket
 
 FOREVER = 36_500
 
@@ -80,48 +80,52 @@ class StreamJob(ABC):
         )
 
 
-class RunningAggregateJob(StreamJob):
-    """Spark's state store holds the aggregate, and a batch stores only the rows it changed."""
+class KeyedJob(StreamJob):
+    """A job whose table has one finished row for each of its ``keys``, in buckets by their hash.
+
+    A batch rewrites the buckets of the keys that it changes. Their number is fixed by the first.
+    """
 
-    output_mode = "update"
     keys: list[str]
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int = N_BUCKETS):
         super().__init__(spark, root)
-        self.table = UpsertTable(spark, f"{root}/table", self.keys)
+        self.table = PartitionedTable(spark, f"{root}/table", by_bucket(self.keys, n_buckets))
+
+
+class RunningAggregateJob(KeyedJob):
+    """Spark's state store holds the aggregate, and its changed rows replace the stored ones."""
+
+    output_mode = "update"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.holds(batch_id):
             drain(batch)
-        else:
-            self.table.add(batch, batch_id)
+        self.table.update(batch, batch_id, lambda old, new: replace_rows(old, new, self.keys))
 
     def current(self) -> DataFrame:
         return self.table.read()
 
 
-class RatingTotalsJob(StreamJob):
-    """Each batch is totalled on its own, and stored as an addition to the totals before it.
+class RatingTotalsJob(KeyedJob):
+    """Each batch is totalled on its own, and added to the totals stored beside each mean.
 
     Lookups then run as ordinary batch joins, in which Spark can split hot keys. It can't in a
     query that has streaming state.
     """
 
-    keys: list[str]
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.table = TotalsTable(spark, f"{root}/table", self.keys)
-
     @abstractmethod
     def totals(self, batch: DataFrame) -> DataFrame:
         """The keys, ``n_ratings`` and ``rating_sum`` of one batch."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.add(self.totals(batch), batch_id)
+        def add_up(old: DataFrame, new: DataFrame) -> DataFrame:
+            return with_mean(sum_by(old.unionByName(new), self.keys))
+
+        self.table.update(self.totals(batch), batch_id, add_up)
 
     def current(self) -> DataFrame:
-        return with_mean(self.table.read()).drop("rating_sum")
+        return self.table.read().drop("rating_sum")
 
 
 def drain(batch: DataFrame) -> None:

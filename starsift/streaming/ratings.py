@@ -9,6 +9,7 @@ from starsift.operators.aggregates import mean_and_count, rating_totals, sum_by
 from starsift.operators.joins import attach_audience, attach_titles
 from starsift.operators.rows import valid_ratings
 from starsift.sources.records import parse_ratings
+from starsift.storage.partitions import N_BUCKETS
 from starsift.storage.scratch import materialize
 from starsift.storage.tables import AppendTable
 from starsift.streaming.base import RatingTotalsJob, RunningAggregateJob
@@ -17,21 +18,23 @@ from starsift.streaming.base import RatingTotalsJob, RunningAggregateJob
 class MovieRatingStream(RunningAggregateJob):
     """Each movie's title, count and mean, from a stream of rating lines.
 
-    Titles are added as the table is read, so that no batch has to go through the catalogue.
+    A movie's row takes its title from ``movies`` whenever a rating changes it.
     """
 
     keys = ["movie_id"]
 
-    def __init__(self, spark: SparkSession, root: str, movies: DataFrame):
-        super().__init__(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, movies: DataFrame, n_buckets: int = N_BUCKETS
+    ):
+        super().__init__(spark, root, n_buckets)
         self.movies = materialize(movies.select("movie_id", "title"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return mean_and_count(valid_ratings(parse_ratings(stream)), self.keys)
 
-    def current(self) -> DataFrame:
-        titled = attach_titles(super().current(), self.movies)
-        return titled.select("movie_id", "title", "n_ratings", "avg_rating")
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        titled = attach_titles(batch, self.movies)
+        super().apply(titled.select("movie_id", "title", "n_ratings", "avg_rating"), batch_id)
 
 
 class SegmentRatingStream(RatingTotalsJob):
@@ -39,8 +42,10 @@ class SegmentRatingStream(RatingTotalsJob):
 
     keys = ["movie_id", "gender", "age_band"]
 
-    def __init__(self, spark: SparkSession, root: str, users: DataFrame):
-        super().__init__(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, users: DataFrame, n_buckets: int = N_BUCKETS
+    ):
+        super().__init__(spark, root, n_buckets)
         self.users = materialize(users.select("user_id", "gender", "age"))
 
     def totals(self, batch: DataFrame) -> DataFrame:
@@ -53,12 +58,14 @@ class GenreDailyStream(RatingTotalsJob):
     A rating is timely if it was delivered 0 to ``max_delay_days`` days after it was given. The
     others, undated ones too, go to the table ``set_aside``. Lateness is thus a property of the row.
     A watermark would make it depend on batch boundaries, and would drop rows without a trace.
+
+    The table grows only with the calendar, so every batch publishes it whole.
     """
 
     keys = ["genre", "rated_on"]
 
     def __init__(self, spark: SparkSession, root: str, movies: DataFrame, max_delay_days: int = 7):
-        super().__init__(spark, root)
+        super().__init__(spark, root, n_buckets=1)
         self.movies = materialize(movies.select("movie_id", "genres"))
         self.max_delay_days = max_delay_days
         self.set_aside = AppendTable(spark, f"{root}/set_aside")

@@ -39,13 +39,13 @@ class AspectSentimentStream(RunningAggregateJob):
     """Positive and negative rows per aspect, in a window of ``days`` from every UTC midnight.
 
     There is no watermark, so a row counts in its own windows however late it is. The state is one
-    row per aspect and day.
+    row per aspect and day, and so is the table, which every batch publishes whole.
     """
 
     keys = ["aspect", "window_start"]
 
     def __init__(self, spark: SparkSession, root: str, days: int = 7):
-        super().__init__(spark, root)
+        super().__init__(spark, root, n_buckets=1)
         self.days = days
 
     def prepare(self, stream: DataFrame) -> DataFrame:

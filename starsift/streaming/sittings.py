@@ -5,33 +5,46 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import time_slot
 from starsift.operators.aggregates import with_mean
-from starsift.operators.rows import attributed_ratings
-from starsift.storage.changes import UpsertTable
+from starsift.operators.rows import attributed_ratings, union_inputs
+from starsift.storage.partitions import PartitionedTable, Partitioning, bucket_of
+from starsift.storage.scratch import checkpoint
 from starsift.streaming.base import StreamJob
 
 _DAY_SECONDS = 86_400
-_USER_BUCKETS = 256
+_KEYS = ["user_id", "started_at"]
 
 
 class SittingStream(StreamJob):
     """A sitting goes on while each rating follows the one before within ``gap_minutes``.
 
     No rating is too late: it extends a stored sitting or joins two. Spark's session windows can
-    only allow that by emitting all sessions with every batch, so this job keeps its own table
-    and writes just the sittings that change.
+    only allow that by emitting all sessions with every batch, so the table itself is the state.
 
     Ratings are first totalled per user and time slot as long as the gap, as those always share a
     sitting. However many ratings a user sends, their rows are then bounded by the calendar.
 
-    A sitting is filed under every day on which a rating could join it, in a bucket of users. A
-    batch reads only the buckets of its own days and users, however late some of its ratings are.
+    The table is partitioned by the period of ``period_days`` in which a sitting starts, and into
+    ``n_buckets`` of users. The few sittings of over a day have partitions of their own. A batch
+    reads those and the periods around its ratings, and rewrites only partitions that change.
     """
 
-    def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        gap_minutes: int = 30,
+        period_days: int = 7,
+        n_buckets: int = 1,
+    ):
         super().__init__(spark, root)
         self.gap_seconds = 60 * gap_minutes
-        bucket = F.col("day") * _USER_BUCKETS + F.pmod(F.hash("user_id"), F.lit(_USER_BUCKETS))
-        self.table = UpsertTable(spark, f"{root}/table", ["day", "user_id", "started_at"], bucket)
+        self.period_days = period_days
+        self.n_buckets = n_buckets
+        start, end = F.unix_seconds("started_at"), F.unix_seconds("ended_at")
+        partition = self._partition(F.when(end - start <= _DAY_SECONDS, self._period(start)))
+        column = f"days_{period_days}_bucket_of_{n_buckets}"
+        by_period = Partitioning(column, partition, _KEYS)
+        self.table = PartitionedTable(spark, f"{root}/table", by_period)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = attributed_ratings(stream).where(F.col("rated_at").isNotNull())
@@ -40,20 +53,30 @@ class SittingStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.holds(batch_id):
             return
-        spans = self._spans(batch).withColumn("is_new", F.lit(True))
-        if self.table.exists():
-            spans = spans.unionByName(self._within_reach(batch).withColumn("is_new", F.lit(False)))
-        days = F.sequence(_day("started_at", -self.gap_seconds), _day("ended_at", self.gap_seconds))
-        self.table.add(self._changes(spans).withColumn("day", F.explode(days)), batch_id)
+        spans = checkpoint(self._spans(batch))
+        parts = checkpoint(self._parts_of_new_sittings(spans, self._within_reach(spans)))
+        replaced = parts.where(~F.col("is_new")).select(*spans.columns)
+        sittings = parts.groupBy("user_id", "sitting").agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            *[F.sum(name).alias(name) for name in ("n_ratings", "rating_sum")],
+        )
+        added = sittings.drop("sitting")
+        touched = self.table.partitions_of(union_inputs(replaced, added))
+        kept = self.table.read_partitions(touched, spans.schema).join(replaced, _KEYS, "left_anti")
+        self.table.replace(touched, with_mean(union_inputs(kept, added)), batch_id)
 
     def current(self) -> DataFrame:
-        sittings = with_mean(self.table.read().where(F.col("day") == _day("started_at")))
-        return sittings.select("user_id", "started_at", "ended_at", "n_ratings", "avg_rating")
+        return self.table.read().drop("rating_sum")
+
+    def _period(self, seconds: Column) -> Column:
+        return F.floor(seconds / (self.period_days * _DAY_SECONDS))
 
-    def _within_reach(self, batch: DataFrame) -> DataFrame:
-        """The stored sittings that are filed under a day and user of the batch."""
-        cells = batch.select(_day("rated_at").alias("day"), "user_id").distinct()
-        return self.table.read(matching=cells).drop("day").distinct()
+    def _partition(self, period: Column) -> Column:
+        """A name such as ``2024-01-04_0``, or ``long_0`` where there is no period."""
+        first_day = F.date_from_unix_date((period * self.period_days).cast("int")).cast("string")
+        bucket = bucket_of(["user_id"], self.n_buckets)
+        return F.concat_ws("_", F.coalesce(first_day, F.lit("long")), bucket)
 
     def _spans(self, batch: DataFrame) -> DataFrame:
         slot = time_slot("rated_at", self.gap_seconds).alias("slot")
@@ -65,29 +88,28 @@ class SittingStream(StreamJob):
         )
         return spans.drop("slot")
 
-    def _changes(self, spans: DataFrame) -> DataFrame:
-        """The sittings that new spans touch, and the deletion of stored ones that they swallow."""
+    def _within_reach(self, spans: DataFrame) -> DataFrame:
+        """These users' stored sittings, from the partitions in which a span could meet one."""
+        first = self._period(F.unix_seconds("started_at") - self.gap_seconds - _DAY_SECONDS)
+        last = self._period(F.unix_seconds("ended_at") + self.gap_seconds)
+        periods = F.explode(F.array_append(F.sequence(first, last), F.lit(None).cast("long")))
+        near = spans.withColumn("period", periods).select(self._partition(F.col("period")))
+        partitions = {value for (value,) in near.distinct().collect()}
+        stored = self.table.read_partitions(partitions, spans.schema)
+        return stored.join(spans.select("user_id").distinct(), "user_id", "left_semi")
+
+    def _parts_of_new_sittings(self, spans: DataFrame, stored: DataFrame) -> DataFrame:
+        """The spans and the stored sittings that they touch, numbered by their new ``sitting``."""
+        sitting = Window.partitionBy("user_id", "sitting")
         in_time = Window.partitionBy("user_id").orderBy("started_at", "is_new")
         reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         pause = F.unix_micros("started_at") - F.unix_micros(reached)
         opens = F.coalesce(pause > self.gap_seconds * 1_000_000, F.lit(True))
-        numbered = spans.withColumn("opens", opens).withColumn(
-            "sitting", F.count_if("opens").over(in_time)
+        return (
+            stored.withColumn("is_new", F.lit(False))
+            .unionByName(spans.withColumn("is_new", F.lit(True)))
+            .withColumn("opens", opens)
+            .withColumn("sitting", F.count_if("opens").over(in_time))
+            .withColumn("touched", F.bool_or("is_new").over(sitting))
+            .where("touched")
         )
-        sitting = Window.partitionBy("user_id", "sitting")
-        merged = numbered.withColumns(
-            {
-                "ended_at": F.max("ended_at").over(sitting),
-                "n_ratings": F.sum("n_ratings").over(sitting),
-                "rating_sum": F.sum("rating_sum").over(sitting),
-                "deleted": F.col("started_at") > F.min("started_at").over(sitting),
-                "touched": F.bool_or("is_new").over(sitting),
-            }
-        )
-        is_changed = F.col("opens") & F.col("touched")
-        is_swallowed = F.col("deleted") & ~F.col("is_new")
-        return merged.where(is_changed | is_swallowed).drop("is_new", "opens", "sitting", "touched")
-
-
-def _day(instant: str, shift_seconds: int = 0) -> Column:
-    return F.floor((F.unix_seconds(instant) + shift_seconds) / _DAY_SECONDS)

@@ -1,13 +1,15 @@
 """Movie means in which every user has one vote."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.aggregates import sum_by
+from starsift.operators.aggregates import replace_rows, sum_by
 from starsift.operators.rows import attributed_ratings, union_inputs
-from starsift.storage.changes import TotalsTable, UpsertTable
+from starsift.storage.partitions import N_BUCKETS, PartitionedTable, by_bucket
 from starsift.storage.scratch import checkpoint
-from starsift.streaming.base import StreamJob, drain
+from starsift.streaming.base import StreamJob
 
 _VOTER = ["user_id", "movie_id"]
 
@@ -18,20 +20,22 @@ class LatestRatingStream(StreamJob):
     A user's standing rating is the one given last. An undated one counts as the earliest, and of
     two given at once the higher stands. So resent rows and the order of arrival change nothing.
 
-    Spark's state store holds a summary of fixed size for each user and movie. It gives the standing
-    rating, and nearly always the one that this replaces. Only when a user has sent three or more
-    rows for a movie, with different values, is that looked up in the table ``standing``.
+    Standing ratings are upserted in Spark's state store, so no table the size of the history is
+    ever rewritten. The state also tells which rating a vote replaces, as long as the user has given
+    the movie only one value. The few who changed their mind are looked up in the table ``revotes``.
 
-    The means come from each movie's count of every rating value. Withdrawing a vote from a count
-    is exact, whereas a running sum would gather rounding errors.
+    The means come from ``counts``, each movie's count of every rating value. Withdrawing a vote
+    from a count is exact, whereas a running sum would gather rounding errors.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int = N_BUCKETS):
         super().__init__(spark, root)
-        self.standing = UpsertTable(spark, f"{root}/standing", _VOTER)
-        self.table = TotalsTable(spark, f"{root}/table", ["movie_id", "rating"])
+        by_movie = by_bucket(["movie_id"], n_buckets)
+        self.revotes = PartitionedTable(spark, f"{root}/revotes", by_bucket(_VOTER, n_buckets))
+        self.counts = PartitionedTable(spark, f"{root}/counts", by_movie)
+        self.table = PartitionedTable(spark, f"{root}/table", by_movie)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # In a stream the current time is that of the batch, also when it is delivered again.
@@ -42,36 +46,46 @@ class LatestRatingStream(StreamJob):
             F.max(F.struct("rated_at", "rating")).alias("vote"),
             F.min(arrival).alias("first"),
             F.max(arrival).alias("last"),
-            ((F.count("*") <= 2) | (F.min("rating") == F.max("rating"))).alias("is_plain"),
+            (F.min("rating") != F.max("rating")).alias("is_revote"),
         )
         ends = F.col("first"), F.col("last")
         earlier = F.coalesce(*[F.when(end["batch"] != now, end["rating"]) for end in ends])
-        return summaries.select(*_VOTER, "vote.*", earlier.alias("replaced"), "is_plain")
+        return summaries.select(*_VOTER, "vote.rating", earlier.alias("earlier"), "is_revote")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.standing.holds(batch_id):
-            drain(batch)
-        else:
-            self.standing.add(self._with_replaced(checkpoint(batch)), batch_id)
-        votes = self.standing.changes(batch_id)
-        cast = votes.select("movie_id", "rating", F.lit(1).alias("n"))
-        withdrawn = votes.select("movie_id", "replaced", F.lit(-1)).toDF(*cast.columns).dropna()
-        counts = sum_by(union_inputs(cast, withdrawn), self.table.keys)
-        self.table.add(counts.where(F.col("n") != 0), batch_id)
+        votes = checkpoint(batch)
+        revotes = votes.where("is_revote").select(*_VOTER, "rating")
+        # The counts come first, since they need the revotes as those stood before this batch.
+        self.counts.update(self._count_changes(votes, revotes), batch_id, _add_counts)
+        self.revotes.update(revotes, batch_id, partial(replace_rows, keys=_VOTER))
 
-    def current(self) -> DataFrame:
-        counts = self.table.read().where(F.col("n") > 0)
-        return counts.groupBy("movie_id").agg(
+        touched = self.counts.written_by(batch_id)
+        counts = self.counts.read_partitions(touched, "movie_id string, rating double, n long")
+        means = counts.groupBy("movie_id").agg(
             F.sum("n").alias("n_raters"),
             (F.sum(F.col("n") * F.col("rating")) / F.sum("n")).alias("avg_rating"),
         )
+        self.table.replace(touched, means, batch_id)
+
+    def current(self) -> DataFrame:
+        return self.table.read()
+
+    def standing(self) -> DataFrame:
+        """``user_id, movie_id, rated_at, rating`` of all standing ratings, read from the state."""
+        state = self.spark.read.format("statestore").load(f"{self.root}/checkpoint")
+        fields = enumerate(state.schema["value"].dataType)
+        numbered = ", ".join(f"f{n}: {field.dataType.simpleString()}" for n, field in fields)
+        vote = F.col("value").cast(f"struct<{numbered}>")["f0"]
+        return state.select("key.*", vote.alias("vote")).select(*_VOTER, "vote.*")
+
+    def _count_changes(self, votes: DataFrame, revotes: DataFrame) -> DataFrame:
+        """Per movie and rating, the votes cast less the votes withdrawn."""
+        before = self.revotes.read_partitions(self.revotes.partitions_of(revotes), revotes.schema)
+        known = votes.join(before.withColumnRenamed("rating", "before"), _VOTER, "left")
+        sides = (F.col("rating"), 1), (F.coalesce("before", "earlier"), -1)
+        moves = F.array(*[F.struct(vote.alias("rating"), F.lit(n).alias("n")) for vote, n in sides])
+        return _add_counts(known.select("movie_id", F.inline(moves)).dropna())
+
 
-    def _with_replaced(self, votes: DataFrame) -> DataFrame:
-        """The batch's standing ratings, each with the rating that stood before, if any."""
-        is_known = F.col("is_plain") | F.col("replaced").isNull()
-        known, unknown = (votes.where(side).drop("is_plain") for side in (is_known, ~is_known))
-        if not self.standing.exists():
-            return known
-        before = self.standing.read(matching=unknown.select(*_VOTER))
-        replaced = before.select(*_VOTER, F.col("rating").alias("replaced"))
-        return union_inputs(known, unknown.drop("replaced").join(replaced, _VOTER))
+def _add_counts(*counts: DataFrame) -> DataFrame:
+    return sum_by(union_inputs(*counts), ["movie_id", "rating"]).where(F.col("n") != 0)

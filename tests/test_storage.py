@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.cli import main
-from starsift.storage.changes import TotalsTable, UpsertTable
+from starsift.operators.aggregates import replace_rows
 from starsift.storage.folders import Folder, check_paths, write_table
+from starsift.storage.partitions import PartitionedTable, Partitioning, by_bucket
 from starsift.storage.scratch import checkpoint, materialize, scratch_path
 from starsift.storage.tables import AppendTable, SnapshotTable
 from tests.support import frame, rows, write_text
@@ -77,48 +78,55 @@ def test_a_batch_is_appended_once_and_drafts_are_not_read(spark, tmp_path):
         assert rows(table.read()) == [(1, 0), (3, 1)]
 
 
-@pytest.mark.parametrize("merge_at", [2, 50])
-def test_upserts_and_deletions_survive_merging(spark, tmp_path, merge_at):
-    table = UpsertTable(spark, tmp_path, ["key"], merge_at=merge_at)
-    expected = {}
-    for batch_id, changes in enumerate([{1: "a", 2: "b"}, {1: None, 3: "c"}, {2: "B"}, {1: "A"}]):
-        batch = [(key, value, value is None) for key, value in changes.items()]
-        table.add(frame(spark, "key int, value string, deleted boolean", batch), batch_id)
-        expected = {key: value for key, value in (expected | changes).items() if value}
-        assert dict(rows(table.read())) == expected
-    assert rows(table.read(matching=frame(spark, "key int", [(2,)]))) == [(2, "B")]
-    assert bool(table.superseded()) == (merge_at == 2)
-    with pytest.raises(ValueError):
-        table.add(table.read(), 5)
-
-
-def test_small_batches_merge_among_themselves_and_leave_a_large_one_alone(spark, tmp_path):
-    table = UpsertTable(spark, tmp_path, ["id"], merge_at=2)
-    table.add(spark.range(50_000), 0)
-    for batch_id in range(1, 6):
-        table.add(
-            spark.range(batch_id, batch_id + 1, 1, 1).withColumn("deleted", F.lit(True)), batch_id
-        )
-    assert table.read().count() == 49_995
-    # What the last merge replaced stays for readers still at work; older folders have expired.
-    assert [name.removeprefix("batches-") for name in table.folder.names()] == [
-        *("0-0", "1-3", "1-4", "4-4", "5-5")
-    ]
+def by_tens(spark, path, keep=10):
+    return PartitionedTable(spark, path, Partitioning("ten", F.expr("key div 10"), ["key"]), keep)
+
+
+def upsert(table, batch_id, changes):
+    batch = frame(table.spark, "key int, value string", changes.items())
+    table.update(batch, batch_id, lambda old, new: replace_rows(old, new, ["key"]))
+
+
+def folders_in(path):
+    return sorted(f"{folder.parent.name}/{folder.name}" for folder in path.glob("batch=*/*=*"))
+
+
+def test_a_batch_replaces_the_partitions_that_it_touches_once(spark, tmp_path):
+    table = by_tens(spark, tmp_path)
+    batches = [{1: "a", 2: "b", 11: "c"}, {2: "B"}, {2: "x"}, {}]
+    for batch_id, changes in zip([0, 1, 1, 2], batches):
+        upsert(table, batch_id, changes)
+    assert dict(rows(table.read())) == {1: "a", 2: "B", 11: "c"}
+    assert folders_in(tmp_path) == ["batch=0/ten=0", "batch=0/ten=1", "batch=1/ten=0"]
+    table.replace({"0"}, table.read().limit(0), 3)
+    assert rows(table.read()) == [(11, "c")]
+    with pytest.raises(ValueError, match="follow"):
+        upsert(table, 5, {})
+    with pytest.raises(ValueError, match="bucket_of_4"):
+        upsert(PartitionedTable(spark, tmp_path, by_bucket(["key"], 4)), 4, {})
+
+
+def test_only_partitions_from_the_same_run_expire(spark, tmp_path):
+    upsert(by_tens(spark, tmp_path), 0, {})
+    table = by_tens(spark, tmp_path, keep=1)
+    assert table.read().columns == ["key", "value"]
+    for batch_id, changes in enumerate([{1: "a", 11: "b"}, {2: "c"}, {3: "d"}, {1: "e"}], 1):
+        upsert(table, batch_id, changes)
+    assert dict(rows(table.read())) == {1: "e", 2: "c", 3: "d", 11: "b"}
+    assert folders_in(tmp_path) == [f"batch={n}/ten={int(n == 1)}" for n in (0, 1, 3, 4)]
+    assert "batch=2" not in table.folder.names()
 
 
 def test_folders_that_earlier_runs_left_behind_are_listed_but_kept(spark, tmp_path, capsys):
     for batch_id in range(3):
-        totals = TotalsTable(spark, tmp_path / "totals", ["key"], merge_at=2)
-        totals.add(frame(spark, "key int, n long", [(1, 5)]), batch_id)
+        upsert(by_tens(spark, tmp_path / "values"), batch_id, {1: "a"})
         SnapshotTable(spark, tmp_path / "top").publish(spark.range(1))
-    assert rows(totals.read()) == [(1, 15)]
-    assert main(["list-superseded", f"{tmp_path}/totals", f"{tmp_path}/top"]) == 0
+    assert main(["list-superseded", f"{tmp_path}/values", f"{tmp_path}/top"]) == 0
+    assert main(["list-current", f"{tmp_path}/values"]) == 0
     listed = [Path(line.removeprefix("file:")) for line in capsys.readouterr().out.split()]
-    assert [path.name for path in listed] == [
-        "batches-0-0",
-        "batches-1-1",
-        "version=0",
-        "version=1",
+    assert [str(path.relative_to(tmp_path)) for path in listed] == [
+        *("values/batch=0/ten=0", "values/batch=1/ten=0", "top/version=0", "top/version=1"),
+        "values/batch=2/ten=0",
     ]
     assert all(path.exists() for path in listed)
 

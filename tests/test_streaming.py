@@ -3,8 +3,10 @@
 import math
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 from statistics import fmean
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -68,11 +70,24 @@ def replay(spark, odd_dir, tmp_path, monkeypatch):
     return run
 
 
+def assert_stored(job, expected):
+    """The job's result, and just as well the newest files of each partition read without Spark."""
+    folders = Path(job.root, "table").glob("batch=*/*=*")
+    newest = {f.name: f for f in sorted(folders, key=lambda f: int(f.parent.name.split("=")[1]))}
+    parts = [file for folder in newest.values() for file in folder.glob("*.parquet")]
+    result = job.current()
+    tables = [pq.ParquetFile(file, coerce_int96_timestamp_unit="us").read() for file in parts]
+    schema = result.limit(0).toArrow().schema
+    plain = pa.concat_tables(table.select(result.columns).cast(schema) for table in tables)
+    assert_rows(plain, expected)
+    assert_rows(result, expected)
+
+
 def test_movie_means(spark, replay, delivery, tmp_path):
     job = replay(streams.stream_movie_ratings, "rating_lines", delivery.movies)
     all_lines = files.read_ratings(spark, tmp_path / "inbox")
     expected = movie_ratings(all_lines, files.read_movies(spark, delivery.movies))
-    assert_rows(job.current().select(*expected.columns), rows(expected))
+    assert_stored(job, rows(expected.select("movie_id", "title", "n_ratings", "avg_rating")))
 
 
 def test_daily_genre_means_and_the_ratings_set_aside(replay, odd_dir):
@@ -88,7 +103,7 @@ def test_daily_genre_means_and_the_ratings_set_aside(replay, odd_dir):
         for row in timely
         for genre in genres.get(row.movie_id, [])
     )
-    assert_rows(job.current(), [(*k, len(v), fmean(v)) for k, v in grouped(votes, list).items()])
+    assert_stored(job, [(*k, len(v), fmean(v)) for k, v in grouped(votes, list).items()])
     late = [vars(row).values() for row in valid if row not in timely]
     assert_rows(job.set_aside.read().select(*vars(valid[0])), late)
 
@@ -99,6 +114,7 @@ def test_segment_means(replay, odd_dir):
     SELECT movie_id, gender, age_band, count(*) AS n_ratings, avg(rating) AS avg_rating
     FROM valid GROUP BY ALL"""
     assert_matches_sql(job.current(), odd_dir, expected)
+    assert_stored(job, rows(job.current()))
 
 
 def test_each_user_has_one_vote(replay, odd_dir):
@@ -107,8 +123,8 @@ def test_each_user_has_one_vote(replay, odd_dir):
     in_order = sorted(Tables(odd_dir).ratings, key=lambda r: (r.rated_at or long_ago, r.rating))
     standing = {(row.user_id, row.movie_id): row.rating for row in in_order}
     votes = grouped(((movie, rating) for (_, movie), rating in standing.items()), list)
-    assert_rows(job.current(), [(movie, len(v), fmean(v)) for movie, v in votes.items()])
-    stored = job.standing.read().select("user_id", "movie_id", "rating")
+    assert_stored(job, [(movie, len(v), fmean(v)) for movie, v in votes.items()])
+    stored = job.standing().select("user_id", "movie_id", "rating")
     assert_rows(stored, [(*voter, rating) for voter, rating in standing.items()])
 
 
@@ -138,17 +154,29 @@ def test_sittings(replay, odd_dir):
                 sittings.append([])
             sittings[-1].append((rated_at, rating))
         expected += [(user, s[0][0], s[-1][0], len(s), fmean(r for _, r in s)) for s in sittings]
-    assert_rows(job.current(), expected)
+    assert_stored(job, expected)
+
+
+def sittings_after(job, *batches):
+    for times in batches:
+        batch = frame(job.spark, "ratings", [("a", "1", 4.0, time) for time in times])
+        job.apply(job.prepare(batch), job.table.last_batch() + 1)
+    return [(f"{row[1]:%d %H:%M}", f"{row[2]:%d %H:%M}", row[3]) for row in rows(job.current())]
+
+
+def test_a_late_rating_joins_two_sittings_and_rewrites_no_other_day(spark, tmp_path):
+    job = SittingStream(spark, tmp_path, period_days=1)
+    batches = ["02 00:00", "02 01:00", "03 15:00"], ["02 00:30", "01 23:45"]
+    found = sittings_after(job, *([utc(f"2024-01-{time}") for time in some] for some in batches))
+    assert found == [("01 23:45", "02 01:00", 4), ("03 15:00", "03 15:00", 1)]
+    assert job.table.written_by(1) == {"2024-01-01_0", "2024-01-02_0"}
 
 
-def test_a_late_rating_joins_two_sittings_and_rewrites_no_others(spark, tmp_path):
-    job = SittingStream(spark, tmp_path)
-    for batch_id, times in enumerate([["10:00", "11:00", "15:00"], ["10:30", "09:45"]]):
-        batch = [("a", "1", 4.0, utc(f"2024-01-01 {time}")) for time in times]
-        job.apply(job.prepare(frame(spark, SCHEMAS["ratings"], batch)), batch_id)
-    spans = [(f"{row[1]:%H:%M}", f"{row[2]:%H:%M}", row[3]) for row in rows(job.current())]
-    assert spans == [("09:45", "11:00", 4), ("15:00", "15:00", 1)]
-    assert rows(job.table.changes(1).groupBy("deleted").count()) == [(False, 1), (True, 2)]
+def test_a_sitting_that_goes_on_for_days_stays_one_row(spark, tmp_path):
+    job = SittingStream(spark, tmp_path, period_days=1, n_buckets=3)
+    times = [utc("2024-01-01 23:45") + timedelta(minutes=30 * n) for n in range(241)]
+    found = sittings_after(job, times[:49], times[49:240], times[240:])
+    assert found == [("01 23:45", "06 23:45", 241)]
 
 
 def test_reviews_are_cleaned_exactly_once(spark, replay, delivery, tmp_path):
@@ -171,7 +199,7 @@ def test_sliding_weeks(replay, odd_dir):
         (*key, n["positive"], n["negative"], n["negative"] / n.total())
         for key, n in grouped(labels, Counter).items()
     ]
-    assert_rows(job.current(), expected)
+    assert_stored(job, expected)
 
 
 def test_top_words(replay, odd_dir):
@@ -193,7 +221,7 @@ def records_read_and_written(spark):
 @pytest.mark.parametrize(
     "name", ["movie_ratings", "segment_ratings", "latest_ratings", "rating_sittings"]
 )
-def test_a_one_row_batch_neither_reads_nor_writes_the_stored_table(spark, delivery, tmp_path, name):
+def test_a_one_row_batch_rewrites_only_its_own_partition(spark, delivery, tmp_path, name):
     history = [
         (f"u{n}", f"m{n}", 3.0, utc("2024-01-01") + timedelta(n % 90)) for n in range(100_000)
     ]
@@ -215,7 +243,9 @@ def test_a_one_row_batch_neither_reads_nor_writes_the_stored_table(spark, delive
         )
     work = [records for stage, records in records_read_and_written(spark).items() if stage > before]
     n_read, n_written = map(sum, zip(*work))
-    assert 1 <= n_read < 10_000 and 1 <= n_written < 20
+    (partition,) = job.table.written_by(1)
+    size = spark.read.parquet(job.table.current()[partition]).count()
+    assert size < 10_000 and 1 <= n_read < 2 * size + 100 and size <= n_written < 2 * size + 20
     assert job.current().count() == 100_000
 
 
