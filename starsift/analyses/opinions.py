@@ -1,8 +1,9 @@
 """What guests praise and criticise, going by the labels alone."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.dates import utc_date
 from starsift.functions.numbers import lift
 from starsift.functions.strings import folded, or_empty, trimmed
 from starsift.operators.aggregates import segment_counts
@@ -41,6 +42,41 @@ def hotel_aspect_leaders(reviews: DataFrame) -> DataFrame:
     )
 
 
+def hotel_turning_points(reviews: DataFrame, min_rows: int = 5) -> DataFrame:
+    """The UTC date on which each hotel's share of negative rows changed most clearly.
+
+    A date cuts the hotel's positive and negative rows into those before it and the rest, and needs
+    ``min_rows`` on each side. Its ``strength`` is the squared error that two shares save over one.
+    Of cuts within a billionth of the strongest, the earliest wins. Days are totalled first, so even
+    the most reviewed hotel has no more rows than the calendar.
+    """
+    dated = polar_rows(reviews).withColumn("turned_on", utc_date("posted_at"))
+    day = ["hotel_id", "turned_on"]
+    daily = segment_counts(dated.dropna(subset=day), day, "sentiment", POLARITIES)
+    hotel = Window.partitionBy("hotel_id")
+
+    def sides(count: Column) -> tuple[Column, Column]:
+        before = F.sum(count).over(hotel.orderBy("turned_on")) - count
+        return before, F.sum(count).over(hotel) - before
+
+    sizes = sides(F.col("n_positive") + F.col("n_negative"))
+    shares = map(F.try_divide, sides(F.col("n_negative")), sizes)
+    names = "n_before", "n_after", "share_before", "share_after"
+    n_before, n_after, share_before, share_after = map(F.col, names)
+    strength = (share_before - share_after) ** 2 * n_before * n_after / (n_before + n_after)
+    return (
+        daily.select(*day, *sizes, *shares)
+        .toDF(*day, *names)
+        .where(F.least(n_before, n_after) >= min_rows)
+        .withColumn("strength", strength)
+        .withColumn("highest", F.max("strength").over(hotel))
+        .where(F.col("strength") >= F.col("highest") * (1 - 1e-9))
+        .withColumn("place", F.row_number().over(hotel.orderBy("turned_on")))
+        .where("place = 1")
+        .drop("highest", "place")
+    )
+
+
 def review_verdicts(reviews: DataFrame) -> DataFrame:
     """One verdict per review, from the distinct pairs of aspect and category that it judges.
 

@@ -21,6 +21,7 @@ from starsift.jobs import (
     retention,
     runs,
     scoring,
+    searches,
     streams,
 )
 from starsift.plans.catalog import PLANS
@@ -50,11 +51,13 @@ JOBS = (
     refreshes.refresh_ratings,
     refreshes.refresh_words,
     exports.export_reviews,
+    retention.list_current,
     retention.list_superseded,
     scoring.score_ratings,
     scoring.score_sentiment,
     scoring.score_aspects,
     scoring.score_accents,
+    searches.find_reviews,
     streams.stream_movie_ratings,
     streams.stream_genre_daily_ratings,
     streams.stream_segment_ratings,

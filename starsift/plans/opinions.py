@@ -42,6 +42,30 @@ FROM leaders GROUP BY hotel_id
 """
 
 
+def hotel_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date on which each hotel's share of complaints changed most clearly."""
+    return opinions.hotel_turning_points(Warehouse(spark, data_dir).reviews)
+
+
+HOTEL_TURNING_POINTS_SQL = f"""WITH {STORED_REVIEWS}, dated AS (
+    SELECT hotel_id, CAST(make_timestamp(epoch_us(posted_at)) AS DATE) AS posted_on,
+           CAST(sentiment = 'negative' AS INTEGER) AS complaint
+    FROM opinions WHERE hotel_id IS NOT NULL AND posted_at IS NOT NULL AND {IS_POLAR}
+), cuts AS (
+    SELECT hotel_id, turned_on, count(*) FILTER (posted_on < turned_on) AS n_before,
+           count(*) - n_before AS n_after,
+           avg(complaint) FILTER (posted_on < turned_on) AS share_before,
+           avg(complaint) FILTER (posted_on >= turned_on) AS share_after,
+           (share_before - share_after) ** 2 * n_before * n_after / count(*) AS strength
+    FROM dated JOIN (SELECT DISTINCT hotel_id, posted_on AS turned_on FROM dated) USING (hotel_id)
+    GROUP BY 1, 2 HAVING least(n_before, n_after) >= 5
+), strongest AS (
+    SELECT * FROM cuts QUALIFY strength >= max(strength) OVER (PARTITION BY hotel_id) * (1 - 1e-9)
+)
+SELECT * FROM strongest QUALIFY turned_on = min(turned_on) OVER (PARTITION BY hotel_id)
+"""
+
+
 def review_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per review, with the labels that contradict each other counted."""
     return opinions.review_verdicts(Warehouse(spark, data_dir).reviews)

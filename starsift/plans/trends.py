@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.analyses import trends
+from starsift.analyses import hindsight, trends
 from starsift.plans.sql import STORED_RATINGS, STORED_REVIEWS, place
 from starsift.sources.warehouse import Warehouse
+from starsift.storage.scratch import scratch_path
+from starsift.storage.tables import SnapshotTable
 
 
 def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,36 @@ WHERE rated_on IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+def point_in_time_ratings(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
+    """Each rating beside its movie's and its rater's count and mean as known at that time.
+
+    Each run publishes a new version of the ``SnapshotTable`` at ``table``, replacing the rows.
+    """
+    published = SnapshotTable(spark, table or scratch_path(spark, "point_in_time_ratings"))
+    return published.publish(hindsight.point_in_time_ratings(Warehouse(spark, data_dir).ratings))
+
+
+POINT_IN_TIME_RATINGS_SQL = f"""WITH {STORED_RATINGS}, booked AS (
+    SELECT user_id, movie_id, rating, greatest(rated_on, delivered_on) AS booked_on FROM attributed
+), of_movies AS (
+    SELECT DISTINCT movie_id, booked_on, count(*) OVER so_far AS n, avg(rating) OVER so_far AS mean
+    FROM booked WINDOW so_far AS (PARTITION BY movie_id ORDER BY booked_on)
+), of_users AS (
+    SELECT DISTINCT user_id, booked_on, count(*) OVER so_far AS n, avg(rating) OVER so_far AS mean
+    FROM booked WINDOW so_far AS (PARTITION BY user_id ORDER BY booked_on)
+), own AS (
+    SELECT user_id, movie_id, rated_at, rated_on, avg(rating) AS own_rating
+    FROM attributed WHERE rated_at IS NOT NULL GROUP BY ALL
+)
+SELECT own.user_id, own.movie_id, rated_at, own_rating, coalesce(m.n, 0) AS movie_n,
+       m.mean AS movie_avg, coalesce(u.n, 0) AS user_n, u.mean AS user_avg
+FROM own ASOF LEFT JOIN of_movies m ON own.movie_id = m.movie_id AND rated_on > m.booked_on
+ASOF LEFT JOIN of_users u ON own.user_id = u.user_id AND rated_on > u.booked_on
+"""
+
+
 def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a movie got far more ratings than usual."""
     return trends.rating_bursts(Warehouse(spark, data_dir).ratings)

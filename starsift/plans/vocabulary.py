@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.analyses import keywords, vocabulary
+from starsift.analyses.reviews import top_words_by_sentiment
+from starsift.analyses.search import ReviewIndex
 from starsift.plans.sql import IS_POLAR, STORED_REVIEWS, WORD_LIST, place
 from starsift.sources.warehouse import Warehouse
+from starsift.storage.scratch import scratch_path
 
 _WORD_PAIRS = """word_pairs AS (
     SELECT a.aspect, a.sentiment, a.word AS first_word, b.word AS second_word
@@ -112,3 +115,41 @@ def category_keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each word is among its neighbours, per category."""
     tables = Warehouse(spark, data_dir)
     return keywords.category_keyword_rank(tables.corpus, tables.stopwords)
+
+
+def search_reviews(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The five reviews that best illustrate each category's top words of praise and of criticism.
+
+    They come from a search index of all comments, which is first published at ``table``.
+    """
+    tables = Warehouse(spark, data_dir)
+    index = ReviewIndex(spark, table or scratch_path(spark, "review_index"))
+    index.build(tables.reviews, tables.stopwords)
+    top_words = top_words_by_sentiment(tables.corpus, stopwords=tables.stopwords)
+    return index.search(top_words.select("category", "sentiment", "word"))
+
+
+SEARCH_REVIEWS_SQL = f"""WITH {STORED_REVIEWS}, searches AS (
+    SELECT category, sentiment, word, count(*) AS n FROM words WHERE category <> '' AND {IS_POLAR}
+    GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY category, sentiment ORDER BY n DESC, word) <= 5
+), held AS (
+    SELECT review_id, word, count(*) AS f, sum(f) OVER (PARTITION BY review_id) AS n_words,
+           count(*) OVER (PARTITION BY word) AS d
+    FROM words WHERE review_id IS NOT NULL
+        AND row_no IN (SELECT min(row_no) FROM reviews GROUP BY review_id)
+    GROUP BY 1, 2
+), weights AS (
+    SELECT review_id, word, count(DISTINCT review_id) OVER () AS n_reviews,
+           ln(1 + (n_reviews - d + 0.5) / (d + 0.5)) * 2.2 * f
+               / (f + 0.3 + 0.9 * n_words * n_reviews / sum(f) OVER ()) AS weight
+    FROM held
+), scores AS (
+    SELECT category, sentiment, review_id, sum(weight) AS score
+    FROM searches JOIN weights USING (word)
+    SEMI JOIN opinions USING (review_id, category, sentiment) GROUP BY ALL
+)
+SELECT category, sentiment, {place("category, sentiment", "round(score, 6) DESC, review_id")},
+       review_id, score
+FROM scores QUALIFY place <= 5
+"""
