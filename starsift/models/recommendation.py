@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.graph.overlap import shelves_of
+from starsift.models.factor_search import best_movies
 from starsift.operators.joins import lookup
 from starsift.operators.ordering import number_rows
+from starsift.operators.partitioning import partition_by
 from starsift.operators.ranking import TOP_K, top_k_per_group
 from starsift.operators.rows import union_inputs
+from starsift.session import supply_package
 from starsift.storage.scratch import materialize
 
 # A block of users meets the chart a page at a time, so that no row grows with a shelf or a table.
-_PAGE = 1024
-_BLOCK = 512
+_PAGE = 8192
+_BLOCK = 2048
 
 
 def recommend_movies(
@@ -36,8 +39,9 @@ def recommend_movies(
     best of all movies, with ties going to the more popular one and then to the first id. A list is
     short only when fewer than ``k`` movies are left.
 
-    The top of the popularity chart gives each user a first list. The rest of the chart is scored
-    only where an upper bound leaves room for a movie to get onto that list.
+    The top of the popularity chart gives each user a first list. Further pages are visited only
+    where an upper bound leaves room for a movie to get onto that list. Within a page, movies with
+    like tastes share a bound of their own, which rules most out even when all are equally popular.
     """
     shelves = shelves_of(ratings)
     users = number_rows(shelves.groupBy("user_id").count(), ["user_id"], "user")
@@ -118,26 +122,7 @@ def _promising_pages(voters: DataFrame, first: DataFrame, movies: DataFrame, k:
 
 def _best_on_pages(visits: DataFrame, movies: DataFrame, rated: DataFrame, k: int) -> DataFrame:
     """``user, item, score`` of the ``k`` best unrated movies on each page that a user visits."""
-
-    # Nested, so that it is sent to the executors whole and they need not have this package.
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def matrix(lists):
-            return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-        for batch in batches:
-            for visitors, page in zip(*batch.columns):
-                users, likings, seen = visitors.values.flatten()
-                items, appeals = page.values.flatten()
-                # Summed in the same order as the bounds, so that these hold despite rounding.
-                scores = sum(map(np.outer, matrix(likings).T, matrix(appeals).T))
-                owners = np.arange(len(users)).repeat(seen.value_lengths().fill_null(0).to_numpy())
-                scores[owners, items.to_numpy().searchsorted(seen.flatten().to_numpy())] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                row, place = np.nonzero(np.take_along_axis(scores, best, axis=1) > -np.inf)
-                column = best[row, place]
-                found = [users.take(row), items.take(column), scores[row, column]]
-                yield pa.record_batch(found, ["user", "item", "score"])
-
+    supply_package(visits.sparkSession)
     by_page = rated.groupBy("user", _page_of(F.col("item")).alias("page"))
     shelves = by_page.agg(F.collect_list("item").alias("seen"))
     visits = visits.join(shelves, ["user", "page"], "left")
@@ -147,5 +132,23 @@ def _best_on_pages(visits: DataFrame, movies: DataFrame, rated: DataFrame, k: in
     )
     movie = F.struct(F.col("item").cast("long").alias("item"), "appeals")
     pages = movies.groupBy("page").agg(F.sort_array(F.collect_list(movie)).alias("movies"))
-    tiles = lookup(blocks, pages, "page", "inner").select("visitors", "movies")
-    return tiles.mapInArrow(search, "user long, item long, score double")
+    tiles = partition_by(lookup(blocks, pages, "page", "inner"), F.xxhash64("page", "block"))
+    returns = "user long, item long, score double"
+    return tiles.select("visitors", "movies").mapInArrow(lambda some: _search(some, k), returns)
+
+
+def _search(tiles: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    for visitors, page in (tile for batch in tiles for tile in zip(*batch.columns)):
+        users, likings, seen = visitors.values.flatten()
+        items, appeals = page.values.flatten()
+        owners = np.arange(len(users)).repeat(seen.value_lengths().fill_null(0).to_numpy())
+        is_rated = np.zeros((len(users), len(items)), bool)
+        is_rated[owners, items.to_numpy().searchsorted(seen.flatten().to_numpy())] = True
+        best = best_movies(_matrix(likings), _matrix(appeals), is_rated, k)
+        row, place = np.nonzero(best.scores > -np.inf)
+        found = [users.take(row), items.take(best.movies[row, place]), best.scores[row, place]]
+        yield pa.record_batch(found, ["user", "item", "score"])
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

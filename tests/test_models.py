@@ -13,6 +13,7 @@ import pytest
 from starsift.cli import main
 from starsift.models import recommendation
 from starsift.models.aspects import AspectTagger
+from starsift.models.factor_search import best_movies
 from starsift.models.recommendation import recommend_movies
 from starsift.models.sentiment import SentimentModel
 from starsift.models.tastes import taste_profiles
@@ -90,12 +91,9 @@ def test_lists_are_filled_from_the_chart_when_no_audiences_overlap(spark):
     assert rows(lists) == [("a", 1, "9"), ("a", 2, "8")]
 
 
-@pytest.mark.parametrize("page", [4, 1024])
-def test_recommendations_are_the_best_of_all_unrated_movies(spark, monkeypatch, page):
-    draw = random.Random(0)
-    circles = [range(first, first + 50) for first in range(0, 200, 50)]
-    shelves = [draw.sample(circles[user % 4], draw.randint(5, 40)) for user in range(80)]
-    ratings = [(f"{u:03}", f"{m:03}", 3.0) for u, shelf in enumerate(shelves) for m in shelf]
+@pytest.fixture
+def fitted_factors(monkeypatch):
+    """A function that gives the users' and the movies' factors of the last factorization."""
     models, fit = [], recommendation.ALS.fit
 
     def recorded_fit(*arguments):
@@ -103,15 +101,26 @@ def test_recommendations_are_the_best_of_all_unrated_movies(spark, monkeypatch,
         return models[-1]
 
     monkeypatch.setattr(recommendation.ALS, "fit", recorded_fit)
+    return lambda: (
+        np.array([features for _, features in sorted(factors.collect())])
+        for factors in (models[-1].userFactors, models[-1].itemFactors)
+    )
+
+
+@pytest.mark.parametrize("page", [4, 1024])
+def test_recommendations_are_the_best_of_all_unrated_movies(
+    spark, monkeypatch, fitted_factors, page
+):
+    draw = random.Random(0)
+    circles = [range(first, first + 50) for first in range(0, 200, 50)]
+    shelves = [draw.sample(circles[user % 4], draw.randint(5, 40)) for user in range(80)]
+    ratings = [(f"{u:03}", f"{m:03}", 3.0) for u, shelf in enumerate(shelves) for m in shelf]
     monkeypatch.setattr(recommendation, "_PAGE", page)
     result = rows(recommend_movies(frame(spark, "ratings", ratings)))
 
     audiences = Counter(movie for shelf in shelves for movie in shelf)
     chart = sorted(audiences, key=lambda movie: (-audiences[movie], movie))
-    likings, appeals = (
-        np.array([features for _, features in sorted(factors.collect())])
-        for factors in (models[0].userFactors, models[0].itemFactors)
-    )
+    likings, appeals = fitted_factors()
     scores = 0.3 * likings @ appeals.T + [audiences[movie] / len(shelves) for movie in chart]
     expected = []
     for user, shelf in enumerate(shelves):
@@ -120,6 +129,22 @@ def test_recommendations_are_the_best_of_all_unrated_movies(spark, monkeypatch,
     assert result == expected
 
 
+def test_equally_popular_movies_are_mostly_ruled_out_unscored(spark, fitted_factors):
+    draw, n_users, n_movies = np.random.default_rng(0), 3000, 8000
+    is_rated = np.zeros((n_users, n_movies), bool)
+    for movie in range(n_movies):
+        is_rated[draw.choice(n_users, 10, replace=False), movie] = True
+    ratings = [(f"{user:04}", f"{movie:04}", 3.0) for user, movie in np.argwhere(is_rated)]
+    result = rows(recommend_movies(frame(spark, "ratings", ratings), min_movies=1))
+
+    likings, appeals = fitted_factors()
+    scores = np.where(is_rated, -np.inf, likings @ appeals.T)
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    assert [int(movie) for *_, movie in result] == expected.ravel().tolist()
+    best = best_movies(likings, appeals, is_rated, 5)
+    assert (best.movies == expected).all() and best.n_scored < 0.15 * is_rated.size
+
+
 def test_no_ratings_give_no_recommendations(spark):
     lists = recommend_movies(frame(spark, "ratings", []))
     assert lists.dtypes == [("user_id", "string"), ("place", "int"), ("movie_id", "string")]
