@@ -11,8 +11,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.graph.components import connected_components
 from starsift.operators.joins import lookup
-from starsift.operators.pairs import both_ways, co_occurrences
+from starsift.operators.pairs import TILE_SIZE, both_ways, co_occurrences
+from starsift.operators.partitioning import partition_by
 from starsift.operators.ranking import top_k_per_group
 from starsift.operators.rows import attributed_ratings, union_inputs
 from starsift.storage.scratch import materialize
@@ -65,16 +67,21 @@ def audience_links(shelves: DataFrame, min_shared: int, min_similarity: float) -
 
     No heavy shelf is paired. If heavy users alone link two movies, they also link each of them to
     its smallest partner, and the smallest movies of their two masks to each other.
+
+    Heavy users tend to tie nearly all their movies together, and links to a few hubs show as much.
+    Masks whose movies are all in that core have nothing left to connect, so they aren't paired.
     """
     audiences = _Audiences(shelves, min_shared, _users_to_mask(shelves, min_shared))
     through_light = audiences.pairs(min_size_ratio=min_similarity)
     kinds = [through_light.withColumnsRenamed({"movie_a": "movie_id", "movie_b": "other_movie_id"})]
     if audiences.masks_can_link:
-        masks = materialize(audiences.mask_pairs())
+        spokes, outside = audiences.core(min_similarity)
+        masks = materialize(audiences.mask_pairs(outside))
         smallest = audiences.smallest_movies(1)
         between_masks = lookup(masks, smallest.toDF("mask", "movie_id", "n_own"), "mask")
         between_masks = lookup(between_masks, smallest, "other_mask")
         kinds += [
+            spokes,
             audiences.smallest_partners(masks, 1),
             between_masks.withColumn("similarity", _similarity("n_own", "n_other")),
         ]
@@ -136,11 +143,44 @@ class _Audiences:
         similarity = _similarity("n_a", "n_b").alias("similarity")
         return pairs.select("movie_a", "movie_b", "n_a", "n_b", "n_shared", similarity)
 
-    def mask_pairs(self) -> DataFrame:
-        """``mask, other_mask, n_shared`` for the masks in use that overlap enough, both ways."""
+    def core(self, min_similarity: float) -> tuple[DataFrame, DataFrame]:
+        """Links that heavy users make to hubs, and the linkable movies outside the largest group.
+
+        Each heavy user's hub is that movie of theirs which the heavy users dominate most.
+        """
+        heavy_share = F.bit_count("mask") / F.col("audience")
+        linkable = self.heavily_rated.where(heavy_share >= min_similarity)
+        bits = linkable.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
+        bits = bits.where(F.getbit("mask", "bit") == 1)
+        fitness = F.struct(heavy_share, "audience")
+        hubs = top_k_per_group(bits, ["bit"], fitness, "movie_id", 1).selectExpr(
+            "bit", "movie_id AS other_movie_id", "mask AS other_mask", "audience AS n_other"
+        )
+        spokes = materialize(
+            bits.join(F.broadcast(hubs), "bit")
+            .withColumn("n_shared", _common_bits("mask", "other_mask"))
+            .withColumn("similarity", _similarity("audience", "n_other"))
+            .where((F.col("n_shared") >= self.min_shared) & (F.col("similarity") >= min_similarity))
+            .select("movie_id", "other_movie_id", "similarity")
+            .distinct()
+        )
+        roots = connected_components(spokes, "movie_id", "other_movie_id")
+        largest = roots.groupBy("root").count().orderBy(F.desc("count"), "root").take(1)
+        members = roots.where(F.col("root").isin([root for root, _ in largest]))
+        core = members.select(F.explode(F.array("node", "root")).alias("movie_id")).distinct()
+        return spokes, linkable.join(core, "movie_id", "left_anti")
+
+    def mask_pairs(self, movies: DataFrame | None = None) -> DataFrame:
+        """``mask, other_mask, n_shared`` for the masks in use that overlap enough, both ways.
+
+        Given ``movies``, at least one of the two is a mask of theirs.
+        """
         in_use = self.heavily_rated.select("mask").distinct()
-        masks = materialize(in_use.withColumn("kind", F.lit("masks")))
-        different = co_occurrences(masks, ["kind"], "mask")
+        chosen = in_use if movies is None else movies.select("mask").distinct()
+        masks = materialize(chosen.withColumn("kind", F.lit("masks")))
+        different = co_occurrences(masks, ["kind"], "mask").drop("kind")
+        if movies is not None:
+            different = different.union(_meetings(masks, in_use.join(masks, "mask", "left_anti")))
         enough = different.where(_common_bits("first", "second") >= self.min_shared)
         ordered = both_ways(enough, mask=("first", "second"), other_mask=("second", "first"))
         pairs = ordered.select("mask", "other_mask").union(masks.select("mask", "mask"))
@@ -166,6 +206,16 @@ class _Audiences:
         )
 
 
+def _meetings(few: DataFrame, many: DataFrame) -> DataFrame:
+    """``first, second``: each of a few masks with each of many, a tile of the few at a time."""
+    n_tiles = max(math.ceil(few.count() / TILE_SIZE), 1)
+    tile = F.pmod(F.hash("mask"), F.lit(n_tiles)).alias("tile")
+    tiles = few.groupBy(tile).agg(F.collect_list("mask").alias("masks"))
+    visits = many.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
+    met = lookup(partition_by(visits, "mask", "tile"), tiles, "tile", "inner")
+    return met.select(F.explode("masks").alias("first"), F.col("mask").alias("second"))
+
+
 def _common_bits(one: str, other: str) -> Column:
     return F.bit_count(F.col(one).bitwiseAND(F.col(other)))
 

@@ -1,6 +1,7 @@
 """The graph building blocks, on shapes that are hard for them."""
 
 import random
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -93,14 +94,14 @@ def test_shared_audiences_are_exact_with_heavy_and_light_users(spark, min_shared
 def generated(monkeypatch):
     """The number of pairs that each pairing step makes."""
     counts = []
-    co_occurrences = overlap.co_occurrences
 
-    def counting(*arguments):
-        pairs = co_occurrences(*arguments)
+    def counting(pairing, *arguments):
+        pairs = pairing(*arguments)
         counts.append(pairs.count())
         return pairs
 
-    monkeypatch.setattr(overlap, "co_occurrences", counting)
+    for name in "co_occurrences", "_meetings":
+        monkeypatch.setattr(overlap, name, partial(counting, getattr(overlap, name)))
     return counts
 
 
@@ -142,6 +143,20 @@ def test_ten_accounts_that_rate_most_movies_cost_few_pairs_and_no_exactness(spar
     assert sum(generated) < 2 * 30 * 5000
 
 
+@pytest.mark.parametrize("n_movies", [1000, 4000])
+def test_forty_accounts_that_rate_half_the_movies_are_grouped_in_linear_work(
+    spark, generated, n_movies
+):
+    rated = np.random.default_rng(0).random((n_movies, 40)) < 0.5
+    # The first movie has too few of the accounts for a link, and the second just enough.
+    rated[:3] = False
+    rated[0, :4] = rated[1, :5] = rated[2, :20] = True
+    ratings = frame(spark, "ratings", [(f"u{u}", f"{m:04}", 3.0) for m, u in np.argwhere(rated)])
+    groups = movie_audience_groups(ratings).select("group_id", "group_size").distinct()
+    assert rows(groups) == [("0000", 1), ("0001", n_movies - 1)]
+    assert sum(generated) < 3 * n_movies
+
+
 @pytest.mark.parametrize(("n_large", "n_pairing_steps"), [(4, 1), (5, 2)])
 def test_masks_are_paired_only_when_enough_shelves_are_large(
     spark, generated, n_large, n_pairing_steps
