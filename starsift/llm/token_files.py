@@ -47,7 +47,8 @@ def write_token_files(
     ignored, and an empty table gives files without rows.
     """
     spark = docs.sparkSession
-    encoder = spark.sparkContext.broadcast(TokenEncoder(read_tokenizer(tokenizer_file, BYTE_TOKENIZER)))
+    definition = read_tokenizer(tokenizer_file, BYTE_TOKENIZER)
+    encoder = spark.sparkContext.broadcast(TokenEncoder(definition))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         shard, written = TaskContext.get().partitionId(), 0

@@ -45,7 +45,8 @@ def split_by_sorting(records, first, n_shards, scales):
     records = sorted(records, key=lambda record: record[2 + widths.index(max(widths))])
     before = list(accumulate((size_of(record[1]) for record in records), initial=0))
     half = n_shards // 2
-    cut = min(range(len(before)), key=lambda n: abs(before[n] - before[-1] * half / n_shards - 1e-6))
+    goal = before[-1] / n_shards * half
+    cut = min(range(len(before)), key=lambda n: (abs(before[n] - goal), -n))
     return [
         *split_by_sorting(records[:cut], first, half, scales or spans),
         *split_by_sorting(records[cut:], first + half, n_shards - half, scales or spans),

@@ -43,7 +43,8 @@ def align(text):
     """The groups and the links of one text."""
     a, b, *vocabularies = libraries()
     sides = a.encode(f" {text}", add_special_tokens=False).ids, b.encode(text)
-    if any(b"".join(v[i] for i in ids) != f" {text}".encode() for ids, v in zip(sides, vocabularies)):
+    spellings = {b"".join(v[i] for i in ids) for ids, v in zip(sides, vocabularies)}
+    if spellings != {f" {text}".encode()}:
         return [], []
     owners = [[n for n, i in enumerate(ids) for _ in v[i]] for ids, v in zip(sides, vocabularies)]
     groups, links, before = [], [], (-1, -1)
