@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 folder of the corpus's tables. All but the last return the columns of ``docs``. In every stage an
 empty table stays empty, further columns pass through whatever their names, and a text is taken
-whole, for which its task needs up to about sixty times its size in memory.
+whole, for which its task needs a few dozen times its size in memory.
 
     spark-submit --py-files starsift.zip corpus_pipeline.py TABLES OUTPUT
 """

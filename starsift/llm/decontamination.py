@@ -56,7 +56,7 @@ def flag_contaminated(
 
     Columns of those names are replaced, and repeated rows get the same result. Null and empty texts
     are clean, as is everything under an empty benchmark, and an empty table stays empty. A task
-    needs about forty bytes of memory for each byte of its longest text.
+    needs about thirty bytes of memory for each byte of its longest text.
     """
     found = unused_name()
     clean = {

@@ -44,7 +44,8 @@ def extract_text(pages: DataFrame, html: str = "html", out: str = "text") -> Dat
 
     Every row and other column is kept, and an empty table stays empty. Null, empty and wholly
     hidden pages give an empty text. Time, memory and output grow in proportion to a page, whatever
-    its nesting: one of nothing but tags takes up to a few hundred times its size in memory.
+    its nesting, though each style rule may visit all its elements. A page of nothing but tags takes
+    a few hundred times its size in memory.
     """
 
     def render_all(markup: pa.Array) -> pa.Array:

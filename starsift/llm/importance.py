@@ -93,7 +93,7 @@ def score_importance(
     A null or empty text has no features and the weight 0. Repeated rows each count and each get a
     rank. A null id has the noise of an empty one, and loses ties. An empty ``target`` makes all its
     buckets equally likely, an empty ``docs`` gives no rows, and other columns are ignored. A task
-    needs about forty bytes of memory for each byte of its longest text.
+    needs about thirty bytes of memory for each byte of its longest text.
     """
     if not 0 <= percent <= 100:
         raise ValueError("percent must be from 0 to 100")

@@ -111,7 +111,7 @@ def predict_language(text: ColumnOrName, model: LanguageModel, min_score: float
     A text is accepted if its language is likely enough and compresses it to within that language's
     limit. Ties go to the first language by name. A text that is null or has no letter is ``und``
     with score 0, and is rejected. A model without languages calls every text ``und``, and having no
-    evidence against those with letters, accepts them. A task needs about forty bytes of memory for
+    evidence against those with letters, accepts them. A task needs about twenty bytes of memory for
     each byte of its longest text.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)

@@ -35,7 +35,8 @@ def encode_pieces(
 
     With ``add_ends`` they lie between the model's begin and end ids, which are all that a null or
     empty text has. Every row and other column is kept. The model must be of the merge type, with
-    byte fallback and without user-defined symbols.
+    byte fallback and without user-defined symbols. An empty table stays empty, and a task needs
+    about twenty bytes of memory for each byte of its longest text.
     """
     codec = share_codec(docs.sparkSession, model_file)
     encode = batch_function(lambda texts: codec.value.encode(texts, add_ends), "array<int>")

@@ -93,7 +93,8 @@ def remove_repeated_spans(
     Every row and other column is kept. The struct ``out`` is added or replaced, with ``n_words``
     and the removed ``spans`` (word numbers from 0, end excluded). Null, empty and short texts stay
     as they are. Rows with the same id and text are one document and get the same result; null ids
-    come last, and other ties are ordered by a hash. ``tuning`` goes to ``repeated_spans``.
+    come last, and other ties are ordered by a hash. ``tuning`` goes to ``repeated_spans``. An empty
+    table stays empty. A task holds a whole text at once, at a few dozen times its size.
     """
     found, words = unused_name(), unused_name()
     spans = F.col(found)["spans"]

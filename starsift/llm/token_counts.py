@@ -25,7 +25,8 @@ def count_tokens(
 
     ``tokenizer_file`` is a byte-level BPE file of the tokenizers library, and the counts are that
     library's without added special tokens. A special string inside a text counts as one token. A
-    null or empty text has none. Every row and other column is kept.
+    null or empty text has none. Every row and other column is kept, and an empty table stays empty.
+    A task needs about fifteen bytes of memory for each byte of its longest text.
     """
     definition = read_tokenizer(tokenizer_file, BYTE_TOKENIZER)
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(definition))

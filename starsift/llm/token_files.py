@@ -44,7 +44,8 @@ def write_token_files(
     ``tokenizer_file`` is a file of the tokenizers library. The folder must be new, and appears
     whole or not at all. A null or empty text is just the end id. Every row is written, repeated
     ones too; null ids come last, and ties are ordered by a hash of the text. Other columns are
-    ignored, and an empty table gives files without rows.
+    ignored, and an empty table gives files without rows. A task needs about fifteen bytes of memory
+    for each byte of its longest text.
     """
     spark = docs.sparkSession
     definition = read_tokenizer(tokenizer_file, BYTE_TOKENIZER)
