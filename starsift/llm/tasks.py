@@ -25,13 +25,15 @@ def whole_text(col: ColumnOrName = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(as_column(col).cast("string")), F.lit(""))
 
 
-def batch_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def batch_function(
+    kernel: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_SIZE
+) -> Callable[..., Column]:
     """A column function that applies ``kernel`` to slices of a column of texts or lists."""
     supply_package(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size):
                 yield kernel(batch[part])
 
     return F.arrow_udf(apply, returns)

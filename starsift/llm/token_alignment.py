@@ -25,13 +25,13 @@ _SCORES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 # Two numbers are packed into one as ``high * _BASE + low``.
 _BASE = 1 << 32
-_TOKENS_AT_ONCE = 1 << 17
-_PAIRS_AT_ONCE = 1 << 21
+_BYTES_AT_ONCE = 1 << 19
+_PAIRS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
 class LinkCounts:
-    """In how many documents ids are linked: by A id for ``twins``, and a table of all ``others``."""
+    """In how many documents ids are linked: by A id for ``twins``, and as a table of ``others``."""
 
     tokenizers: TokenizerPair
     twins: np.ndarray
@@ -52,15 +52,15 @@ class LinkCounts:
 def encode_both(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """Add, or replace, ``a_ids`` and ``b_ids``: both encodings of a space and the whole ``text``.
 
-    Special strings are plain text. Both lists are empty if the text is null or empty, or if either
-    encoding spells other bytes, as B does for U+2581. Every row and other column is kept. A task
-    needs about sixty bytes of memory for each byte of its longest text. Store the result if it is
-    to be read more than once.
+    The ids are packed, and ``token_groups`` spells them out. Special strings are plain text. There
+    are no ids if the text is null or empty, or if either encoding spells other bytes, as B does for
+    U+2581. Every row and other column is kept. A task needs about thirty bytes of memory for each
+    byte of its longest text. Store the result if it is to be read more than once.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
-    returns = "a_ids array<int>, b_ids array<int>"
+    returns = "a_ids binary, b_ids binary"
     both = unused_name()
-    encode = batch_function(lambda texts: shared.value.encode(texts), returns)
+    encode = batch_function(lambda texts: shared.value.encode(texts), returns, _BYTES_AT_ONCE)
     encoded = docs.withColumn(both, encode(whole_text()))
     return encoded.withColumns({side: F.col(both)[side] for side in _IDS}).drop(both)
 
@@ -73,9 +73,9 @@ def link_function(
     supply_package(spark)
     shared = spark.sparkContext.broadcast(tokenizers)
 
-    def apply(a_lists: pa.Array, b_lists: pa.Array) -> pa.Array:
+    def apply(a_ids: pa.Array, b_ids: pa.Array) -> pa.Array:
         pair = shared.value
-        return pa.concat_arrays([kernel(pair, some) for some in _links(pair, a_lists, b_lists)])
+        return pa.concat_arrays([kernel(pair, some) for some in _links(pair, a_ids, b_ids)])
 
     return F.arrow_udf(apply, returns)(*_IDS)
 
@@ -132,9 +132,9 @@ def score_links(encoded: DataFrame, counts: LinkCounts, max_broadcast: int = 1 <
     return scored.withColumns({name: F.col(scores)[name] for name in _SCORES}).drop(scores)
 
 
-def _links(tokenizers: TokenizerPair, a_lists: pa.Array, b_lists: pa.Array) -> Iterator[Links]:
-    for part in slices(a_lists, _TOKENS_AT_ONCE):
-        yield tokenizers.links(a_lists[part], b_lists[part])
+def _links(tokenizers: TokenizerPair, a_ids: pa.Array, b_ids: pa.Array) -> Iterator[Links]:
+    for part in slices(a_ids, _BYTES_AT_ONCE // 2):
+        yield tokenizers.links(a_ids[part], b_ids[part])
 
 
 def _packed(high: np.ndarray, low: np.ndarray) -> np.ndarray:

@@ -48,33 +48,40 @@ class Links(NamedTuple):
 
 
 class TokenizerPair:
-    """Only the two files travel to the executors, where each worker builds the rest."""
+    """Encodes and aligns batches. Each worker builds the encoders only if it needs them.
+
+    A text's ids are packed into bytes, as an array of ``id_type``. Lists of so many numbers would
+    take several times the memory on their way through Spark.
+    """
 
     def __init__(self, a_file: str | None = None, b_file: str | None = None):
         definition = json.loads(read_tokenizer(a_file, BYTE_TOKENIZER))
         if (definition["decoder"] or {}).get("type") != "ByteLevel":
             raise ValueError("the first tokenizer must be a byte-level one")
+        model = read_tokenizer(b_file, PIECE_TOKENIZER)
         # Without their entries, special strings are plain text.
-        self._a_definition = json.dumps(definition | {"added_tokens": []}).encode()
-        self._b_model = read_tokenizer(b_file, PIECE_TOKENIZER)
-        self._a, self._b = TokenEncoder(self._a_definition), PieceCodec(self._b_model)
+        self._a = TokenEncoder(json.dumps(definition | {"added_tokens": []}).encode())
+        self._b = PieceCodec(model)
+        tokens = _byte_level_tokens(definition["model"]["vocab"]), _piece_tokens(model)
+        self._vocabularies = [pa.array(side, pa.large_binary()) for side in tokens]
+        self.id_type = np.min_scalar_type(max(map(len, tokens)) - 1).newbyteorder("<")
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """``a_ids`` and ``b_ids`` of a space and each text; none unless both spell just that."""
-        texts = texts.cast(pa.string())
         spaced = pc.utf8_replace_slice(texts, 0, 0, " ")
-        sides = _lists(*self._a.encode(spaced)), self._b.encode(texts, add_ends=False)
-        is_exact = np.ones(len(texts), bool)
-        for lists, vocabulary in zip(sides, self._vocabularies):
-            ids, bounds = _flat(lists)
+        pieces = self._b.encode(texts, add_ends=False)
+        sides = self._a.encode(spaced), (pieces.values.to_numpy(), pieces.offsets.to_numpy())
+        is_exact, packed = np.ones(len(texts), bool), []
+        for (ids, bounds), vocabulary in zip(sides, self._vocabularies):
             spelled = _joined(vocabulary.take(ids), bounds)
             is_exact &= np.asarray(pc.equal(spelled, spaced.cast(spelled.type)))
-        kept = [pc.if_else(is_exact, lists, pa.scalar([], lists.type)) for lists in sides]
+            packed.append(cut_bytes(ids.astype(self.id_type), bounds * self.id_type.itemsize))
+        kept = [pc.if_else(is_exact, side.cast(pa.binary()), b"") for side in packed]
         return pa.StructArray.from_arrays(kept, ["a_ids", "b_ids"])
 
-    def links(self, a_lists: pa.Array, b_lists: pa.Array) -> Links:
+    def links(self, a_packed: pa.Array, b_packed: pa.Array) -> Links:
         """The links between two encodings. One starts at every byte at which any token does."""
-        (a_ids, a_bounds), (b_ids, _) = _flat(a_lists), _flat(b_lists)
+        (a_ids, a_bounds), (b_ids, _) = self._unpack(a_packed), self._unpack(b_packed)
         a_starts, b_starts = bounds_of(self._sizes[0][a_ids]), bounds_of(self._sizes[1][b_ids])
         starting = np.zeros((2, a_starts[-1]), bool)
         starting[0][a_starts[:-1]] = starting[1][b_starts[:-1]] = True
@@ -106,11 +113,9 @@ class TokenizerPair:
         b_ids = {token: number for number, token in enumerate(b_tokens) if token}
         return np.array([b_ids.get(token, -1) for token in a_tokens], np.int32)
 
-    @cached_property
-    def _vocabularies(self) -> list[pa.Array]:
-        """The bytes of each id of A and of B."""
-        tokens = _byte_level_tokens(self._a_definition), _piece_tokens(self._b_model)
-        return [pa.array(side, pa.large_binary()) for side in tokens]
+    def _unpack(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = flat_bytes(packed)
+        return data.view(self.id_type).astype(np.intp), bounds // self.id_type.itemsize
 
     @cached_property
     def _sizes(self) -> list[np.ndarray]:
@@ -122,8 +127,8 @@ class TokenizerPair:
         return pa.array([f"{mark}{number}" for number in ids for mark in _MARKS], pa.large_string())
 
 
-def _byte_level_tokens(definition: bytes) -> list[bytes]:
-    entries = {number: entry for entry, number in json.loads(definition)["model"]["vocab"].items()}
+def _byte_level_tokens(vocabulary: dict[str, int]) -> list[bytes]:
+    entries = {number: entry for entry, number in vocabulary.items()}
     in_order = (entries.get(number, "") for number in range(max(entries) + 1))
     return [entry.translate(_LETTER_BYTES).encode("latin-1", "ignore") for entry in in_order]
 
@@ -137,14 +142,6 @@ def _piece_tokens(model: bytes) -> list[bytes]:
     ]
 
 
-def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
-
-
-def _lists(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(bounds, ids)
-
-
 def _joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
     """The byte strings between consecutive ``bounds``, joined."""
     data, starts = flat_bytes(parts)
