@@ -87,9 +87,15 @@ def index_benchmark(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> Ben
     )
     passages = crowded.groupBy("passage").agg(F.min("window").alias("window"))
     holders = lookup(windows.where(F.col("way") == VERBATIM), passages, "window", "inner")
-    members = store_step(_members(forms, holders.select("form", "passage").distinct(), rules))
+    members = store_step(_members(forms, holders.select("form", "passage").distinct()))
+    classes = _classes(members, lookup(windows, crowded, "window", "left_semi"))
     listed = members.select("class_id", "item_id").distinct()
-    return BenchmarkIndex(rules, store_step(kept), store_step(_classes(members)), listed)
+    return BenchmarkIndex(rules, store_step(kept), store_step(classes), listed)
+
+
+def union_of(lists: Column) -> Column:
+    """Aggregate lists to their distinct elements."""
+    return F.array_distinct(F.flatten(F.collect_set(lists)))
 
 
 def ways_of(readings: tuple[Reading, Reading]) -> Iterator[tuple[int, Reading, np.ndarray]]:
@@ -192,31 +198,22 @@ def _crowded_windows(windows: DataFrame, max_holders: int) -> DataFrame:
     )
 
 
-def _members(forms: DataFrame, holders: DataFrame, rules: LeakRules) -> DataFrame:
-    """A row for each item, class and form, with the tokens ``needed`` to link the class by it."""
-
-    def described(rows: DataFrame, **columns: Column) -> DataFrame:
-        return rows.withColumns({"size": F.size("keys"), **columns}).drop("keys", "passage")
-
-    own = described(
-        forms,
-        class_id=F.when(F.col("way") == VERBATIM, F.col("text_class")).otherwise(F.col("family")),
-        needed=F.least(F.greatest(F.size("keys"), F.lit(rules.short_item)), F.lit(rules.window)),
-    )
-    sharing = described(
-        forms.join(holders, "form"),
-        class_id=F.col("passage"),
-        needed=F.lit(rules.shared_passage),
-        form=F.col("passage"),
-        family=F.lit(None),
-    )
+def _members(forms: DataFrame, holders: DataFrame) -> DataFrame:
+    """A row for each item, class and form. The class of a shared passage has no ``family``."""
+    class_id = F.when(F.col("way") == VERBATIM, F.col("text_class")).otherwise(F.col("family"))
+    own = forms.withColumns({"size": F.size("keys"), "class_id": class_id}).drop("keys")
+    as_passage = {"class_id": F.col("passage"), "form": F.col("passage"), "family": F.lit(None)}
+    sharing = own.join(holders, "form").withColumns(as_passage).drop("passage")
     return own.unionByName(sharing).dropDuplicates(["form", "class_id", "text_class", "item_id"])
 
 
-def _classes(members: DataFrame) -> DataFrame:
-    """One row for each class and form. The class of a shared passage has no ``family``."""
-    return members.groupBy("form", "class_id", "family", "way", "needed", "kinds", "firsts").agg(
+def _classes(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """One row for each class and form, with the places of the form's ``shared`` wording."""
+    classes = members.groupBy("form", "class_id", "family", "way", "kinds", "firsts").agg(
         F.min("size").alias("size"),
         F.min("item_id").alias("first_item"),
         F.count("*").alias("n_items"),
     )
+    places = F.sequence("item_start", F.col("item_start") + F.size("prefixes") - 2)
+    shared = crowded.groupBy("form").agg(union_of(places).alias("shared"))
+    return lookup(classes, shared, "form").withColumn("shared", F.coalesce("shared", F.array()))

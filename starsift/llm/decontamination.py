@@ -28,6 +28,7 @@ from starsift.llm.benchmark_index import (
     BenchmarkIndex,
     LeakRules,
     index_benchmark,
+    union_of,
     ways_of,
 )
 from starsift.llm.identity import KEY, attach_findings, document_key, unused_name
@@ -107,16 +108,13 @@ def find_leaks(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
         kind, old = (F.get(name, filling["place"]) for name in ("kinds", "firsts"))
         return F.struct(kind.alias("kind"), old.alias("old"), filling["new"].alias("new"))
 
-    n_firm = F.col("n_covered") - F.size(F.filter("fillings", lambda filling: filling["is_word"]))
-    is_whole = F.col("n_covered") == F.col("size")
-    stands_alone = is_whole & F.col("opens") & F.col("closes") & F.isnotnull("family")
     verbatim = (F.col("way") == VERBATIM).alias("verbatim")
     return store_step(
         lookup(_alignments(matching_windows(docs, index)), index.classes, "form", "inner")
-        .where((n_firm >= F.col("needed")) | stands_alone)
+        .where(_is_long_enough(index.rules))
         .where(_is_consistent(F.array_distinct(F.transform("fillings", described))))
         .groupBy(*KEY, "class_id", "n_items", "first_item", "family", verbatim)
-        .agg(F.max(F.least(F.col("n_covered") / F.col("size"), F.lit(1.0))).alias("coverage"))
+        .agg(F.max(F.least(F.size("covered") / F.col("size"), F.lit(1.0))).alias("coverage"))
     )
 
 
@@ -146,19 +144,30 @@ def _alignments(matches: DataFrame) -> DataFrame:
         place = F.col("item_start") + slot
         return F.struct(place.alias("place"), new.alias("new"), is_word.alias("is_word"))
 
-    def union(lists: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(lists)))
-
     end = F.col("item_start") + F.col("width")
     offset = (F.col("start") - F.col("item_start")).alias("offset")
     return matches.groupBy(*KEY, "form", offset).agg(
-        F.size(union(F.sequence("item_start", end - 1))).alias("n_covered"),
-        union(F.transform("slots", filled)).alias("fillings"),
+        union_of(F.sequence("item_start", end - 1)).alias("covered"),
+        union_of(F.transform("slots", filled)).alias("fillings"),
         F.min_by("opens", "item_start").alias("opens"),
         F.max_by("closes", end).alias("closes"),
     )
 
 
+def _is_long_enough(rules: LeakRules) -> Column:
+    """Whether an alignment has enough of an item's own wording, all of it, or a long passage."""
+
+    def needed(n_tokens: Column) -> Column:
+        return F.least(F.greatest(n_tokens, F.lit(rules.short_item)), F.lit(rules.window))
+
+    loose = F.filter("fillings", lambda filling: filling["is_word"])["place"]
+    firm, size = F.array_except("covered", loose), F.col("size")
+    has_own_wording = F.size(F.array_except(firm, "shared")) >= needed(size - F.size("shared"))
+    is_convincing = (F.size(firm) >= needed(size)) | (F.col("opens") & F.col("closes"))
+    of_item = has_own_wording | ((F.size("covered") == size) & is_convincing)
+    return F.when(F.isnull("family"), F.size("covered") >= rules.shared_passage).otherwise(of_item)
+
+
 def _is_consistent(fillings: Column) -> Column:
     """Whether distinct ``kind, old, new`` triples are a function that is one-to-one on names."""
     new_names = F.filter(fillings, lambda filling: filling["kind"] == NAME)["new"]

@@ -89,6 +89,7 @@ CASES = {
     "a template of three items": (PRICE.format(5, 6), ([12], False)),
     "one text of that template": (PRICE.format(4, 9), ([12, 13], True)),
     "a stock phrase": (f"{STOCK_PHRASE} bridges?", None),
+    "one word beyond the stock phrase": (f"{STOCK_PHRASE} {prose(1, 7)} bridges?", None),
     "an item with the stock phrase": (f"{STOCK_PHRASE} {prose(3, 7)}?", ([107], True)),
     "a passage of many items": (PASSAGE, ([], True)),
     "item without id": (prose(15, "nameless"), ([], True)),
