@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift.operators.partitioning import shuffle_width
 from starsift.storage.folders import Folder
 from starsift.storage.scratch import checkpoint
 
@@ -143,10 +144,12 @@ class PartitionedTable(PartitionFolders):
 
         # Even an empty table has a file, from which readers learn its columns.
         names = {f"{column}={one}" for one in (partitions if partitions or before else ["0"])}
-        ranged = rows.withColumn(column, value).repartitionByRange(column, *keys)
+        n_files = max(shuffle_width(rows.sparkSession) // max(len(partitions), 1), 1)
+        file = F.pmod(F.hash(*keys), F.lit(n_files))
+        dealt = rows.withColumn(column, value).repartition(column, file)
         target = self.folder / f"batch={batch_id}"
         with target.publishing() as draft:
-            ranged.sortWithinPartitions(column, *keys).write.parquet(draft, partitionBy=column)
+            dealt.sortWithinPartitions(column, *keys).write.parquet(draft, partitionBy=column)
             for emptied in names.difference(Folder(self.spark, draft).names()):
                 rows.limit(0).write.parquet(f"{draft}/{emptied}")
         self._published[batch_id] = target
