@@ -68,10 +68,16 @@ class PartitionFolders:
         return set(map(_value, self._names(batch_id)))
 
     def superseded(self) -> list[str]:
-        """The paths of the folders that newer ones have replaced."""
-        paths = [self._path(n, name) for n in self._batches() for name in self._names(n)]
-        current = set(self.current().values())
-        return [path for path in paths if path not in current]
+        """The paths of the partitions that newer ones have replaced, or of their whole batches."""
+        newest, paths = self._newest_batches(), []
+        in_use = set(newest.values())
+        for batch_id in (n for n in self._batches() if n < self._last_listed):
+            if batch_id in in_use:
+                replaced = (name for name in self._names(batch_id) if newest[name] != batch_id)
+                paths += (self._path(batch_id, name) for name in replaced)
+            else:
+                paths.append(f"{self.folder.path}/batch={batch_id}")
+        return paths
 
     def read(self) -> DataFrame:
         """The current rows."""

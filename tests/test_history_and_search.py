@@ -1,4 +1,4 @@
-"""Turning points, point-in-time figures and review search, on cases worked out by hand."""
+"""Turning points, point-in-time figures and review search, on made-up, hand-worked cases."""
 
 import math
 from datetime import date

@@ -118,15 +118,15 @@ def test_only_partitions_from_the_same_run_expire(spark, tmp_path):
 
 
 def test_folders_that_earlier_runs_left_behind_are_listed_but_kept(spark, tmp_path, capsys):
-    for batch_id in range(3):
-        upsert(by_tens(spark, tmp_path / "values"), batch_id, {1: "a"})
+    for batch_id, changes in enumerate([{1: "a", 11: "b"}, {1: "c"}, {1: "d"}]):
+        upsert(by_tens(spark, tmp_path / "values"), batch_id, changes)
         SnapshotTable(spark, tmp_path / "top").publish(spark.range(1))
     assert main(["list-superseded", f"{tmp_path}/values", f"{tmp_path}/top"]) == 0
     assert main(["list-current", f"{tmp_path}/values"]) == 0
     listed = [Path(line.removeprefix("file:")) for line in capsys.readouterr().out.split()]
     assert [str(path.relative_to(tmp_path)) for path in listed] == [
-        *("values/batch=0/ten=0", "values/batch=1/ten=0", "top/version=0", "top/version=1"),
-        "values/batch=2/ten=0",
+        *("values/batch=0/ten=0", "values/batch=1", "top/version=0", "top/version=1"),
+        *("values/batch=0/ten=1", "values/batch=2/ten=0"),
     ]
     assert all(path.exists() for path in listed)
 
