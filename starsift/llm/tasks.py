@@ -15,7 +15,7 @@ from starsift.functions.columns import ColumnOrName, as_column
 from starsift.session import supply_package
 from starsift.storage.scratch import materialize
 
-SLICE_SIZE = 2 << 20
+SLICE_SIZE = 1 << 20
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
