@@ -10,18 +10,16 @@ third of all rows costs no more than any other, and is divided like any other.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampType
 
-from starsift.functions.columns import ColumnOrName, as_column
-from starsift.llm.identity import unused_name
+from starsift.functions.columns import ColumnOrName, as_column, computed_once
 from starsift.storage.scratch import materialize
 
-# Every broadcast has one row of a few numbers per node, so this also bounds those.
-MAX_LEAVES = 1 << 20
+# All that leaves the executors, or is sent to them, is a few numbers for each leaf.
+MAX_LEAVES = 1 << 18
 
 # Along an axis, rows are ordered by one number: their coordinate, group and place in the group.
 _COORDINATE_BITS, _GROUP_BITS, _MEMBER_BITS = 20, 26, 16
@@ -33,19 +31,39 @@ _WHOLE_GROUP_SHARE = 0.02
 
 @dataclass(frozen=True)
 class KdTree:
-    """``point`` places a row in the tree's space, and each of the ``levels`` is a table of cuts."""
+    """Cut ``n`` is the one just before leaf ``n``, and its node goes by that number too.
+
+    A row goes to its right if its ``point`` is at least ``cuts[n]`` on the axis ``axes[n]``.
+    """
 
-    n_leaves: int
     point: Column
-    levels: list[DataFrame]
+    axes: list[int]
+    cuts: list[int]
+
+    @property
+    def n_leaves(self) -> int:
+        """The number of leaves."""
+        return len(self.cuts)
 
     def route(self, rows: DataFrame, out: str) -> DataFrame:
         """Add, or replace, a column ``out`` with each row's leaf. No row is shuffled."""
-        point, leaf = unused_name(), unused_name()
-        routed = rows.withColumns({point: self.point, leaf: F.lit(0)})
-        for cuts in self.levels:
-            routed = _descend(routed, cuts, point, leaf)
-        return routed.withColumn(out, F.col(leaf)).drop(point, leaf)
+        return rows.withColumn(out, self.node_at((self.n_leaves - 1).bit_length())["node"])
+
+    def node_at(self, depth: int) -> Column:
+        """The ``node`` that a row reaches after so many cuts, its ``size``, and the ``point``."""
+
+        def at(first: Column, size: Column, point: Column) -> Column:
+            node = first + _half(size)
+            return F.struct(node.alias("node"), size.alias("size"), point.alias("point"))
+
+        def descend(place: Column, _: Column) -> Column:
+            node, size, point = place["node"], place["size"], place["point"]
+            is_right = F.get(point, _entry(self.axes, node, "int")) >= _entry(self.cuts, node)
+            right = at(node, size - _half(size), point)
+            return F.when(is_right, right).otherwise(at(node - _half(size), _half(size), point))
+
+        root = at(F.lit(0), F.lit(self.n_leaves), self.point)
+        return F.aggregate(F.array_repeat(F.lit(0), depth), root, descend)
 
 
 def build_tree(
@@ -76,16 +94,17 @@ def build_tree(
         raise ValueError(f"a tree needs a dimension, and from 1 to {MAX_LEAVES} leaves")
     light = max(heaviest or 0, _WHOLE_GROUP_SHARE * (total or 0) / n_leaves)
 
-    point = _point(F.col("values"), F.col("tie"), ranges)
-    points = raw.select(point.alias("point"), "weight", F.lit(0).alias("node"))
-    nodes = rows.sparkSession.range(1).select(F.lit(0).alias("node"), F.lit(n_leaves).alias("size"))
-    levels = []
-    for _ in range((n_leaves - 1).bit_length()):
-        if levels:
-            points = materialize(_descend(points, levels[-1], "point", "node"))
-            nodes = _children(levels[-1])
-        levels.append(_find_cuts(points, nodes, len(types), light))
-    return KdTree(n_leaves, _point(values, tie, ranges), levels)
+    tree = KdTree(_point(F.col("values"), F.col("tie"), ranges), [0] * n_leaves, [0] * n_leaves)
+    for depth in range((n_leaves - 1).bit_length()):
+        placed = raw.select(computed_once(tree.node_at(depth)).alias("place"), "weight")
+        points = placed.select("place.*", "weight").where("size > 1")
+        searches = _widest_axes(points, len(types)).collect()
+        while searches:
+            bars = _narrow(points, searches, n_leaves).collect()
+            for bar in bars:
+                tree.axes[bar.node], tree.cuts[bar.node] = bar.axis, bar.cut
+            searches = [bar for bar in bars if not _is_indivisible(bar, light)]
+    return KdTree(_point(values, tie, ranges), tree.axes, tree.cuts)
 
 
 def _position(value: Column, kind: DataType) -> Column:
@@ -120,61 +139,37 @@ def _point(values: Column, tie: Column, ranges: Sequence[tuple[float, float]]) -
     return F.array(*[key(values[axis], *bounds) for axis, bounds in enumerate(ranges)])
 
 
-def _n_left() -> Column:
-    return F.shiftright("size", 1)
+def _half(size: Column) -> Column:
+    return F.shiftright(size, 1)
 
 
-def _children(cuts: DataFrame) -> DataFrame:
-    """The halves that have yet to be cut. A ``node`` is named after its first leaf."""
-    halves = (F.col("node"), _n_left()), (F.col("node") + _n_left(), F.col("size") - _n_left())
-    both = F.array(*[F.struct(node.alias("node"), size.alias("size")) for node, size in halves])
-    return cuts.select(F.inline(both)).where("size > 1")
+def _entry(numbers: Sequence[float], index: Column, kind: str = "long") -> Column:
+    """One of a list of numbers, which travels in the plan as a single constant."""
+    return F.get(F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>"), index)
 
 
-def _descend(rows: DataFrame, cuts: DataFrame, point: str, node: str) -> DataFrame:
-    name = unused_name()
-    details = F.struct("axis", "cut", _n_left().alias("n_left"))
-    table = F.broadcast(cuts.select(F.col("node").alias(node), details.alias(name)))
-    cut = F.col(name)
-    step = F.when(F.get(point, cut["axis"]) >= cut["cut"], cut["n_left"]).otherwise(0)
-    return rows.join(table, node, "left").withColumn(node, F.col(node) + step).drop(name)
+def _is_indivisible(bar: Row, light: float) -> bool:
+    is_one_group = bar.low >> _MEMBER_BITS == bar.high >> _MEMBER_BITS
+    return bar.low == bar.high or (is_one_group and bar.weight <= light)
 
 
-def _find_cuts(points: DataFrame, nodes: DataFrame, n_axes: int, light: float) -> DataFrame:
-    """``node, size, axis, cut``: rows go right if their key on that axis is at least ``cut``."""
-    in_one_group = F.shiftright(F.col("low").bitwiseXOR(F.col("high")), _MEMBER_BITS) == 0
-    is_found = (F.col("low") == F.col("high")) | (in_one_group & (F.col("weight") <= light))
-    searches, found = _widest_axes(points, nodes, n_axes), []
-    while not found or not searches.isEmpty():
-        narrowed = materialize(_narrow(points, searches))
-        found.append(narrowed.where(is_found))
-        searches = narrowed.where(~is_found)
-
-    # The median itself goes to the side that it leaves nearer its share, unless the left needs it.
-    is_beyond = F.col("weight_before") + F.col("weight") / 2 > F.col("goal")
-    goes_right = is_beyond & (F.col("rows_before") >= _n_left())
-    cut = F.when(goes_right, F.col("low")).otherwise(F.col("high") + 1)
-    return reduce(DataFrame.union, found).select("node", "size", "axis", cut.alias("cut"))
-
-
-def _widest_axes(points: DataFrame, nodes: DataFrame, n_axes: int) -> DataFrame:
-    """Each node's ``axis``, the keys ``low`` to ``high`` on it, and the weight due to its left."""
-    spans = F.array(*_ranges(F.col("point"), n_axes)).alias("spans")
-    extents = (
-        points.join(F.broadcast(nodes), "node")
-        .groupBy("node", "size")
-        .agg(spans, F.sum("weight").alias("total"), F.count("*").alias("n_rows"))
+def _widest_axes(points: DataFrame, n_axes: int) -> DataFrame:
+    """Each node's search: its ``axis``, its keys ``low`` to ``high``, and the left's ``goal``."""
+    extents = points.groupBy("node", "size").agg(
+        F.array(*_ranges(F.col("point"), n_axes)).alias("spans"),
+        F.sum("weight").alias("total"),
+        F.count("*").alias("n_rows"),
     )
     widths = F.transform("spans", lambda span: _coordinate(span["high"]) - _coordinate(span["low"]))
-    axis = (F.array_position(widths, F.array_max(widths)) - 1).cast("int")
+    axis, size = (F.array_position(widths, F.array_max(widths)) - 1).cast("int"), F.col("size")
     return extents.withColumn("axis", axis).select(
         "node",
-        "size",
         "axis",
-        (F.col("total") / F.col("size") * _n_left()).alias("goal"),
-        (F.col("n_rows") - F.col("size") + _n_left()).alias("most_rows"),
+        (F.col("total") / size * _half(size)).alias("goal"),
+        _half(size).alias("least_rows"),
+        (F.col("n_rows") - size + _half(size)).alias("most_rows"),
         *[F.get("spans", "axis")[end].alias(end) for end in ("low", "high")],
-        *[F.lit(0).cast("long").alias(name) for name in ("weight_before", "rows_before")],
+        *[F.lit(0).alias(name) for name in ("weight_before", "rows_before")],
     )
 
 
@@ -182,26 +177,33 @@ def _coordinate(key: Column) -> Column:
     return F.shiftright(key, _GROUP_BITS + _MEMBER_BITS)
 
 
-def _narrow(points: DataFrame, searches: DataFrame) -> DataFrame:
+def _narrow(points: DataFrame, searches: Sequence[Row], n_leaves: int) -> DataFrame:
     """Each search, down to the bar of a histogram of its range in which the median lies.
 
     That is the first row at which the left has its weight, provided each leaf can still get a row.
+    The bar's ``cut`` sends it to the side that it leaves nearer its share, or that needs its rows.
     """
-    search = ["node", "size", "axis", "goal", "most_rows", "weight_before", "rows_before"]
+    by_node = {search.node: search for search in searches}
+
+    def given(name: str, kind: str = "long") -> Column:
+        numbers = [by_node[node][name] if node in by_node else -1 for node in range(n_leaves)]
+        return _entry(numbers, F.col("node"), kind).alias(name)
+
     key = F.get("point", "axis")
     differing = F.length(F.bin(F.col("low").bitwiseXOR(F.col("high"))))
-    finest = F.when(differing > _MEMBER_BITS, _MEMBER_BITS).otherwise(0)
-    shift = F.greatest(differing - _BAR_BITS, finest).alias("shift")
+    shift = F.greatest(differing - _BAR_BITS, (differing > _MEMBER_BITS).cast("int") * _MEMBER_BITS)
+    counts = map(given, ("least_rows", "most_rows", "weight_before", "rows_before"))
     bars = (
-        points.join(F.broadcast(searches.select(*search, "low", "high", shift)), "node")
+        points.select("*", given("axis", "int"), given("low"), given("high"))
         .where(key.between(F.col("low"), F.col("high")))
-        .groupBy(*search, F.call_function("shiftright", key, F.col("shift")).alias("bar"))
+        .groupBy("node", "axis", F.call_function("shiftright", key, shift).alias("bar"))
         .agg(
             F.min(key).alias("low"),
             F.max(key).alias("high"),
             F.sum("weight").alias("weight"),
             F.count("*").alias("rows"),
         )
+        .select("*", given("goal", "double"), *counts)
     )
     in_order = Window.partitionBy("node").orderBy("bar")
     before = {
@@ -209,6 +211,12 @@ def _narrow(points: DataFrame, searches: DataFrame) -> DataFrame:
         for name in ("weight", "rows")
     }
     weight, rows = (F.col(f"{name}_before") + F.col(name) for name in ("weight", "rows"))
-    is_enough = ((weight >= F.col("goal")) & (rows >= _n_left())) | (rows >= F.col("most_rows"))
-    reaching = bars.withColumns(before).where(is_enough)
-    return reaching.withColumn("bar", F.row_number().over(in_order)).where("bar = 1")
+    is_enough = (weight >= F.col("goal")) & (rows >= F.col("least_rows"))
+    goes_right = F.expr("weight_before + weight / 2 > goal AND rows_before >= least_rows")
+    return (
+        bars.withColumns(before)
+        .where(is_enough | (rows >= F.col("most_rows")))
+        .withColumn("bar", F.row_number().over(in_order))
+        .where("bar = 1")
+        .withColumn("cut", F.when(goes_right, F.col("low")).otherwise(F.col("high") + 1))
+    )

@@ -6,6 +6,7 @@ are shuffled once, straight into their files, and no Python runs on the executor
 A folder holds ``documents/shard=N`` and ``files``, a manifest of each file's rows and bytes.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -45,17 +46,19 @@ def plan_shards(
 
 
 def write_shards(docs: DataFrame, tree: KdTree, path: str) -> None:
-    """Store every row of ``docs`` in its shard, in order of ``doc_id`` with null ids last.
+    """Store every row of ``docs`` in its shard, shuffled there by a hash of ``doc_id``.
 
     The folder must be new, and appears whole or not at all. Null, empty and very long texts and
     repeated rows are stored as they are, as are all other columns but any named ``shard`` or
-    ``slot``. Several tasks write a large shard. An empty table gives one file without rows.
+    ``slot``. Tasks get equal parts of a shard. An empty table gives one file without rows.
     """
     spark = docs.sparkSession
     routed = tree.route(docs, "shard").drop("slot")
-    order = ["shard", F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    n_tasks = max(shuffle_width(spark), tree.n_leaves)
-    ordered = routed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    n_parts, draw = math.ceil(shuffle_width(spark) / tree.n_leaves), F.xxhash64("doc_id")
+    part = F.shiftright((F.shiftright(draw, 32) + (1 << 31)) * n_parts, 32)
+    task = (F.col("shard") * n_parts + part).cast("int")
+    dealt = routed.repartitionById(tree.n_leaves * n_parts, task)
+    ordered = dealt.sortWithinPartitions("shard", draw, F.xxhash64("text"))
     with Folder(spark, path).publishing() as draft:
         if docs.isEmpty():
             routed.drop("shard").write.parquet(f"{draft}/documents/shard=0")

@@ -30,10 +30,10 @@ def loads(placed):
 
 def assert_gapless(placed):
     members = defaultdict(list)
-    for shard, slot, doc_id in rows(placed.select("shard", "slot", "doc_id")):
-        members[shard].append((slot, math.inf if doc_id is None else doc_id))
-    for slots, ids in (zip(*sorted(some)) for some in members.values()):
-        assert list(slots) == list(range(len(slots))) and list(ids) == sorted(ids)
+    for shard, *member in rows(placed.select("shard", "slot", F.xxhash64("doc_id"))):
+        members[shard].append(member)
+    for slots, draws in (zip(*sorted(some)) for some in members.values()):
+        assert list(slots) == list(range(len(slots))) and list(draws) == sorted(draws)
 
 
 def split_by_sorting(records, first, n_shards, scales):
@@ -64,7 +64,7 @@ def test_cuts_are_the_weighted_medians_of_the_widest_dimensions(spark):
     routed = tree.route(docs, "shard").select("doc_id", "shard")
     assert tree.n_leaves == 11
     assert_rows(routed, split_by_sorting(records, 0, 11, None))
-    assert not re.search("Python|Arrow|Pandas|hashpartitioning", final_plan(routed))
+    assert not re.search("Python|Arrow|Pandas|Exchange|Join", final_plan(routed))
 
 
 def test_sample_corpus_reads_back_in_even_shards(spark, sample_dir):
