@@ -38,7 +38,7 @@ _NEVER = frozenset(
 _STATES = {"checked": {"checked", "selected"}, "disabled": {"disabled"}, "link": {"href"}}
 
 # A selector nested deeper than this inside others counts as not understood.
-_DEEPEST = 32
+_DEEPEST = 8
 
 
 class Page:

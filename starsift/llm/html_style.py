@@ -33,7 +33,7 @@ _SYNTAX = re.compile(
 )
 
 # Stands in for a selector that nesting has blown up beyond any use; it is not understood.
-_UNREAD, _LONGEST_NESTED = ":unread", 4096
+_UNREAD, _LONGEST_NESTED = ":unread", 1024
 
 
 class Styles:
@@ -117,5 +117,5 @@ def _inside(head: str, selectors: str, applies: bool | None) -> tuple[str, bool
     if not selectors:
         return head, applies
     relative = ",".join(part if "&" in part else f"& {part}" for part in head.split(","))
-    is_readable = relative.count("&") * len(selectors) <= _LONGEST_NESTED
+    is_readable = selectors != _UNREAD and relative.count("&") * len(selectors) <= _LONGEST_NESTED
     return relative.replace("&", f":is({selectors})") if is_readable else _UNREAD, applies

@@ -97,6 +97,7 @@ SHAPES = {
     "nested tables": lambda n: "<table><td>x" * n,
     "tables nested sideways": lambda n: "<table><td>x<td>" * n,
     "one wide cell": lambda n: f"<table><td>{'w' * n}<td>" + "<tr><td><td>x" * n,
+    "nested rules": lambda n: f"<style>{'b{display:block;' * n}</style><b>{'x' * n}",
     "tangled formatting": lambda n: "<b>" * n + "<div>x" * n + "</b>" * n,
 }
 
