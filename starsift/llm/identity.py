@@ -10,6 +10,7 @@ from starsift.operators.joins import lookup
 KEY = ("doc_order", "doc_hash")
 
 _LAST = (1 << 63) - 1
+_BROADCAST_BYTES = 32 << 20
 
 
 def document_key() -> list[Column]:
@@ -29,9 +30,14 @@ def unused_name() -> str:
 
 
 def attach_findings(docs: DataFrame, findings: DataFrame, out: str, how: str = "left") -> DataFrame:
-    """Join ``docs`` with a table of one row per ``KEY``, whose other columns become ``out``."""
+    """Join ``docs`` with a stored table of one row per ``KEY``, whose other columns become ``out``.
+
+    The table is measured as JSON. Up to 32 MB it is broadcast, and only beyond are texts shuffled.
+    """
+    (n_bytes,) = findings.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     names = [unused_name() for _ in KEY]
     keyed = docs.withColumns(dict(zip(names, document_key())))
     rest = F.struct(*[name for name in findings.columns if name not in KEY])
     table = findings.select(*KEY, rest).toDF(*names, out)
+    table = F.broadcast(table) if (n_bytes or 0) <= _BROADCAST_BYTES else table
     return lookup(keyed, table, names, how).drop(*names)

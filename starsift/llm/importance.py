@@ -115,7 +115,7 @@ def score_importance(
 def resample(docs: DataFrame, target: DataFrame, **options: object) -> DataFrame:
     """The rows that ``score_importance`` draws, unchanged. Repeats of a drawn row come with it."""
     drawn = score_importance(docs, target, **options).where(F.isnotnull("rank"))
-    firsts = drawn.groupBy(*KEY).agg(F.min("rank").alias("rank"))
+    firsts = store_step(drawn.groupBy(*KEY).agg(F.min("rank").alias("rank")))
     return attach_findings(docs, firsts, unused_name(), "left_semi")
 
 

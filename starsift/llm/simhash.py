@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 from starsift.functions.columns import ColumnOrName
 from starsift.graph.components import connected_components
 from starsift.llm.hamming_search import BITS, spanning_links, unpack
-from starsift.llm.identity import KEY, document_key, unused_name
+from starsift.llm.identity import KEY, attach_findings, document_key, unused_name
 from starsift.llm.tasks import batch_function, store_step, whole_text
 from starsift.llm.words import byte_strings
 from starsift.operators.joins import lookup
@@ -21,9 +21,6 @@ from starsift.operators.partitioning import partition_by
 _SEED = 42
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 
-# Up to so many document keys, of 16 bytes each, are broadcast. Beyond that the join shuffles.
-_BROADCAST_KEYS = 1 << 19
-
 
 def simhash(text: ColumnOrName, shingle_words: int = 4) -> Column:
     """A text's fingerprint: the bits set in over half the XXH64 hashes of its word shingles.
@@ -65,20 +62,18 @@ def drop_near_duplicates(
     firsts = firsts.select(*KEY, F.lit(True).alias("leads"))
     counted = prints.groupBy(*KEY).count().join(firsts, list(KEY), "left")
     exceptions = store_step(counted.where("leads is null or count > 1"))
-    n_exceptions, n_repeated = exceptions.agg(F.count("*"), F.count("leads")).first()
-
     *key, copy = (unused_name() for _ in range(len(KEY) + 1))
-    keyed = docs.withColumns(dict(zip(key, document_key())))
-    listed = exceptions.select(*KEY).toDF(*key)
-    listed = F.broadcast(listed) if n_exceptions <= _BROADCAST_KEYS else listed
-    kept = lookup(keyed, listed, key, "left_anti")
-    if n_repeated:
-        leading = exceptions.where("leads").select(*KEY).toDF(*key)
-        repeated = lookup(keyed, leading, key, "left_semi")
-        ordered = repeated.withColumn(copy, F.xxhash64(F.struct("*").cast("string")))
-        number = F.row_number().over(Window.partitionBy(*key).orderBy(copy))
-        kept = kept.union(ordered.withColumn(copy, number).where(F.col(copy) == 1).drop(copy))
-    return kept.drop(*key)
+    kept = attach_findings(docs, exceptions, copy, "left_anti")
+    if (repeated := exceptions.where("leads")).isEmpty():
+        return kept
+    return kept.union(
+        attach_findings(docs, repeated, copy, "left_semi")
+        .withColumn(copy, F.xxhash64(F.struct("*").cast("string")))
+        .withColumns(dict(zip(key, document_key())))
+        .withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy(copy)))
+        .where(F.col(copy) == 1)
+        .drop(*key, copy)
+    )
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
