@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.graph.components import connected_components
+from starsift.graph.prefixes import similar_pairs
 from starsift.operators.joins import lookup
 from starsift.operators.pairs import TILE_SIZE, both_ways, co_occurrences
 from starsift.operators.partitioning import partition_by
@@ -65,15 +66,15 @@ def closest_audiences(shelves: DataFrame, min_shared: int, k: int) -> DataFrame:
 def audience_links(shelves: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
     """Pairs that connect just what the ``shared_audiences`` of ``min_similarity`` connect.
 
-    No heavy shelf is paired. If heavy users alone link two movies, they also link each of them to
-    its smallest partner, and the smallest movies of their two masks to each other.
+    Light shelves are paired only within prefixes that the similarity sizes, and heavy ones never.
+    If heavy users alone link two movies, they also link each of them to its smallest partner, and
+    the smallest movies of their two masks to each other.
 
     Heavy users tend to tie nearly all their movies together, and links to a few hubs show as much.
     Masks whose movies are all in that core have nothing left to connect, so they aren't paired.
     """
     audiences = _Audiences(shelves, min_shared, _users_to_mask(shelves, min_shared))
-    through_light = audiences.pairs(min_size_ratio=min_similarity)
-    kinds = [through_light.withColumnsRenamed({"movie_a": "movie_id", "movie_b": "other_movie_id"})]
+    kinds = [audiences.light_links(min_similarity)]
     if audiences.masks_can_link:
         spokes, outside = audiences.core(min_similarity)
         masks = materialize(audiences.mask_pairs(outside))
@@ -115,7 +116,7 @@ class _Audiences:
         )
         self.heavily_rated = self.movies.where(F.bit_count("mask") >= min_shared)
 
-    def pairs(self, n_set_aside: int = _MASK_BITS, min_size_ratio: float = 0) -> DataFrame:
+    def pairs(self, n_set_aside: int = _MASK_BITS) -> DataFrame:
         """The pairs that meet on a shelf, once each movie has set aside that many heavy users."""
         is_light = F.col("bit") == 0
         n_heavier = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
@@ -125,10 +126,8 @@ class _Audiences:
             .withColumns({"is_light": is_light, "movie": F.struct("code", "mask", "audience")})
         )
         n_heavy = _common_bits("first.mask", "second.mask")
-        sizes = "first.audience", "second.audience"
         pairs = (
             co_occurrences(prefixes, ["user_id", "is_light"], "movie")
-            .where(F.least(*sizes) / F.greatest(*sizes) >= min_size_ratio)
             .groupBy(
                 F.least("first.code", "second.code").alias("code_a"),
                 F.greatest("first.code", "second.code").alias("code_b"),
@@ -143,6 +142,14 @@ class _Audiences:
         similarity = _similarity("n_a", "n_b").alias("similarity")
         return pairs.select("movie_a", "movie_b", "n_a", "n_b", "n_shared", similarity)
 
+    def light_links(self, min_similarity: float) -> DataFrame:
+        """``movie_id, other_movie_id, similarity``: at least the links that need a light user."""
+        light = lookup(self.shelves.where(F.col("bit") == 0), self.movies, "movie_id", "inner")
+        links = similar_pairs(light, self.min_shared, min_similarity)
+        for code, movie in ("code_a", "movie_id"), ("code_b", "other_movie_id"):
+            links = lookup(links, self.movies.select("code", "movie_id").toDF(code, movie), code)
+        return links
+
     def core(self, min_similarity: float) -> tuple[DataFrame, DataFrame]:
         """Links that heavy users make to hubs, and the linkable movies outside the largest group.
 

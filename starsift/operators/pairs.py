@@ -1,8 +1,8 @@
 """Matching the items that share a key, in blocks of bounded size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup
@@ -67,6 +67,34 @@ def co_occurrences(
     )
 
 
+def pairs_within_reach(
+    df: DataFrame, keys: Sequence[str], item: str, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """Those ``co_occurrences`` in which ``first < second`` and ``second.size <= first.reach``.
+
+    ``item`` is a struct that starts with the field ``size`` and also has a ``reach``. An item's
+    partners are one run of a sorted tile, which is found by bisection, so no other pair is made.
+    """
+
+    def run(first: Column) -> Column:
+        start = _n_leading(F.col("others"), lambda other: other <= first)
+        end = _n_leading(F.col("others"), lambda other: other["size"] <= first["reach"])
+        return F.struct(first.alias("first"), start.alias("_start"), end.alias("_end"))
+
+    blocks = tile_blocks(df, keys, item, tile_size)
+    ways = F.when(F.col("diagonal"), F.lit([True])).otherwise(F.lit([True, False]))
+    own, others = F.expr("if(_forward, left, right)"), F.expr("if(_forward, right, left)")
+    return (
+        blocks.withColumn("_forward", F.explode(ways))
+        .select(*keys, own.alias("own"), F.sort_array(others).alias("others"))
+        .withColumn("runs", F.transform("own", run))
+        .select(*keys, "others", F.inline_outer("runs"))
+        .where(F.col("_start") < F.col("_end"))
+        .withColumn("_place", F.explode(F.sequence("_start", F.col("_end") - 1)))
+        .select(*keys, "first", F.get("others", "_place").alias("second"))
+    )
+
+
 def both_ways(pairs: DataFrame, **columns: tuple[str, str]) -> DataFrame:
     """Every row twice, without computing it twice.
 
@@ -78,3 +106,14 @@ def both_ways(pairs: DataFrame, **columns: tuple[str, str]) -> DataFrame:
         for copy in range(2)
     ]
     return pairs.select("*", F.inline(F.array(*copies)))
+
+
+def _n_leading(items: Column, holds: Callable[[Column], Column]) -> Column:
+    """The number of items for which ``holds`` is true, given that they all come first."""
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(holds(F.get(items, further - 1)), further).otherwise(count)
+
+    bits = F.sequence(F.length(F.bin(F.size(items))) - 1, F.lit(0))
+    return F.aggregate(bits, F.lit(0), advance)

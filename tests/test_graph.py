@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.analyses.affinity import movie_audience_groups, similar_movies
-from starsift.graph import overlap
+from starsift.graph import overlap, prefixes
 from starsift.graph.components import connected_components
 from starsift.graph.links import Links
 from starsift.graph.solver import solve
+from starsift.operators.pairs import pairs_within_reach
 from tests.brute_force import grouped
 from tests.support import assert_rows, frame, rows
 
@@ -100,8 +101,9 @@ def generated(monkeypatch):
         counts.append(pairs.count())
         return pairs
 
-    for name in "co_occurrences", "_meetings":
-        monkeypatch.setattr(overlap, name, partial(counting, getattr(overlap, name)))
+    steps = (overlap, "co_occurrences"), (overlap, "_meetings"), (prefixes, "pairs_within_reach")
+    for module, name in steps:
+        monkeypatch.setattr(module, name, partial(counting, getattr(module, name)))
     return counts
 
 
@@ -176,3 +178,55 @@ def test_masks_are_paired_only_when_enough_shelves_are_large(
             expected.append((movie, place, other, shared, -negated))
     assert_rows(similar_movies(frame(spark, "ratings", ratings)), expected)
     assert expected and len(generated) == n_pairing_steps
+
+
+@pytest.mark.parametrize("tile_size", [4, 256])
+def test_just_the_pairs_within_reach_are_made(spark, tile_size):
+    draw = random.Random(4)
+    groups = [group for group, size in enumerate([1, 2, 7, 8, 70]) for _ in range(size)]
+    items = [(group, (draw.randrange(20), n, draw.randrange(25))) for n, group in enumerate(groups)]
+    table = frame(spark, "shelf int, item struct<size: int, code: int, reach: int>", items)
+    expected = [
+        (group, first[1], second[1])
+        for (group, first), (other, second) in combinations(sorted(items), 2)
+        if group == other and second[0] <= first[2]
+    ]
+    pairs = pairs_within_reach(table, ["shelf"], "item", tile_size)
+    assert_rows(pairs.select("shelf", "first.code", F.col("second.code").alias("other")), expected)
+
+
+@pytest.mark.parametrize(
+    ("min_shared", "min_similarity"), [(5, 0.1), (1, 0.25), (2, 1 / 3), (4, 0.0), (3, 1.0)]
+)
+def test_prefixes_lose_no_link_and_add_none(spark, monkeypatch, min_shared, min_similarity):
+    draw = np.random.default_rng(5)
+    rated = draw.random((120, 400)) < np.outer(draw.random(120) ** 2, draw.random(400) ** 3)
+    rated[:, :2] = draw.random((120, 2)) < 0.7
+    rated[1] = rated[0]
+    masked = [f"u{user}" for user in range(min_shared - 1)]
+    monkeypatch.setattr(overlap, "_users_to_mask", lambda *_: masked)
+    shelves = [(f"u{user}", f"{movie:03}") for movie, user in np.argwhere(rated)]
+    audiences = grouped((movie, user) for user, movie in shelves)
+    expected = [
+        (a, b)
+        for a, b in combinations(sorted(audiences), 2)
+        if (shared := len(audiences[a] & audiences[b])) >= min_shared
+        and shared / len(audiences[a] | audiences[b]) >= min_similarity
+    ]
+    table = frame(spark, "user_id string, movie_id string", shelves)
+    links = overlap.audience_links(table, min_shared, min_similarity)
+    ends = "movie_id", "other_movie_id"
+    assert expected
+    assert_rows(links.select(F.least(*ends), F.greatest(*ends)), expected)
+
+
+def test_large_shelves_beyond_the_masks_are_not_paired(spark, generated):
+    # Each of 100 accounts rates 40 movies, and every two of those share four more users.
+    shelves = [(f"account{movie // 40}", f"{movie:04}") for movie in range(4000)]
+    shelves += [(f"{movie // 2}-{n}", f"{movie:04}") for movie in range(4000) for n in range(4)]
+    links = overlap.audience_links(frame(spark, "user_id string, movie_id string", shelves), 5, 0.1)
+    ends = "movie_id", "other_movie_id"
+    expected = [(f"{movie:04}", f"{movie + 1:04}") for movie in range(0, 4000, 2)]
+    assert_rows(links.select(F.least(*ends), F.greatest(*ends)), expected)
+    # The other users have one pair each; the accounts would add 78,000.
+    assert generated == [8000]
