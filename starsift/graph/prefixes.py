@@ -7,7 +7,7 @@ with a count; Wang et al., 2012). Large shelves come last in every audience, so
 least, and the few pairs that their prefixes leave in doubt are verified on whole audiences.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup
@@ -40,7 +40,8 @@ def similar_pairs(audiences: DataFrame, min_shared: int, min_similarity: float)
     prefixes = members.where((most_needed >= min_shared) & (most_needed >= relaxed * size))
     candidates = materialize(
         pairs_within_reach(prefixes.select("user_id", movie), ["user_id"], "movie")
-        .withColumns(_sides(code="code", n="size"))
+        .withColumns({"code_a": F.col("first.code"), "n_a": F.col("first.size")})
+        .withColumns({"code_b": F.col("second.code"), "n_b": F.col("second.size")})
         .where(F.least("first.remaining", "second.remaining") > left_off)
         .withColumn("n_heavy", F.bit_count(F.col("first.mask").bitwiseAND(F.col("second.mask"))))
         .groupBy("code_a", "code_b", "n_a", "n_b", "n_heavy")
@@ -67,13 +68,6 @@ def _by_weight(audiences: DataFrame) -> DataFrame:
     return materialize(placed.select("user_id", "code", "mask", "audience", remaining))
 
 
-def _sides(**fields: str) -> dict[str, Column]:
-    sides = ("a", "first"), ("b", "second")
-    return {
-        f"{name}_{side}": F.col(item)[field] for name, field in fields.items() for side, item in sides
-    }
-
-
 def _recount(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add each pair's whole ``n_light``, by looking up the users of its smaller movie."""
     users = members.select("user_id", "code")
