@@ -73,8 +73,10 @@ def spanning_links(
         return (other < own) & (F.bit_count(other.bitwiseXOR(own)) <= distance)
 
     probes = map_batches(fingerprints, probe, "bucket long, fingerprint long")
+    # A fingerprint has dozens of probes, but Spark counts one and would broadcast them all.
+    tiles = _tiles(fingerprints, partitions).hint("merge")
     verified = (
-        lookup(probes, _tiles(fingerprints, partitions), "bucket", "inner")
+        lookup(probes, tiles, "bucket", "inner")
         .where(F.exists("members", is_link))
         .select("fingerprint", F.filter("members", is_link).alias("linked"))
     )

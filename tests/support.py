@@ -82,6 +82,30 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def broadcast_plans(df: DataFrame) -> list[str]:
+    """The parts of the physical plan that Spark means to broadcast, going by its estimates."""
+
+    def below(node) -> list[str]:
+        own = [node.toString()] if node.nodeName() == "BroadcastExchange" else []
+        children = node.children()
+        return own + [plan for n in range(children.size()) for plan in below(children.apply(n))]
+
+    plan = df._jdf.queryExecution().executedPlan()
+    return below(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
+def recorded_calls(monkeypatch, owner, name: str) -> list[tuple]:
+    """A list that gets the arguments of every further call of ``owner.name``."""
+    calls, function = [], getattr(owner, name)
+
+    def record(*arguments):
+        calls.append(arguments)
+        return function(*arguments)
+
+    monkeypatch.setattr(owner, name, record)
+    return calls
+
+
 def _sort_key(row: tuple) -> tuple[list[str], list[str]]:
     instants = (value.timestamp() if isinstance(value, datetime) else value for value in row)
     exact = [repr(shown) for shown, value in zip(instants, row) if not isinstance(value, float)]
