@@ -10,8 +10,9 @@ from xxhash import xxh64_intdigest
 from starsift.llm import hamming_search, queries
 from starsift.llm.hamming_search import allocate_thresholds, fit_partitions, spanning_links, unpack
 from starsift.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from starsift.storage.scratch import materialize
 from tests.llm.support import awkward_documents, documents, prose, stored
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, broadcast_plans, final_plan, frame, rows
 
 
 def fingerprint(text):
@@ -117,3 +118,11 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
+def test_the_probes_of_a_small_table_are_shuffled_to_their_buckets(spark):
+    values = [(value,) for value in (0, 15, -1)]
+    links = spanning_links(materialize(frame(spark, "fingerprint long", values)), 4)
+    assert all("Aggregate" in plan for plan in broadcast_plans(links) if "MapInArrow" in plan)
+    assert "SortMergeJoin" in final_plan(links)
+    assert set(rows(links)) == {(15, 0)}
