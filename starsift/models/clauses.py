@@ -21,17 +21,22 @@ def opinion_clauses(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     labelled = drop_blank(reviews, ["aspect", "category"]).withColumn("labels", _labels())
     pieces = F.transform(F.split("comment_text", r"[\n.,;!?]"), trimmed)
     split = labelled.withColumn("clauses", F.array_remove(pieces, ""))
-    mentions = (
-        split.select("*", F.posexplode("clauses").alias("place", "clause"))
+    worded = (
+        split.select("row_no", "labels", F.posexplode_outer("clauses").alias("place", "clause"))
         .withColumn("word", F.explode(F.array_distinct(words("clause"))))
-        .select("row_no", "place", "word", F.inline("labels"))
+        .transform(without_stopwords, stopwords, "word")
     )
+    mentions = worded.select("row_no", "place", "word", F.inline("labels"))
+    # Spark takes the mentions to be as few as the reviews, so an inner join could broadcast them.
+    # A left join can only broadcast the cues, which are stored to show their true size.
+    cues = materialize(_label_cues(labelled, stopwords))
     best = (
-        lookup(mentions, _label_cues(labelled, stopwords), ["kind", "label", "word"], "inner")
+        lookup(mentions, cues, ["kind", "label", "word"])
         .groupBy("row_no", "place")
-        .agg(F.struct(F.bool_or("marks"), F.sum("weight"), -F.col("place")).alias("merit"))
+        .agg(F.bool_or("marks").alias("marks"), F.sum("weight").alias("weight"))
+        .where(F.col("weight").isNotNull())
         .groupBy("row_no")
-        .agg(F.max_by("place", "merit").alias("place"))
+        .agg(F.max_by("place", F.struct("marks", "weight", -F.col("place"))).alias("place"))
     )
     place = F.when(F.size("clauses") > 0, F.coalesce("place", F.lit(0)))
     return split.join(best, "row_no", "left").select(
