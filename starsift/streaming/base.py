@@ -6,6 +6,8 @@ no row is lost or counted twice.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -16,6 +18,16 @@ from starsift.storage.partitions import N_BUCKETS, PartitionedTable, by_bucket
 
 FOREVER = 36_500
 
+# Spark's default state store keeps every key on the heap. This one keeps them on the executors'
+# disks, behind one cache of fixed size each, and spares the read that counts a key as new.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def watch_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None, memory_days: int = FOREVER
@@ -43,9 +55,11 @@ class StreamJob(ABC):
     """A streaming query whose checkpoint and tables live together under ``root``.
 
     To resume after a stop, build the job with the same ``root`` and start it again.
+    The query runs with the job's ``settings`` wherever the session has none of its own.
     """
 
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -70,14 +84,15 @@ class StreamJob(ABC):
             # Batches would be numbered from 0 again and skipped as already applied.
             raise FileNotFoundError(f"{table.path} can't be continued without {progress.path}")
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", progress.path)
             .trigger(**trigger)
             .foreachBatch(self.apply)
-            .start()
         )
+        with _defaults(stream.sparkSession, self.settings):
+            return writer.start()
 
 
 class KeyedJob(StreamJob):
@@ -133,6 +148,19 @@ def drain(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in missing settings for a moment. A stream takes a copy of them as it starts."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in missing:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def _file_source(spark: SparkSession, files_per_batch: int | None, days: int) -> DataStreamReader:
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=f"{days}d")
     return reader if files_per_batch is None else reader.options(maxFilesPerTrigger=files_per_batch)

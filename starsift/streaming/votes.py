@@ -9,7 +9,7 @@ from starsift.operators.aggregates import replace_rows, sum_by
 from starsift.operators.rows import attributed_ratings, union_inputs
 from starsift.storage.partitions import N_BUCKETS, PartitionedTable, by_bucket
 from starsift.storage.scratch import checkpoint
-from starsift.streaming.base import StreamJob
+from starsift.streaming.base import STATE_ON_DISK, StreamJob
 
 _VOTER = ["user_id", "movie_id"]
 
@@ -29,6 +29,7 @@ class LatestRatingStream(StreamJob):
     """
 
     output_mode = "update"
+    settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, root: str, n_buckets: int = N_BUCKETS):
         super().__init__(spark, root)

@@ -143,6 +143,16 @@ def test_a_withdrawn_outlier_leaves_no_trace(spark, tmp_path):
     assert_rows(job.current(), [("1", 2, 0.15)])
 
 
+def test_standing_votes_are_kept_on_disk(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    votes = arrow_table(SCHEMAS["ratings"], [("a", "1", 2.0), ("b", "1", 4.0)])
+    pq.write_table(votes, tmp_path / "inbox/0.parquet")
+    job = streams.stream_latest_ratings(spark, tmp_path / "inbox", tmp_path / "root")
+    assert_rows(job.current(), [("1", 2, 3.0)])
+    assert list((tmp_path / "root/checkpoint/state").rglob("*.sst"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_sittings(replay, odd_dir):
     job = replay(streams.stream_rating_sittings, "ratings")
     dated = ((r.user_id, (r.rated_at, r.rating)) for r in Tables(odd_dir).ratings if r.rated_at)
