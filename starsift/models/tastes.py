@@ -10,6 +10,7 @@ from starsift.functions.strings import distinct_tags
 from starsift.graph.overlap import shelves_of
 from starsift.operators.joins import lookup
 from starsift.operators.ordering import number_rows
+from starsift.operators.partitioning import tasks_for
 from starsift.storage.scratch import materialize
 
 
@@ -20,12 +21,16 @@ def taste_profiles(ratings: DataFrame, movies: DataFrame, min_movies: int = 5) -
     """
     tags = movies.select("movie_id", F.explode(distinct_tags("genres")).alias("genre"))
     genres = number_rows(tags.select("genre").distinct(), ["genre"], "number")
-    axes = lookup(tags, genres, "genre").select("movie_id", F.col("number") - 1)
+    numbered = lookup(tags, genres, "genre")
+    axes = numbered.groupBy("movie_id").agg(F.collect_list(F.col("number") - 1).alias("axes"))
 
     shelves = shelves_of(ratings)
     sizes = shelves.groupBy("user_id").agg(F.count("*").alias("n_movies"))
+    # The shelves stream through the join unsorted, and are multiplied only in tasks of even size.
     counts = (
-        lookup(shelves, axes.toDF("movie_id", "axis"), "movie_id", "inner")
+        lookup(shelves, axes.hint("shuffle_hash"), "movie_id", "inner")
+        .repartition(tasks_for(shelves.sparkSession, shelves.count()), "user_id", "movie_id")
+        .withColumn("axis", F.explode("axes"))
         .groupBy("user_id", "axis")
         .count()
         .groupBy("user_id")

@@ -1,9 +1,13 @@
 """Keeping all cores busy where the work far outweighs the bytes that Spark sizes its tasks by."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.columns import ColumnOrName
 
+ROWS_PER_TASK = 250_000
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, but no fewer than there are cores."""
@@ -11,6 +15,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, amount: int, per_task: int | None = None) -> int:
+    """Enough tasks for each to get ``per_task`` of ``amount``, and no fewer than there are cores.
+
+    The default suits rows that a task multiplies several times over and then aggregates.
+    """
+    needed = math.ceil(amount / (per_task or ROWS_PER_TASK))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def partition_by(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Shuffle by ``keys`` at full width, so that small but costly partitions aren't merged."""
     return df.repartition(shuffle_width(df.sparkSession), *keys)
