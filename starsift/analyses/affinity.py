@@ -91,7 +91,7 @@ def movie_walk_rank(ratings: DataFrame, damping: float = 0.85) -> DataFrame:
 
         def walk(per_fan: DataFrame) -> DataFrame:
             onward = (damping * F.avg("value")).alias("value")
-            at_users = graph.from_movies(per_fan).groupBy("user_id").agg(onward)
+            at_users = graph.by_user(graph.from_movies(per_fan)).agg(onward)
             return graph.from_users(at_users).select("movie_id", "value")
 
         system = movies.withColumns({"diagonal": F.col("n_fans"), "target": F.lit(1 - damping)})

@@ -3,13 +3,14 @@
 import math
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starsift.storage.scratch import checkpoint
+from starsift.storage.scratch import checkpoint, materialize
 
 LINKS_PER_TASK = 4_000_000
-MAX_BROADCAST_BYTES = 64 << 20
+# A broadcast goes through the driver, and does so again in every pass.
+MAX_BROADCAST_BYTES = 1 << 20
 
 # What a broadcast row with one number takes up, apart from its id.
 _ROW_BYTES = 48
@@ -39,7 +40,7 @@ class Links:
             # The partition number tells apart the copies of a row that is repeated endlessly.
             chosen = F.pmod(F.xxhash64(*links.columns, F.spark_partition_id()), "_slices")
             links = self._with_slices(links).withColumn("_slice", chosen).drop("_slices")
-        self.rows = links.repartition(self._tasks, *self._place)
+        self.rows = self._dealt(links)
 
     def __enter__(self) -> "Links":
         # Spark trusts a cached table's partitioning only once the cache is filled.
@@ -51,35 +52,67 @@ class Links:
 
     def follow(self, nodes: DataFrame) -> DataFrame:
         """Every link with the columns of its source's row in ``nodes``."""
-        if self._hubs is not None:
-            every = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-            nodes = self._with_slices(nodes).withColumn("_slice", every).drop("_slices")
-        placed = nodes.repartition(self._tasks, *self._place).hint("shuffle_hash")
+        placed = self._dealt(self._for_each_slice(nodes)).hint("shuffle_hash")
         return self.rows.join(placed, self._place).drop("_slice")
 
+    def _dealt(self, df: DataFrame) -> DataFrame:
+        return df.repartition(self._tasks, *self._place)
+
+    def _for_each_slice(self, nodes: DataFrame) -> DataFrame:
+        if self._hubs is None:
+            return nodes
+        every = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        return self._with_slices(nodes).withColumn("_slice", every).drop("_slices")
+
     def _with_slices(self, df: DataFrame) -> DataFrame:
         return df.join(self._hubs, self._source, "left").fillna(1, ["_slices"])
 
 
+class _Blocks(Links):
+    """Links that carry their task's number as ``_block``, by which rows can be sent to them."""
+
+    def by_source(self, rows: DataFrame) -> GroupedData:
+        """Rows of these links grouped by source: where they lie, unless a hub spans blocks."""
+        return rows.groupBy(self._source, *(["_block"] if self._hubs is None else []))
+
+    def follow(self, nodes: DataFrame) -> DataFrame:
+        placed = nodes if "_block" in nodes.columns else self._dealt(self._for_each_slice(nodes))
+        return self._joined(placed, *self._place).drop("_slice")
+
+    def meet(self, addressed: DataFrame, key: str) -> DataFrame:
+        """Every link with the row of ``addressed`` that has its ``key`` and its ``_block``."""
+        return self._joined(addressed.repartitionById(self._tasks, "_block"), key)
+
+    def _dealt(self, df: DataFrame) -> DataFrame:
+        block = F.pmod(F.hash(*self._place), F.lit(self._tasks))
+        return df.withColumn("_block", block).repartitionById(self._tasks, "_block")
+
+    def _joined(self, placed: DataFrame, *keys: str) -> DataFrame:
+        return self.rows.join(placed.hint("shuffle_hash"), [*keys, "_block"])
+
+
 class RatingGraph:
     """Links between ``user_id`` and ``movie_id``, for passes from movies to users and back.
 
-    The links are laid out by user. If a number for every movie is measured to fit in
-    ``MAX_BROADCAST_BYTES``, those numbers are broadcast, and each user's links are summed in
-    the task that holds them. For a larger catalogue the links are laid out by movie as well.
+    The links are laid out in blocks of users, and each user's links are summed in the task that
+    holds them. A movie's number is shuffled once to each block that has a link to it (Gonzalez et
+    al., 2014). Only a catalogue measured to fit in ``MAX_BROADCAST_BYTES`` is broadcast instead.
     """
 
     def __init__(self, links: DataFrame):
         movies = links.select("movie_id").distinct()
         n_bytes = movies.agg(F.sum(F.octet_length("movie_id") + _ROW_BYTES)).first()[0] or 0
-        self._by_user = Links(links, "user_id")
-        self._by_movie = None if n_bytes <= MAX_BROADCAST_BYTES else Links(links, "movie_id")
-        self._caches = ExitStack()
-        self.rows = self._by_user.rows
+        self._is_small = n_bytes <= MAX_BROADCAST_BYTES
+        self._blocks = _Blocks(links, "user_id")
+        self.rows = self._blocks.rows
 
     def __enter__(self) -> "RatingGraph":
-        for layout in filter(None, (self._by_user, self._by_movie)):
-            self._caches.enter_context(layout)
+        with ExitStack() as caches:
+            caches.enter_context(self._blocks)
+            if not self._is_small:
+                routes = self.rows.groupBy("movie_id").agg(F.collect_set("_block").alias("_route"))
+                self._routes = caches.enter_context(Links(materialize(routes), "movie_id"))
+            self._caches = caches.pop_all()
         return self
 
     def __exit__(self, *_) -> None:
@@ -87,10 +120,15 @@ class RatingGraph:
 
     def from_movies(self, movies: DataFrame) -> DataFrame:
         """Every link with its movie's number, from one row per linked movie."""
-        if self._by_movie is None:
+        if self._is_small:
             return self.rows.join(F.broadcast(movies), "movie_id")
-        return self._by_movie.follow(movies)
+        addressed = self._routes.follow(movies).withColumn("_block", F.explode("_route"))
+        return self._blocks.meet(addressed.drop("_route"), "movie_id")
+
+    def by_user(self, links: DataFrame) -> GroupedData:
+        """Group ``rows``, or the result of ``from_movies``, to make rows for ``from_users``."""
+        return self._blocks.by_source(links)
 
     def from_users(self, users: DataFrame) -> DataFrame:
         """Every link with the columns of its user's row."""
-        return self._by_user.follow(users)
+        return self._blocks.follow(users)

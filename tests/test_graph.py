@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from starsift.analyses.affinity import movie_audience_groups, similar_movies
 from starsift.graph import overlap, prefixes
 from starsift.graph.components import connected_components
-from starsift.graph.links import Links
+from starsift.graph.links import Links, RatingGraph
 from starsift.graph.solver import solve
 from starsift.operators.pairs import pairs_within_reach
 from tests.brute_force import grouped
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, broadcast_plans, frame, rows
 
 
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
@@ -46,6 +46,20 @@ def test_links_are_laid_out_again_when_their_cache_is_lost(spark):
         assert rows(laid_out.follow(nodes)) == rows(links)
 
 
+@pytest.mark.parametrize("n_hub_links", [0, 40_000])
+def test_a_large_catalogue_is_routed_to_the_users_and_not_broadcast(spark, n_hub_links):
+    number = F.col("id")
+    user = F.when(number < n_hub_links, 0).otherwise(number % 7001).cast("string").alias("user_id")
+    links = spark.range(60_000).select(user, (number % 30_000).cast("string").alias("movie_id"))
+    movies = spark.range(30_000).select(number.cast("string"), number).toDF("movie_id", "value")
+    total = F.sum("value").alias("value")
+    expected = links.join(links.join(movies, "movie_id").groupBy("user_id").agg(total), "user_id")
+    with RatingGraph(links) as graph:
+        returned = graph.from_users(graph.by_user(graph.from_movies(movies)).agg(total))
+        assert not any("value" in plan for plan in broadcast_plans(returned))
+        assert rows(returned.select(*expected.columns)) == rows(expected)
+
+
 def small_system(spark):
     matrix = np.array([[0.0, 1, 2], [1, 0, 0.5], [2, 0.5, 0]])
     diagonal, target = [4.0, 3.0, 5.0], [1.0, -2.0, 0.0]
