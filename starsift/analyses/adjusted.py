@@ -34,7 +34,7 @@ def movie_offsets(
 
         def with_user_offsets(links: DataFrame) -> DataFrame:
             absorbed = (F.sum("value") / (F.count("*") + penalty)).alias("value")
-            return graph.from_users(links.groupBy("user_id").agg(absorbed))
+            return graph.from_users(graph.by_user(links).agg(absorbed))
 
         def through_users(offsets: DataFrame) -> DataFrame:
             return with_user_offsets(graph.from_movies(offsets)).select("movie_id", "value")
@@ -64,7 +64,7 @@ def reputation_weighted_ratings(
     scores = plain.select("movie_id", F.col("avg_rating").alias("trusted_rating"))
     with _graph_of(ratings) as graph:
         for _ in range(passes):
-            weights = graph.from_movies(scores).groupBy("user_id").agg(weight)
+            weights = graph.by_user(graph.from_movies(scores)).agg(weight)
             scores = checkpoint(graph.from_users(weights).groupBy("movie_id").agg(score))
     return plain.join(scores, "movie_id")
 

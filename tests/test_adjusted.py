@@ -2,12 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.analyses.adjusted import debiased_movie_ratings
-from starsift.graph import links
+from starsift.graph import links, solver
 from starsift.plans import ratings as plans
 from tests.brute_force import Tables
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, broadcast_plans, frame, rows
 
 
 def indexed(data_dir):
@@ -53,3 +54,21 @@ def test_a_catalogue_too_large_to_broadcast_gives_the_same_means(spark, odd_dir,
     expected = rows(plan(spark, odd_dir))
     monkeypatch.setattr(links, "MAX_BROADCAST_BYTES", 0)
     assert_rows(plan(spark, odd_dir), expected)
+
+
+def test_a_pass_neither_broadcasts_the_movies_nor_shuffles_the_users(spark, monkeypatch):
+    broadcasts, steps, checkpoint = [], [], solver.checkpoint
+
+    def inspected(state):
+        broadcasts.extend(broadcast_plans(state))
+        steps.append(state._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(state)
+
+    monkeypatch.setattr(solver, "checkpoint", inspected)
+    own = F.col("id").cast("string")
+    ratings = spark.range(30_000).select(own, own, 2.0 + 2 * (F.col("id") % 2))
+    means = debiased_movie_ratings(ratings.toDF("user_id", "movie_id", "rating"))
+    assert steps and not broadcasts
+    assert not any("hashpartitioning(user_id" in plan for plan in steps)
+    signs = [(str(movie), movie % 2 * 2 - 1) for movie in range(30_000)]
+    assert_rows(means, [(movie, 1, 3.0 + sign, 3 + sign / 7) for movie, sign in signs])
