@@ -5,14 +5,14 @@ A user's shelf is the set of movies that they have rated.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.graph.overlap import shelves_of
 from starsift.operators.joins import lookup
 from starsift.operators.ordering import running_total
 from starsift.operators.pairs import co_occurrences
-from starsift.operators.partitioning import partition_by
+from starsift.operators.partitioning import partition_by, tasks_for
 from starsift.operators.rows import union_inputs
 from starsift.storage.scratch import materialize
 
@@ -83,23 +83,52 @@ def _clustered(entries: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(entries: DataFrame, n_bands: float, band_size: int) -> DataFrame:
-    """``bucket, shelf, size`` wherever a ``crowd`` of two or more shelves agree on a whole band."""
+    """``bucket, shelf, size`` wherever a ``crowd`` of two or more shelves agree on a whole band.
+
+    A short shelf has far more hashes than movies, so one task gets its movies and makes its
+    buckets. Most of these hold no other shelf; they are shuffled once and never stored.
+    """
+    is_short = F.col("size") <= _RUN_LENGTH
+    tasks = tasks_for(entries.sparkSession, entries.count())
+    short = entries.where(is_short).withColumn("task", F.pmod(F.hash("shelf"), F.lit(tasks)))
+    dealt = _buckets(short.repartitionById(tasks, "task"), ["task", "shelf"], n_bands, band_size)
+    # Of a task's shelves in one bucket, only the first needs to meet those of the other tasks.
+    # The rest are kept apart, so that no task gathers a whole crowd.
+    in_task = Window.partitionBy("bucket", "task").orderBy("shelf")
+    marked = dealt.select(
+        "bucket",
+        "shelf",
+        F.lag("shelf").over(in_task).alias("previous"),
+        F.lead("shelf").over(in_task).alias("next"),
+    )
+    long = _buckets(entries.where(~is_short), ["shelf"], n_bands, band_size)
+    shared = materialize(
+        marked.unionByName(long, allowMissingColumns=True)
+        .withColumn("n_met", F.count("*").over(Window.partitionBy("bucket", "previous")))
+        .where((F.col("n_met") > 1) | F.coalesce("previous", "next").isNotNull())
+        .select("bucket", "shelf")
+    )
+    buckets = lookup(shared, entries.select("shelf", "size").distinct(), "shelf")
+    crowds = buckets.groupBy("bucket").agg(
+        F.count("*").alias("crowd"), F.min("size").alias("smallest")
+    )
+    return materialize(lookup(buckets, crowds, "bucket"))
+
+
+def _buckets(entries: DataFrame, keys: list[str], n_bands: float, band_size: int) -> DataFrame:
+    """The ``bucket`` of each band of each shelf, which ``keys`` identify."""
     batches = F.sequence(F.lit(1), F.lit(math.ceil(n_bands / _BANDS_PER_BATCH)))
     bands = [
         F.xxhash64(*[F.min(F.xxhash64("hash", F.lit(seed))) for seed in range(at, at + band_size)])
         for at in range(0, _BANDS_PER_BATCH * band_size, band_size)
     ]
-    buckets = materialize(
+    return (
         entries.withColumn("batch", F.explode(batches))
         .withColumn("hash", F.xxhash64("movie_id", "batch"))
-        .groupBy("shelf", "size", "batch")
+        .groupBy(*keys, "batch")
         .agg(F.array(*bands).alias("buckets"))
-        .select(F.explode("buckets").alias("bucket"), "shelf", "size")
-    )
-    crowds = buckets.groupBy("bucket").agg(
-        F.count("*").alias("crowd"), F.min("size").alias("smallest")
+        .select(F.explode("buckets").alias("bucket"), *keys)
     )
-    return materialize(lookup(buckets, crowds.where(F.col("crowd") > 1), "bucket", "inner"))
 
 
 def _split_crowds(buckets: DataFrame, entries: DataFrame, min_similarity: float) -> DataFrame:

@@ -11,7 +11,7 @@ from starsift.analyses.affinity import frequent_movie_sets, movie_audience_group
 from starsift.analyses.lookalikes import lookalike_raters
 from starsift.plans import affinity, vocabulary
 from tests.brute_force import Tables, grouped, stationary, trim
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, recorded_calls, rows
 
 
 def test_audience_groups_are_the_connected_movies(spark, data_dir):
@@ -132,3 +132,13 @@ def test_users_who_share_only_blockbusters_are_not_compared(spark, monkeypatch):
     monkeypatch.setattr(lookalikes, "co_occurrences", counting)
     assert lookalike_raters(frame(spark, "ratings", ratings)).isEmpty()
     assert sum(compared) < 0.02 * math.comb(2000, 2)
+
+
+def test_buckets_of_one_shelf_are_not_stored_and_long_shelves_meet_short_ones(spark, monkeypatch):
+    shelves = {f"{user:03}": range(10 * user, 10 * user + 10) for user in range(100)}
+    shelves["long"] = range(12)
+    ratings = [(user, str(movie), 3.0) for user, movies in shelves.items() for movie in movies]
+    monkeypatch.setattr(lookalikes, "_RUN_LENGTH", 10)
+    stored = recorded_calls(monkeypatch, lookalikes, "materialize")
+    assert_rows(lookalike_raters(frame(spark, "ratings", ratings)), [("000", "long", 10, 10 / 12)])
+    assert max(table.count() for (table,) in stored) <= len(ratings)
