@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from starsift.functions.strings import or_empty, trimmed
 from starsift.models.features import with_terms
+from starsift.operators.partitioning import tasks_for
 from starsift.operators.rows import polar_rows
 from starsift.storage.folders import Folder
 from starsift.storage.scratch import materialize
 
+# A character gives about one term, which takes 12 bytes in the cache that every pass rereads.
+CHARS_PER_TASK = 10_000_000
+
 
 @dataclass(frozen=True)
 class SentimentModel:
@@ -30,15 +34,23 @@ class SentimentModel:
     ) -> "SentimentModel":
         """Train on the positive and negative rows, giving both sides the same total weight."""
         label = (F.col("sentiment") == "positive").cast("double").alias("label")
-        labelled = _with_features(polar_rows(reviews)).select(label, "terms")
+        seen, number = ["comment_text", "category", "aspect"], F.monotonically_increasing_id()
+        texts = materialize(polar_rows(reviews).select(label, *seen, number.alias("number")))
+        sizes = F.count("*"), F.sum("label"), F.sum(F.length(F.concat_ws("", *seen)))
+        n_rows, n_positive, n_chars = (size or 0 for size in texts.agg(*sizes).first())
+        # The rows are dealt out as texts, which are far smaller than their features.
+        dealt = texts.repartition(tasks_for(texts.sparkSession, n_chars, CHARS_PER_TASK), "number")
+        labelled = _with_features(dealt).select("label", "terms")
         # A wordless example of each side acts as a prior, so a side without rows is no error.
         prior = reviews.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double"), F.array())
-        examples = materialize(_hashed(labelled.union(prior), n_features).drop("terms"))
-        positive_share = examples.agg(F.avg("label")).first()[0]
+        examples = _hashed(labelled.union(prior), n_features)
+        positive_share = (n_positive + 1) / (n_rows + 2)
         weight = F.when(F.col("label") == 1, 1 - positive_share).otherwise(positive_share)
         regression = LogisticRegression(
             regParam=penalty, maxIter=passes, standardization=False, weightCol="weight"
         )
+        # Each task has a whole gradient, so the executors add up most of them among themselves.
+        regression.setAggregationDepth(3)
         return cls(regression.fit(examples.withColumn("weight", weight)))
 
     @classmethod
