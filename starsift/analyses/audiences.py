@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starsift.analyses.ratings import per_genre
 from starsift.functions.strings import distinct_tags, no_strings
-from starsift.operators.aggregates import pooled_ratings, rating_totals
+from starsift.operators.aggregates import pooled_ratings, rating_totals, sum_by
 from starsift.operators.joins import attach_audience, lookup
+from starsift.operators.partitioning import tasks_for
 from starsift.operators.ranking import MIN_RATINGS
 from starsift.operators.rows import attributed_ratings, valid_ratings
 
@@ -59,20 +60,40 @@ def release_decade_ratings(ratings: DataFrame, users: DataFrame, movies: DataFra
 
 
 def rater_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each user's activity, own mean, the crowd's mean for the same movies, and top genre."""
+    """Each user's activity, own mean, the crowd's mean for the same movies, and top genre.
+
+    The number of tasks follows that of the ratings. Each totals an even share of them, however
+    they are spread over users and movies, and only those subtotals are gathered by user.
+    """
     crowd = valid_ratings(ratings).groupBy("movie_id").agg(F.avg("rating").alias("crowd"))
     genres = movies.select("movie_id", distinct_tags("genres").alias("genres"))
-    shelves = rating_totals(attributed_ratings(ratings), ["user_id", "movie_id"])
+    # With a hash join the ratings stream past the movies, unsorted.
+    known = crowd.join(genres, "movie_id", "left").hint("shuffle_hash")
+    given = attributed_ratings(ratings).select("user_id", "movie_id", "rating")
+    tasks = tasks_for(ratings.sparkSession, ratings.count())
+    shelves = (
+        lookup(given, known, "movie_id")
+        .withColumn("task", F.pmod(F.hash("user_id", "movie_id"), F.lit(tasks)))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "user_id", "movie_id", "genres")
+        .agg(
+            F.count("*").alias("n_ratings"),
+            F.lit(1).alias("n_movies"),
+            F.sum("rating").alias("rating_sum"),
+            F.sum("crowd").alias("crowd_sum"),
+        )
+    )
     # Every movie also counts under a null genre, which gives the user's own totals.
     tags = F.array_append(F.coalesce("genres", no_strings()), F.lit(None).cast("string"))
+    tagged = shelves.withColumn("genre", F.explode(tags)).drop("movie_id", "genres")
     by_genre = (
-        lookup(shelves, crowd.join(genres, "movie_id", "left"), "movie_id")
-        .withColumn("genre", F.explode(tags))
+        sum_by(tagged, ["task", "user_id", "genre"])
+        .repartition(tasks, "user_id")
         .groupBy("user_id", "genre")
         .agg(
             *pooled_ratings(),
-            F.count("*").alias("n_movies"),
-            (F.sum(F.col("crowd") * F.col("n_ratings")) / F.sum("n_ratings")).alias("crowd_avg"),
+            F.sum("n_movies").alias("n_movies"),
+            (F.sum("crowd_sum") / F.sum("n_ratings")).alias("crowd_avg"),
         )
     )
     is_total = F.col("genre").isNull()

@@ -1,17 +1,19 @@
 """The shapes of the physical plans, which decide whether a job still works on a large cluster."""
 
+import math
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from starsift.analyses import audiences, cleaning, ratings, reviews
+from starsift.operators import partitioning
 from starsift.operators.aggregates import last_per_key
 from starsift.operators.partitioning import spread
 from starsift.plans.catalog import PLANS, sql_for
 from starsift.sources.records import parse_ratings
 from starsift.sources.warehouse import Warehouse
-from tests.support import final_plan
+from tests.support import assert_matches_sql, final_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -71,6 +73,16 @@ def test_rater_profiles_scan_the_ratings_at_most_twice(tables, settings):
     assert 1 <= len(re.findall(r"FileScan .*/ratings\.parquet", plan)) <= 2
 
 
+def test_rater_profiles_take_more_tasks_for_more_ratings(spark, tables, odd_dir, monkeypatch):
+    n_ratings = tables.ratings.count()
+    per_task = n_ratings // (spark.sparkContext.defaultParallelism + 9)
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", per_task)
+    profiles = audiences.rater_profiles(tables.ratings, tables.movies)
+    widths = re.findall(r"Exchange .*\b(?:task|user_id)#.*, (\d+)\), ", final_plan(profiles))
+    assert list(map(int, widths)) == [math.ceil(n_ratings / per_task)] * 2
+    assert_matches_sql(profiles, odd_dir, sql_for("rater_profiles"))
+
+
 def test_a_rating_line_is_split_once(tables):
     parsed = parse_ratings(tables.table("rating_lines"))
     assert final_plan(ratings.movie_ratings(parsed, tables.movies)).count("split(") == 1
