@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 _LEAF = 16
+_HEAD = 512
 
 
 class Best(NamedTuple):
@@ -21,7 +22,25 @@ class Best(NamedTuple):
 
 
 def best_movies(likings: np.ndarray, appeals: np.ndarray, is_rated: np.ndarray, k: int) -> Best:
-    """Each user's ``k`` best rows of ``appeals`` that they haven't rated. Earlier rows win ties."""
+    """Each user's ``k`` best rows of ``appeals`` that they haven't rated. Earlier rows win ties.
+
+    A page starts with its most popular movies, so these are searched first. The whole page is
+    searched only for users whose list the extremes of the other movies' factors could improve.
+    """
+    best = _best_by_leaves(likings, appeals[:_HEAD], is_rated[:, :_HEAD], k)
+    if len(appeals) <= _HEAD:
+        return best
+    terms = zip(likings.T, appeals[_HEAD:].T)
+    bounds = sum(np.maximum(own * factor.min(), own * factor.max()) for own, factor in terms)
+    unsure = np.flatnonzero((bounds[:, None] > best.scores[:, -1:]).any(axis=1))
+    if not len(unsure):
+        return best
+    whole = _best_by_leaves(likings[unsure], appeals, is_rated[unsure], k)
+    best.movies[unsure], best.scores[unsure] = whole.movies, whole.scores
+    return best._replace(n_scored=best.n_scored + whole.n_scored)
+
+
+def _best_by_leaves(likings: np.ndarray, appeals: np.ndarray, is_rated: np.ndarray, k: int) -> Best:
     leaves = _leaves(appeals, np.abs(likings).mean(axis=0))
     factors = appeals[leaves].transpose(2, 0, 1).copy()
     # Bounds and scores are summed in the same order, so that the bounds hold despite rounding.

@@ -48,7 +48,7 @@ def recommend_movies(
     audiences = shelves.groupBy("movie_id").agg((F.count("*") / users.count()).alias("popularity"))
     chart = number_rows(audiences, [F.desc("popularity"), "movie_id"], "item")
     rated = lookup(lookup(shelves, users, "user_id"), chart, "movie_id")
-    rated = materialize(rated.select("user", "item"))
+    rated = materialize(rated.select("user", "item", "count"))
     if rated.isEmpty():
         return shelves.select("user_id", F.lit(1).alias("place"), "movie_id")
 
@@ -64,14 +64,16 @@ def recommend_movies(
 
     # Popularity counts as one more taste, which everybody likes equally.
     weighted = F.transform("features", lambda liking: liking.cast("double") * taste_weight)
-    active = users.where(F.col("count") >= min_movies)
+    is_active = F.col("count") >= min_movies
+    # A user with n movies finds k new ones among the n + k most rated.
+    last_page = _page_of(F.col("count") + k)
+    active = users.where(is_active)
     voters = materialize(
         active.join(model.userFactors.toDF("user", "features"), "user").select(
             "user",
             "user_id",
             F.array_prepend(weighted, 1.0).alias("likings"),
-            # A user with n movies finds k new ones among the n + k most rated.
-            _page_of(F.col("count") + k).alias("last_page"),
+            last_page.alias("last_page"),
         )
     )
     appeals = F.array_prepend(F.col("features").cast("array<double>"), F.col("popularity"))
@@ -82,9 +84,13 @@ def recommend_movies(
     )
 
     top_pages = voters.withColumn("page", F.explode(F.sequence(F.lit(0), "last_page")))
-    first = materialize(_best_on_pages(top_pages, movies, rated, k))
-    further = _best_on_pages(_promising_pages(voters, first, movies, k), movies, rated, k)
-    best = top_k_per_group(union_inputs(first, further), ["user"], "score", "item", k)
+    seen, is_on_top = rated.where(is_active), _page_of(F.col("item")) <= last_page
+    found = materialize(_best_on_pages(top_pages, movies, seen.where(is_on_top), k))
+    further = materialize(_promising_pages(voters, found, movies, k))
+    if not further.isEmpty():
+        visits = further.select("user", "likings", F.explode("pages").alias("page"))
+        found = union_inputs(found, _best_on_pages(visits, movies, seen.where(~is_on_top), k))
+    best = top_k_per_group(found, ["user"], "score", "item", k)
     named = lookup(best.join(voters, "user"), chart, "item", "inner")
     return named.select("user_id", "place", "movie_id")
 
@@ -94,7 +100,7 @@ def _page_of(item: Column) -> Column:
 
 
 def _promising_pages(voters: DataFrame, first: DataFrame, movies: DataFrame, k: int) -> DataFrame:
-    """Each voter with every further ``page`` that could hold a movie to beat their ``k``-th.
+    """Each voter with the runs of further ``pages`` that could hold a movie to beat their ``k``-th.
 
     Pages form tiers that double in length, so there are only a few dozen at most. No movie scores
     more than its tier's highest appeals would, and one that merely ties loses to the earlier page.
@@ -117,7 +123,7 @@ def _promising_pages(voters: DataFrame, first: DataFrame, movies: DataFrame, k:
     is_promising = (F.col("end") > F.col("last_page")) & (bound > F.col("score"))
     promising = voters.join(to_beat, "user").join(F.broadcast(tiers), is_promising)
     pages = F.sequence(F.greatest("start", F.col("last_page") + 1), "end")
-    return promising.select("user", "likings", F.explode(pages).alias("page"))
+    return promising.select("user", "likings", pages.alias("pages"))
 
 
 def _best_on_pages(visits: DataFrame, movies: DataFrame, rated: DataFrame, k: int) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from starsift.cli import main
-from starsift.models import recommendation
+from starsift.models import factor_search, recommendation
 from starsift.models.aspects import AspectTagger
 from starsift.models.factor_search import best_movies
 from starsift.models.recommendation import recommend_movies
@@ -22,7 +22,7 @@ from starsift.models.word_vectors import nearest_words, word_vectors
 from starsift.plans import learning
 from tests.brute_force import CUTOFF, Tables, grouped, tokens, trim
 from tests.odd_tables import odd_tables
-from tests.support import assert_rows, frame, rows, write_warehouse
+from tests.support import assert_rows, frame, recorded_calls, rows, write_warehouse
 
 
 @pytest.fixture
@@ -145,6 +145,20 @@ def test_equally_popular_movies_are_mostly_ruled_out_unscored(spark, fitted_fact
     assert (best.movies == expected).all() and best.n_scored < 0.15 * is_rated.size
 
 
+@pytest.mark.parametrize("has_niche", [False, True])
+def test_a_whole_page_is_searched_only_if_its_tail_could_get_listed(monkeypatch, has_niche):
+    draw, n_users, n_movies = np.random.default_rng(0), 50, 4000
+    likings = draw.random((n_users, 4))
+    appeals = draw.random((n_movies, 4)) / np.arange(1, n_movies + 1)[:, None]
+    likings[::2, 3], appeals[-1, 3] = 0, 100 * has_niche
+    is_rated = draw.random((n_users, n_movies)) < 0.1
+    divided = recorded_calls(monkeypatch, factor_search, "_leaves")
+    best = best_movies(likings, appeals, is_rated, 5)
+    scores = np.where(is_rated, -np.inf, likings @ appeals.T)
+    assert (best.movies == np.argsort(-scores, axis=1, kind="stable")[:, :5]).all()
+    assert any(len(movies) == n_movies for movies, _ in divided) == has_niche
+
+
 def test_no_ratings_give_no_recommendations(spark):
     lists = recommend_movies(frame(spark, "ratings", []))
     assert lists.dtypes == [("user_id", "string"), ("place", "int"), ("movie_id", "string")]
