@@ -6,17 +6,24 @@ from pyspark.sql import functions as F
 from starsift.operators.joins import lookup
 from starsift.storage.scratch import materialize
 
+# Spark sizes links by their compressed bytes, but a broadcast takes about 100 bytes for each node.
+_BROADCAST_LINKS = 1 << 15
+
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``node, root`` for every node that is connected to a smaller one; ``root`` is the smallest.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014). They never add
-    edges, and shorten even a long chain in a logarithmic number of passes.
+    edges, and shorten even a long chain in a logarithmic number of passes. Only a graph counted
+    to be small may be broadcast.
     """
     ends = [F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")]
     links = materialize(edges.select(*ends).where(F.col("node") != F.col("root")))
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
+        is_small = links.count() <= _BROADCAST_LINKS
+        for step in (_large_star, _small_star):
+            links = step(links if is_small else links.hint("merge"))
+        links = materialize(links.distinct())
     return links
 
 

@@ -77,17 +77,23 @@ def drop_near_duplicates(
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's fingerprint, and for each distinct fingerprint the first row of its group."""
+    """Each row's fingerprint, and for each distinct fingerprint the first row of its group.
+
+    Roots and leaders grow with the corpus, and take several times their estimated size when
+    broadcast. So they are joined by merging, both here and wherever the second result is joined.
+    """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     prints = store_step(docs.select(*document_key(), "doc_id", fingerprint))
     firsts = prints.groupBy("fingerprint").agg(F.min(F.struct("*")).alias("leader"))
     distinct = store_step(partition_by(firsts, F.xxhash64("fingerprint")))
 
     roots = connected_components(spanning_links(distinct, max_distance), "one", "other")
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    roots = roots.withColumnRenamed("node", "fingerprint").hint("merge")
+    rooted = distinct.join(roots, "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"))
-    return prints, lookup(rooted.drop("leader"), leaders, "root", "inner").drop("root")
+    leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader")).hint("merge")
+    led = lookup(rooted.drop("leader"), leaders, "root", "inner").drop("root")
+    return prints, led.hint("merge")
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

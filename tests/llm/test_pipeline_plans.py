@@ -2,7 +2,7 @@
 
 import corpus_pipeline
 from starsift.llm import simhash
-from tests.support import broadcast_plans, frame, recorded_calls, rows
+from tests.support import broadcast_plans, final_plan, frame, recorded_calls, rows
 
 
 def test_near_duplicates_are_dropped_without_broadcasting_probes(spark, monkeypatch, empty_dir):
@@ -13,3 +13,12 @@ def test_near_duplicates_are_dropped_without_broadcasting_probes(spark, monkeypa
     assert sorted(rows(kept)) == texts[:20]
     ((links, *_),) = calls
     assert all("Aggregate" in plan for plan in broadcast_plans(links) if "MapInArrow" in plan)
+
+
+def test_the_first_of_each_group_is_found_without_a_broadcast(spark, monkeypatch, empty_dir):
+    texts = [(number, f"text number {number % 20}") for number in range(40)]
+    docs = frame(spark, "doc_id long, text string", texts)
+    steps = recorded_calls(monkeypatch, simhash, "store_step")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, empty_dir)
+    assert sorted(rows(kept)) == texts[:20]
+    assert steps and not any("Broadcast" in final_plan(step) for (step,) in steps)

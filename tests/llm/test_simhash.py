@@ -126,3 +126,12 @@ def test_the_probes_of_a_small_table_are_shuffled_to_their_buckets(spark):
     assert all("Aggregate" in plan for plan in broadcast_plans(links) if "MapInArrow" in plan)
     assert "SortMergeJoin" in final_plan(links)
     assert set(rows(links)) == {(15, 0)}
+
+
+def test_documents_get_their_groups_without_a_broadcast(spark):
+    text = prose(2000, "original")
+    records = [(4, text), (9, text + " more"), (2, text), (7, None), (None, "nameless")]
+    groups = near_duplicate_groups(documents(spark, records))
+    assert "Broadcast" not in final_plan(groups)
+    expected = [(2, 2), (4, 2), (9, 2), (7, 7), (None, None)]
+    assert_rows(groups.select("doc_id", "component_id"), expected)

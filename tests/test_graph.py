@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.analyses.affinity import movie_audience_groups, similar_movies
-from starsift.graph import overlap, prefixes
+from starsift.graph import components, overlap, prefixes
 from starsift.graph.components import connected_components
 from starsift.graph.links import Links, RatingGraph
 from starsift.graph.solver import solve
 from starsift.operators.pairs import pairs_within_reach
 from tests.brute_force import grouped
-from tests.support import assert_rows, broadcast_plans, frame, rows
+from tests.support import assert_rows, broadcast_plans, final_plan, frame, recorded_calls, rows
 
 
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
@@ -27,6 +27,15 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     assert_rows(connected_components(edges, "a", "b"), expected)
 
 
+def test_components_of_a_large_graph_are_found_without_a_broadcast(spark, monkeypatch):
+    chains = spark.range(60_000).where("id % 3 > 0").selectExpr("id AS a", "id - 1 AS b")
+    passes = recorded_calls(monkeypatch, components, "materialize")
+    expected = [(node, node - node % 3) for node in range(60_000) if node % 3]
+    assert_rows(connected_components(chains, "a", "b"), expected)
+    assert len(passes) > 1
+    assert not any("Broadcast" in final_plan(links) for (links,) in passes)
+
+
 def test_a_hub_is_spread_over_tasks_and_still_reaches_all_its_links(spark, monkeypatch):
     monkeypatch.setattr("starsift.graph.links.LINKS_PER_TASK", 1000)
     source = F.when(F.col("id") < 6000, 0).otherwise(F.col("id"))
